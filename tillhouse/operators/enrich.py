@@ -22,8 +22,9 @@ def enrich(sales: DataFrame, bands: Mapping[str, float] = PRICE_BANDS) -> DataFr
 
 def dated(sales: DataFrame) -> DataFrame:
     """The sales that have a usable date, with ``sale_date`` parsed."""
-    day = F.col("sale_date")
-    return sales.withColumn("sale_date", strict_date(day)).where(day.isNotNull())
+    text = F.col("sale_date")
+    # Filtering first checks the layout once per row; a filter pushed down would check it twice.
+    return sales.where(strict_date(text).isNotNull()).withColumn("sale_date", text.try_cast("date"))
 
 
 def priced(sales: DataFrame) -> DataFrame:

@@ -42,14 +42,15 @@ def largest_sales(
     )
 
 
-def product_totals(sales: DataFrame) -> DataFrame:
-    """Unrounded revenue and units per product name and category."""
+def product_totals(sales: DataFrame, *aggregates: Column) -> DataFrame:
+    """Unrounded revenue, units and any further ``aggregates`` per product name and category."""
     return sales.groupBy("product_name", "category").agg(
-        F.sum(sale_amount()).alias("total_revenue"), F.sum("quantity").alias("total_quantity")
+        F.sum(sale_amount()).alias("total_revenue"),
+        F.sum("quantity").alias("total_quantity"),
+        *aggregates,
     )
 
 
-def best_selling_products(sales: DataFrame, count: int = TOP_LIST_LENGTH) -> DataFrame:
-    """The products with the highest revenue."""
-    ranked = product_totals(sales).orderBy(F.desc("total_revenue"), "product_name", "category")
-    return ranked.limit(count)
+def best_sellers(products: DataFrame, count: int = TOP_LIST_LENGTH) -> DataFrame:
+    """The ``product_totals`` with the highest revenue."""
+    return products.orderBy(F.desc("total_revenue"), "product_name", "category").limit(count)

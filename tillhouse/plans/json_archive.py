@@ -1,6 +1,8 @@
-"""A folder of JSON-lines sales files that other systems wrote, partitioned by category and region."""
+"""A folder of JSON-lines sales files from other systems, partitioned by category and region."""
 
 import dataclasses
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ from pyspark.sql.types import DataType, StringType
 
 from tillhouse import schemas
 from tillhouse.catalog.partitions import PartitionedTable
-from tillhouse.catalog.tables import drop_table, register_folder
+from tillhouse.catalog.tables import register_folder
 from tillhouse.functions.partition_paths import is_data_file, partition_value
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.joins import join_lookup, side_by_side
@@ -97,32 +99,37 @@ def compact_archive(
     before = materialize(partition_files(spark, source))
     wanted = F.least("files", F.ceil(F.col("bytes") / file_bytes))
     # Equal lines from different input splits still spread, and a retried task decides the same.
-    scatter = F.xxhash64("value", "_metadata.file_name", "_metadata.file_block_start")
-
-    # Reading through a table makes this see exactly the files that the archive's table sees.
-    table = Workspace(spark, "compaction").table("lines")
-    register_folder(spark, table, source, _RAW_LINES, comment="Archive lines being compacted")
-    try:
-        lines = spark.table(table).where(~is_blank(F.col("value"))).withColumn("scatter", scatter)
+    scatter = F.xxhash64("value", "file_name", "file_block_start")
+    with _filled_lines(spark, source) as lines:
         (
             join_lookup(lines, before, schemas.PAIR)
-            .repartition(*schemas.PAIR, F.pmod("scatter", wanted))
-            .select(_RAW_LINES.schema.names)
+            .select(*_RAW_LINES.schema.names, F.pmod(scatter, wanted).alias("new_file"))
+            .repartition(*schemas.PAIR, "new_file")
+            .drop("new_file")
             .write.partitionBy(*schemas.PAIR)
             .save(target, "text", "overwrite", partitionOverwriteMode="static", maxRecordsPerFile=0)
         )
-    finally:
-        drop_table(spark, table)
-
-    after = (
-        spark.read.load(target, "text", _RAW_LINES.schema)
-        .select("*", "_metadata.file_name")
-        .groupBy(*schemas.PAIR)
-        .agg(
-            F.count_distinct("file_name").alias("files_after"),
-            F.count("*").alias("line_count"),
-            F.sum(F.length("value")).alias("char_count"),
+
+    with _filled_lines(spark, target) as lines:
+        after = materialize(
+            lines.groupBy(*schemas.PAIR).agg(
+                F.count_distinct("file_name").alias("files_after"),
+                F.count("*").alias("line_count"),
+                F.sum(F.length("value")).alias("char_count"),
+            )
         )
-    )
     files_before = before.select(*schemas.PAIR, F.col("files").alias("files_before"))
     return side_by_side([files_before, after], schemas.PAIR).where(F.col("line_count") > 0)
+
+
+@contextmanager
+def _filled_lines(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
+    """The non-blank lines, through a passing table that sees the same files as the real one."""
+    workspace = Workspace(spark, "compaction")
+    table = workspace.table("lines")
+    try:
+        register_folder(spark, table, folder, _RAW_LINES, comment="Archive lines as text")
+        lines = spark.table(table).select("*", "_metadata.file_name", "_metadata.file_block_start")
+        yield lines.where(~is_blank(F.col("value")))
+    finally:
+        workspace.drop_database()

@@ -7,10 +7,11 @@ from tillhouse import schemas
 from tillhouse.catalog.inspection import describe_tables, list_partitions
 from tillhouse.catalog.quoting import quoted
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.rankings import best_selling_products, largest_sales
+from tillhouse.operators.rankings import best_sellers, largest_sales, product_totals
 from tillhouse.plans.publishing import open_tables
 from tillhouse.plans.sales_job import CATEGORY_STATS, DETAIL, PAIR_STATS, REGION_STATS
 from tillhouse.session import inline_rows, show
+from tillhouse.workspace import materialize
 
 SAMPLE_ROWS = 10
 
@@ -40,14 +41,17 @@ def verify_tables(spark: SparkSession, database: str) -> DataFrame:
         show(title, frame)
 
     tables = open_tables(spark, database)
+    detail = tables.pop(DETAIL)
+    # One pass over the detail gives both its row count and the products' revenue.
+    products = materialize(product_totals(detail, F.count("*").alias("rows")))
     row_counts = [(name, rows.count()) for name, rows in tables.items()]
+    row_counts.append((DETAIL, products.agg(F.sum("rows")).first()[0] or 0))
     partition_count = list_partitions(spark, f"{database}.{DETAIL}").count()
-    detail = tables[DETAIL]
     sections = {
         "rows": inline_rows(spark, row_counts, "item string, figure long"),
         "partitions": inline_rows(spark, [(DETAIL, partition_count)], "item string, figure long"),
         "top_sales": largest_sales(detail).select("product_name", "total_sale_amount"),
-        "top_products": best_selling_products(detail).select("product_name", "total_revenue"),
+        "top_products": best_sellers(products).select("product_name", "total_revenue"),
     }
     figures = union_all(
         rows.toDF("item", "figure").withColumn("section", F.lit(section))

@@ -48,9 +48,12 @@ def repeated_ids(sales: DataFrame) -> DataFrame:
     """Ids that occur more than once: their rows, different versions and differing columns.
 
     One version means plain copies. Several mean that the id was reused or a sale was changed.
+    Most ids occur once, so the ids alone are counted before any whole rows are compared.
     """
+    identified = sales.where(F.col("id").isNotNull())
+    repeated = materialize(identified.groupBy("id").count().where(F.col("count") > 1).select("id"))
     details = [name for name in sales.columns if name != "id"]
-    versions = sales.where(F.col("id").isNotNull()).groupBy("id", *details).count()
+    versions = join_lookup(identified, repeated, ["id"], "semi").groupBy("id", *details).count()
 
     def differs(name: str) -> Column:
         partly_null = (F.count(name) > 0) & (F.count(name) < F.count("*"))

@@ -4,3 +4,28 @@ Each reads the datasets that it needs, runs one job or report, and does any writ
 workspace, so the data folder is never changed. Where plain SQL can state the result, a constant
 ``<NAME>_SQL`` beside the query does so in DuckDB's dialect, and the tests compare the two.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def available_queries() -> dict[str, Query]:
+    """By name, this package's public functions that need only a session and a data folder."""
+    modules = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: function
+        for module in map(importlib.import_module, modules)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and _required_parameters(function) == ["spark", "data_dir"]
+    }
+
+
+def _required_parameters(function: Callable) -> list[str]:
+    parameters = inspect.signature(function).parameters.values()
+    return [parameter.name for parameter in parameters if parameter.default is parameter.empty]

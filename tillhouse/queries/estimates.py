@@ -4,16 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.reports import estimates
 from tillhouse.sources.datasets import read_dataset
-from tillhouse.sources.folders import read_folder, replace_folder
 from tillhouse.workspace import Workspace
 
 
 def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a product sketch per category and month; estimate months, years and all from those."""
     folder = Workspace(spark, "sketches").root
-    sketches = estimates.monthly_product_sketches(read_dataset(spark, data_dir, "sales_data"))
-    replace_folder(sketches, folder, estimates.PRODUCT_SKETCHES)
-    return estimates.distinct_products(read_folder(spark, folder, estimates.PRODUCT_SKETCHES))
+    estimates.store_product_sketches(read_dataset(spark, data_dir, "sales_data"), folder)
+    return estimates.distinct_products(spark, folder)
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,7 +132,7 @@ def republish_while_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     workspace = Workspace(spark, "releases")
     root, database = workspace.path("releases"), workspace.database
     sales = read_dataset(spark, data_dir, "sales_data")
-    corrections = latest_versions(read_dataset(spark, data_dir, "sales_feed"))
+    corrections = materialize(latest_versions(read_dataset(spark, data_dir, "sales_feed")))
 
     publish_release(sales, root, database)
     readings = [_sales_per_table("before", open_release(spark, database))]

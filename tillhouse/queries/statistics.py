@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.operators.enrich import enrich
-from tillhouse.operators.rankings import best_selling_products, largest_sales
+from tillhouse.operators.rankings import best_sellers, largest_sales, product_totals
 from tillhouse.operators.statistics import category_figures, pair_figures, region_figures, totals
 from tillhouse.queries.sql_fragments import (
     TOTAL_REVENUE,
@@ -75,7 +75,7 @@ TOP_ELECTRONICS_SALES_SQL = """
 
 def top_products_by_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five products with the highest revenue, with their units."""
-    return best_selling_products(read_dataset(spark, data_dir, "sales_data"))
+    return best_sellers(product_totals(read_dataset(spark, data_dir, "sales_data")))
 
 
 TOP_PRODUCTS_BY_REVENUE_SQL = """

@@ -2,13 +2,15 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType
 
+from tillhouse.functions.dates import strict_date
 from tillhouse.functions.money import is_finite, sale_amount
-from tillhouse.operators.enrich import dated
 from tillhouse.schemas import schema_of
+from tillhouse.session import session_settings
+from tillhouse.sources.folders import read_folder, replace_folder
 from tillhouse.sources.layouts import Layout
 
 PRODUCT_SKETCHES = Layout(
@@ -20,6 +22,9 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # 2^14 HyperLogLog registers take at most 16 KB and have a standard error of 0.8%.
 _LOG_REGISTERS = 14
 
+# A task may hold this many sketches (64 MB) before it sorts its rows instead; the default is 128.
+_MANY_SKETCHES_PER_TASK = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 # A quantile's rank is off by about the number of values divided by this.
 _QUANTILE_ACCURACY = 10_000
 
@@ -30,23 +35,25 @@ _PRODUCT_COUNTERS = 10_000
 _MERGE_GROUPS = 256
 
 
-def monthly_product_sketches(sales: DataFrame) -> DataFrame:
-    """Per category and month, the number of named sales and a sketch of their product names."""
-    month = F.substring(F.col("sale_date").cast("string"), 1, len("yyyy-MM"))
+def store_product_sketches(sales: DataFrame, folder: str) -> None:
+    """Store, per category and month, the number of named sales and a sketch of their names."""
     # Names are hashed first because the sketch would ignore empty text, which is a name here.
     sketch = F.hll_sketch_agg(F.xxhash64("product_name"), _LOG_REGISTERS)
-    return (
-        dated(sales.where(F.col("product_name").isNotNull()))
-        .groupBy("category", month.alias("month"))
+    sketches = (
+        sales.where(F.col("product_name").isNotNull() & strict_date(F.col("sale_date")).isNotNull())
+        .groupBy("category", F.substring("sale_date", 1, len("yyyy-MM")).alias("month"))
         .agg(F.count("*").alias("sale_count"), sketch.alias("sketch"))
     )
+    with session_settings(sales.sparkSession, _MANY_SKETCHES_PER_TASK):
+        replace_folder(sketches, folder, PRODUCT_SKETCHES)
 
 
-def distinct_products(sketches: DataFrame) -> DataFrame:
+def distinct_products(spark: SparkSession, folder: str) -> DataFrame:
     """Different products per category for each month, each year and ``all``, from the sketches."""
     periods = F.array("month", F.substring("month", 1, len("yyyy")), F.lit("all"))
     return (
-        sketches.withColumn("period", F.explode(periods))
+        read_folder(spark, folder, PRODUCT_SKETCHES)
+        .withColumn("period", F.explode(periods))
         .groupBy("category", "period")
         .agg(
             F.sum("sale_count").alias("sale_count"),

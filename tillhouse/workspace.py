@@ -8,6 +8,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.catalog.quoting import quoted
 from tillhouse.catalog.tables import create_database
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -50,6 +51,10 @@ class Workspace:
     def table(self, name: str) -> str:
         return f"{self.database}.{name}"
 
+    def drop_database(self) -> None:
+        """Drop this workspace's own database. The files of its external tables stay."""
+        self._spark.sql(f"DROP DATABASE IF EXISTS {quoted(self._name)} CASCADE")
+
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the shared folder and read it from there.
