@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from tillhouse.catalog.quoting import quoted
 from tillhouse.functions.partition_paths import partition_value
 from tillhouse.session import inline_rows
-from tillhouse.sources.layouts import FORMATS
+from tillhouse.sources.layouts import FORMATS, Layout
 
 _FORMAT_OF_SOURCE = {file_format.source: name for name, file_format in FORMATS.items()}
 
@@ -29,6 +29,12 @@ class TableInfo:
     is_external: bool
     comment: str | None
     properties: Mapping[str, str]
+    format_options: Mapping[str, str]
+
+    @property
+    def layout(self) -> Layout:
+        """What it takes to read or write the table's folder directly."""
+        return Layout(self.schema, self.partition_columns, self.storage_format, self.format_options)
 
 
 def table_info(spark: SparkSession, table: str) -> TableInfo:
@@ -44,6 +50,7 @@ def table_info(spark: SparkSession, table: str) -> TableInfo:
         is_external=details["type"] == "EXTERNAL",
         comment=details.get("comment"),
         properties=details.get("table_properties", {}),
+        format_options=details.get("storage_properties", {}),
     )
 
 

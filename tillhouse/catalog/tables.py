@@ -42,7 +42,13 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
 def create_table(
     spark: SparkSession, table: str, layout: Layout, *, comment: str, location: str | None = None
 ) -> None:
-    """Create ``table`` unless it exists. With a ``location`` it is external."""
+    """Create the empty ``table`` unless it exists. With a ``location`` it is external."""
+    _declare(spark, table, layout.for_new_table(), comment, location)
+
+
+def _declare(
+    spark: SparkSession, table: str, layout: Layout, comment: str, location: str | None
+) -> None:
     columns = (f"{quoted(field.name)} {field.dataType.simpleString()}" for field in layout.schema)
     options = [f"{key} {literal(value)}" for key, value in layout.file_format.options.items()]
     clauses = [
@@ -80,7 +86,7 @@ def register_folder(
         if not earlier.is_external and files.is_within(Location(spark, earlier.location)):
             raise ValueError(f"Replacing the managed table {table} would delete {folder}")
         drop_table(spark, table)
-    create_table(spark, table, layout, comment=comment, location=folder)
+    _declare(spark, table, layout, comment, folder)
     if layout.partition_columns:
         PartitionedTable(spark, table).sync_with_folder()
 
@@ -91,16 +97,17 @@ def replace_registered_folder(rows: DataFrame, table: str) -> None:
     Partitions that ``rows`` has no rows for vanish from the folder and from the catalog.
     """
     stored = PartitionedTable(rows.sparkSession, table)
-    layout = Layout(stored.info.schema, stored.partition_columns, stored.info.storage_format)
-    replace_folder(rows, stored.info.location, layout)
+    replace_folder(rows, stored.info.location, stored.info.layout)
     stored.sync_with_folder()
 
 
 def store_partitioned(
     rows: DataFrame, table: str, layout: Layout, *, comment: str, location: str | None = None
 ) -> PartitionedTable:
-    """Define ``table`` anew and fill it with ``rows``."""
+    """Define ``table`` anew and fill it with ``rows``. A ``location`` must not hold files yet."""
     spark = rows.sparkSession
+    if location and Location(spark, location).visible_names():
+        raise FileExistsError(f"The files in {location} would mix with the rows of {table}")
     drop_table(spark, table)
     create_table(spark, table, layout, comment=comment, location=location)
     stored = PartitionedTable(spark, table)

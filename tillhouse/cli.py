@@ -15,6 +15,7 @@ from tillhouse.catalog.inspection import catalog_inventory, describe_tables, lis
 from tillhouse.catalog.partitions import PartitionedTable
 from tillhouse.plans import json_archive, maintenance, monthly, releases, table_requests
 from tillhouse.plans.loads import load_partition
+from tillhouse.plans.mirror import mirror_table
 from tillhouse.plans.publishing import publish, register_outputs
 from tillhouse.plans.sales_job import run_sales_job
 from tillhouse.plans.upsert import merge_feed
@@ -23,6 +24,7 @@ from tillhouse.queries import available_queries
 from tillhouse.session import show
 from tillhouse.sources.csv_files import read_sales_files
 from tillhouse.streaming.sales_files import start_detail_stream
+from tillhouse.workspace import temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +38,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         settings = {"spark.ui.enabled": "false"} | dict(arguments.conf)
         builder = SparkSession.builder.appName(f"tillhouse {arguments.command}")
-        arguments.run(builder.config(map=settings).getOrCreate(), arguments)
+        with temporary_steps():
+            arguments.run(builder.config(map=settings).getOrCreate(), arguments)
     except Exception:
         log.exception("%s failed", arguments.command)
         return 1
@@ -166,6 +169,11 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
     show("Partitions", json_archive.compact_archive(spark, arguments.source, arguments.target))
 
 
+def _mirror(spark: SparkSession, arguments: Arguments) -> None:
+    """Make a checked copy of a partitioned table, or bring one up to date."""
+    show("Partitions", mirror_table(spark, arguments.table, arguments.copy, arguments.format))
+
+
 def _inventory(spark: SparkSession, arguments: Arguments) -> None:
     """List tables with their format, partitioning, size and properties."""
     show("Tables", catalog_inventory(spark, arguments.tables or None))
@@ -233,6 +241,9 @@ def _parser() -> argparse.ArgumentParser:
         "--before", type=partition_spec, required=True, help="the first partition that stays"
     )
     command("compact", _compact, "source", "target")
+    command("mirror", _mirror, "table", "copy").add_argument(
+        "--format", choices=table_requests.STORAGE_FORMATS, type=str.lower, default="parquet"
+    )
     command("inventory", _inventory).add_argument("tables", nargs="*", help="by default all")
 
     query = command("query", _query)

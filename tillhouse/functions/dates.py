@@ -5,6 +5,11 @@ from pyspark.sql import functions as F
 
 _YYYY_MM_DD = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
+# The other layouts that shops are known to use: 2024-1-5 and 5.1.2024, possibly with a time.
+_YEAR_FIRST = r"(\d{4})-(\d\d?)-(\d\d?)"
+_DAY_FIRST = r"(\d\d?)\.(\d\d?)\.(\d{4})"
+_TIME_OF_DAY = r"[ T]\d\d?:\d\d[:.\d]*"
+
 
 def strict_date(text: Column) -> Column:
     """The date if ``text`` is a real day written exactly ``yyyy-MM-dd``, otherwise null.
@@ -14,6 +19,17 @@ def strict_date(text: Column) -> Column:
     return F.when(text.rlike(_YYYY_MM_DD), text.try_cast("date"))
 
 
+def lenient_date(text: Column) -> Column:
+    """The date if ``text`` is a real day in any known layout, padded or not, otherwise null."""
+
+    def read_as(layout: str, in_iso_order: str) -> Column:
+        whole = rf"\A\s*{layout}({_TIME_OF_DAY})?\s*\z"
+        return F.when(text.rlike(whole), F.regexp_replace(text, whole, in_iso_order))
+
+    iso = F.coalesce(read_as(_YEAR_FIRST, "$1-$2-$3"), read_as(_DAY_FIRST, "$3-$2-$1"))
+    return F.when(~iso.startswith("0000"), iso.try_cast("date"))
+
+
 def month_number(day: Column) -> Column:
     """Months on one running scale, so that December and the next January differ by one."""
     return F.year(day) * 12 + F.month(day)

@@ -15,9 +15,9 @@ def partition_value(path: Column, depth: int) -> Column:
     ``depth`` counts steps from 1 at the front, or from -1 at the end.
     """
     escaped = F.regexp_extract(F.split_part(path, F.lit("/"), F.lit(depth)), r"(?s)=(.*)", 1)
-    # URL decoding would turn a plus sign into a space, which folder names do not intend.
-    decoded = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.when(escaped != NULL_PARTITION, decoded)
+    # Unlike in a URL, a plus sign or a percent sign that starts no escape stands for itself.
+    url = F.regexp_replace(F.regexp_replace(escaped, r"%(?!\p{XDigit}{2})", "%25"), r"\+", "%2B")
+    return F.when(escaped != NULL_PARTITION, F.url_decode(url))
 
 
 def is_data_file(relative_path: Column, partition_columns: Sequence[str]) -> Column:

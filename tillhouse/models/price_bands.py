@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import PRICE_BANDS, is_usable_price, price_band
 from tillhouse.session import inline_rows
-from tillhouse.workspace import materialize
+from tillhouse.workspace import materialize, temporary_steps
 
 MAX_ITERATIONS = 50
 
@@ -17,10 +17,11 @@ MAX_ITERATIONS = 50
 _TIE = 1e-12
 
 
+@temporary_steps()
 def refit_bands(
     sales: DataFrame, bands: Mapping[str, float] = PRICE_BANDS, max_iterations: int = MAX_ITERATIONS
 ) -> DataFrame:
-    """Starting from ``bands``, move every sale to the band with the nearest centre until none moves.
+    """Starting from ``bands``, move each sale to the band with the nearest centre until none moves.
 
     Returns each remaining band's sales, price range and geometric mean price; a band that runs
     empty is gone. The sales are read once, and the iterations run over the distinct prices.

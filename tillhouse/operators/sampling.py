@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.hashing import row_hash
 from tillhouse.operators.joins import join_lookup
 from tillhouse.operators.rankings import first_per_group
 from tillhouse.workspace import materialize
@@ -29,7 +30,7 @@ def sample_per_group(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     """
     columns = rows.columns
     bucket = [*keys, "_bucket"]
-    bucketed = rows.withColumn("_bucket", F.pmod(_fingerprint(columns, seed), F.lit(_BUCKETS)))
+    bucketed = rows.withColumn("_bucket", F.pmod(row_hash(columns, seed), F.lit(_BUCKETS)))
 
     bucket_lots = _lots(bucketed, bucket).withColumn(
         "group_rows", F.sum("_size").over(Window.partitionBy(*keys))
@@ -59,7 +60,7 @@ def _first_to_ring(
 
     def wait_before(ring: Column) -> Column:
         """Exponential with the number of the lot's rows that have not rung yet as its rate."""
-        bits = F.shiftrightunsigned(F.xxhash64(_fingerprint(identity, seed), ring), 11)
+        bits = F.shiftrightunsigned(F.xxhash64(row_hash(identity, seed), ring), 11)
         return -F.log((bits + 1) / float(1 << 53)) / (F.col("_size") - ring)
 
     earliest = first_per_group(lots, keys, [wait_before(F.lit(0)), *identity], size)
@@ -68,8 +69,3 @@ def _first_to_ring(
     of_lot = Window.partitionBy(*keys, "place").orderBy("_ring")
     timed = rings.withColumn("_time", F.sum(wait_before(F.col("_ring"))).over(of_lot))
     return first_per_group(timed, keys, ["_time", "place", "_ring"], size)
-
-
-def _fingerprint(columns: Sequence[str], seed: int) -> Column:
-    """A hash of the values. Spark's hash skips nulls, so their positions are added."""
-    return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))

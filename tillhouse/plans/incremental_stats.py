@@ -21,7 +21,7 @@ from tillhouse.operators.versions import latest_versions, version
 from tillhouse.schemas import extended, schema_of
 from tillhouse.sources.filesystem import Location
 from tillhouse.sources.keyed_table import KeyedTable
-from tillhouse.workspace import materialize
+from tillhouse.workspace import materialize, temporary_steps
 
 _KEYS = {
     "category": StringType(),
@@ -66,6 +66,7 @@ class IncrementalCategoryStats:
         entries = self._spark.table(self._ledger).where(F.col("batch") == 0)
         self._totals.upsert(entries.select(_TOTALS.names), 0)
 
+    @temporary_steps()
     def apply(self, feed_batch: DataFrame) -> None:
         """Take in a batch of feed rows and store the new statistics.
 

@@ -1,6 +1,7 @@
 """A folder of JSON-lines sales files from other systems, partitioned by category and region."""
 
 import dataclasses
+import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -97,15 +98,18 @@ def compact_archive(
         raise ValueError(f"{target} must lie apart from {source}")
 
     before = materialize(partition_files(spark, source))
-    wanted = F.least("files", F.ceil(F.col("bytes") / file_bytes))
+    total_bytes = before.agg(F.sum("bytes")).first()[0] or 0
+    tasks = max(math.ceil(total_bytes / file_bytes), spark.sparkContext.defaultParallelism)
+    new_files = F.greatest(F.least("files", F.ceil(F.col("bytes") / file_bytes)), F.lit(1))
     # Equal lines from different input splits still spread, and a retried task decides the same.
-    scatter = F.xxhash64("value", "file_name", "file_block_start")
+    new_file = F.pmod(F.xxhash64("value", "file_name", "file_block_start"), new_files)
+    task = F.pmod(F.hash(*schemas.PAIR) + new_file, F.lit(tasks)).cast("int")
     with _filled_lines(spark, source) as lines:
         (
-            join_lookup(lines, before, schemas.PAIR)
-            .select(*_RAW_LINES.schema.names, F.pmod(scatter, wanted).alias("new_file"))
-            .repartition(*schemas.PAIR, "new_file")
-            .drop("new_file")
+            join_lookup(lines, before, schemas.PAIR, "left")
+            .select(*_RAW_LINES.schema.names, task.alias("task"))
+            .repartitionById(tasks, "task")
+            .drop("task")
             .write.partitionBy(*schemas.PAIR)
             .save(target, "text", "overwrite", partitionOverwriteMode="static", maxRecordsPerFile=0)
         )

@@ -81,6 +81,27 @@ def requested_loads(checked_requests: DataFrame, delivery_folder: str) -> Iterat
         yield Load(request.load_id, path, month, bool(request.is_overwrite))
 
 
+class _LoadJournal:
+    """Records by load id that notice when an id comes back for a different load."""
+
+    def __init__(self, folder: Location):
+        self._records = Journal(folder)
+
+    def put(self, load: Load, facts: dict) -> None:
+        self._records.put(load.load_id, {"load": self._described(load), "facts": facts})
+
+    def get(self, load: Load) -> dict | None:
+        record = self._records.get(load.load_id)
+        if record and record["load"] != self._described(load):
+            raise ValueError(f"Id {load.load_id} was used for another load: {record['load']}")
+        return record and record["facts"]
+
+    @staticmethod
+    def _described(load: Load) -> dict:
+        partition = {column.lower(): str(value) for column, value in load.partition.items()}
+        return {"path": load.path, "partition": partition, "overwrite": load.overwrite}
+
+
 class PartitionLoader:
     """Works through one named ``backlog`` of loads, within which load ids are unique.
 
@@ -94,8 +115,8 @@ class PartitionLoader:
         self._table = open_for_writing(spark, table)
         self._summed = F.col(sum_column) if sum_column else F.lit(None)
         self._folder = self._table.folder() / ".loads" / checked_name(backlog)
-        self._staged = Journal(self._folder / "staged")
-        self._done = Journal(self._folder / "done")
+        self._staged = _LoadJournal(self._folder / "staged")
+        self._done = _LoadJournal(self._folder / "done")
 
     def apply(self, loads: Iterable[Load]) -> list[Receipt]:
         """Apply the loads that are not done yet, in order, and return the receipts of all.
@@ -104,10 +125,10 @@ class PartitionLoader:
         """
         receipts, remaining = [], iter(loads)
         while chunk := list(itertools.islice(remaining, _LOADS_AT_ONCE)):
-            pending = [load for load in chunk if self._done.get(load.load_id) is None]
+            pending = [load for load in chunk if not self._done.get(load)]
             for wave in self._checked_waves(pending):
                 self._apply_wave(wave)
-            receipts += [Receipt(load, **self._done.get(load.load_id)) for load in chunk]
+            receipts += [Receipt(load, **self._done.get(load)) for load in chunk]
         return receipts
 
     def _checked_waves(self, loads: list[Load]) -> list[Wave]:
@@ -133,8 +154,8 @@ class PartitionLoader:
             rows, total = found.get(partition, (0, None))
             loaded = rows_loaded[partition]
             figures = {"rows_loaded": loaded, "partition_rows": rows, "partition_sum": total}
-            self._done.put(load.load_id, figures)
-            log.info("Load %d into %s of %s: %s", load.load_id, partition, self._table.name, figures)
+            self._done.put(load, figures)
+            log.info("Load %d into %s %s: %s", load.load_id, self._table.name, partition, figures)
 
     def _read(self, wave: Wave) -> DataFrame:
         columns = self._table.data_schema
@@ -144,16 +165,17 @@ class PartitionLoader:
         )
 
     def _append(self, wave: Wave) -> dict[Partition, int]:
-        fresh = {part: load for part, load in wave.items() if not self._staged.get(load.load_id)}
+        fresh = {partition: load for partition, load in wave.items() if not self._staged.get(load)}
         staging = self._stage(fresh) if fresh else None
 
         self._table.add(wave)
         rows_loaded = {}
         for partition, load in wave.items():
-            staged = self._staged.get(load.load_id)
+            staged = self._staged.get(load)
             rows_loaded[partition] = staged["rows"]
             if staged["rows"]:
-                source, target = Location(self._spark, staged["folder"]), self._table.folder(partition)
+                source = Location(self._spark, staged["folder"])
+                target = self._table.folder(partition)
                 for name in source.visible_names():
                     (source / name).move_to(target / name)
         self._table.refresh()
@@ -176,15 +198,23 @@ class PartitionLoader:
                 partition: {"rows": rows, "folder": str(twin.folder(partition))}
                 for partition, rows in twin.rows_per_partition(twin.read()).items()
             }
+            for partition in staged.keys() - set(self._table.partitions()):
+                self._refuse_old_files(staged[partition]["folder"].removeprefix(f"{staging}/"))
         except BaseException:
             staging.remove()
             raise
         finally:
             drop_table(self._spark, name)
         for partition, load in wave.items():
-            self._staged.put(load.load_id, staged.get(partition, {"rows": 0}))
+            self._staged.put(load, staged.get(partition, {"rows": 0}))
         return staging
 
+    def _refuse_old_files(self, new_partition_folder: str) -> None:
+        """A dropped external table leaves its files, and an append would bring their rows back."""
+        folder = self._table.folder() / new_partition_folder
+        if folder.visible_names():
+            raise FileExistsError(f"{folder} has unlisted files; recover or overwrite them first")
+
     def _measure(self, wave: Wave) -> dict[Partition, tuple[int, float | None]]:
         totals = (
             self._table.read(wave)

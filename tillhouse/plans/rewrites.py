@@ -10,7 +10,8 @@ One job writes to a table at a time.
 
 import logging
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,7 +47,6 @@ def rewrite_partitions(
     """
     if not partitions:
         return
-    planned, done = _journals(table)
     staged = ScratchFolder(table.folder() / _FOLDER, "rows")
     try:
         rows.to(table.info.schema).write.parquet(str(staged), mode="append")
@@ -55,19 +55,32 @@ def rewrite_partitions(
         staged.remove()
         raise
 
-    key = uuid.uuid4().hex
     steps = {
         "rows": str(staged),
         "emptied": [partition for partition in partitions if partition not in filled],
         "taken": {taken_from.name: list(partitions)} if taken_from else {},
     }
+    # Were the other table written to before the drop, the drop would take its new rows as well.
+    waiting = _on_record(taken_from, {"waits_for": table.name}) if taken_from else nullcontext()
+    with waiting, _on_record(table, steps):
+        _carry_out(table, steps)
+    staged.remove()
+
+
+@contextmanager
+def _on_record(table: PartitionedTable, steps: dict) -> Iterator[None]:
+    """Record ``steps`` as planned, and as done if the block ends without an error."""
+    planned, done = _journals(table)
+    key = uuid.uuid4().hex
     planned.put(key, steps)
-    _carry_out(table, steps)
+    yield
     done.put(key, {})
-    staged.remove()
 
 
 def _carry_out(table: PartitionedTable, steps: Mapping) -> None:
+    if "waits_for" in steps:
+        open_for_writing(table.spark, steps["waits_for"])
+        return
     table.overwrite_touched(_staged_rows(table, steps["rows"]))
     table.drop(steps["emptied"])
     for source, partitions in steps["taken"].items():

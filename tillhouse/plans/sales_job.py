@@ -61,8 +61,9 @@ def run_sales_job(
             stamp.write_text(run_id)
     on_written(DETAIL)
 
+    totals = statistics.totals(as_stored(sales, schemas.PAIR), *schemas.PAIR)
     # With one row per folder of the detail, these totals are finished without further shuffles.
-    pairs = materialize(statistics.totals(as_stored(sales, schemas.PAIR), *schemas.PAIR)).coalesce(1)
+    pairs = materialize(totals).coalesce(1)
     figures = {
         CATEGORY_STATS: statistics.category_figures(statistics.roll_up(pairs, "category")),
         REGION_STATS: statistics.region_figures(statistics.roll_up(pairs, "region")),

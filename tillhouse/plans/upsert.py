@@ -10,7 +10,7 @@ from tillhouse.catalog.partitions import Partition
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.versions import apply_versions, latest_versions
 from tillhouse.plans.rewrites import open_for_writing, rewrite_partitions
-from tillhouse.workspace import materialize
+from tillhouse.workspace import materialize, temporary_steps
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +21,7 @@ class MergeResult:
     rows_without_id: int
 
 
+@temporary_steps()
 def merge_feed(feed: DataFrame, table: str) -> MergeResult:
     """Put the latest version of every sale in ``feed`` in place of the rows with its id.
 

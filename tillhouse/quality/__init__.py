@@ -1 +1 @@
-"""Checks that show what is wrong with an input before it is loaded or published."""
+"""Checks that show what is wrong with an input before it is used, and repairs for it."""

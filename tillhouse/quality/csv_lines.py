@@ -15,12 +15,15 @@ from tillhouse import schemas
 from tillhouse.functions.dates import strict_date
 from tillhouse.functions.money import is_finite
 from tillhouse.functions.text import ascii_lower, is_blank
+from tillhouse.operators.joins import join_lookup
 from tillhouse.sources.csv_files import CSV_DIALECT
+from tillhouse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 _WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-_DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_DECIMAL_NUMBER = r"\A([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
+_NUMBER_FORMS = {"id": _WHOLE_NUMBER, "price": _DECIMAL_NUMBER, "quantity": _WHOLE_NUMBER}
 
 _FIELDS_AS_TEXT = schemas.schema_of(
     **dict.fromkeys(schemas.SALES.names, StringType()), miscounted=StringType()
@@ -48,28 +51,48 @@ def header_report(lines: DataFrame) -> DataFrame:
         F.min_by("line_text", filled_line_no).alias("header"),
         F.greatest(F.count(filled_line_no) - 1, F.lit(0)).alias("data_lines"),
     )
-    names = F.transform(F.split(ascii_lower(F.col("header")), ","), lambda name: F.trim(name))
+    header = F.col("header")
     status = (
-        F.when(F.col("header").isNull(), "empty")
-        .when(names == F.lit(schemas.SALES.names), "ok")
-        .when(F.sort_array(names) == F.lit(sorted(schemas.SALES.names)), "reordered")
+        F.when(header.isNull(), "empty")
+        .when(_names(header) == F.lit(schemas.SALES.names), "ok")
+        .when(_is_header(header), "reordered")
         .otherwise("mismatch")
     )
     return files.select("file_id", "header", status.alias("status"), "data_lines")
 
 
+def read_by_header(lines: DataFrame) -> DataFrame:
+    """Typed sales with their file and line, taking the order of fields from each file's header.
+
+    This mends what reading by position gets wrong: swapped columns are put back, a file without a
+    header keeps its first sale, and a header repeated further down is not taken for a sale.
+    """
+    header = F.col("header")
+    names = F.when(_is_header(header), _names(header)).otherwise(F.lit(schemas.SALES.names))
+    places = [F.array_position(names, name).cast("int").alias(name) for name in schemas.SALES.names]
+    layouts = materialize(header_report(lines).select("file_id", F.struct(places).alias("place")))
+
+    line = F.col("line_text")
+    rows = join_lookup(lines.where(~is_blank(line) & ~_is_header(line)), layouts, ["file_id"])
+    fields = F.array([F.col("fields")[name] for name in schemas.SALES.names])
+    texts = [F.element_at(fields, F.col("place")[name]).alias(name) for name in schemas.SALES.names]
+    return (
+        rows.withColumn("fields", _fields(line))
+        .select("file_id", "line_no", *texts)
+        .withColumns({name: _number(F.col(name), name) for name in _NUMBER_FORMS})
+    )
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """The lines after each file's header, with their text ``fields`` and a ``reason`` if bad.
 
     The reason is ``field_count`` or the first column whose field is neither empty nor valid.
     """
     filled = lines.where(~is_blank(F.col("line_text")))
-    headers = filled.groupBy("file_id").agg(F.min("line_no").alias("line_no"))
-    # With every field read as text, only a wrong number of fields makes a line corrupt.
-    options = CSV_DIALECT | {"columnNameOfCorruptRecord": "miscounted"}
+    headers = materialize(filled.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
     return (
         filled.join(headers, ["file_id", "line_no"], "left_anti")
-        .withColumn("fields", F.from_csv("line_text", _FIELDS_AS_TEXT.simpleString(), options))
+        .withColumn("fields", _fields(F.col("line_text")))
         .withColumn("reason", _first_fault(F.col("fields")))
     )
 
@@ -108,15 +131,32 @@ def screen_lines(lines: DataFrame, folder: str) -> Screening:
     return screening
 
 
-def _first_fault(fields: Column) -> Column:
-    def whole_number(text: Column, data_type: str) -> Column:
-        return text.rlike(_WHOLE_NUMBER) & text.try_cast(data_type).isNotNull()
+def _names(header: Column) -> Column:
+    return F.split(F.trim(ascii_lower(header)), " *, *")
+
 
-    price = fields["price"]
+def _is_header(line: Column) -> Column:
+    """Whether a line names exactly the declared columns, in any order."""
+    # Hardly any sale has an underscore, so the first test spares most lines the second.
+    return line.contains("_") & (F.sort_array(_names(line)) == F.lit(sorted(schemas.SALES.names)))
+
+
+def _fields(line: Column) -> Column:
+    """A line's fields as text. Only a wrong number of fields can then make it ``miscounted``."""
+    options = CSV_DIALECT | {"columnNameOfCorruptRecord": "miscounted"}
+    return F.from_csv(line, _FIELDS_AS_TEXT.simpleString(), options)
+
+
+def _number(text: Column, column: str) -> Column:
+    """A field as its column's type, or null. A bare cast would also accept padding and ``1f``."""
+    return F.when(text.rlike(_NUMBER_FORMS[column]), text.try_cast(schemas.SALES[column].dataType))
+
+
+def _first_fault(fields: Column) -> Column:
     valid = {
-        "id": whole_number(fields["id"], "long"),
-        "price": price.rlike(_DECIMAL_NUMBER) & is_finite(price.try_cast("double")),
-        "quantity": whole_number(fields["quantity"], "int"),
+        "id": _number(fields["id"], "id").isNotNull(),
+        "price": is_finite(_number(fields["price"], "price")).eqNullSafe(True),
+        "quantity": _number(fields["quantity"], "quantity").isNotNull(),
         "sale_date": strict_date(fields["sale_date"]).isNotNull(),
     }
     fault = F.when(fields["miscounted"].isNotNull(), "field_count")

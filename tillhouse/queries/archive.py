@@ -1,10 +1,11 @@
-"""Registering, widening, inspecting and compacting the archive of JSON files."""
+"""Registering, widening, inspecting, compacting and mirroring the archive of JSON files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillhouse.plans.json_archive import compact_archive, register_archive, unpack_archive
+from tillhouse.plans.mirror import mirror_table
 from tillhouse.quality.json_fields import field_census
 from tillhouse.queries.sql_fragments import ARCHIVE_LINES
 from tillhouse.sources.datasets import read_dataset
@@ -74,6 +75,19 @@ COMPACT_JSON_ARCHIVE_SQL = f"""
 """
 
 
+def mirror_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the registered archive into a Parquet table, checking each partition by checksum."""
+    workspace, folder = _unpacked(spark, data_dir)
+    archive = register_archive(spark, workspace.table("archive"), folder)
+    return mirror_table(spark, archive.name, workspace.table("archive_parquet"))
+
+
+MIRROR_JSON_ARCHIVE_SQL = f"""
+    SELECT category, region, count(*) AS row_count, 'copied' AS action
+    FROM {ARCHIVE_LINES} WHERE filled GROUP BY category, region
+"""
+
+
 def _unpacked(spark: SparkSession, data_dir: str) -> tuple[Workspace, str]:
     workspace = Workspace(spark, "archive")
     folder = workspace.path("archive")

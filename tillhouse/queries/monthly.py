@@ -23,7 +23,7 @@ from tillhouse.workspace import Workspace
 def seed_month_partitions(
     spark: SparkSession, data_dir: str, months: Sequence[tuple[int, int]] = ((2024, 1), (2024, 2))
 ) -> DataFrame:
-    """Replace some months of the monthly table with the sales dated in them; read it in id order."""
+    """Replace some months of the monthly table with the sales dated in them; read it by id."""
     sales = read_dataset(spark, data_dir, "sales_data")
     seeds = {month: sales_of_month(sales, *month) for month in months}
     return seed_months(spark, as_table(spark, data_dir, "monthly_sales"), seeds)

@@ -12,7 +12,13 @@ from tillhouse.quality.profiles import (
     repeated_ids,
     spelling_variants,
 )
-from tillhouse.queries.sql_fragments import day_sql, field_sql, split_lines_sql, stored_sql
+from tillhouse.queries.sql_fragments import (
+    SPELLING_VARIANTS,
+    day_sql,
+    field_sql,
+    split_lines_sql,
+    stored_sql,
+)
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.workspace import Workspace
 
@@ -110,23 +116,7 @@ def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return spelling_variants(read_dataset(spark, data_dir, "sales_data"))
 
 
-LABEL_SPELLING_VARIANTS_SQL = r"""
-    WITH spellings AS (
-        SELECT column_name, spelling, count(*) AS row_count,
-            trim(regexp_replace(lower(nfc_normalize(spelling)), '[ \t\r\n]+', ' ', 'g'), ' ')
-                AS label
-        FROM (
-            SELECT unnest(['product_name', 'category', 'region']) AS column_name,
-                unnest([product_name, category, region]) AS spelling
-            FROM sales_data
-        )
-        WHERE spelling IS NOT NULL GROUP BY column_name, spelling
-    )
-    SELECT column_name, spelling, row_count,
-        first(spelling) OVER (PARTITION BY column_name, label ORDER BY row_count DESC, spelling)
-            AS usual_spelling
-    FROM spellings QUALIFY count(*) OVER (PARTITION BY column_name, label) > 1
-"""
+LABEL_SPELLING_VARIANTS_SQL = f"SELECT * FROM {SPELLING_VARIANTS}"
 
 
 def partition_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -134,7 +134,7 @@ def regional_assortment_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REGIONAL_ASSORTMENT_GAPS_SQL = """
-    WITH sold AS (SELECT product_name, region FROM sales_data WHERE product_name <> '' AND region <> ''),
+    WITH sold AS (SELECT * FROM sales_data WHERE product_name <> '' AND region <> ''),
     products AS (SELECT product_name, count(*) AS product_rows FROM sold GROUP BY product_name),
     regions AS (SELECT region, count(*) AS region_rows, sum(count(*)) OVER () AS all_rows
         FROM sold GROUP BY region)

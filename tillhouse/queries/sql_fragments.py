@@ -1,4 +1,4 @@
-"""The warehouse's rules in DuckDB SQL, shared by the statements that the queries are tested with."""
+"""The warehouse's rules in DuckDB SQL, shared by the statements that test the queries."""
 
 
 def day_sql(text: str = "sale_date") -> str:
@@ -68,7 +68,7 @@ def category_stats_sql(sales: str) -> str:
 
 SALES_COLUMNS = "id, product_name, category, price, quantity, sale_date, region"
 
-PRICE_BAND = "CASE WHEN price >= 500 THEN 'Expensive' WHEN price >= 100 THEN 'Medium' ELSE 'Cheap' END"
+PRICE_BAND = "if(price >= 500, 'Expensive', if(price >= 100, 'Medium', 'Cheap'))"
 
 TOTAL_REVENUE = money_sql("sum(price * quantity)")
 
@@ -93,11 +93,14 @@ MERGED_SALES = f"""(
     QUALIFY row_number() OVER (PARTITION BY id ORDER BY sent_at DESC, feed_id DESC) = 1
 )"""
 
+TYPED_SALES_FIELDS = f"""
+    {field_sql(1, "BIGINT")} AS id, {field_sql(2)} AS product_name, {field_sql(3)} AS category,
+    {field_sql(4, "DOUBLE")} AS price, {field_sql(5, "INT")} AS quantity,
+    {field_sql(6)} AS sale_date, {field_sql(7)} AS region
+"""
+
 CSV_SALES = f"""(
-    SELECT file_id, {field_sql(1, "BIGINT")} AS id, {field_sql(2)} AS product_name,
-        {field_sql(3)} AS category, {field_sql(4, "DOUBLE")} AS price,
-        {field_sql(5, "INT")} AS quantity, {field_sql(6)} AS sale_date, {field_sql(7)} AS region
-    FROM {split_lines_sql("sales_csv_lines")} WHERE nth > 1
+    SELECT file_id, {TYPED_SALES_FIELDS} FROM {split_lines_sql("sales_csv_lines")} WHERE nth > 1
 )"""
 
 # The lines of the archive files that a table reads; ``object`` is null for a damaged line.
@@ -111,3 +114,21 @@ ARCHIVE_LINES = """(
     FROM archive_json_lines
     WHERE regexp_full_match(file_path, 'category=[^/]+/region=[^/]+/[^/._][^/]*')
 )"""
+
+SPELLING_VARIANTS = r"""(
+    WITH spellings AS (
+        SELECT column_name, spelling, count(*) AS row_count,
+            trim(regexp_replace(lower(nfc_normalize(spelling)), '[ \t\r\n]+', ' ', 'g'), ' ')
+                AS label
+        FROM (
+            SELECT unnest(['product_name', 'category', 'region']) AS column_name,
+                unnest([product_name, category, region]) AS spelling
+            FROM sales_data
+        )
+        WHERE spelling IS NOT NULL GROUP BY column_name, spelling
+    )
+    SELECT column_name, spelling, row_count,
+        first(spelling) OVER (PARTITION BY column_name, label ORDER BY row_count DESC, spelling)
+            AS usual_spelling
+    FROM spellings QUALIFY count(*) OVER (PARTITION BY column_name, label) > 1
+)"""

@@ -142,7 +142,8 @@ def catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     for table, (dataset, layout) in contents.items():
         database, name = table.split(".")
         create_database(spark, database, workspace.path(f"{database}.db"))
-        rows, folder = read_dataset(spark, data_dir, dataset), workspace.path(f"{database}.db/{name}")
+        rows = read_dataset(spark, data_dir, dataset)
+        folder = workspace.path(f"{database}.db/{name}")
         store_partitioned(rows, table, layout, comment=f"Copy of {dataset}", location=folder)
     return catalog_inventory(spark, contents)
 
@@ -212,7 +213,7 @@ OVERWRITE_WHOLE_OUTPUT_SQL = f"""
 
 
 def overwrite_touched_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the feed's rows over a folder of the sales, replacing only partitions that they touch."""
+    """Write the feed's rows over a folder of the sales, replacing only partitions they touch."""
     folder = Workspace(spark, "overwrite").root
     replace_folder(read_dataset(spark, data_dir, "sales_data"), folder, SALES_AS_JSON)
     replace_touched_partitions(read_dataset(spark, data_dir, "sales_feed"), folder, SALES_AS_JSON)

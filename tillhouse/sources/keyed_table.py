@@ -15,7 +15,7 @@ SMALL_TABLE_BYTES = 128 * 1024 * 1024
 _REWRITE_SHARE = 0.25
 
 # Files stay for this many further rewrites after their last use, for readers still at work.
-_REWRITES_KEPT = 10
+REWRITES_KEPT = 10
 
 
 class KeyedTable:
@@ -37,18 +37,26 @@ class KeyedTable:
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
         small_table_bytes: int = SMALL_TABLE_BYTES,
+        rewrites_kept: int = REWRITES_KEPT,
     ):
         self._spark = spark
         self._schema = schema
         self._merge = merge
         self._small_table_bytes = small_table_bytes
+        self._rewrites_kept = rewrites_kept
         self._data = Location(spark, folder) / "data"
         self._batches = Journal(Location(spark, folder) / "batches")
+        self._last_seen: int | None = None
         self._own_parts: deque[list[ScratchFolder]] = deque([[]])
 
     def last_batch(self) -> int:
         """The number of the last batch that was applied, or -1."""
-        return max(map(int, self._batches.keys()), default=-1)
+        # The journal is listed only once, since it grows for as long as a stream runs.
+        if self._last_seen is None:
+            self._last_seen = max(map(int, self._batches.keys()), default=-1)
+        while self._batches.get(self._last_seen + 1):
+            self._last_seen += 1
+        return self._last_seen
 
     def read(self) -> DataFrame:
         parts = self._parts(self.last_batch())
@@ -81,16 +89,18 @@ class KeyedTable:
     def _scan(self, parts: list[dict]) -> DataFrame:
         if not parts:
             return inline_rows(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(part["path"] for part in parts))
+        folders = (f"{self._data}/{part['name']}" for part in parts)
+        return self._spark.read.schema(self._schema).parquet(*folders)
 
     def _commit(self, batch_id: int, rows: DataFrame, beside: list[dict]) -> None:
         part = ScratchFolder(self._data, f"batch-{batch_id}")
         rows.select(self._schema.names).write.parquet(str(part), mode="append")
-        self._batches.put(batch_id, {"parts": [*beside, {"path": str(part), "bytes": part.size()}]})
+        self._batches.put(batch_id, {"parts": [*beside, {"name": part.name, "bytes": part.size()}]})
+        self._last_seen = batch_id
 
         if not beside:
             self._own_parts.append([])
         self._own_parts[-1].append(part)
-        if len(self._own_parts) > _REWRITES_KEPT + 1:
+        if len(self._own_parts) > self._rewrites_kept + 1:
             for unused in self._own_parts.popleft():
                 unused.remove()

@@ -1,7 +1,8 @@
 """How rows are stored: their columns, partitioning and file format."""
 
+import secrets
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql.types import StructType
 
@@ -20,8 +21,8 @@ FORMATS = {
     "parquet": FileFormat("parquet"),
     "orc": FileFormat("orc"),
     "json": FileFormat("json", {"allowSingleQuotes": "false"}),
-    # Delimited text that gives back every value. By default Spark would trim outer spaces, break
-    # rows at quoted line ends and read empty text as null.
+    # By default Spark would trim outer spaces, break rows at quoted line ends and read empty text
+    # as null.
     "textfile": FileFormat(
         "csv",
         {
@@ -30,7 +31,7 @@ FORMATS = {
             "quoteAll": "true",
             "escape": '"',
             "charToEscapeQuoteEscaping": '"',
-            "nullValue": r"\N{null}",
+            "nullValue": r"\N",
             "ignoreLeadingWhiteSpace": "false",
             "ignoreTrailingWhiteSpace": "false",
         },
@@ -41,15 +42,29 @@ FORMATS = {
 
 @dataclass(frozen=True)
 class Layout:
-    """The shape of a folder or table. ``storage_format`` is a key of ``FORMATS``."""
+    """The shape of a folder or table.
+
+    ``storage_format`` is a key of ``FORMATS``, and ``options`` override those of that format.
+    """
 
     schema: StructType
     partition_columns: tuple[str, ...] = ()
     storage_format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def file_format(self) -> FileFormat:
-        return FORMATS[self.storage_format]
+        usual = FORMATS[self.storage_format]
+        return FileFormat(usual.source, {**usual.options, **self.options})
+
+    def for_new_table(self) -> "Layout":
+        """This layout with a random null marker if it is delimited text, so that it loses no value.
+
+        A text that equals the marker would be read as null. The catalog remembers the marker.
+        """
+        if self.storage_format != "textfile":
+            return self
+        return replace(self, options={"nullValue": rf"\N{secrets.token_hex(8)}", **self.options})
 
 
 SALES_AS_JSON = Layout(schemas.SALES, schemas.PAIR, "json")

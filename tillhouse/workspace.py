@@ -4,15 +4,21 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog.quoting import quoted
 from tillhouse.catalog.tables import create_database
+from tillhouse.sources.filesystem import Location, ScratchFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_steps_to_remove: ContextVar[list[ScratchFolder]] = ContextVar("steps_to_remove")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for intermediate results.
@@ -63,6 +69,23 @@ def materialize(frame: DataFrame) -> DataFrame:
     broadcasts them only if they are in fact small.
     """
     spark = frame.sparkSession
-    folder = Workspace(spark, "step").root
-    frame.write.parquet(folder)
-    return spark.read.schema(frame.schema).parquet(folder)
+    folder = ScratchFolder(Location(spark, shared_folder(spark)), "step")
+    _steps_to_remove.get([]).append(folder)
+    frame.write.parquet(str(folder), mode="append")
+    return spark.read.schema(frame.schema).parquet(str(folder))
+
+
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """On leaving, remove what this thread has materialized within the block or decorated job.
+
+    Frames that depend on those steps cannot be read afterwards.
+    """
+    steps: list[ScratchFolder] = []
+    outer = _steps_to_remove.set(steps)
+    try:
+        yield
+    finally:
+        _steps_to_remove.reset(outer)
+        for step in steps:
+            step.remove()
