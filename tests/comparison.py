@@ -24,7 +24,7 @@ def run_sql(statement: str, data_dir: str | Path) -> tuple[list[str], list[tuple
 
 
 def assert_rows(frame: DataFrame, expected: Iterable[Sequence]) -> None:
-    """The frame holds exactly these rows. NaN equals NaN, and sums may differ in the last digits."""
+    """The frame holds exactly these rows. NaN equals NaN; sums may differ in the last digits."""
     found = sorted(map(tuple, frame.collect()), key=_sort_key)
     wanted = sorted(map(tuple, expected), key=_sort_key)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}: {found[:20]}"

@@ -61,3 +61,9 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_datasets(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["small_dir", "odd_dir", "empty_dir"])
+def data_dir(request: pytest.FixtureRequest) -> str:
+    """Ordinary, awkward and no rows in turn."""
+    return request.getfixturevalue(request.param)

@@ -1,4 +1,4 @@
-"""A small data folder full of awkward values. Every row, damaged or not, is made up for the tests."""
+"""A small data folder of awkward values. Every row, damaged or not, is made up for the tests."""
 
 import math
 import random
@@ -21,12 +21,12 @@ ODD_NAMES = [
     " ",
     "desk  lamp",
     " Desk\tLamp ",
-    "Café Mug",
+    "Cafe\u0301 Mug",
     '12" Pan, "deep"',
     "two\nlines\r\n",
     "back\\slash\\",
     "\\N",
-    "Ａ wide",
+    "\uff21 wide",
     "\U0001f9f8 bear",
     "long " * 2000,
 ]
@@ -165,14 +165,15 @@ def odd_datasets() -> dict[str, list[tuple]]:
 
     def monthly_sale() -> tuple:
         sale_id, name, _, amount, _, day, _ = sale(range(40))
-        return sale_id, name, amount, day, *chance.choice([(2023, 13), (2024, 1), (2024, 2), (2024, 4)])
+        year, month = chance.choice([(2023, 13), (2024, 1), (2024, 2), (2024, 4)])
+        return sale_id, name, amount, day, year, month
 
     sales = [sale(range(400)) for _ in range(400)]
     feed = [sale(range(350, 450)) for _ in range(120)]
     monthly = [monthly_sale() for _ in range(150)]
     return {
         "sales_data": sales + sales[:20] + [(None,) * 7],
-        "sales_feed": [(*row, 3 * place - 9, sent_at()) for place, row in enumerate(feed + feed[:30])],
+        "sales_feed": [(*row, 3 * n - 9, sent_at()) for n, row in enumerate(feed + feed[:30])],
         "monthly_sales": monthly + monthly[:20],
         "sales_csv_lines": numbered_lines(CSV_FILES),
         "archive_json_lines": numbered_lines(ARCHIVE_FILES),
