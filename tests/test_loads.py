@@ -144,5 +144,5 @@ def test_invalid_requests_are_reported_and_skipped(spark, caplog):
         "load_id long, file_id long, is_overwrite boolean, status string, year int, month int",
     )
     with caplog.at_level(logging.WARNING, "tillhouse"):
-        assert list(requested_loads(requests, "inbox")) == [Load(3, "inbox/7.csv", JANUARY)]
+        assert list(requested_loads(requests, "inbox")) == [Load(3, "inbox/file_id=7", JANUARY)]
     assert "request 2: bad_spec" in caplog.text

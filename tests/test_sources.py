@@ -7,11 +7,17 @@ from pyspark.sql.types import StructType
 
 from tests.builders import Sale, Stop, data_files, sales_frame, stopping, write_lines
 from tests.comparison import assert_rows
-from tests.odd_data import HEADER, numbered_lines
+from tests.odd_data import CSV_FILES, HEADER, numbered_lines
 from tillhouse import schemas
 from tillhouse.session import inline_rows, session_settings
 from tillhouse.sources import segments
 from tillhouse.sources.csv_files import read_sales_files
+from tillhouse.sources.deliveries import (
+    deliver_in_parts,
+    deliver_whole,
+    parts_folder,
+    source_file_id,
+)
 from tillhouse.sources.filesystem import Journal, Location
 from tillhouse.sources.folders import read_folder, replace_folder, replace_touched_partitions
 from tillhouse.sources.keyed_table import KeyedTable
@@ -41,6 +47,21 @@ def test_swapped_columns_fail_only_when_headers_are_checked(spark, tmp_path):
         read_sales_files(spark, file, check_headers=True).collect()
 
 
+@pytest.mark.parametrize(
+    ("files", "part_bytes"), [(CSV_FILES, 200), ({1: ["", "x", " ", "1,a", "2,b"], 2: [" "]}, 1)]
+)
+def test_files_give_the_same_sales_whole_and_in_parts(spark, tmp_path, files, part_bytes):
+    lines = inline_rows(spark, numbered_lines(files), schemas.NUMBERED_FILE_LINES)
+    deliver_whole(lines, str(tmp_path / "whole"))
+    deliver_in_parts(lines, str(tmp_path / "parts"), part_bytes)
+
+    def sales_in(folder):
+        return read_sales_files(spark, str(tmp_path / folder)).select(source_file_id(), "*")
+
+    assert len(data_files(parts_folder(str(tmp_path / "parts"), 1))) >= 3
+    assert_rows(sales_in("parts"), sales_in("whole").collect())
+
+
 def test_a_file_written_by_many_tasks_keeps_its_order(spark, tmp_path):
     files = {"large.csv": [f"line {n} é" for n in range(3000)], "sub folder/small": ["", "x"]}
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

@@ -24,7 +24,8 @@ from tillhouse.catalog.quoting import checked_name, literal, quoted
 from tillhouse.catalog.tables import drop_table
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.rewrites import open_for_writing
-from tillhouse.sources.csv_files import delivered_path, read_headerless_files
+from tillhouse.sources.csv_files import read_headerless_files
+from tillhouse.sources.deliveries import parts_folder
 from tillhouse.sources.filesystem import Journal, Location, ScratchFolder
 
 log = logging.getLogger(__name__)
@@ -76,7 +77,7 @@ def requested_loads(checked_requests: DataFrame, delivery_folder: str) -> Iterat
         if request.status != "ok":
             log.warning("Skipped load request %d: %s", request.load_id, request.status)
             continue
-        path = delivered_path(delivery_folder, request.file_id)
+        path = parts_folder(delivery_folder, request.file_id)
         month = {"year": request.year, "month": request.month}
         yield Load(request.load_id, path, month, bool(request.is_overwrite))
 

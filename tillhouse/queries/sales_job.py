@@ -19,17 +19,18 @@ from tillhouse.queries.sql_fragments import (
     stored_sql,
 )
 from tillhouse.queries.working_copies import as_csv_files
-from tillhouse.sources.csv_files import delivered_file_id, read_sales_files
+from tillhouse.sources.csv_files import read_sales_files
 from tillhouse.sources.datasets import read_dataset
+from tillhouse.sources.deliveries import deliver_whole, id_in_name, source_file_id
 from tillhouse.sources.line_files import measure_line_files
 from tillhouse.workspace import Workspace, materialize
 
 
 def land_sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the sales CSV files into an input folder and measure each file as it lies there."""
-    inbox = as_csv_files(spark, data_dir, "sales_csv_lines")
-    landed = measure_line_files(spark, inbox)
-    return landed.select(delivered_file_id("file_name"), "*").drop("file_name")
+    inbox = Workspace(spark, "inbox").root
+    deliver_whole(read_dataset(spark, data_dir, "sales_csv_lines"), inbox)
+    return measure_line_files(spark, inbox).select(id_in_name("file_name"), "*").drop("file_name")
 
 
 LAND_SALES_FILES_SQL = """
@@ -42,7 +43,7 @@ LAND_SALES_FILES_SQL = """
 def read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the delivered CSV files with their file's id; damaged fields are null."""
     inbox = as_csv_files(spark, data_dir, "sales_csv_lines")
-    return read_sales_files(spark, inbox).select(delivered_file_id(), "*")
+    return read_sales_files(spark, inbox).select(source_file_id(), "*")
 
 
 READ_SALES_CSV_SQL = f"SELECT * FROM {CSV_SALES}"

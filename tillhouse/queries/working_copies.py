@@ -3,12 +3,13 @@
 from pyspark.sql import SparkSession
 
 from tillhouse.catalog.tables import store_partitioned
-from tillhouse.sources.csv_files import deliver_files
 from tillhouse.sources.datasets import read_dataset
+from tillhouse.sources.deliveries import deliver_headerless_parts, deliver_in_parts
 from tillhouse.sources.layouts import SALES_AS_PARQUET, SALES_BY_MONTH
 from tillhouse.workspace import Workspace
 
 _LAYOUTS = {"sales_data": SALES_AS_PARQUET, "monthly_sales": SALES_BY_MONTH}
+_DELIVERIES = {"sales_csv_lines": deliver_in_parts, "load_file_lines": deliver_headerless_parts}
 
 
 def as_table(spark: SparkSession, data_dir: str, dataset: str) -> str:
@@ -21,5 +22,5 @@ def as_table(spark: SparkSession, data_dir: str, dataset: str) -> str:
 def as_csv_files(spark: SparkSession, data_dir: str, dataset: str) -> str:
     """Deliver a dataset of CSV lines as files into a fresh folder, and return the folder."""
     inbox = Workspace(spark, "inbox").root
-    deliver_files(read_dataset(spark, data_dir, dataset), inbox)
+    _DELIVERIES[dataset](read_dataset(spark, data_dir, dataset), inbox)
     return inbox

@@ -5,41 +5,24 @@ quote. Blank lines are skipped, but no other line is rejected: a field that is e
 of the wrong type is null, and extra fields are dropped.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.sources.line_files import write_line_files
 
 CSV_DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 
+SALES_FILES = CSV_DIALECT | {"header": "true", "recursiveFileLookup": "true"}
+
 
 def read_sales_files(spark: SparkSession, path: str, *, check_headers: bool = False) -> DataFrame:
-    """Read a sales file, or a folder of them, skipping the first non-blank line of each.
+    """Read a sales file, or all files below a folder, skipping the first non-blank line of each.
 
     With ``check_headers`` the read fails on a header that names other columns than declared.
     """
-    return spark.read.csv(
-        path, schemas.SALES, header=True, enforceSchema=not check_headers, **CSV_DIALECT
-    )
+    return spark.read.csv(path, schemas.SALES, enforceSchema=not check_headers, **SALES_FILES)
 
 
 def read_headerless_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a file, or a folder of them, in which every non-blank line is a row."""
     return spark.read.csv(path, schema, header=False, **CSV_DIALECT)
-
-
-def deliver_files(lines: DataFrame, folder: str) -> None:
-    """Land ``(file_id, line_no, line_text)`` rows in ``folder`` as files named ``<id>.csv``."""
-    write_line_files(lines.withColumn("file_path", F.concat("file_id", F.lit(".csv"))), folder)
-
-
-def delivered_path(folder: str, file_id: int) -> str:
-    """Where ``deliver_files`` puts a file."""
-    return f"{folder}/{file_id}.csv"
-
-
-def delivered_file_id(file_name: str = "_metadata.file_name") -> Column:
-    """The id in a delivered file's name; by default, of the file that a row was read from."""
-    return F.substring_index(file_name, ".", 1).try_cast("long").alias("file_id")

@@ -6,7 +6,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse import schemas
 from tillhouse.operators.enrich import enrich
-from tillhouse.sources.csv_files import delivered_file_id
+from tillhouse.sources.deliveries import source_file_id
 from tillhouse.sources.folders import clustered
 from tillhouse.sources.layouts import Layout
 from tillhouse.streaming.inputs import paced_writer, sales_file_stream
@@ -27,7 +27,7 @@ def start_detail_stream(
 
     The checkpoint remembers which files are done, so a restart reads only the others.
     """
-    sales = sales_file_stream(spark, input_folder).select(delivered_file_id(), "*")
+    sales = sales_file_stream(spark, input_folder).select(source_file_id(), "*")
     detail = clustered(enrich(sales), STREAMED_DETAIL.partition_columns)
     return paced_writer(detail, checkpoint, every).start(
         output_folder,
