@@ -101,6 +101,8 @@ ARCHIVE_FILES = {
     "category=Toys, Games/region=Jüngst/a.json": ['{"id":4,"price":"NaN","Channel":"x"}'],
     "_temporary/0/category=Food/region=North/a.json": ['{"id":92}'],
     "category=Food/stray.json": ['{"id":93}'],
+    "category=Food/region=South/deeper/a.json": ['{"id":94}'],
+    "category=Food/region=South/a.json": ['{"id":6}'],
     "notes.txt": ["not a sale"],
 }
 

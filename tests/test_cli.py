@@ -45,6 +45,31 @@ def test_a_failed_job_ends_its_process_with_a_failure_status(tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_checking_files_names_the_place_of_each_fault(spark, sales_file, tmp_path, caplog):
+    # The damage is made up for the test.
+    faulty = write_lines(tmp_path / "inbox" / "2.csv", "id,name", "", "3,Pan,Kitchen,$9,1,,South")
+    assert run("check-files", tmp_path / "inbox", tmp_path / "checked") == 0
+    assert "2.csv | id,name | mismatch | 1" in caplog.text and "Accepted 2 lines" in caplog.text
+    checked = spark.read.parquet(str(tmp_path / "checked"))
+    assert_rows(
+        checked.select("verdict", "id", "price", "file_id", "line_no", "reason"),
+        [
+            ("accepted", 1, 500.0, None, None, None),
+            ("accepted", 2, 4.0, None, None, None),
+            ("quarantined", None, None, f"file:{faulty}", 3, "price"),
+        ],
+    )
+    assert run("check-files", tmp_path / "inbox", tmp_path / "inbox") == 1
+    assert len(data_files(tmp_path / "inbox")) == 2
+
+
+def test_backfilling_and_exporting(spark, workspace, sales_file, tmp_path):
+    table = workspace.table("months")
+    assert run("backfill", table, sales_file, tmp_path / "months", tmp_path / "undated") == 0
+    assert run("export", table, tmp_path / "export", "--key", "amount") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "export")), spark.table(table).collect())
+
+
 def test_from_csv_files_to_verified_tables(spark, workspace, sales_file, tmp_path, caplog):
     database = ["--database", workspace.database]
     assert run("verify", *database) == 1
@@ -88,7 +113,7 @@ def test_releasing_and_switching(spark, workspace, sales_file, tmp_path):
     assert spark.table(workspace.table("sales_transformed")).count() == 2
 
 
-def test_streaming_and_merging(spark, sales_file, tmp_path):
+def test_streaming_and_merging(spark, sales_file, tmp_path, caplog):
     assert run("stream", Path(sales_file).parent, tmp_path / "detail", tmp_path / "checkpoint") == 0
     assert len(data_files(tmp_path / "detail")) == 2
 
@@ -97,6 +122,9 @@ def test_streaming_and_merging(spark, sales_file, tmp_path):
     assert run("merge", table.name, tmp_path / "feed") == 0
     assert_rows(table.read().select("price"), [(7.0,)])
 
+    assert run("follow-feed", tmp_path / "feed", tmp_path / "kept", "--keep", "category-stats") == 0
+    assert "Kitchen | 1 | 1 | 7.0 | 7.0" in caplog.text
+
 
 def test_a_query_is_shown_or_stored_but_overwrites_nothing(spark, odd_dir, tmp_path, caplog):
     with caplog.at_level(logging.INFO, "tillhouse"):

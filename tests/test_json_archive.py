@@ -6,8 +6,12 @@ import pytest
 
 from tests.builders import data_files, write_lines
 from tests.comparison import assert_rows
+from tests.odd_data import numbered_lines
+from tillhouse import schemas
 from tillhouse.catalog.inspection import list_databases
 from tillhouse.plans.json_archive import compact_archive, recover_partitions, register_archive
+from tillhouse.quality.json_fields import field_census
+from tillhouse.session import inline_rows
 
 NORTH = "category=50% Off/region=North"
 SOUTH = "category=07/region=__HIVE_DEFAULT_PARTITION__"
@@ -56,3 +60,9 @@ def test_compaction_keeps_every_line_and_splits_only_large_partitions(spark, tmp
 def test_compaction_cannot_overwrite_its_source(spark, tmp_path, target):
     with pytest.raises(ValueError, match="apart"):
         compact_archive(spark, str(tmp_path / "archive"), str(tmp_path / target))
+
+
+def test_the_census_counts_a_line_once_per_field_and_only_whole_objects(spark):
+    texts = ['{"id":1,"id":"x"}', '{"id":2.5,"Id":null}', '{"id":3} x', '{"id":4},{"id":5}', "[6]"]
+    lines = inline_rows(spark, numbered_lines({f"{NORTH}/a": texts}), schemas.NAMED_FILE_LINES)
+    assert_rows(field_census(lines), [("id", "number", 2, 1, True), ("Id", "null", 1, 1, False)])

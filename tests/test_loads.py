@@ -127,6 +127,16 @@ def test_files_are_converted_to_the_tables_format(spark, workspace, tmp_path, st
     assert_rows(spark.table(table), [(1, " a, b", shop), (2, None, shop)] * 2)
 
 
+def test_the_null_partition_is_loaded_and_emptied_like_any_other(spark, workspace, tmp_path):
+    table = requested_table(spark, workspace)
+    file, blank = write_lines(tmp_path / "notes.csv", "1,x"), write_lines(tmp_path / "blank", "")
+    for shop in (None, "", "null", "None"):
+        load_partition(spark, table, file, {"shop": shop})
+    assert_rows(spark.table(table).select("shop"), [(None,), (None,), ("null",), ("None",)])
+    load_partition(spark, table, blank, {"shop": None}, overwrite=True)
+    assert_rows(spark.table(table).select("shop"), [("null",), ("None",)])
+
+
 def test_an_append_does_not_revive_the_rows_of_a_replaced_table(spark, workspace, tmp_path):
     file, shop = write_lines(tmp_path / "notes.csv", "1,x"), {"shop": "Quay 7/8"}
     load_partition(spark, requested_table(spark, workspace), file, shop)

@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.builders import (
     Sale,
@@ -141,8 +142,11 @@ def test_a_backfill_sets_undated_sales_aside_unchanged(spark, workspace):
 
 
 def test_exported_files_are_sorted_when_read_in_name_order(spark, odd_dir, tmp_path):
-    exported = export_in_order(read_dataset(spark, odd_dir, "monthly_sales"), "id", str(tmp_path))
-    files = sorted(tmp_path.glob("*.parquet"))
+    rows, folder = read_dataset(spark, odd_dir, "monthly_sales"), tmp_path / "export"
+    exported = export_in_order(rows, "id", str(folder))
+    with pytest.raises(AnalysisException, match="already exists"):
+        export_in_order(rows, "id", str(folder))
+    files = sorted(folder.glob("*.parquet"))
     in_files = [tuple(row.values()) for file in files for row in pq.read_table(file).to_pylist()]
     ids = [(row[0] is not None, row[0]) for row in in_files]
     assert len(files) > 1 and ids == sorted(ids)

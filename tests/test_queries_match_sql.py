@@ -1,23 +1,19 @@
 """Every query that has a SQL statement returns what DuckDB makes of that statement."""
 
-import importlib
-import pkgutil
+import inspect
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
 from tests.comparison import assert_matches_sql
-from tillhouse import queries
+from tillhouse.queries import available_queries
 
 
 def queries_with_sql() -> Iterator:
-    for found in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
-        members = vars(importlib.import_module(found.name))
-        for constant, statement in members.items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                yield pytest.param(members[name], statement, id=name)
+    for name, query in available_queries().items():
+        if statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None):
+            yield pytest.param(query, statement, id=name)
 
 
 @pytest.fixture(scope="module")

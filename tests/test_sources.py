@@ -22,7 +22,7 @@ from tillhouse.sources.filesystem import Journal, Location
 from tillhouse.sources.folders import read_folder, replace_folder, replace_touched_partitions
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.sources.layouts import SALES_AS_JSON
-from tillhouse.sources.line_files import measure_line_files, write_line_files
+from tillhouse.sources.line_files import measure_line_files, read_line_files, write_line_files
 
 
 def land(spark, folder, files):
@@ -97,6 +97,22 @@ def test_a_repeated_task_assembles_the_same_file(tmp_path, tasks):
         assert data_files(tmp_path) == {"a": b"0\n1\n2\n"[: 2 * tasks]}
 
 
+def test_lines_are_numbered_per_file_across_blocks(spark, tmp_path):
+    files = {"sub/large": [f"line {n}" for n in range(500)], "small": ["", "x"]}
+    for name, lines in files.items():
+        write_lines(tmp_path / name, *lines)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        found = read_line_files(spark, str(tmp_path))
+    assert_rows(
+        found,
+        [
+            (f"file:{tmp_path / name}", number, line)
+            for name, lines in files.items()
+            for number, line in enumerate(lines, start=1)
+        ],
+    )
+
+
 def test_measuring_sees_blank_lines_and_a_byte_order_mark(spark, tmp_path):
     write_lines(tmp_path / "marked", "\ufeffid", "")
     write_lines(tmp_path / "split", *(f"{n:04}" for n in range(1000)))

@@ -13,16 +13,22 @@ from pyspark.sql import SparkSession
 from tillhouse import schemas
 from tillhouse.catalog.inspection import catalog_inventory, describe_tables, list_partitions
 from tillhouse.catalog.partitions import PartitionedTable
+from tillhouse.catalog.quoting import quoted
 from tillhouse.plans import json_archive, maintenance, monthly, releases, table_requests
+from tillhouse.plans.export import export_in_order
 from tillhouse.plans.loads import load_partition
 from tillhouse.plans.mirror import mirror_table
 from tillhouse.plans.publishing import publish, register_outputs
 from tillhouse.plans.sales_job import run_sales_job
 from tillhouse.plans.upsert import merge_feed
 from tillhouse.plans.verification import verify_tables
+from tillhouse.quality.csv_lines import header_report, screen_lines
 from tillhouse.queries import available_queries
 from tillhouse.session import show
 from tillhouse.sources.csv_files import read_sales_files
+from tillhouse.sources.line_files import read_line_files
+from tillhouse.streaming import running_totals, sale_versions
+from tillhouse.streaming.inputs import feed_stream
 from tillhouse.streaming.sales_files import start_detail_stream
 from tillhouse.workspace import temporary_steps
 
@@ -30,6 +36,15 @@ log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 
+_ROWS_SHOWN = 20
+
+# How each job over the feed is started, and how its table is read.
+_FEED_JOBS = {
+    "category-stats": (running_totals.start_category_stats, running_totals.read_category_stats),
+    "hourly-revenue": (running_totals.start_hourly_revenue, running_totals.read_hourly_revenue),
+    "latest-sales": (sale_versions.start_latest_sales, sale_versions.read_latest_sales),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     arguments = _parser().parse_args(argv)
@@ -63,6 +78,14 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _check_files(spark: SparkSession, arguments: Arguments) -> None:
+    """Report unexpected headers in sales CSV files, and store good and bad lines apart."""
+    lines = read_line_files(spark, arguments.input).withColumnRenamed("file_path", "file_id")
+    show("Files with an unexpected header", header_report(lines).where("status != 'ok'"))
+    quarantined = screen_lines(lines, arguments.output).quarantined
+    show("Quarantined lines by reason", quarantined.groupBy("reason").count().orderBy("reason"))
+
+
 def _run_job(spark: SparkSession, arguments: Arguments) -> None:
     """Turn sales CSV files into the partitioned detail and three statistics."""
     sales = read_sales_files(spark, arguments.input, check_headers=arguments.check_headers)
@@ -100,6 +123,13 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
     ).awaitTermination()
 
 
+def _follow_feed(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep running totals, or the latest version of every sale, up to date from a Parquet feed."""
+    start, read = _FEED_JOBS[arguments.keep]
+    start(feed_stream(spark, arguments.feed), arguments.folder, arguments.every).awaitTermination()
+    show(arguments.keep, read(spark, arguments.folder), _ROWS_SHOWN)
+
+
 def _create_table(spark: SparkSession, arguments: Arguments) -> None:
     """Create an empty partitioned table in place of any table of that name."""
     database, _, name = arguments.table.rpartition(".")
@@ -132,7 +162,18 @@ def _seed(spark: SparkSession, arguments: Arguments) -> None:
     """Replace months of a monthly table with the sales that are dated in them."""
     sales = read_sales_files(spark, arguments.input)
     seeds = {tuple(month): monthly.sales_of_month(sales, *month) for month in arguments.month}
-    show("First rows by id", monthly.seed_months(spark, arguments.table, seeds), max_rows=20)
+    show("First rows by id", monthly.seed_months(spark, arguments.table, seeds), _ROWS_SHOWN)
+
+
+def _backfill(spark: SparkSession, arguments: Arguments) -> None:
+    """Build a monthly table anew from sales CSV files, setting undated sales aside."""
+    sales = read_sales_files(spark, arguments.input)
+    monthly.backfill_months(sales, arguments.table, arguments.folder, arguments.undated_folder)
+
+
+def _export(spark: SparkSession, arguments: Arguments) -> None:
+    """Write a table as Parquet files that, taken in name order, are sorted by one column."""
+    export_in_order(spark.table(quoted(arguments.table)), arguments.key, arguments.output)
 
 
 def _merge(spark: SparkSession, arguments: Arguments) -> None:
@@ -202,6 +243,7 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument)
         return added
 
+    command("check-files", _check_files, "input", "output")
     job = command("run-job", _run_job, "input", "output")
     job.add_argument("--database", help="also register the outputs as tables in this database")
     job.add_argument("--run-id", help="lets a restart of this run keep its finished detail")
@@ -215,8 +257,10 @@ def _parser() -> argparse.ArgumentParser:
     ):
         in_database.add_argument("--database", default="default")
 
-    stream = command("stream", _stream, "input", "output", "checkpoint")
-    stream.add_argument("--every", help="keep running and look this often, such as '1 minute'")
+    follow = command("follow-feed", _follow_feed, "feed", "folder")
+    follow.add_argument("--keep", choices=_FEED_JOBS, required=True)
+    for stream in (follow, command("stream", _stream, "input", "output", "checkpoint")):
+        stream.add_argument("--every", help="keep running and look this often, such as '1 minute'")
 
     create = command("create-table", _create_table, "table")
     create.add_argument("--columns", required=True, help="such as 'id bigint, amount double'")
@@ -233,6 +277,8 @@ def _parser() -> argparse.ArgumentParser:
     command("seed", _seed, "table", "input").add_argument(
         "--month", nargs=2, type=int, action="append", required=True, metavar=("YEAR", "MONTH")
     )
+    command("backfill", _backfill, "table", "input", "folder", "undated_folder")
+    command("export", _export, "table", "output").add_argument("--key", default="id")
     command("merge", _merge, "table", "feed")
     command("recover", _recover, "table")
     command("drop-copies", _drop_copies, "table")
@@ -246,9 +292,11 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("inventory", _inventory).add_argument("tables", nargs="*", help="by default all")
 
-    query = command("query", _query)
-    query.add_argument("name", choices=available_queries(), metavar="name", help="%(choices)s")
-    query.add_argument("data_dir")
-    query.add_argument("--output", help="a new folder to write all rows to, as Parquet")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show otherwise")
+    queries = command("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
+    for name, function in available_queries().items():
+        text = function.__doc__
+        query = queries.add_parser(name, help=text.splitlines()[0], description=text)
+        query.add_argument("data_dir")
+        query.add_argument("--output", help="a new folder to write all rows to, as Parquet")
+        query.add_argument("--rows", type=int, default=_ROWS_SHOWN, help="how many rows to show")
     return parser

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
+from tillhouse.session import shuffle_partitions
 from tillhouse.workspace import materialize
 
 
@@ -52,6 +53,8 @@ def with_preceding(rows: DataFrame, order: Sequence[Column | str], **wanted: Run
     )
     return (
         union_all([ranged, carried])
+        # Hashing would put several ranges into some tasks and none into others.
+        .repartitionById(shuffle_partitions(rows.sparkSession), "_range")
         .withColumns(before(Window.partitionBy("_range").orderBy(F.desc("_carried"), *order)))
         .where(F.col("_carried").isNull())
         .drop("_range", "_carried")

@@ -4,19 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordering import sorted_by
+from tillhouse.session import shuffle_partitions
 
 # Spark numbers its files with five digits; beyond that their names would sort out of order.
 _MAX_FILES = 100_000
 
 
 def export_in_order(rows: DataFrame, key: str, folder: str) -> DataFrame:
-    """Replace ``folder`` with Parquet files that, taken in name order, are sorted by ``key``.
+    """Fill a new ``folder`` with Parquet files that, taken in name order, are sorted by ``key``.
 
     Returns the exported rows, each with its ``position`` in the export, counted from 1.
     """
     spark = rows.sparkSession
-    ranges = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_FILES)
-    sorted_by(rows, key, ranges).write.save(folder, "parquet", "overwrite", maxRecordsPerFile=0)
+    ranges = min(shuffle_partitions(spark), _MAX_FILES)
+    sorted_by(rows, key, ranges).write.save(folder, "parquet", maxRecordsPerFile=0)
 
     exported = (
         spark.read.schema(rows.schema)

@@ -19,6 +19,7 @@ from tillhouse.operators import statistics
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.versions import latest_versions, version
 from tillhouse.schemas import extended, schema_of
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.filesystem import Location
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.workspace import materialize, temporary_steps
@@ -49,6 +50,7 @@ class IncrementalCategoryStats:
         self._spark = spark
         self._ledger = quoted(ledger)
         self._ledger_folder = Location(spark, folder) / "ledger"
+        self._buckets = shuffle_partitions(spark)
         self._totals = KeyedTable(spark, f"{folder}/totals", _TOTALS, _net_totals)
 
     def start(self, sales: DataFrame) -> None:
@@ -57,7 +59,7 @@ class IncrementalCategoryStats:
             return
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._ledger} ({_LEDGER.toDDL()}) USING parquet "
-            f"PARTITIONED BY (batch int) CLUSTERED BY (id) INTO {self._buckets()} BUCKETS "
+            f"PARTITIONED BY (batch int) CLUSTERED BY (id) INTO {self._buckets} BUCKETS "
             f"LOCATION {literal(self._ledger_folder)}"
         )
         # Without a version, a sale is older than anything that the feed sends.
@@ -95,13 +97,10 @@ class IncrementalCategoryStats:
         by_scale = self._totals.read().withColumns(totals)
         return statistics.category_figures(statistics.roll_up(by_scale, "category"))
 
-    def _buckets(self) -> int:
-        return int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-
     def _record(self, entries: DataFrame, batch: int) -> None:
         self._spark.sql(
             f"INSERT OVERWRITE TABLE {self._ledger} PARTITION (batch = {batch}) TABLE {{entries}}",
-            entries=entries.select(_LEDGER.names).repartition(self._buckets(), "id"),
+            entries=entries.select(_LEDGER.names).repartition(self._buckets, "id"),
         )
 
 

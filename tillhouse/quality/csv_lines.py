@@ -101,7 +101,7 @@ def screen_lines(lines: DataFrame, folder: str) -> Screening:
     """Store good lines as typed sales and bad ones with their place and reason, in one pass.
 
     The two sides land in ``verdict=accepted`` and ``verdict=quarantined`` below ``folder``, which
-    is replaced as a whole.
+    must not exist yet.
     """
     good = F.col("reason").isNull()
     sale = {
@@ -113,9 +113,7 @@ def screen_lines(lines: DataFrame, folder: str) -> Screening:
     judged = judge_lines(lines).select(
         *(value.alias(name) for name, value in (sale | line | verdict).items())
     )
-    judged.write.partitionBy("verdict").save(
-        folder, "parquet", "overwrite", partitionOverwriteMode="static"
-    )
+    judged.write.parquet(folder, partitionBy="verdict")
 
     stored = lines.sparkSession.read.schema(judged.schema).parquet(folder)
     counts = dict(stored.groupBy("verdict").count().collect())

@@ -28,31 +28,29 @@ def field_census(lines: DataFrame, layout: Layout = SALES_AS_JSON) -> DataFrame:
         "array<map<string, variant>>",
         dict(layout.file_format.options),
     )
-    fields = (
+    json_object = F.col("object")
+    kinds = F.transform(F.map_values(json_object), lambda value: F.schema_of_variant(value))
+    # A file's lines come in few shapes, so the shapes are counted before they are taken apart.
+    shapes = (
         lines.where(is_data_file(F.col("file_path"), layout.partition_columns))
         .select("file_path", objects.alias("objects"))
         .select("file_path", F.when(F.size("objects") == 1, F.get("objects", 0)).alias("object"))
-        .select("file_path", F.inline(_typed_fields(F.col("object"))))
+        .select("file_path", F.map_keys(json_object).alias("names"), kinds.alias("kinds"))
+        .groupBy("file_path", "names", "kinds")
+        .agg(F.count("*").alias("lines"))
     )
+    # Of a field that a line names twice, the first counts.
+    kind = F.element_at("kinds", F.array_position("names", F.col("field_name")).cast("int"))
     declared = [name for name in layout.schema.names if name not in layout.partition_columns]
     return (
-        fields.groupBy("field_name", "json_type")
-        .agg(F.count("*").alias("line_count"), F.count_distinct("file_path").alias("file_count"))
+        shapes.withColumn("field_name", F.explode(F.array_distinct("names")))
+        .groupBy("field_name", _json_type(kind).alias("json_type"))
+        .agg(F.sum("lines").alias("line_count"), F.count_distinct("file_path").alias("file_count"))
         .withColumn("is_declared", F.col("field_name").isin(declared))
     )
 
 
-def _typed_fields(json_object: Column) -> Column:
-    """The object's field names with their types. Of a field named twice, the first counts."""
-    return F.transform(
-        F.array_distinct(F.map_keys(json_object)),
-        lambda name: F.struct(
-            name.alias("field_name"), _json_type(json_object[name]).alias("json_type")
-        ),
-    )
-
-
-def _json_type(value: Column) -> Column:
-    kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+def _json_type(kind: Column) -> Column:
+    start = F.substring_index(F.coalesce(kind, F.lit("VOID")), "<", 1)
     names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    return F.coalesce(names[kind], F.lit("number"))
+    return F.coalesce(names[start], F.lit("number"))

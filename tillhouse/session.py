@@ -35,6 +35,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                     spark.conf.set(key, value)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many ways the session splits a shuffle, which is how its owner sized it for the data."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def inline_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

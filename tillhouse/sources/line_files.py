@@ -1,4 +1,4 @@
-"""Turn a table of lines into text files with exact names, and measure such files.
+"""Turn a table of lines into text files with exact names, and read or measure such files.
 
 Spark's own writers choose their file names and would leave all of a large file to one task. Here
 the lines are range-partitioned, so a large file is sorted and encoded by many tasks, each writing
@@ -10,11 +10,13 @@ from codecs import BOM_UTF8
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import join_lookup
 from tillhouse.sources import segments
 from tillhouse.sources.filesystem import Location, ScratchFolder
+from tillhouse.workspace import materialize
 
 # Sent along with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(segments)
@@ -53,6 +55,31 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
         )
 
 
+def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+    """A text file, or all files below a folder, as ``(file_path, line_no, line_text)`` rows.
+
+    Lines count from 1 in each file, although many tasks may read the blocks of a large one.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line_text"),
+    )
+    # Serial numbers are consecutive within a block, but another scan need not give the same ones.
+    lines = materialize(lines)
+    earlier_blocks = Window.partitionBy("file_path").orderBy("block")
+    lines_before = F.sum("lines").over(earlier_blocks) - F.col("lines")
+    blocks = (
+        lines.groupBy("file_path", "block")
+        .agg(F.count("*").alias("lines"), F.min("serial").alias("first"))
+        .select("file_path", "block", (lines_before - F.col("first") + 1).alias("shift"))
+    )
+    return join_lookup(lines, materialize(blocks), ["file_path", "block"]).select(
+        "file_path", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
+    )
+
+
 def measure_line_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file in ``folder``: its name, line and byte counts, first and last line."""
     lines = spark.read.text(folder, lineSep="\n").select(
