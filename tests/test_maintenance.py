@@ -80,13 +80,22 @@ def test_a_stopped_refiling_loses_and_doubles_no_row(spark, owner, method, after
     assert sorted(table.partitions()) == [(2024, 1), (2024, 2)]
 
 
-@at_every_step
-def test_stopped_archiving_leaves_each_row_in_one_table(spark, owner, method, after):
+@pytest.mark.parametrize(
+    ("owner", "method", "call", "after", "still_live"),
+    [
+        pytest.param(Journal, "put", 1, False, 3, id="rows saved"),
+        pytest.param(Journal, "put", 1, True, 3, id="live table warned"),
+        pytest.param(Journal, "put", 2, True, 3, id="steps saved"),
+        pytest.param(PartitionedTable, "drop", 1, False, 3, id="files moved in"),
+        pytest.param(PartitionedTable, "drop", 1, True, 1, id="live partitions dropped"),
+    ],
+)
+def test_stopped_archiving_can_be_finished(spark, owner, method, call, after, still_live):
     live = monthly_table(spark, [filed(1, 1), filed(1, 1), filed(2, 2)])
     archive = monthly_table(spark, [filed(0, 1)])
-    with pytest.raises(Stop), stopping(owner, method, after=after):
+    with pytest.raises(Stop), stopping(owner, method, call, after):
         archive_before(spark, live.name, archive.name, (2024, 2))
-    assert live.read().count() == 3
+    assert live.read().count() == still_live
     archive_before(spark, live.name, archive.name, (2024, 2))
     assert_rows(archive.read(), [filed(0, 1), filed(1, 1), filed(1, 1)])
     assert_rows(live.read(), [filed(2, 2)])
@@ -95,13 +104,22 @@ def test_stopped_archiving_leaves_each_row_in_one_table(spark, owner, method, af
 def test_rows_written_after_stopped_archiving_are_not_lost(spark):
     live = monthly_table(spark, [filed(1, 1)])
     archive = f"{live.name}_archive"
-    with pytest.raises(Stop), stopping(PartitionedTable, "overwrite_touched", after=True):
+    with pytest.raises(Stop), stopping(PartitionedTable, "drop"):
         archive_before(spark, live.name, archive, (2024, 2))
     seed_months(spark, live.name, {(2024, 1): [filed(5, 1)[:4]]})
     archive_before(spark, live.name, archive, (2024, 2))
     assert_rows(spark.table(archive), [filed(1, 1), filed(5, 1)])
 
 
+def test_the_archive_must_be_another_table_with_the_same_columns(spark):
+    live = monthly_table(spark, [filed(1, 1)])
+    with pytest.raises(ValueError, match="same table"):
+        archive_before(spark, live.name, live.name.upper(), (2024, 2))
+    with pytest.raises(ValueError, match="other columns"):
+        archive_before(spark, live.name, sales_table(spark, []).name, (2024, 2))
+    assert live.read().count() == 1
+
+
 @pytest.mark.parametrize("job", [drop_copies, refile_by_date])
 def test_a_second_run_rewrites_nothing(spark, job):
     table = monthly_table(spark, [filed(1, 1), filed(1, 1), filed(2, 1, 2), filed(3, 3)])

@@ -41,8 +41,8 @@ def table_info(spark: SparkSession, table: str) -> TableInfo:
     details = json.loads(spark.sql(f"DESCRIBE EXTENDED {quoted(table)} AS JSON").collect()[0][0])
     source = details["provider"].lower()
     return TableInfo(
-        database=details["schema_name"],
-        name=details["table_name"],
+        database=details["schema_name"].lower(),
+        name=details["table_name"].lower(),
         schema=spark.table(quoted(table)).schema,
         partition_columns=tuple(details.get("partition_columns", ())),
         storage_format=_FORMAT_OF_SOURCE.get(source, source),

@@ -69,6 +69,14 @@ class PartitionedTable:
             raise ValueError(f"Rows for partitions of {self.name} that were not named: {strays}")
         return filled
 
+    def check_counterpart(self, other: "PartitionedTable") -> None:
+        """Raise unless ``other`` is a separate table that can hold this one's partitions."""
+        if self.info.location == other.info.location:
+            raise ValueError(f"{self.name} and {other.name} are the same table")
+        shapes = [(table.read().dtypes, table.partition_columns) for table in (self, other)]
+        if shapes[0] != shapes[1]:
+            raise ValueError(f"{other.name} has other columns or partitions than {self.name}")
+
     def folder(self, partition: Partition | None = None) -> Location:
         """Where the catalog looks for the table's files, or for those of one partition."""
         if partition is None:

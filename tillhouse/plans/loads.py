@@ -19,9 +19,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.catalog.partitions import Partition, PartitionedTable
-from tillhouse.catalog.quoting import checked_name, literal, quoted
-from tillhouse.catalog.tables import drop_table
+from tillhouse.catalog.partitions import Partition
+from tillhouse.catalog.quoting import checked_name
+from tillhouse.catalog.staging import Staged, move_in, stage_rows
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.rewrites import open_for_writing
 from tillhouse.sources.csv_files import read_headerless_files
@@ -146,7 +146,7 @@ class PartitionLoader:
     def _apply_wave(self, wave: Wave) -> None:
         overwrites = {partition: load for partition, load in wave.items() if load.overwrite}
         appends = {partition: load for partition, load in wave.items() if not load.overwrite}
-        rows_loaded = self._append(appends)
+        rows_loaded = self._append(appends) if appends else {}
         if overwrites:
             rows_loaded |= self._table.overwrite(self._read(overwrites), overwrites)
 
@@ -167,54 +167,16 @@ class PartitionLoader:
 
     def _append(self, wave: Wave) -> dict[Partition, int]:
         fresh = {partition: load for partition, load in wave.items() if not self._staged.get(load)}
-        staging = self._stage(fresh) if fresh else None
-
-        self._table.add(wave)
-        rows_loaded = {}
-        for partition, load in wave.items():
-            staged = self._staged.get(load)
-            rows_loaded[partition] = staged["rows"]
-            if staged["rows"]:
-                source = Location(self._spark, staged["folder"])
-                target = self._table.folder(partition)
-                for name in source.visible_names():
-                    (source / name).move_to(target / name)
-        self._table.refresh()
-        if staging:
-            staging.remove()
-        return rows_loaded
-
-    def _stage(self, wave: Wave) -> ScratchFolder:
-        """Convert the files in a table of the same definition, so that they fit the real one."""
         staging = ScratchFolder(self._folder, "staging")
-        name = f"{self._table.name}_staging_{uuid.uuid4().hex[:12]}"
-        try:
-            self._spark.sql(
-                f"CREATE TABLE {quoted(name)} LIKE {quoted(self._table.name)} "
-                f"LOCATION {literal(staging)}"
-            )
-            twin = PartitionedTable(self._spark, name)
-            twin.append(self._read(wave))
-            staged = {
-                partition: {"rows": rows, "folder": str(twin.folder(partition))}
-                for partition, rows in twin.rows_per_partition(twin.read()).items()
-            }
-            for partition in staged.keys() - set(self._table.partitions()):
-                self._refuse_old_files(staged[partition]["folder"].removeprefix(f"{staging}/"))
-        except BaseException:
-            staging.remove()
-            raise
-        finally:
-            drop_table(self._spark, name)
-        for partition, load in wave.items():
-            self._staged.put(load, staged.get(partition, {"rows": 0}))
-        return staging
-
-    def _refuse_old_files(self, new_partition_folder: str) -> None:
-        """A dropped external table leaves its files, and an append would bring their rows back."""
-        folder = self._table.folder() / new_partition_folder
-        if folder.visible_names():
-            raise FileExistsError(f"{folder} has unlisted files; recover or overwrite them first")
+        with staging.removed_on_failure():
+            converted = stage_rows(self._table, self._read(fresh), staging) if fresh else {}
+        for partition, load in fresh.items():
+            self._staged.put(load, converted.get(partition, Staged())._asdict())
+
+        staged = {partition: Staged(**self._staged.get(load)) for partition, load in wave.items()}
+        move_in(self._table, staged)
+        staging.remove()
+        return {partition: files.rows for partition, files in staged.items()}
 
     def _measure(self, wave: Wave) -> dict[Partition, tuple[int, float | None]]:
         totals = (

@@ -9,7 +9,7 @@ from tillhouse.catalog.partitions import Partition, PartitionedTable
 from tillhouse.catalog.quoting import quoted
 from tillhouse.functions.dates import strict_date
 from tillhouse.operators.joins import join_lookup, side_by_side
-from tillhouse.plans.rewrites import open_for_writing, rewrite_partitions
+from tillhouse.plans.rewrites import move_partitions, open_for_writing, rewrite_partitions
 from tillhouse.workspace import materialize
 
 
@@ -57,7 +57,7 @@ def archive_before(
     archive = open_for_writing(spark, archive_table)
     live = open_for_writing(spark, live_table)
     old = [values for values in live.partitions() if None not in values and values < cutoff]
-    rewrite_partitions(archive, old, archive.read(old).unionByName(live.read(old)), taken_from=live)
+    move_partitions(live, archive, old)
     return old
 
 

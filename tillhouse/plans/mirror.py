@@ -34,8 +34,7 @@ def mirror_table(
     layout = Layout(source.info.schema, keys, storage_format)
     create_table(spark, copy_table, layout, comment=f"Mirror of {source.name}")
     copy = open_for_writing(spark, copy_table)
-    if (copy.read().dtypes, copy.partition_columns) != (source.read().dtypes, keys):
-        raise ValueError(f"{copy.name} has other columns or partitions than {source.name}")
+    source.check_counterpart(copy)
 
     wanted = materialize(_checksums(source.read(), keys))
     plan = materialize(_compared(wanted, _checksums(copy.read(), keys), keys))

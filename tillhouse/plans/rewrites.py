@@ -1,4 +1,4 @@
-"""Rewrite partitions from their own rows without risking them.
+"""Rewrite partitions from their own rows, or move them to another table, without risking them.
 
 Spark replaces partitions one after another. A job that stops in between leaves a table from which
 the right result can no longer be worked out: a moved row may be in both places or in neither. So
@@ -11,11 +11,12 @@ One job writes to a table at a time.
 import logging
 import uuid
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog.partitions import Partition, PartitionedTable
+from tillhouse.catalog.staging import Staged, move_in, stage_rows
 from tillhouse.sources.filesystem import Journal, ScratchFolder
 
 log = logging.getLogger(__name__)
@@ -35,36 +36,56 @@ def open_for_writing(spark: SparkSession, name: str) -> PartitionedTable:
 
 
 def rewrite_partitions(
-    table: PartitionedTable,
-    partitions: Collection[Partition],
-    rows: DataFrame,
-    taken_from: PartitionedTable | None = None,
+    table: PartitionedTable, partitions: Collection[Partition], rows: DataFrame
 ) -> None:
     """Make ``partitions`` hold exactly ``rows``, which may be computed from the table itself.
 
-    Partitions left without rows are dropped. If the rows were ``taken_from`` another table, the
-    same partitions are dropped there as the last step.
+    Partitions left without rows are dropped.
     """
     if not partitions:
         return
-    staged = ScratchFolder(table.folder() / _FOLDER, "rows")
-    try:
-        rows.to(table.info.schema).write.parquet(str(staged), mode="append")
-        filled = table.check_fit(_staged_rows(table, str(staged)), partitions)
-    except BaseException:
-        staged.remove()
-        raise
-
-    steps = {
-        "rows": str(staged),
-        "emptied": [partition for partition in partitions if partition not in filled],
-        "taken": {taken_from.name: list(partitions)} if taken_from else {},
-    }
-    # Were the other table written to before the drop, the drop would take its new rows as well.
-    waiting = _on_record(taken_from, {"waits_for": table.name}) if taken_from else nullcontext()
-    with waiting, _on_record(table, steps):
+    staging = ScratchFolder(table.folder() / _FOLDER, "rows")
+    with staging.removed_on_failure():
+        rows.to(table.info.schema).write.parquet(str(staging), mode="append")
+        filled = table.check_fit(_saved_rows(table, str(staging)), partitions)
+
+    emptied = [partition for partition in partitions if partition not in filled]
+    steps = {"replace_with": str(staging), "then_drop": emptied}
+    with _on_record(table, steps):
         _carry_out(table, steps)
-    staged.remove()
+    staging.remove()
+
+
+def move_partitions(
+    source: PartitionedTable, target: PartitionedTable, partitions: Collection[Partition]
+) -> None:
+    """Add the rows of ``partitions`` to ``target``, and only then drop them from ``source``."""
+    source.check_counterpart(target)
+    if not partitions:
+        return
+    staging = ScratchFolder(target.folder() / _FOLDER, "rows")
+    with staging.removed_on_failure():
+        staged = stage_rows(target, source.read(partitions), staging)
+
+    steps = {"move_in": list(staged.items()), "then_drop": list(partitions), "from": source.name}
+    # Were the source written to before the drop, the drop would take its new rows as well.
+    with _on_record(source, {"wait_for": target.name}), _on_record(target, steps):
+        _carry_out(target, steps)
+    staging.remove()
+
+
+def _carry_out(table: PartitionedTable, steps: Mapping) -> None:
+    match steps:
+        case {"replace_with": folder, "then_drop": emptied}:
+            table.overwrite_touched(_saved_rows(table, folder))
+            table.drop(emptied)
+        case {"move_in": staged, "then_drop": moved, "from": source}:
+            move_in(table, {tuple(partition): Staged(*files) for partition, files in staged})
+            PartitionedTable(table.spark, source).drop(moved)
+        case {"wait_for": other_table}:
+            open_for_writing(table.spark, other_table)
+        case _:
+            raise ValueError(f"Unknown steps are on record for {table.name}: {steps}")
 
 
 @contextmanager
@@ -77,17 +98,7 @@ def _on_record(table: PartitionedTable, steps: dict) -> Iterator[None]:
     done.put(key, {})
 
 
-def _carry_out(table: PartitionedTable, steps: Mapping) -> None:
-    if "waits_for" in steps:
-        open_for_writing(table.spark, steps["waits_for"])
-        return
-    table.overwrite_touched(_staged_rows(table, steps["rows"]))
-    table.drop(steps["emptied"])
-    for source, partitions in steps["taken"].items():
-        PartitionedTable(table.spark, source).drop(partitions)
-
-
-def _staged_rows(table: PartitionedTable, folder: str) -> DataFrame:
+def _saved_rows(table: PartitionedTable, folder: str) -> DataFrame:
     return table.spark.read.schema(table.info.schema).parquet(folder)
 
 

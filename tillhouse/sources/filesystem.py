@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -85,6 +87,14 @@ class ScratchFolder(Location):
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    @contextmanager
+    def removed_on_failure(self) -> Iterator[None]:
+        try:
+            yield
+        except BaseException:
+            self.remove()
+            raise
+
 
 class Journal:
     """Named JSON records in a folder, from which a job learns how far an earlier attempt got.
