@@ -59,10 +59,15 @@ def test_checking_files_names_the_place_of_each_fault(spark, sales_file, tmp_pat
             ("quarantined", None, None, f"file:{faulty}", 3, "price"),
         ],
     )
-    assert run("check-files", tmp_path / "inbox", tmp_path / "inbox") == 1
+    assert run("check-files", tmp_path / "inbox", tmp_path) == 1
     assert len(data_files(tmp_path / "inbox")) == 2
 
 
+def test_the_output_cannot_lie_in_the_input(spark, sales_file, tmp_path, caplog):
+    assert run("run-job", tmp_path / "inbox", tmp_path / "inbox" / "out") == 1
+    assert "outside the input" in caplog.text and list(data_files(tmp_path)) == ["inbox/1.csv"]
+
+
 def test_backfilling_and_exporting(spark, workspace, sales_file, tmp_path):
     table = workspace.table("months")
     assert run("backfill", table, sales_file, tmp_path / "months", tmp_path / "undated") == 0

@@ -95,11 +95,14 @@ def test_a_restart_keeps_the_finished_detail(spark, tmp_path, last_output):
     assert_statistics_of_the_sales(spark, root)
 
 
-def test_a_failed_job_registers_nothing(spark, workspace):
+def test_an_unreadable_input_leaves_the_outputs_and_registers_nothing(spark, workspace):
+    run_sales_job(sales_frame(spark, OLD_SALES), workspace.path("output"))
+    outputs = data_files(workspace.path("output"))
     unreadable = sales_frame(spark, SALES).repartition(2).where(F.raise_error("lost").isNull())
     with pytest.raises(Exception, match="lost"):
         publish(unreadable, workspace.path("output"), workspace.database)
     assert list_tables(spark, workspace.database) == []
+    assert data_files(workspace.path("output")) == outputs
 
 
 def test_published_tables_are_external_and_pass_verification(spark, workspace, caplog):

@@ -39,6 +39,12 @@ def test_a_damaged_field_costs_only_that_field(spark, tmp_path):
     )
 
 
+def test_files_that_were_put_away_in_a_subfolder_are_not_read(spark, tmp_path):
+    write_lines(tmp_path / "new.csv", HEADER, "1")
+    write_lines(tmp_path / "done" / "old.csv", HEADER, "2")
+    assert_rows(read_sales_files(spark, str(tmp_path)).select("id"), [(1,)])
+
+
 def test_swapped_columns_fail_only_when_headers_are_checked(spark, tmp_path):
     header = HEADER.replace("price,quantity", "quantity,price")
     file = write_lines(tmp_path / "sales.csv", header, "1,Kettle,Kitchen,2,10,2024-01-15,North")
@@ -98,7 +104,7 @@ def test_a_repeated_task_assembles_the_same_file(tmp_path, tasks):
 
 
 def test_lines_are_numbered_per_file_across_blocks(spark, tmp_path):
-    files = {"sub/large": [f"line {n}" for n in range(500)], "small": ["", "x"]}
+    files = {"large": [f"line {n}" for n in range(500)], "small": ["", "x"]}
     for name, lines in files.items():
         write_lines(tmp_path / name, *lines)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):

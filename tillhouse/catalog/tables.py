@@ -43,6 +43,8 @@ def create_table(
     spark: SparkSession, table: str, layout: Layout, *, comment: str, location: str | None = None
 ) -> None:
     """Create the empty ``table`` unless it exists. With a ``location`` it is external."""
+    if location:
+        Location(spark, location).make_folder()
     _declare(spark, table, layout.for_new_table(), comment, location)
 
 

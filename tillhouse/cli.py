@@ -26,6 +26,7 @@ from tillhouse.quality.csv_lines import header_report, screen_lines
 from tillhouse.queries import available_queries
 from tillhouse.session import show
 from tillhouse.sources.csv_files import read_sales_files
+from tillhouse.sources.filesystem import Location
 from tillhouse.sources.line_files import read_line_files
 from tillhouse.streaming import running_totals, sale_versions
 from tillhouse.streaming.inputs import feed_stream
@@ -53,10 +54,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         settings = {"spark.ui.enabled": "false"} | dict(arguments.conf)
         builder = SparkSession.builder.appName(f"tillhouse {arguments.command}")
+        spark = builder.config(map=settings).getOrCreate()
+        _check_folders(spark, arguments)
         with temporary_steps():
-            arguments.run(builder.config(map=settings).getOrCreate(), arguments)
-    except Exception:
-        log.exception("%s failed", arguments.command)
+            arguments.run(spark, arguments)
+    except Exception as error:
+        if not isinstance(error, (ValueError, OSError)):
+            log.exception("Details of the failure")
+        cause = getattr(error, "java_exception", error)
+        log.error("%s failed: %s", arguments.command, str(cause).strip().partition("\n")[0])
         return 1
     return 0
 
@@ -78,6 +84,12 @@ def _setting(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _check_folders(spark: SparkSession, arguments: Arguments) -> None:
+    if "input" in arguments and "output" in arguments:
+        if Location(spark, arguments.output).is_within(Location(spark, arguments.input)):
+            raise ValueError("The output must lie outside the input, or the next run would read it")
+
+
 def _check_files(spark: SparkSession, arguments: Arguments) -> None:
     """Report unexpected headers in sales CSV files, and store good and bad lines apart."""
     lines = read_line_files(spark, arguments.input).withColumnRenamed("file_path", "file_id")

@@ -1,7 +1,8 @@
 """The sales job: enrich the sales and write the detail and three statistics as JSON folders.
 
-The sales are read twice and never cached: once for the detail, and once, with four columns only,
-for the totals per category and region from which all three statistics follow.
+The sales are read twice and never cached. The first pass, over four columns only, gives the totals
+per category and region from which all three statistics follow; if the input cannot be read, that
+pass fails while the earlier outputs are still whole. The second pass writes the detail.
 """
 
 import logging
@@ -52,18 +53,21 @@ def run_sales_job(
     spark = sales.sparkSession
     # The stamp lies in the detail folder, so any other run that replaces the detail voids it.
     stamp = Location(spark, output_folder(output_root, DETAIL)) / _RUN_STAMP
-    if run_id and stamp.exists() and stamp.read_text() == run_id:
+    resumed = stamp.exists() and stamp.read_text() == run_id
+    if resumed:
         log.info("Run %s has written its detail already", run_id)
         sales = read_output(spark, output_root, DETAIL)
-    else:
+
+    totals = statistics.totals(as_stored(sales, schemas.PAIR), *schemas.PAIR)
+    # With one row per folder of the detail, these totals are finished without further shuffles.
+    pairs = materialize(totals).coalesce(1)
+
+    if not resumed:
         replace_folder(enrich(sales), output_folder(output_root, DETAIL), OUTPUTS[DETAIL])
         if run_id:
             stamp.write_text(run_id)
     on_written(DETAIL)
 
-    totals = statistics.totals(as_stored(sales, schemas.PAIR), *schemas.PAIR)
-    # With one row per folder of the detail, these totals are finished without further shuffles.
-    pairs = materialize(totals).coalesce(1)
     figures = {
         CATEGORY_STATS: statistics.category_figures(statistics.roll_up(pairs, "category")),
         REGION_STATS: statistics.region_figures(statistics.roll_up(pairs, "region")),

@@ -12,15 +12,15 @@ from tillhouse import schemas
 
 CSV_DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
 
-SALES_FILES = CSV_DIALECT | {"header": "true", "recursiveFileLookup": "true"}
-
 
 def read_sales_files(spark: SparkSession, path: str, *, check_headers: bool = False) -> DataFrame:
-    """Read a sales file, or all files below a folder, skipping the first non-blank line of each.
+    """Read a sales file, or a folder of them, skipping the first non-blank line of each.
 
     With ``check_headers`` the read fails on a header that names other columns than declared.
     """
-    return spark.read.csv(path, schemas.SALES, enforceSchema=not check_headers, **SALES_FILES)
+    return spark.read.csv(
+        path, schemas.SALES, header=True, enforceSchema=not check_headers, **CSV_DIALECT
+    ).select(schemas.SALES.names)
 
 
 def read_headerless_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -56,11 +56,11 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
 
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
-    """A text file, or all files below a folder, as ``(file_path, line_no, line_text)`` rows.
+    """A text file, or a folder of them, as ``(file_path, line_no, line_text)`` rows.
 
     Lines count from 1 in each file, although many tasks may read the blocks of a large one.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
+    lines = spark.read.text(path).select(
         "_metadata.file_path",
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("serial"),

@@ -8,16 +8,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse import schemas
-from tillhouse.sources.csv_files import SALES_FILES
+from tillhouse.sources.csv_files import CSV_DIALECT
 
 # A backlog is worked off in batches of about this much input per core, so a failure costs little.
 _BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
 
 
 def sales_file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the sales CSV files below ``folder``, as the files land."""
+    """The rows of the sales CSV files in ``folder``, as the files land."""
     reader = spark.readStream.option("maxBytesPerTrigger", _batch_bytes(spark))
-    return reader.csv(folder, schemas.SALES, **SALES_FILES)
+    return reader.csv(folder, schemas.SALES, header=True, **CSV_DIALECT).select(schemas.SALES.names)
 
 
 def feed_stream(spark: SparkSession, path: str) -> DataFrame:
