@@ -98,6 +98,7 @@ def test_the_life_of_a_monthly_table(spark, workspace, sales_file, tmp_path, cap
         ["seed", table, sales_file, "--month", 2024, 1, "--month", 2024, 2],
         ["load", table, file, "year=2024,month=2", "--overwrite"],
         ["load", table, file, "month=02, YEAR=2024"],
+        ["merge-files", table],
         ["drop-copies", table],
         ["refile", table],
         ["expire", table, archive, "--before", "year=2024,month=2"],

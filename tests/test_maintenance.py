@@ -16,15 +16,21 @@ from tests.builders import (
     sent,
     stopping,
 )
-from tests.comparison import assert_rows
+from tests.comparison import assert_matches_sql, assert_rows
 from tillhouse import schemas
 from tillhouse.catalog.inspection import table_info
 from tillhouse.catalog.partitions import PartitionedTable
 from tillhouse.plans.export import export_in_order
-from tillhouse.plans.maintenance import archive_before, drop_copies, refile_by_date
+from tillhouse.plans.maintenance import (
+    archive_before,
+    drop_copies,
+    merge_small_files,
+    refile_by_date,
+)
 from tillhouse.plans.mirror import mirror_table
 from tillhouse.plans.monthly import backfill_months, seed_months
 from tillhouse.plans.upsert import merge_feed
+from tillhouse.queries.loads import REPLAY_PARTITION_LOADS_SQL, merge_loaded_files
 from tillhouse.queries.monthly import export_ordered_by_id
 from tillhouse.session import inline_rows
 from tillhouse.sources.datasets import read_dataset
@@ -139,6 +145,30 @@ def test_dropping_copies_rewrites_the_table(spark):
     assert_rows(table.read(), [filed(1, 1), filed(1, 2, 1), nothing])
 
 
+def test_small_files_are_merged_without_changing_a_row(spark):
+    rows = [filed(1, 1), (None, "", None, None, 2024, 1)]
+    table = monthly_table(spark, [*rows, filed(2, 2)])
+    for _ in range(2):
+        table.append(inline_rows(spark, rows, schemas.MONTHLY_SALES))
+    files = data_files(table.folder())
+    merge_small_files(spark, table.name, small_bytes=10)
+    assert data_files(table.folder()) == files
+
+    report = merge_small_files(spark, table.name)
+    assert_rows(report, [(2024, 1, 3, 6, 1, 6), (2024, 2, 1, 1, 1, 1)])
+    assert_rows(table.read(), [*rows * 3, filed(2, 2)])
+    assert len(data_files(table.folder()).keys() & files.keys()) == 1
+
+
+def test_loaded_months_end_as_one_file_each(spark, data_dir):
+    statement = f"""
+        SELECT year, month, count(*) AS rows_before, 1 AS files_after, count(*) AS rows_after
+        FROM ({REPLAY_PARTITION_LOADS_SQL}) GROUP BY year, month
+    """
+    report = merge_loaded_files(spark, data_dir)
+    assert_matches_sql(report.drop("files_before"), statement, data_dir)
+
+
 def test_months_are_seeded_from_inline_rows_and_from_tables(spark, workspace):
     table = workspace.table("seeded")
     from_table = inline_rows(spark, [filed(2, 7)], schemas.MONTHLY_SALES)

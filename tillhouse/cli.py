@@ -210,6 +210,11 @@ def _refile(spark: SparkSession, arguments: Arguments) -> None:
     show("Moves", maintenance.refile_by_date(spark, arguments.table).orderBy(*schemas.MONTH))
 
 
+def _merge_files(spark: SparkSession, arguments: Arguments) -> None:
+    """Rewrite the partitions of a table that appends have left with many small files."""
+    show("Partitions", maintenance.merge_small_files(spark, arguments.table))
+
+
 def _expire(spark: SparkSession, arguments: Arguments) -> None:
     """Move the partitions before a cut-off to an archive table."""
     cutoff = PartitionedTable(spark, arguments.table).partition(arguments.before)
@@ -295,6 +300,7 @@ def _parser() -> argparse.ArgumentParser:
     command("recover", _recover, "table")
     command("drop-copies", _drop_copies, "table")
     command("refile", _refile, "table")
+    command("merge-files", _merge_files, "table")
     command("expire", _expire, "table", "archive").add_argument(
         "--before", type=partition_spec, required=True, help="the first partition that stays"
     )

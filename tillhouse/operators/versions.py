@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.operators.ordering import Running, with_preceding
 
 
 def version() -> Column:
@@ -34,3 +35,23 @@ def apply_versions(sales: DataFrame, winners: DataFrame) -> DataFrame:
     """``sales`` with each winner added in place of all rows that have its id."""
     kept = sales.join(winners.select("id"), "id", "left_anti")
     return kept.unionByName(winners.select(sales.columns))
+
+
+def version_periods(feed: DataFrame) -> DataFrame:
+    """Every version of a sale with the time from which it counted and at which it was replaced.
+
+    ``valid_to`` is null for the current version. A version that lost to one sent at the same moment
+    never counted and is left out, so an id has exactly one row at any time since it was first sent.
+    """
+    moment = F.struct("id", "sent_at", "feed_id")
+    # A window per id would give one task all versions of a much-corrected sale. Going through the
+    # whole feed backwards, the least moment so far is that of the next version, if of the same id.
+    followed = with_preceding(
+        feed.where(F.col("id").isNotNull()).withColumn("moment", moment),
+        [F.desc("id"), F.desc("sent_at"), F.desc("feed_id")],
+        following=Running(F.min, "moment"),
+    )
+    valid_to = F.when(F.col("following.id") == F.col("id"), F.col("following.sent_at"))
+    return followed.where(~valid_to.eqNullSafe(F.col("sent_at"))).select(
+        *schemas.SALES.names, F.col("sent_at").alias("valid_from"), valid_to.alias("valid_to")
+    )

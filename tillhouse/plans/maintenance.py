@@ -12,6 +12,9 @@ from tillhouse.operators.joins import join_lookup, side_by_side
 from tillhouse.plans.rewrites import move_partitions, open_for_writing, rewrite_partitions
 from tillhouse.workspace import materialize
 
+# Spark reckons that opening a file costs as much as reading this many bytes.
+SMALL_FILE_BYTES = 4 * 1024 * 1024
+
 
 def drop_copies(spark: SparkSession, table: str) -> DataFrame:
     """Keep one of each set of rows that are equal in every column.
@@ -45,6 +48,24 @@ def refile_by_date(spark: SparkSession, table: str) -> DataFrame:
     return side_by_side([traffic, after], schemas.MONTH)
 
 
+def merge_small_files(
+    spark: SparkSession, table: str, small_bytes: int = SMALL_FILE_BYTES
+) -> DataFrame:
+    """Rewrite the partitions with several files that average less than ``small_bytes``.
+
+    Every append adds files, and scans slow down with their number. Returns each partition's files
+    and rows before and after.
+    """
+    target = open_for_writing(spark, table)
+    before = materialize(_storage(target, "before"))
+    files = F.col("files_before")
+    is_crowded = (files > 1) & (F.col("bytes_before") < files * small_bytes)
+    crowded = target.rows_per_partition(before.where(is_crowded))
+    rewrite_partitions(target, crowded, target.read(crowded))
+    compared = side_by_side([before, _storage(target, "after")], target.partition_columns)
+    return compared.drop("bytes_before", "bytes_after")
+
+
 def archive_before(
     spark: SparkSession, live_table: str, archive_table: str, cutoff: Partition
 ) -> list[Partition]:
@@ -71,6 +92,22 @@ def partition_totals(spark: SparkSession, table: str, sum_column: str) -> DataFr
     return join_lookup(listed, totals, stored.partition_columns, "left").fillna(0, ["row_count"])
 
 
+def _storage(table: PartitionedTable, moment: str) -> DataFrame:
+    """Per partition, its files that hold rows, their bytes and their rows."""
+    keys = table.partition_columns
+    files = table.read().select(*keys, "_metadata.file_name", "_metadata.file_size")
+    return (
+        files.groupBy(files.columns)
+        .count()
+        .groupBy(*keys)
+        .agg(
+            F.count("*").alias(f"files_{moment}"),
+            F.sum("file_size").alias(f"bytes_{moment}"),
+            F.sum("count").alias(f"rows_{moment}"),
+        )
+    )
+
+
 def _traffic(routes: DataFrame) -> DataFrame:
     """Per month, the rows that it has, gives away and receives."""
     moves = F.struct(*schemas.MONTH) != F.struct("to_year", "to_month")

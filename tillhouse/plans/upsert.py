@@ -30,7 +30,9 @@ def merge_feed(feed: DataFrame, table: str) -> MergeResult:
     """
     target = open_for_writing(feed.sparkSession, table)
     winners = materialize(latest_versions(feed).select(target.info.schema.names))
-    replaced = target.read().join(winners, "id", "left_semi")
+    # The rows of a frequent id would compress so well that Spark would not notice their skew.
+    places = target.read().select("id", *target.partition_columns).distinct()
+    replaced = places.join(winners, "id", "left_semi")
     affected = list(target.rows_per_partition(union_all([replaced, winners])))
     rewrite_partitions(target, affected, apply_versions(target.read(affected), winners))
 

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
+from tillhouse.operators.versions import version_periods
 from tillhouse.plans.incremental_stats import IncrementalCategoryStats
 from tillhouse.plans.upsert import merge_feed
 from tillhouse.queries.sql_fragments import (
     MERGED_SALES,
+    SALES_COLUMNS,
     category_stats_sql,
     day_sql,
     finite_sum_sql,
@@ -59,3 +61,15 @@ RESTATED_MONTH_REVENUE_SQL = f"""
     )
     WHERE month_start IS NOT NULL GROUP BY month_start, region
 """
+
+
+def sale_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of a sale in the feed with its period, to look up what was known at any time."""
+    return version_periods(read_dataset(spark, data_dir, "sales_feed"))
+
+
+SALE_VERSION_HISTORY_SQL = f"""
+    SELECT {SALES_COLUMNS}, sent_at AS valid_from,
+        lead(sent_at) OVER (PARTITION BY id ORDER BY sent_at, feed_id) AS valid_to
+    FROM sales_feed WHERE id IS NOT NULL QUALIFY valid_to IS DISTINCT FROM valid_from
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.plans.loads import PartitionLoader, Receipt, requested_loads
+from tillhouse.plans.maintenance import merge_small_files
 from tillhouse.quality.load_requests import check_requests, id_overlap
 from tillhouse.queries.sql_fragments import field_sql, split_lines_sql
 from tillhouse.queries.working_copies import as_csv_files, as_table
@@ -138,6 +139,12 @@ def replay_partition_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 REPLAY_PARTITION_LOADS_SQL = _loaded_table_sql("true")
 
 
+def merge_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply all requests, then merge the small files that they left; count files and rows."""
+    table, _ = _apply_requests(spark, data_dir, F.lit(True))
+    return merge_small_files(spark, table)
+
+
 def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_dataset(spark, data_dir, "load_requests")
     return check_requests(requests, read_dataset(spark, data_dir, "load_file_lines"))
