@@ -65,9 +65,9 @@ def test_only_a_ticket_makes_a_second_call_a_retry(spark, backlog):
     table = monthly_table(spark, [])
     counts = [
         load_partition(spark, table.name, backlog[0].path, JANUARY, ticket=ticket).partition_rows
-        for ticket in ("delivery_1", "delivery_1", None, None)
+        for ticket in ("delivery_1", "delivery_1", None, None, "../31 Jan 9:00", "../31 Jan 9:00")
     ]
-    assert counts == [2, 2, 4, 6]
+    assert counts == [2, 2, 4, 6, 8, 8]
 
 
 def test_a_ticket_cannot_pass_another_load_off_as_done(spark, backlog):

@@ -30,18 +30,19 @@ def roll_up(finer_totals: DataFrame, *keys: str) -> DataFrame:
     return finer_totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in TOTALS))
 
 
-def category_figures(category_totals: DataFrame) -> DataFrame:
-    """Sales, units, mean price and revenue, in category order.
+def category_figures(category_totals: DataFrame, ordered: bool = True) -> DataFrame:
+    """Sales, units, mean price and revenue, by default in category order.
 
     ``product_count`` keeps its published name, although it counts sales and not products.
     """
-    return category_totals.select(
+    figures = category_totals.select(
         "category",
         F.col("sale_count").alias("product_count"),
         F.col("quantity_sum").alias("total_quantity"),
         money(F.try_divide("price_sum", "price_count")).alias("avg_price"),
         _total_revenue(),
-    ).orderBy("category")
+    )
+    return figures.orderBy("category") if ordered else figures
 
 
 def region_figures(region_totals: DataFrame) -> DataFrame:

@@ -15,12 +15,12 @@ import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.partitions import Partition
-from tillhouse.catalog.quoting import checked_name
 from tillhouse.catalog.staging import Staged, move_in, stage_rows
 from tillhouse.operators.joins import union_all
 from tillhouse.plans.rewrites import open_for_writing
@@ -67,7 +67,7 @@ def load_partition(
     ticket: str | None = None,
 ) -> Receipt:
     """Load one file. Calls with the same ``ticket`` are attempts at the same load."""
-    loader = PartitionLoader(spark, table, backlog=ticket or f"single_{uuid.uuid4().hex}")
+    loader = PartitionLoader(spark, table, backlog=ticket or uuid.uuid4().hex)
     return loader.apply([Load(1, path, partition, overwrite)])[0]
 
 
@@ -115,7 +115,7 @@ class PartitionLoader:
         self._spark = spark
         self._table = open_for_writing(spark, table)
         self._summed = F.col(sum_column) if sum_column else F.lit(None)
-        self._folder = self._table.folder() / ".loads" / checked_name(backlog)
+        self._folder = self._table.folder() / ".loads" / f"backlog-{quote(backlog, safe='')}"
         self._staged = _LoadJournal(self._folder / "staged")
         self._done = _LoadJournal(self._folder / "done")
 

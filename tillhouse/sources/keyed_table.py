@@ -19,7 +19,7 @@ REWRITES_KEPT = 10
 
 
 class KeyedTable:
-    """A table whose rows for the same key are combined by ``merge``.
+    """A table whose rows for the same key are combined by ``merge``, unless it is only replaced.
 
     ``merge`` must give the same result however the rows are grouped beforehand, as sums and
     "latest wins" do. A small table is simply rewritten with every batch. Next to a large one,
@@ -35,7 +35,7 @@ class KeyedTable:
         spark: SparkSession,
         folder: str,
         schema: StructType,
-        merge: Callable[[DataFrame], DataFrame],
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         small_table_bytes: int = SMALL_TABLE_BYTES,
         rewrites_kept: int = REWRITES_KEPT,
     ):

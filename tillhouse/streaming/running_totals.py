@@ -12,7 +12,6 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampNTZType
 from tillhouse import schemas
 from tillhouse.functions.money import is_finite, money, sale_amount
 from tillhouse.operators import statistics
-from tillhouse.session import inline_rows
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.streaming.inputs import paced_writer
 
@@ -22,15 +21,17 @@ _HOURS = schemas.schema_of(
 
 
 def start_category_stats(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep totals per category in the stream's state, and publish them after each batch."""
-    table = _category_table(feed.sparkSession, folder)
-    writer = paced_writer(statistics.totals(feed, "category"), f"{folder}/checkpoint", every)
+    """Keep totals per category in the stream's state, and publish statistics after each batch."""
+    table = KeyedTable(feed.sparkSession, folder, schemas.CATEGORY_STATS)
+    # Sorting samples its input first, which would update the state twice per batch.
+    figures = statistics.category_figures(statistics.totals(feed, "category"), ordered=False)
+    writer = paced_writer(figures, f"{folder}/checkpoint", every)
     return writer.outputMode("complete").foreachBatch(table.replace).start()
 
 
 def read_category_stats(spark: SparkSession, folder: str) -> DataFrame:
     """The category statistics as of the last finished batch."""
-    return statistics.category_figures(_category_table(spark, folder).read())
+    return KeyedTable(spark, folder, schemas.CATEGORY_STATS).read().orderBy("category")
 
 
 def start_hourly_revenue(feed: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
@@ -55,11 +56,6 @@ def read_hourly_revenue(spark: SparkSession, folder: str) -> DataFrame:
     return _hourly_table(spark, folder).read().withColumn("revenue", money(F.col("revenue")))
 
 
-def _category_table(spark: SparkSession, folder: str) -> KeyedTable:
-    schema = statistics.totals(inline_rows(spark, [], schemas.SALES), "category").schema
-    return KeyedTable(spark, folder, schema, lambda rows: statistics.roll_up(rows, "category"))
-
-
 def _hourly_table(spark: SparkSession, folder: str) -> KeyedTable:
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("hour_start", "region").agg(
