@@ -159,10 +159,17 @@ def test_suggestions_are_unsold_and_ranked_without_gaps(spark, data_dir):
         assert all(0.5 <= row.sale_chance <= 1 for row in rows)
 
 
+def test_another_spelling_is_neither_a_new_product_nor_a_new_region(spark):
+    sold = [("Kettle", "North"), ("KETTLE ", "South"), ("Pan", "North")] * 10
+    sold += [("Pan", "north")] * 9
+    sales = sales_frame(spark, [Sale(product_name=name, region=region) for name, region in sold])
+    assert_rows(suggest_products(sales).select("region", "product_name"), [("South", "Pan")])
+
+
 def test_suggestions_find_products_whose_regional_sales_were_held_out(spark, large_dir):
     sales = read_dataset(spark, large_dir, "sales_data")
     is_held_out = F.pmod(F.xxhash64("product_name", "region"), F.lit(10)) == 0
     held_out = set(sales.where(is_held_out).select("region", "product_name").distinct().collect())
     found = suggest_products(sales.where(~is_held_out)).where("sale_chance > 0.99").collect()
     assert len(found) >= 100
-    assert statistics.fmean((row.region, row.product_name) in held_out for row in found) >= 0.7
+    assert statistics.fmean((row.region, row.product_name) in held_out for row in found) >= 0.9

@@ -4,6 +4,9 @@ Products are grouped into segments by category and price band, and the model lea
 segment's demand divides among the regions. A product's own demand is what it sold, scaled up for
 the regions in which it is absent. Demand times a region's share is the number of sales to expect
 there, over a period as long as that of the input.
+
+Spellings are unified first. Otherwise one shop's way of writing a best seller would look like a
+product that all other regions lack.
 """
 
 import math
@@ -12,8 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import price_band
+from tillhouse.functions.text import is_blank
 from tillhouse.operators.joins import join_likely_outlets, join_lookup
 from tillhouse.operators.rankings import first_per_group
+from tillhouse.quality.repairs import with_usual_spellings
 from tillhouse.workspace import materialize
 
 SUGGESTIONS_PER_REGION = 20
@@ -30,12 +35,15 @@ def suggest_products(
     ``sale_chance`` is the probability of at least one sale if sales come at random at the expected
     rate. Products below ``min_chance`` are not suggested.
     """
-    segment = F.struct("category", price_band(F.col("price")).alias("price_category"))
-    sold = materialize(
-        sales.where((F.col("product_name") != "") & (F.col("region") != ""))
-        .groupBy("product_name", "region", segment.alias("segment"))
+    band = price_band(F.col("price")).alias("price_category")
+    counted = materialize(
+        sales.where(~is_blank(F.col("product_name")) & ~is_blank(F.col("region")))
+        .groupBy("product_name", "region", "category", band)
         .agg(F.count("*").alias("sales"))
     )
+    sold = with_usual_spellings(counted, weight=F.col("sales")).withColumn(
+        "segment", F.struct("category", "price_category")
+    )
     presence = materialize(_presence(sold))
     shares = materialize(_regional_shares(presence))
     products = (

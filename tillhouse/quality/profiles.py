@@ -71,16 +71,20 @@ def repeated_ids(sales: DataFrame) -> DataFrame:
     )
 
 
-def spelling_variants(sales: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+def spelling_variants(
+    sales: DataFrame, columns: Sequence[str] = LABEL_COLUMNS, weight: Column | int = 1
+) -> DataFrame:
     """Labels that differ from another only in case, white space or Unicode form.
 
-    ``usual_spelling`` is the variant with the most rows, the lowest one on ties.
+    ``usual_spelling`` is the variant with the most rows, the lowest one on ties. If the sales are
+    already counted, ``weight`` says how many rows each stands for.
     """
     spellings = materialize(
-        sales.unpivot([], list(columns), "column_name", "spelling")
+        sales.select(F.lit(weight).alias("weight"), *columns)
+        .unpivot("weight", list(columns), "column_name", "spelling")
         .where(F.col("spelling").isNotNull())
         .groupBy("column_name", "spelling")
-        .agg(F.count("*").alias("row_count"))
+        .agg(F.sum("weight").alias("row_count"))
         .withColumn("label", spelling_key(F.col("spelling")))
     )
     most_used = F.min_by("spelling", F.struct(-F.col("row_count"), "spelling"))

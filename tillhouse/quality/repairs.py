@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import lenient_date, strict_date
@@ -22,12 +22,14 @@ def mended_dates(sales: DataFrame) -> DataFrame:
     return unusable.withColumn("repaired_date", lenient_date(text))
 
 
-def with_usual_spellings(sales: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
+def with_usual_spellings(
+    sales: DataFrame, columns: Sequence[str] = LABEL_COLUMNS, weight: Column | int = 1
+) -> DataFrame:
     """All sales, with each label replaced by its most used variant in case, spacing and Unicode.
 
     Only the unusual spellings are looked up, which keeps the lookups small.
     """
-    variants = spelling_variants(sales, columns)
+    variants = spelling_variants(sales, columns, weight)
     unusual = materialize(variants.where(F.col("spelling") != F.col("usual_spelling")))
     for column in columns:
         # Stored apart, so that many product spellings do not cost the other columns a shuffle.
