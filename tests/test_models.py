@@ -159,6 +159,12 @@ def test_suggestions_are_unsold_and_ranked_without_gaps(spark, data_dir):
         assert all(0.5 <= row.sale_chance <= 1 for row in rows)
 
 
+def test_a_short_list_of_suggestions_is_the_start_of_the_whole_list(spark, small_dir):
+    sales = read_dataset(spark, small_dir, "sales_data")
+    whole = suggest_products(sales, count=1_000_000, min_chance=0)
+    assert_rows(suggest_products(sales, count=3, min_chance=0), whole.where("place <= 3").collect())
+
+
 def test_another_spelling_is_neither_a_new_product_nor_a_new_region(spark):
     sold = [("Kettle", "North"), ("KETTLE ", "South"), ("Pan", "North")] * 10
     sold += [("Pan", "north")] * 9

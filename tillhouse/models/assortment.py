@@ -9,14 +9,13 @@ Spellings are unified first. Otherwise one shop's way of writing a best seller w
 product that all other regions lack.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import price_band
 from tillhouse.functions.text import is_blank
-from tillhouse.operators.joins import join_likely_outlets, join_lookup
+from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.ordering import Running, with_preceding
 from tillhouse.operators.rankings import first_per_group
 from tillhouse.quality.repairs import with_usual_spellings
 from tillhouse.workspace import materialize
@@ -35,28 +34,20 @@ def suggest_products(
     ``sale_chance`` is the probability of at least one sale if sales come at random at the expected
     rate. Products below ``min_chance`` are not suggested.
     """
-    band = price_band(F.col("price")).alias("price_category")
+    segment = F.struct("category", price_band(F.col("price")).alias("price_category"))
     counted = materialize(
         sales.where(~is_blank(F.col("product_name")) & ~is_blank(F.col("region")))
-        .groupBy("product_name", "region", "category", band)
+        .groupBy("product_name", "region", segment.alias("segment"))
         .agg(F.count("*").alias("sales"))
     )
-    sold = with_usual_spellings(counted, weight=F.col("sales")).withColumn(
-        "segment", F.struct("category", "price_category")
-    )
+    sold = with_usual_spellings(counted, ["product_name", "region"], weight=F.col("sales"))
     presence = materialize(_presence(sold))
     shares = materialize(_regional_shares(presence))
-    products = (
-        join_lookup(presence, shares, ["segment", "region"])
-        .groupBy("product_name", "segment")
-        .agg((F.sum("sales") / F.sum("share")).alias("demand"))
-    )
 
-    likely = join_likely_outlets(products, shares, -math.log1p(-min_chance), ["segment"])
-    # Six places are ample, and keep the order of summing from deciding between equal products.
-    expected = F.round(F.col("demand") * F.col("share"), 6)
+    expected = F.col("demand") * F.col("share")
     unsold = (
-        likely.withColumns({"expected_sales": expected, "sale_chance": -F.expm1(-expected)})
+        _candidates(_demand(presence, shares), shares, count)
+        .withColumns({"expected_sales": expected, "sale_chance": -F.expm1(-expected)})
         .where(F.col("sale_chance") >= min_chance)
         .join(presence, ["product_name", "region"], "left_anti")
     )
@@ -82,10 +73,42 @@ def _presence(sold: DataFrame) -> DataFrame:
 
 
 def _regional_shares(presence: DataFrame) -> DataFrame:
-    """Each region's share of a segment: the weighted mean of its products' shares."""
+    """Per segment and region, the products sold there and the weighted mean of their shares."""
     vote = F.col("sales") / (F.col("product_sales") + _HALF_WEIGHT_SALES)
-    votes = presence.groupBy("segment", "region").agg(F.sum(vote).alias("votes"))
+    votes = presence.groupBy("segment", "region").agg(
+        F.sum(vote).alias("votes"), F.count("*").alias("products_sold")
+    )
     segments = presence.groupBy("segment").agg(F.sum(vote).alias("all_votes"))
     return join_lookup(votes, segments, ["segment"]).select(
-        "segment", "region", (F.col("votes") / F.col("all_votes")).alias("share")
+        "segment", "region", "products_sold", (F.col("votes") / F.col("all_votes")).alias("share")
     )
+
+
+def _demand(presence: DataFrame, shares: DataFrame) -> DataFrame:
+    """The sales that each product would have if all regions sold it."""
+    # A region is only counted because of its first sale, so only the further ones are scaled up.
+    scaled_up = F.sum(F.col("sales") - 1) / F.sum("share")
+    # Six places are ample, and keep the order of summing from deciding between equal products.
+    demand = F.round(F.greatest(scaled_up, F.sum("sales")), 6)
+    present = join_lookup(presence, shares, ["segment", "region"])
+    return present.groupBy("product_name", "segment").agg(demand.alias("demand"))
+
+
+def _candidates(products: DataFrame, shares: DataFrame, count: int) -> DataFrame:
+    """Pair each region with the products that can be among its best ``count`` unsold ones.
+
+    In a segment these rank no lower than ``count`` plus the number that the region sells already.
+    Ranks are joined by their power of two, which at most doubles those pairs and misses none.
+    """
+    placed = with_preceding(
+        products.withColumn("one", F.lit(1)),
+        ["segment", F.desc("demand"), "product_name"],
+        ahead=Running(F.sum, "one"),
+    ).fillna(0, ["ahead"])
+    starts = placed.groupBy("segment").agg(F.min("ahead").alias("in_earlier_segments"))
+    rank = F.col("ahead") - F.col("in_earlier_segments") + 1
+    ranked = join_lookup(placed, starts, ["segment"]).withColumn("tier", F.floor(F.log2(rank)))
+
+    last_tier = F.floor(F.log2(F.col("products_sold") + count))
+    wanted = shares.withColumn("tier", F.explode(F.sequence(F.lit(0), last_tier)))
+    return join_lookup(ranked, wanted, ["segment", "tier"])

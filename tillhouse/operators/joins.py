@@ -34,9 +34,7 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def join_likely_outlets(
-    items: DataFrame, outlets: DataFrame, min_expected: float, keys: Sequence[str] = ()
-) -> DataFrame:
+def join_likely_outlets(items: DataFrame, outlets: DataFrame, min_expected: float) -> DataFrame:
     """Pair items with the outlets where they can expect about ``min_expected`` sales or more.
 
     An item has a ``demand``, an outlet a ``share`` between 0 and 1, and their product is the
@@ -51,7 +49,7 @@ def join_likely_outlets(
         "_share_class", F.explode(F.sequence(_share_class(needed_share), F.lit(0)))
     )
     classed = outlets.withColumn("_share_class", _share_class(F.col("share")))
-    return join_lookup(reach, classed, [*keys, "_share_class"]).drop("_share_class")
+    return join_lookup(reach, classed, ["_share_class"]).drop("_share_class")
 
 
 def _share_class(share: Column) -> Column:

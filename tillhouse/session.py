@@ -40,6 +40,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to plan for. With dynamic allocation, few of the cores may be there yet."""
+    return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+
+
 def inline_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

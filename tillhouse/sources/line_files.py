@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import join_lookup
+from tillhouse.session import parallelism
 from tillhouse.sources import segments
 from tillhouse.sources.filesystem import Location, ScratchFolder
 from tillhouse.workspace import materialize
@@ -48,7 +49,7 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
             .sortWithinPartitions("file_path", "line_no")
             .mapInArrow(partial(segments.write_segments, staging.uri()), segments.SEGMENT_SCHEMA)
             # A fixed count: few bytes are shuffled here, but each row stands for much file work.
-            .repartition(spark.sparkContext.defaultParallelism, "file_path")
+            .repartition(parallelism(spark), "file_path")
             .sortWithinPartitions("file_path", "first_line_no")
             .mapInArrow(partial(segments.assemble_files, target.uri()), "file_path string")
             .write.save(format="noop", mode="append")

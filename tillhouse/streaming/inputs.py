@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse import schemas
+from tillhouse.session import parallelism
 from tillhouse.sources.csv_files import CSV_DIALECT
 
-# A backlog is worked off in batches of about this much input per core, so a failure costs little.
-_BATCH_BYTES_PER_CORE = 512 * 1024 * 1024
+# A backlog is worked off in batches of about this much input per task, so a failure costs little.
+_BATCH_BYTES_PER_TASK = 512 * 1024 * 1024
 
 
 def sales_file_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,4 +51,4 @@ def paced_writer(rows: DataFrame, checkpoint: str, every: str | None) -> DataStr
 
 
 def _batch_bytes(spark: SparkSession) -> int:
-    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return _BATCH_BYTES_PER_TASK * parallelism(spark)
