@@ -25,7 +25,8 @@ _BATCHES_AT_ONCE = 50
 def lowest_connected(links: DataFrame) -> DataFrame:
     """``(name, lowest)`` for each name that a chain of ``links`` joins to a lower name.
 
-    ``links`` has two non-null text columns; their direction and repeats do not matter.
+    ``links`` has two non-null columns, both text or both integers; their direction and repeats do
+    not matter.
     """
     one, other = map(F.col, links.columns)
     edges = links.where(one != other).select(
@@ -79,4 +80,4 @@ def _resolved_within_tasks(edges: DataFrame) -> DataFrame:
             linked = root != np.arange(len(names))
             yield pd.DataFrame({"high": names[linked], "low": names[root[linked]]})
 
-    return edges.mapInPandas(resolve, "high string, low string")
+    return edges.mapInPandas(resolve, edges.schema)

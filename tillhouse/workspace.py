@@ -4,7 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cached_property
@@ -62,16 +62,16 @@ class Workspace:
         self._spark.sql(f"DROP DATABASE IF EXISTS {quoted(self._name)} CASCADE")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` once into the shared folder and read it from there.
 
     This cuts the lineage, and it tells the optimizer the real size of the rows, so a later join
-    broadcasts them only if they are in fact small.
+    broadcasts them only if they are in fact small. ``options`` go to the Parquet writer.
     """
     spark = frame.sparkSession
     folder = ScratchFolder(Location(spark, shared_folder(spark)), "step")
     _steps_to_remove.get([]).append(folder)
-    frame.write.parquet(str(folder), mode="append")
+    frame.write.options(**options or {}).parquet(str(folder), mode="append")
     return spark.read.schema(frame.schema).parquet(str(folder))
 
 
