@@ -65,8 +65,7 @@ def score_documents(
     by_order = [_ngram_counts(blocks, n, shards) for n in range(1, order + 1)]
     counts = union_all(by_order)
 
-    sizes = by_order[0].groupBy("block").agg(F.sum("n_keys").alias("n"), F.max("taught").alias("t"))
-    vocabulary, train_tokens = (size or 0 for size in sizes.agg(F.sum("n"), F.sum("t")).first())
+    vocabulary, train_tokens = _training_sizes(by_order[0])
     uniform = 1 / (vocabulary + 1)
     weights = mixture_weights(_deleted_events(blocks, counts, order), order, uniform)
 
@@ -185,6 +184,13 @@ def _ngram_counts(blocks: DataFrame, n: int, shards: int) -> DataFrame:
     return corpus_counts(blocks.mapInArrow(ask, schema), ["retained", "deleted"])
 
 
+def _training_sizes(unigrams: DataFrame) -> tuple[int, int]:
+    """The numbers of distinct and of all training tokens. The empty context is no token."""
+    blocks = unigrams.groupBy("block", "taught").agg(F.sum("n_keys").alias("n_keys"))
+    n_keys, tokens = blocks.agg(F.sum("n_keys"), F.sum("taught")).first()
+    return (n_keys - 1, tokens) if tokens else (0, 0)
+
+
 def _token_counts(
     rows: pa.RecordBatch, replies: pa.Table, order: int, folds: Sequence[str]
 ) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
