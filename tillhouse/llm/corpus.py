@@ -1,13 +1,14 @@
 """Reading a corpus, picking documents from it, and storing the steps in between."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from contextvars import copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.session import session_settings
 from tillhouse.sources.datasets import dataset_path
-from tillhouse.workspace import materialize
+from tillhouse.workspace import materialize, temporary_steps
 
 WHITESPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -28,6 +29,13 @@ def stored(frame: DataFrame, options: Mapping[str, str] | None = None) -> DataFr
         return materialize(frame, options)
 
 
+def stored_result(job: Callable[..., DataFrame], *args: object, **kwargs: object) -> DataFrame:
+    """Store what ``job`` returns, and remove the steps that it stored on the way."""
+    callers_scope = copy_context()
+    with temporary_steps():
+        return callers_scope.run(stored, job(*args, **kwargs))
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """``docs`` with all its columns and each non-null id once; the greatest text wins.
 

@@ -7,12 +7,28 @@ the tests compare the two.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import language_model, licences, line_dedup, mixing, simhash, suffix_dedup
+from tillhouse.llm import (
+    decontamination,
+    language_model,
+    licences,
+    line_dedup,
+    mixing,
+    quality,
+    simhash,
+    suffix_dedup,
+)
 from tillhouse.llm.corpus import read_table
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score from the weak-label classifier, and whether it is kept."""
+    docs = read_table(spark, data_dir, "documents")
+    model = quality.fit_quality_model(docs, read_table(spark, data_dir, "labels"))
+    return quality.classify_quality(docs, model)
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document with a trigram model learnt from six sevenths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
@@ -31,6 +47,13 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, whether it holds an item of the benchmark, and which."""
+    docs = read_table(spark, data_dir, "documents")
+    leaks = decontamination.find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    return decontamination.contamination_report(docs, leaks)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document loses when 50-byte strings stay only in the first one to hold them."""
     return suffix_dedup.remove_repeats(read_table(spark, data_dir, "documents")).select(
