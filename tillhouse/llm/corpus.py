@@ -56,6 +56,14 @@ def texts(docs: DataFrame, *columns: str) -> DataFrame:
     )
 
 
+def per_document(verdicts: DataFrame) -> DataFrame:
+    """Mark small rows that grow with the corpus, before the texts are joined to them.
+
+    They compress so well that Spark would broadcast them by mistake, or else sort the texts.
+    """
+    return verdicts.hint("shuffle_hash")
+
+
 def joined_by_id(docs: DataFrame, few: DataFrame) -> DataFrame:
     """Inner join on ``doc_id`` that keeps most unwanted texts out of the shuffle.
 
