@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, awkward, by_id, documents, prose, words_of
-from tillhouse.llm import language_model, queries
+from tillhouse.llm import blocks, language_model, queries
 from tillhouse.llm.language_model import mixture_weights, score_documents
 from tillhouse.session import inline_rows
 
@@ -21,7 +21,7 @@ def ngrams(text, n):
     return list(zip(*(tokens[offset:] for offset in range(n))))
 
 
-def test_scores_match_brute_force_over_many_blocks_and_shards(spark, monkeypatch):
+def test_scores_match_brute_force_over_many_blocks_relays_and_shards(spark, monkeypatch):
     texts = [*ODD_TEXTS, "the " * 70_000, *(prose(seed % 50, 60) for seed in range(70))]
     learnt = []
 
@@ -32,6 +32,7 @@ def test_scores_match_brute_force_over_many_blocks_and_shards(spark, monkeypatch
     monkeypatch.setattr(language_model, "mixture_weights", recorded)
     monkeypatch.setattr(language_model, "_BLOCK_BYTES", 2000)
     monkeypatch.setattr(language_model, "_BYTES_PER_SHARD", 40_000)
+    monkeypatch.setattr(blocks, "_MAX_ASKERS", 8)
     found = by_id(score_documents(awkward(documents(spark, texts)), F.col("doc_id") % 7 == 2))
 
     training = [text for doc_id, text in enumerate(texts) if doc_id % 7 != 2]
@@ -76,4 +77,5 @@ def test_the_model_beats_add_one_unigrams_on_held_out_documents(spark, medium_di
 @pytest.mark.parametrize("texts", [[], ["only held out", None]])
 def test_without_training_documents_scores_are_zero(spark, texts):
     rows = score_documents(documents(spark, texts), F.lit(True), order=2).collect()
-    assert [(row.train_tokens, row.base_score, row.score) for row in rows] == [(0, 0, 0)] * len(texts)
+    figures = [(row.train_tokens, row.base_score, row.score) for row in rows]
+    assert figures == [(0, 0, 0)] * len(texts)

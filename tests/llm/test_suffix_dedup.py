@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.samples import ODD_TEXTS, awkward, by_id, documents, prose, reworded
+from tillhouse.llm import blocks
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.suffix_arrays import longest_previous_factors, suffix_array
 from tillhouse.llm.suffix_dedup import remove_repeats
@@ -37,10 +38,10 @@ def test_longest_previous_factors_match_all_pairs(text, depth, per_position):
     starts = np.arange(len(suffixes))
     order, common = suffix_array(np.frombuffer(text.encode(), np.uint8), starts, depth)
     assert [suffixes[at] for at in order] == sorted(suffixes)
-    expected = [
-        max((len(commonprefix([suffixes[at], s])) for s in suffixes[: at - at % per_position]), default=0)
-        for at in order
-    ]
+    expected = []
+    for at in order:
+        earlier = ["", *suffixes[: at - at % per_position]]
+        expected.append(max(len(commonprefix([suffixes[at], other])) for other in earlier))
     assert longest_previous_factors(order // per_position, common).tolist() == expected
 
 
@@ -48,7 +49,8 @@ def test_longest_previous_factors_match_all_pairs(text, depth, per_position):
     "width, options",
     [(50, {}), (50, {"shard_bytes": 3000, "hot_anchor": 4}), (9, {"shard_bytes": 9000})],
 )
-def test_removal_matches_brute_force_however_the_work_is_divided(spark, width, options):
+def test_removal_matches_brute_force_however_it_is_divided(spark, monkeypatch, width, options):
+    monkeypatch.setattr(blocks, "_MAX_ASKERS", 3)
     passage, fifty = prose(1, 60), "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMN"
     texts = [
         *ODD_TEXTS,

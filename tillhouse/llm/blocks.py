@@ -4,9 +4,13 @@ Documents are stored in blocks of a few megabytes. A block counts its own keys a
 distinct one once, so the most frequent key weighs no more than one entry per block. Keys are
 shuffled to shards of bounded size, packed into one row per block and shard. A shard adds up the
 counts and replies in the order in which it was asked, so that no keys have to travel back.
+
+Where even one entry per block would crowd a shard, blocks ask through a tree of relays, each of
+which merges the requests of a bounded number of blocks in the same way.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +29,21 @@ LARGE_CELLS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
 }
+# No shard or relay hears from more than about this many askers.
+_MAX_ASKERS = 100_000
+
+
+class Exchange(NamedTuple):
+    """How to treat the requests for one shard, which have a ``block`` and a ``shard`` column.
+
+    ``answer`` gives a reply to each. A relay turns its requests into a single one with ``merge``,
+    and the reply to that into replies to all with ``relay``.
+    """
+
+    answer: Callable[[pa.Table], pa.Table]
+    merge: Callable[[pa.Table], pa.Table]
+    relay: Callable[[pa.Table, pa.Table], pa.Table]
+    reply_schema: str
 
 
 def stored_blocks(docs: DataFrame, max_bytes: int, apart: str | None = None) -> DataFrame:
@@ -61,9 +80,10 @@ def opened(rows: pa.BinaryScalar) -> pa.RecordBatch:
     return pa.ipc.open_stream(rows.as_py(), options=options).read_next_batch()
 
 
-def shard_count(blocks: DataFrame, bytes_per_shard: int) -> int:
-    """How many shards it takes for each to get the keys of ``bytes_per_shard`` of text."""
-    return (blocks.agg(F.sum("n_bytes")).first()[0] or 0) // bytes_per_shard + 1
+def block_and_shard_counts(blocks: DataFrame, bytes_per_shard: int) -> tuple[int, int]:
+    """How many blocks there are, and how many shards give each the keys of so much text."""
+    n_blocks, n_bytes = blocks.agg(F.count("*"), F.zeroifnull(F.sum("n_bytes"))).first()
+    return n_blocks, n_bytes // bytes_per_shard + 1
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -84,27 +104,55 @@ def count_requests(
     )
 
 
-def corpus_counts(requests: DataFrame, counts: Sequence[str]) -> DataFrame:
+def answered(requests: DataFrame, n_blocks: int, exchange: Exchange) -> DataFrame:
+    """The stored replies to the ``requests`` of ``n_blocks`` blocks."""
+    answer, merge, relay, schema = exchange
+    if n_blocks <= _MAX_ASKERS:
+        return stored(requests.groupBy("shard").applyInArrow(answer, schema), LARGE_CELLS)
+
+    def ask_onwards(key: tuple[pa.Scalar, ...], asked: pa.Table) -> pa.Table:
+        merged = merge(asked.sort_by("block"))
+        return merged.drop_columns("block").append_column("block", [[key[1].as_py()]])
+
+    def pass_back(asked: pa.Table, reply: pa.Table) -> pa.Table:
+        return relay(asked.sort_by("block"), reply)
+
+    n_relays = -(-n_blocks // _MAX_ASKERS)
+    by_relay = stored(requests, LARGE_CELLS).groupBy("shard", F.pmod(F.xxhash64("block"), n_relays))
+    replies = answered(by_relay.applyInArrow(ask_onwards, requests.schema), n_relays, exchange)
+    both = by_relay.cogroup(replies.groupBy("shard", "block"))
+    return stored(both.applyInArrow(pass_back, schema), LARGE_CELLS)
+
+
+def corpus_counts(requests: DataFrame, n_blocks: int, counts: Sequence[str]) -> DataFrame:
     """The requests without their keys, and with the totals of all blocks in place of ``counts``.
 
     The added column ``n_keys`` sums to the number of distinct keys with any count above zero.
     """
 
-    def add_up(shard: pa.Table) -> pa.Table:
-        keys, bounds = flat(shard["keys"], np.uint64)
-        _, slots = np.unique(keys, return_inverse=True)
-        totals = {name: np.bincount(slots, flat(shard[name], np.uint32)[0]) for name in counts}
-        n_keys = np.zeros(len(shard), np.int64)
-        n_keys[0] = np.count_nonzero(sum(totals.values()))
-        narrowest = np.min_scalar_type(int(max(total.max() for total in totals.values())))
-        return pa.table(
-            {name: shard[name] for name in shard.column_names if name != "keys"}
-            | {name: cells(totals[name].astype(narrowest)[slots], bounds) for name in counts}
-            | {"width": np.full(len(shard), narrowest.itemsize), "n_keys": n_keys}
-        )
+    def summed(asked: pa.Table) -> tuple[np.ndarray, np.ndarray, dict[str, np.ndarray]]:
+        keys, slots = np.unique(flat(asked["keys"], np.uint64)[0], return_inverse=True)
+        totals = {name: np.bincount(slots, _numbers(asked[name], len(slots))) for name in counts}
+        return keys, slots, totals
+
+    def answer(asked: pa.Table) -> pa.Table:
+        _, slots, totals = summed(asked)
+        return _replies(asked, slots, totals, np.count_nonzero(sum(totals.values())))
+
+    def merge(asked: pa.Table) -> pa.Table:
+        keys, _, totals = summed(asked)
+        request = asked.drop_columns(["keys", *counts])[:1]
+        for name, values in ({"keys": keys} | totals).items():
+            request = request.append_column(name, [[values.astype(np.uint64).tobytes()]])
+        return request
+
+    def relay(asked: pa.Table, reply: pa.Table) -> pa.Table:
+        keys, slots, _ = summed(asked)
+        totals = {name: _numbers(reply[name], len(keys)) for name in counts}
+        return _replies(asked, slots, totals, reply["n_keys"][0].as_py())
 
     schema = f"{requests.drop('keys').schema.toDDL()}, width long, n_keys long"
-    return stored(requests.groupBy("shard").applyInArrow(add_up, schema), LARGE_CELLS)
+    return answered(requests, n_blocks, Exchange(answer, merge, relay, schema))
 
 
 def replied_counts(replies: pa.Table, name: str) -> np.ndarray:
@@ -116,3 +164,21 @@ def replied_counts(replies: pa.Table, name: str) -> np.ndarray:
     for width in np.unique(widths):
         totals[width_of_key == width] = flat(replies[name].filter(widths == width), f"u{width}")[0]
     return totals
+
+
+def _numbers(column: pa.ChunkedArray, count: int) -> np.ndarray:
+    """Cells that hold ``count`` unsigned numbers of one width between them."""
+    data, _ = flat(column)
+    return data.view(f"u{len(data) // count}")
+
+
+def _replies(asked: pa.Table, slots: np.ndarray, totals: dict, n_keys: int) -> pa.Table:
+    """The totals in the narrowest type that holds them. The first row carries ``n_keys``."""
+    _, bounds = flat(asked["keys"], np.uint64)
+    narrowest = np.min_scalar_type(int(max(total.max() for total in totals.values())))
+    return pa.table(
+        {name: asked[name] for name in asked.column_names if name != "keys"}
+        | {name: cells(total.astype(narrowest)[slots], bounds) for name, total in totals.items()}
+        | {"width": np.full(len(asked), narrowest.itemsize)}
+        | {"n_keys": (np.arange(len(asked)) == 0) * n_keys}
+    )

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, scrambled, sums
 from tillhouse.llm.blocks import (
+    block_and_shard_counts,
     corpus_counts,
     count_requests,
     opened,
     replied_counts,
-    shard_count,
     stored_blocks,
 )
 from tillhouse.llm.corpus import stored, texts
@@ -31,6 +31,7 @@ from tillhouse.llm.words import ODD_MULTIPLIER, Words
 from tillhouse.operators.joins import union_all
 
 _RETAINED, _DELETED, _HELD_OUT = range(3)
+_COUNTED = {"retained": _RETAINED, "deleted": _DELETED}
 _START, _END = np.uint64(1), np.uint64(2)
 _BUCKETS = 65
 _BLOCK_BYTES = 4 << 20
@@ -61,8 +62,8 @@ def score_documents(
     )
     folded = texts(docs.select("doc_id", "text", fold.alias("fold")), "fold")
     blocks = stored_blocks(folded, _BLOCK_BYTES, apart="fold")
-    shards = shard_count(blocks, _BYTES_PER_SHARD)
-    by_order = [_ngram_counts(blocks, n, shards) for n in range(1, order + 1)]
+    n_blocks, shards = block_and_shard_counts(blocks, _BYTES_PER_SHARD)
+    by_order = [_ngram_counts(blocks, n, n_blocks, shards) for n in range(1, order + 1)]
     counts = union_all(by_order)
 
     vocabulary, train_tokens = _training_sizes(by_order[0])
@@ -71,7 +72,7 @@ def score_documents(
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         rows = opened(block["rows"][0])
-        bounds, levels = _token_counts(rows, replies, order, ["retained", "deleted"])
+        bounds, levels = _token_counts(rows, replies, order, list(_COUNTED))
         probability = uniform
         for weight, (count, context) in zip(weights, levels, strict=True):
             share = weight[_bucket(context)]
@@ -157,10 +158,11 @@ def _ngrams(rows: pa.RecordBatch, order: int) -> tuple[np.ndarray, list[np.ndarr
     return bounds, keys
 
 
-def _ngram_counts(blocks: DataFrame, n: int, shards: int) -> DataFrame:
+def _ngram_counts(blocks: DataFrame, n: int, n_blocks: int, shards: int) -> DataFrame:
     """How often each block's n-grams occur in the retained and in the deleted documents.
 
-    Key zero stands for the empty context, which occurs once per token.
+    Key zero stands for the empty context, which occurs once per token. ``taught`` is the number
+    of training tokens in the block.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,18 +172,15 @@ def _ngram_counts(blocks: DataFrame, n: int, shards: int) -> DataFrame:
                 distinct, times = np.unique(keys[-1], return_counts=True)
                 distinct, times = np.insert(distinct, 0, 0), np.insert(times, 0, bounds[-1])
                 taught = bounds[-1] * (kind != _HELD_OUT)
-                yield count_requests(
-                    {"block": block.as_py(), "kind": kind, "n": n, "taught": taught},
-                    distinct,
-                    {"retained": times * (kind == _RETAINED), "deleted": times * (kind == _DELETED)},
-                    shards,
-                )
+                labels = {"block": block.as_py(), "kind": kind, "n": n, "taught": taught}
+                counts = {name: times * (kind == fold) for name, fold in _COUNTED.items()}
+                yield count_requests(labels, distinct, counts, shards)
 
     schema = (
         "block long, kind long, n long, taught long, "
         "shard long, keys binary, retained binary, deleted binary"
     )
-    return corpus_counts(blocks.mapInArrow(ask, schema), ["retained", "deleted"])
+    return corpus_counts(blocks.mapInArrow(ask, schema), n_blocks, list(_COUNTED))
 
 
 def _training_sizes(unigrams: DataFrame) -> tuple[int, int]:
@@ -214,9 +213,9 @@ def _deleted_events(blocks: DataFrame, counts: DataFrame, order: int) -> DataFra
     """What the retained documents predict for each token of the deleted ones."""
 
     def predict(block: pa.Table, replies: pa.Table) -> pa.Table:
-        rows = opened(block["rows"][0])
+        _, levels = _token_counts(opened(block["rows"][0]), replies, order, ["retained"])
         events = {}
-        for n, (count, context) in enumerate(_token_counts(rows, replies, order, ["retained"])[1], 1):
+        for n, (count, context) in enumerate(levels, start=1):
             events[f"bucket_{n}"] = _bucket(context)
             events[f"estimate_{n}"] = (count / np.maximum(context, 1)).astype(np.float32)
         return pa.table(events)

@@ -8,7 +8,7 @@ anchor, and each shard builds its own arrays. No match is lost, and bytes decide
 1. Neighbouring windows mostly share their anchor and travel together as one *segment* of text.
 2. Anchors are counted over the corpus. A segment with a unique anchor matches nothing and stays
    home. One with a very frequent anchor is split into windows, which are dealt by their content.
-3. A block sends equal segments once, so a passage in a third of all documents crowds no shard.
+3. A block or relay sends equal segments once, so a passage in most documents crowds no shard.
 4. A shard replies, for each window, whether its longest previous factor reaches ``min_bytes``.
 """
 
@@ -30,16 +30,17 @@ from tillhouse.llm.arrays import (
     sums,
 )
 from tillhouse.llm.blocks import (
-    LARGE_CELLS,
+    Exchange,
+    answered,
+    block_and_shard_counts,
     corpus_counts,
     count_requests,
     opened,
     replied_counts,
-    shard_count,
     shard_of,
     stored_blocks,
 )
-from tillhouse.llm.corpus import stored, texts
+from tillhouse.llm.corpus import texts
 from tillhouse.llm.suffix_arrays import longest_previous_factors, suffix_array
 from tillhouse.llm.words import ODD_MULTIPLIER
 from tillhouse.operators.joins import union_all
@@ -64,29 +65,25 @@ def remove_repeats(
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")
     blocks = stored_blocks(texts(docs), min(_BLOCK_BYTES, shard_bytes))
-    shards = shard_count(blocks, shard_bytes)
+    n_blocks, shards = block_and_shard_counts(blocks, shard_bytes)
 
-    def send(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _SharedSegments(block, replies, min_bytes, shards, hot_anchor).requests()
-
-    def match(shard: pa.Table) -> pa.Table:
-        return _earlier_matches(shard, min_bytes)
+    def send(block: pa.Table, counts: pa.Table) -> pa.Table:
+        segments = _shared_segments(opened(block["rows"][0]), counts, min_bytes, shards, hot_anchor)
+        return segments.requests(block["block"][0].as_py())
 
     def cut(block: pa.Table, replies: pa.Table) -> pa.Table:
-        answered = pc.is_valid(replies["repeated"])
-        counts = replies.filter(pc.invert(answered))
-        segments = _SharedSegments(block, counts, min_bytes, shards, hot_anchor)
-        windows = segments.repeated_windows(replies.filter(answered))
-        return _without_windows(segments.rows, windows, min_bytes)
+        rows, is_count = opened(block["rows"][0]), pc.is_null(replies["repeated"])
+        segments = _shared_segments(rows, replies.filter(is_count), min_bytes, shards, hot_anchor)
+        is_repeated = segments.verdicts(replies.filter(pc.invert(is_count)))
+        return _without(rows, ranges(segments.starts, segments.windows)[is_repeated], min_bytes)
 
-    anchor_counts = _anchor_counts(blocks, min_bytes, shards)
+    anchor_counts = _anchor_counts(blocks, min_bytes, n_blocks, shards)
     requests = (
         blocks.groupBy("block")
         .cogroup(anchor_counts.groupBy("block"))
         .applyInArrow(send, "block long, shard long, data binary, windows binary, doc_ids binary")
     )
-    matches = requests.groupBy("shard").applyInArrow(match, "block long, shard long, repeated binary")
-    replies = union_all([anchor_counts, stored(matches, LARGE_CELLS)])
+    replies = union_all([anchor_counts, answered(requests, n_blocks, _matching(min_bytes))])
     schema = (
         "doc_id long, n_bytes long, n_removed long, "
         "spans array<struct<start: long, end: long>>, kept binary"
@@ -94,7 +91,7 @@ def remove_repeats(
     return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(cut, schema)
 
 
-def _segments(rows: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, ...]:
+def _anchored(rows: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, ...]:
     """Start, number of windows, anchor and row of each run of windows with one anchor."""
     data, bounds = flat(rows["text"])
     eights = eight_bytes(np.concatenate([data, np.zeros(min_bytes, np.uint8)]))
@@ -123,71 +120,85 @@ def _segments(rows: pa.RecordBatch, min_bytes: int) -> tuple[np.ndarray, ...]:
     return starts, edges[whole + 1] - starts, scrambled(anchors[starts]), owners[whole]
 
 
-def _anchor_counts(blocks: DataFrame, min_bytes: int, shards: int) -> DataFrame:
+def _anchor_counts(blocks: DataFrame, min_bytes: int, n_blocks: int, shards: int) -> DataFrame:
     """Segments per anchor in the corpus. The long segments of periodic text count as several."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block, rows in zip(batch["block"].to_pylist(), batch["rows"]):
-                _, windows, anchors, _ = _segments(opened(rows), min_bytes)
+                _, windows, anchors, _ = _anchored(opened(rows), min_bytes)
                 distinct, slots = np.unique(anchors, return_inverse=True)
                 counts = {"segments": np.bincount(slots, 1 + windows // min_bytes)}
                 yield count_requests({"block": block}, distinct, counts, shards)
 
     requests = blocks.mapInArrow(ask, "block long, shard long, keys binary, segments binary")
-    return corpus_counts(requests, ["segments"])
-
+    return corpus_counts(requests, n_blocks, ["segments"])
 
-class _SharedSegments:
-    """Those segments of a block whose anchor occurs again. The same input gives the same order."""
 
-    def __init__(self, block: pa.Table, counts: pa.Table, min_bytes: int, shards: int, hot: int):
-        self.block, self.rows = block["block"][0].as_py(), opened(block["rows"][0])
-        data, _ = flat(self.rows["text"])
-        starts, windows, anchors, owners = _segments(self.rows, min_bytes)
-        slots = np.unique(anchors, return_inverse=True)[1]
-        times = replied_counts(counts, "segments")[slots]
+class _Segments:
+    """Segments of ``data`` on their way to ``shards``. Of equal ones, the first document's is sent.
 
-        parts = np.where(times > hot, windows, times > 1)
-        is_split, routes = np.repeat(times > hot, parts), np.repeat(anchors, parts)
-        self.starts = ranges(starts, parts)
-        self.windows = np.where(is_split, 1, np.repeat(windows, parts))
-        self.doc_ids = np.repeat(self.rows["doc_id"].to_numpy()[owners], parts)
-        eights, split = eight_bytes(data), np.flatnonzero(is_split)
-        for offset in [*range(0, min_bytes - 8, 8), min_bytes - 8]:
-            routes[split] = scrambled(routes[split] + eights[self.starts[split] + offset])
+    The same segments in the same order always give the same requests.
+    """
 
-        encoded = _substrings(data, self.starts, self.windows + min_bytes - 1).dictionary_encode()
+    def __init__(
+        self,
+        data: np.ndarray,
+        starts: np.ndarray,
+        windows: np.ndarray,
+        doc_ids: np.ndarray,
+        shards: np.ndarray,
+        min_bytes: int,
+    ):
+        self.starts, self.windows, self._doc_ids = starts, windows, doc_ids
+        encoded = _substrings(data, starts, windows + min_bytes - 1).dictionary_encode()
         kinds = encoded.indices.to_numpy()
-        by_document = np.argsort(self.doc_ids, kind="stable")
+        by_document = np.argsort(doc_ids, kind="stable")
         firsts = by_document[np.unique(kinds[by_document], return_index=True)[1]]
-        by_route = np.argsort(routes[firsts], kind="stable")
-        self.sent = firsts[by_route]
-        self.sent_as = np.argsort(by_route)[kinds]
-        self.sent_texts = encoded.dictionary.cast(pa.large_binary()).take(by_route)
-        self.sent_to = shard_of(routes[self.sent], shards)
-
-    def requests(self) -> pa.Table:
-        """One row per shard with each distinct segment and the first document that holds it."""
-        bounds = run_bounds(self.sent_to)
-        data, data_bounds = flat(self.sent_texts)
+        by_shard = np.argsort(shards[firsts], kind="stable")
+        self._sent = firsts[by_shard]
+        self._sent_as = np.argsort(by_shard)[kinds]
+        self._sent_texts = encoded.dictionary.cast(pa.large_binary()).take(by_shard)
+        self._sent_to = shards[self._sent]
+
+    def requests(self, block: int) -> pa.Table:
+        """One row per shard."""
+        bounds = run_bounds(self._sent_to)
+        data, data_bounds = flat(self._sent_texts)
         return pa.table(
             {
-                "block": np.full(len(bounds) - 1, self.block),
-                "shard": self.sent_to[bounds[:-1]],
+                "block": np.full(len(bounds) - 1, block),
+                "shard": self._sent_to[bounds[:-1]],
                 "data": cells(data, data_bounds[bounds]),
-                "windows": cells(self.windows[self.sent].astype(np.int32), bounds),
-                "doc_ids": cells(self.doc_ids[self.sent], bounds),
+                "windows": cells(self.windows[self._sent].astype(np.int32), bounds),
+                "doc_ids": cells(self._doc_ids[self._sent], bounds),
             }
         )
 
-    def repeated_windows(self, matches: pa.Table) -> np.ndarray:
-        """Ascending positions in the block of the windows that an earlier document holds."""
-        repeated, _ = flat(matches.sort_by("shard")["repeated"], bool)
-        answers = ranges(bounds_of(self.windows[self.sent])[self.sent_as], self.windows)
-        follows_sent = self.doc_ids > self.doc_ids[self.sent][self.sent_as]
-        is_repeated = repeated[answers] | np.repeat(follows_sent, self.windows)
-        return ranges(self.starts, self.windows)[is_repeated]
+    def verdicts(self, replies: pa.Table) -> np.ndarray:
+        """For each window of each segment, whether an earlier document holds it."""
+        repeated, _ = flat(replies.sort_by("shard")["repeated"], bool)
+        answers = ranges(bounds_of(self.windows[self._sent])[self._sent_as], self.windows)
+        follows_sent = self._doc_ids > self._doc_ids[self._sent][self._sent_as]
+        return repeated[answers] | np.repeat(follows_sent, self.windows)
+
+
+def _shared_segments(
+    rows: pa.RecordBatch, counts: pa.Table, min_bytes: int, shards: int, hot: int
+) -> _Segments:
+    """Those segments of a block whose anchor occurs again, the hot ones split into windows."""
+    data, _ = flat(rows["text"])
+    starts, windows, anchors, owners = _anchored(rows, min_bytes)
+    times = replied_counts(counts, "segments")[np.unique(anchors, return_inverse=True)[1]]
+
+    parts = np.where(times > hot, windows, times > 1)
+    is_split, routes = np.repeat(times > hot, parts), np.repeat(anchors, parts)
+    starts, windows = ranges(starts, parts), np.where(is_split, 1, np.repeat(windows, parts))
+    eights, split = eight_bytes(data), np.flatnonzero(is_split)
+    for offset in [*range(0, min_bytes - 8, 8), min_bytes - 8]:
+        routes[split] = scrambled(routes[split] + eights[starts[split] + offset])
+    doc_ids = np.repeat(rows["doc_id"].to_numpy()[owners], parts)
+    return _Segments(data, starts, windows, doc_ids, shard_of(routes, shards), min_bytes)
 
 
 def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -206,20 +217,42 @@ def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa
     return pa.Array.from_buffers(pa.binary_view(), len(starts), buffers)
 
 
-def _earlier_matches(shard: pa.Table, min_bytes: int) -> pa.Table:
-    """A suffix's position is its document, so that matches within one document do not count."""
-    windows, requests = flat(shard["windows"], np.int32)
-    starts = ranges(bounds_of(windows + min_bytes - 1)[:-1], windows)
-    doc_ids = np.repeat(flat(shard["doc_ids"], np.int64)[0], windows)
-    order, common = suffix_array(flat(shard["data"])[0], starts, min_bytes)
-    common[common < min_bytes] = 0
-    repeated = np.empty(len(starts), bool)
-    repeated[order] = longest_previous_factors(doc_ids[order], common) >= min_bytes
-    answers = cells(repeated, bounds_of(windows)[requests])
-    return shard.select(["block", "shard"]).append_column("repeated", answers)
+def _matching(min_bytes: int) -> Exchange:
+    def received(asked: pa.Table) -> tuple[np.ndarray, ...]:
+        windows, _ = flat(asked["windows"], np.int32)
+        starts = bounds_of(windows + min_bytes - 1)[:-1]
+        return flat(asked["data"])[0], starts, windows, flat(asked["doc_ids"], np.int64)[0]
+
+    def replies(asked: pa.Table, repeated: np.ndarray) -> pa.Table:
+        windows, requests = flat(asked["windows"], np.int32)
+        answers = cells(repeated, bounds_of(windows)[requests])
+        return asked.select(["block", "shard"]).append_column("repeated", answers)
+
+    def answer(asked: pa.Table) -> pa.Table:
+        """A suffix's position is its document, so matches within one document do not count."""
+        data, starts, windows, doc_ids = received(asked)
+        order, common = suffix_array(data, ranges(starts, windows), min_bytes)
+        common[common < min_bytes] = 0
+        factors = longest_previous_factors(np.repeat(doc_ids, windows)[order], common)
+        repeated = np.empty(len(order), bool)
+        repeated[order] = factors >= min_bytes
+        return replies(asked, repeated)
+
+    def onwards(asked: pa.Table) -> _Segments:
+        *segments, doc_ids = received(asked)
+        shards = np.full(len(doc_ids), asked["shard"][0].as_py())
+        return _Segments(*segments, doc_ids, shards, min_bytes)
+
+    return Exchange(
+        answer,
+        merge=lambda asked: onwards(asked).requests(block=0),
+        relay=lambda asked, reply: replies(asked, onwards(asked).verdicts(reply)),
+        reply_schema="block long, shard long, repeated binary",
+    )
 
 
-def _without_windows(rows: pa.RecordBatch, windows: np.ndarray, min_bytes: int) -> pa.Table:
+def _without(rows: pa.RecordBatch, windows: np.ndarray, min_bytes: int) -> pa.Table:
+    """The result for a block, given the ascending positions of its repeated windows."""
     data, bounds = flat(rows["text"])
     owners = np.repeat(np.arange(len(rows)), np.diff(np.searchsorted(windows, bounds)))
     gaps = np.cumsum(np.diff(windows, prepend=0) > min_bytes)
