@@ -39,7 +39,8 @@ def test_the_randomised_svd_finds_the_leading_singular_vectors(spark):
     dense = rng.normal(size=(200, 4)) * [9, 6, 4, 2] @ rng.normal(size=(4, 1500))
     dense = (dense + rng.normal(size=dense.shape)).astype(np.float32)
     rows = [(np.arange(1500, dtype=np.int32).tobytes(), row.tobytes()) for row in dense]
-    found = right_singular_vectors(inline_rows(spark, rows, "columns binary, values binary"), 1500, 4)
+    matrix = inline_rows(spark, rows, "columns binary, values binary")
+    found = right_singular_vectors(matrix, 1500, rank=4)
     exact = np.linalg.svd(dense, full_matrices=False).Vh[:4]
     assert np.abs(exact @ found) == pytest.approx(np.eye(4), abs=0.01)
 

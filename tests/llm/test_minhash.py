@@ -31,9 +31,10 @@ def test_likeness_estimates_jaccard_similarity(spark):
     base = prose(1, 3000)
     pairs = [(base, reworded(base, 0, changes)) for changes in (0, 30, 100, 300, 900, 3000)]
     pairs += [(None, " "), ("A  b", "a\nB"), ("a b", "b a"), ("", "x")]
-    one, other = map(MinHash().signature, ("one", "other"))
-    signed = inline_rows(spark, pairs, "one string, other string").withColumns({"a": one, "b": other})
-    for *texts, estimate in signed.select("one", "other", likeness(F.col("a"), F.col("b"))).collect():
+    signatures = {"a": MinHash().signature("one"), "b": MinHash().signature("other")}
+    signed = inline_rows(spark, pairs, "one string, other string").withColumns(signatures)
+    estimates = signed.select("one", "other", likeness(F.col("a"), F.col("b")))
+    for *texts, estimate in estimates.collect():
         exact = jaccard(*map(shingle_set, texts))
         assert estimate == pytest.approx(exact, abs=3.5 * (exact * (1 - exact) / 120) ** 0.5)
 

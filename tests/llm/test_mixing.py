@@ -21,7 +21,7 @@ def corpus(spark, sizes):
 
 def test_weights_go_by_code_point_with_null_last(spark):
     docs = corpus(spark, dict.fromkeys([None, "a", "é", "Z", "", "s10", "s2"], [1, 1]))
-    expected = [("", 5.0), ("Z", 2.0), ("a", 1.0), ("s10", 5.0), ("s2", 2.0), ("é", 1.0), (None, 5.0)]
+    expected = zip(["", "Z", "a", "s10", "s2", "é", None], [5.0, 2.0, 1.0, 5.0, 2.0, 1.0, 5.0])
     assert_rows(cyclic_weights(docs, (5, 2, 1)), expected)
 
 
@@ -39,7 +39,8 @@ def test_excess_is_reshared_and_each_source_is_cut_at_its_budget(spark):
         assert sorted(row["size"] for row in rows) == sizes[source]
         epochs, left = divmod(targets[source], sum(sizes[source]) or 1)
         for row in rows:
-            assert (row.source_size, row.target) == (sum(sizes[source]), pytest.approx(targets[source]))
+            assert row.source_size == sum(sizes[source])
+            assert row.target == pytest.approx(targets[source])
             assert row.taken == epochs * row["size"] + min(row["size"], left)
             left = max(left - row["size"], 0)
     assert in_order.keys() == sizes.keys()

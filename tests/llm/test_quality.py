@@ -44,7 +44,8 @@ def test_a_scorer_fitted_on_a_sample_judges_all_documents(spark):
     found = by_id(classify_quality(docs, fit_quality_model(docs, labels, max_training_rows=150)))
     assert len(found) == len(texts)
     assert [found[i].keep for i in range(203)] == [True] * 151 + [False] * 52
-    assert all(found[i].quality_score > 0.5 and found[i].abusive_words == 2 for i in range(191, 203))
+    for rude_id in range(191, 203):
+        assert found[rude_id].quality_score > 0.5 and found[rude_id].abusive_words == 2
     assert [found[i][1:] for i in range(203, 206)] == [(0, 0, False)] * 3
 
 

@@ -17,7 +17,7 @@ TRIP = {
     "properties": {
         "city": {"type": "string", "minLength": 2, "pattern": "^[A-Z]"},
         "days": {"type": ["integer", "null"], "minimum": 1},
-        "stops": {"type": "array", "maxItems": 2, "items": {"properties": {"by": {"enum": ["bus"]}}}},
+        "stops": {"maxItems": 2, "items": {"properties": {"by": {"enum": ["bus"]}}}},
     },
 }
 TOOLS = {"plan": TRIP, "any": {"type": "object"}}
@@ -108,7 +108,7 @@ def test_nulls_and_tied_turns_have_a_fixed_order(linked):
 
 @pytest.mark.parametrize("turns", [0, 3000])
 def test_a_plain_conversation_of_any_length_is_numbered(spark, assert_built_in, turns):
-    chat = spark.range(turns).selectExpr("7 AS conv_id", "id AS turn", "'user' AS role", "'hi' text")
+    chat = spark.range(turns).selectExpr("7 conv_id", "id turn", "'user' role", "'hi' text")
     result = link_tool_calls(chat, {})
     assert result.where("position = turn").count() == turns
     assert_built_in(result)

@@ -90,7 +90,8 @@ def _nested(value: Column, schema: Mapping, path: Column) -> Iterator[Column]:
         else:
             found = F.when(F.lit(not others), F.array(F.concat(inner, F.lit(": unexpected"))))
         for name, rules in properties.items():
-            found = F.when(field.key == name, violations(field.value, rules, inner)).otherwise(found)
+            if_named = violations(field.value, rules, inner)
+            found = F.when(field.key == name, if_named).otherwise(found)
         return found
 
     def of_item(item: Column, index: Column) -> Column:

@@ -7,7 +7,7 @@ already connected, yet no pair ever becomes a row:
 1. Equal texts are merged. The others are joined on their bands, and each gets a *home*: the
    smallest id within two steps. A large group of near copies thus has one home.
 2. A home's documents are cut into tiles of bounded size. One task verifies the candidates within
-   a tile, which includes the home document. What links to that one, or fits in one tile, is settled.
+   a tile, which includes the home document. What links to that, or fits in one tile, is settled.
 3. Parts that share a band meet in further tiles, unless both are settled in the same home.
 """
 
@@ -73,7 +73,10 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def duplicate_classes(
-    docs: DataFrame, min_jaccard: float = 0.8, scheme: MinHash = MinHash(), tile_bytes: int = 2 << 20
+    docs: DataFrame,
+    min_jaccard: float = 0.8,
+    scheme: MinHash = MinHash(),
+    tile_bytes: int = 2 << 20,
 ) -> DataFrame:
     """``(doc_id, class_id)``, the smallest id that verified links reach, for every document.
 
@@ -117,7 +120,7 @@ def _shingles(column: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """``(doc_id, key, first)`` for each band that several documents share, and the first of them."""
+    """``(doc_id, key, first)`` for each band that several documents share, with their first."""
     bands = sketches.select("doc_id", F.explode("keys").alias("key"))
     shared = (
         bands.groupBy("key")

@@ -72,10 +72,11 @@ class TextProfile:
         """
         length = np.frexp(self.words.lengths)[1]
         shape = ((length * 8 + self._first) * 8 + self._second) * 8 + self._last
+        repetition = self._trigram_times.clip(1, 4)
         families = [
             (self.term_hashes, self.terms.bounds),
             (scrambled(2 * shape.astype(np.uint64)), self.words.bounds),
-            (scrambled(2 * self._trigram_times.clip(1, 4).astype(np.uint64) + 1), self._trigram_bounds),
+            (scrambled(2 * repetition.astype(np.uint64) + 1), self._trigram_bounds),
         ]
         return [((hashes >> 64 - FEATURE_BITS).astype(np.int64), at) for hashes, at in families]
 
