@@ -12,7 +12,7 @@ from tests.comparison import assert_rows
 from tillhouse.functions.dates import lenient_date, strict_date
 from tillhouse.functions.hashing import row_hash
 from tillhouse.functions.money import finite_sum, money, price_band
-from tillhouse.functions.partition_paths import is_data_file, partition_value
+from tillhouse.functions.partition_paths import is_data_file, with_partition_values
 from tillhouse.functions.text import is_blank, spelling_key
 from tillhouse.session import inline_rows, session_settings
 
@@ -88,10 +88,13 @@ def test_partition_values_are_decoded_once(spark):
         "a=1/b=x%2Fy": "x/y",
         "a=1/b=1+1 %252F": "1+1 %2F",
         "a=1/b=07": "07",
+        "a=1/b=J%C3%BCngst": "Jüngst",
         "a=1/b=50% off%3a 5%": "50% off: 5%",
         "a=1/b=__HIVE_DEFAULT_PARTITION__": None,
     }
-    assert_maps(spark, lambda path: partition_value(path, 2), cases)
+    paths = inline_rows(spark, zip(cases), "path string")
+    decoded = with_partition_values(paths, paths.path, ["a", "b"])
+    assert dict(decoded.drop("a").collect()) == cases
 
 
 def test_data_files_lie_directly_in_a_partition_and_are_not_hidden(spark):

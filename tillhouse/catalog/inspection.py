@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.catalog.quoting import quoted
-from tillhouse.functions.partition_paths import partition_value
+from tillhouse.functions.partition_paths import with_partition_values
 from tillhouse.session import inline_rows
 from tillhouse.sources.layouts import FORMATS, Layout
 
@@ -38,7 +38,7 @@ class TableInfo:
 
 
 def table_info(spark: SparkSession, table: str) -> TableInfo:
-    details = json.loads(spark.sql(f"DESCRIBE EXTENDED {quoted(table)} AS JSON").collect()[0][0])
+    details = _details(spark, table)
     source = details["provider"].lower()
     return TableInfo(
         database=details["schema_name"].lower(),
@@ -68,16 +68,33 @@ def list_tables(spark: SparkSession, database: str) -> list[str]:
     )
 
 
+def view_texts(spark: SparkSession, database: str) -> dict[str, str]:
+    """The query behind each of a database's views."""
+    views = spark.sql(f"SHOW VIEWS IN {quoted(database)}").collect()
+    names = [view.viewName for view in views if not view.isTemporary]
+    return {name: _details(spark, f"{database}.{name}")["view_text"] for name in names}
+
+
 def list_partitions(spark: SparkSession, table: str) -> DataFrame:
     """One row per partition that the catalog knows: its name there and its typed values."""
     info = table_info(spark, table)
-    name = F.col("partition")
-    return spark.sql(f"SHOW PARTITIONS {quoted(table)}").select(
-        name.alias("partition_name"),
-        *(
-            partition_value(name, depth).cast(info.schema[column].dataType).alias(column)
-            for depth, column in enumerate(info.partition_columns, start=1)
-        ),
+    names = spark.sql(f"SHOW PARTITIONS {quoted(table)}").toDF("partition_name")
+    return with_partition_values(names, F.col("partition_name"), info.partition_columns).select(
+        "partition_name",
+        *(F.col(column).cast(info.schema[column].dataType) for column in info.partition_columns),
+    )
+
+
+def column_counts(spark: SparkSession, table: str) -> DataFrame:
+    """One row per column of a table, with the table's rows and the column's non-null values.
+
+    A JSON or text table is read strictly, so a damaged file raises.
+    """
+    rows = spark.read.option("mode", "FAILFAST").table(quoted(table))
+    row_count, *value_counts = rows.agg(F.count("*"), *map(F.count, rows.columns)).first()
+    values = F.element_at(F.lit(value_counts), F.col("position"))
+    return describe_tables(spark, [table]).withColumns(
+        {"row_count": F.lit(row_count).cast("long"), "value_count": values.cast("long")}
     )
 
 
@@ -122,6 +139,10 @@ def catalog_inventory(spark: SparkSession, wanted: Iterable[str] | None = None)
     )
 
 
+def _details(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {quoted(table)} AS JSON").collect()[0][0])
+
+
 def _inventory_row(spark: SparkSession, table: str) -> tuple:
     info = table_info(spark, table)
     return (

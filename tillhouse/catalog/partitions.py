@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse.catalog.inspection import list_partitions, table_info
 from tillhouse.catalog.quoting import literal, quoted
-from tillhouse.session import session_settings
+from tillhouse.session import inline_rows, session_settings
 from tillhouse.sources.filesystem import Location
 from tillhouse.sources.folders import as_stored, clustered
 
@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 # A partition's typed values, in the order of the table's partition columns.
 Partition = tuple
 
-_ONLY_WRITTEN_PARTITIONS = {"spark.sql.sources.partitionOverwriteMode": "dynamic"}
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
 class PartitionedTable:
@@ -57,6 +57,10 @@ class PartitionedTable:
         """The partitions that the catalog lists."""
         return [tuple(row[1:]) for row in list_partitions(self.spark, self.name).collect()]
 
+    def partition_names(self) -> set[str]:
+        """The same partitions as they are spelled in folders, such as ``year=2024/month=1``."""
+        return {row[0] for row in self.spark.sql(f"SHOW PARTITIONS {quoted(self.name)}").collect()}
+
     def rows_per_partition(self, rows: DataFrame) -> dict[Partition, int]:
         """How ``rows`` fall into this table's partitions."""
         counts = as_stored(rows, self.partition_columns).groupBy(*self.partition_columns).count()
@@ -112,7 +116,7 @@ class PartitionedTable:
 
     def overwrite_touched(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` has rows for."""
-        with session_settings(rows.sparkSession, _ONLY_WRITTEN_PARTITIONS):
+        with session_settings(rows.sparkSession, {_OVERWRITE_MODE: "dynamic"}):
             self._insert(rows, overwrite=True)
 
     def overwrite(self, rows: DataFrame, partitions: Collection[Partition]) -> dict[Partition, int]:
@@ -133,15 +137,25 @@ class PartitionedTable:
             clauses = " ".join(map(self._clause, partitions))
             self.spark.sql(f"ALTER TABLE {quoted(self.name)} ADD IF NOT EXISTS {clauses}")
 
+    def link(self, folders: Mapping[Partition, str]) -> None:
+        """Make an external table list just these partitions, new ones with the given folders."""
+        listed = set(self.partitions())
+        self._unlist(listed - folders.keys())
+        if new := folders.keys() - listed:
+            clauses = (f"{self._clause(each)} LOCATION {literal(folders[each])}" for each in new)
+            self.spark.sql(f"ALTER TABLE {quoted(self.name)} ADD {' '.join(clauses)}")
+
     def drop(self, partitions: Collection[Partition]) -> None:
         """Take ``partitions`` and their rows out of the table."""
-        if not partitions:
-            return
         if self.info.is_external:
             # The catalog would leave the files, and the next repair would bring their rows back.
             self._empty(partitions)
-        clauses = ", ".join(map(self._clause, partitions))
-        self.spark.sql(f"ALTER TABLE {quoted(self.name)} DROP IF EXISTS {clauses}")
+        self._unlist(partitions)
+
+    def clear(self) -> None:
+        """Overwrite the whole table with no rows, which leaves it no file and no partition."""
+        with session_settings(self.spark, {_OVERWRITE_MODE: "static"}):
+            self._insert(inline_rows(self.spark, [], self.info.schema), overwrite=True)
 
     def sync_with_folder(self) -> None:
         """List the partition folders that have appeared and unlist those that have vanished."""
@@ -156,6 +170,11 @@ class PartitionedTable:
         writer = clustered(in_table_order, self.partition_columns).write
         writer.insertInto(quoted(self.name), overwrite)
 
+    def _unlist(self, partitions: Collection[Partition]) -> None:
+        if partitions:
+            clauses = ", ".join(map(self._clause, partitions))
+            self.spark.sql(f"ALTER TABLE {quoted(self.name)} DROP IF EXISTS {clauses}")
+
     def _empty(self, partitions: Iterable[Partition]) -> None:
         no_rows = f"SELECT {', '.join('NULL' for _ in self.data_schema)} WHERE false"
         for clause in map(self._clause, partitions):

@@ -14,7 +14,7 @@ from tillhouse.catalog.inspection import table_info
 from tillhouse.catalog.partitions import PartitionedTable
 from tillhouse.catalog.quoting import literal, quoted
 from tillhouse.sources.filesystem import Location
-from tillhouse.sources.folders import layout_writer, replace_folder
+from tillhouse.sources.folders import check_partition_values, layout_writer, replace_folder
 from tillhouse.sources.layouts import Layout
 
 log = logging.getLogger(__name__)
@@ -74,11 +74,17 @@ def drop_table(spark: SparkSession, table: str) -> None:
 
 
 def register_folder(
-    spark: SparkSession, table: str, folder: str, layout: Layout, *, comment: str
+    spark: SparkSession,
+    table: str,
+    folder: str,
+    layout: Layout,
+    *,
+    comment: str,
+    discover: bool = True,
 ) -> None:
     """Declare existing files as an external table, replacing any earlier definition.
 
-    The folder's partitions are made known to the catalog, and no file in it is changed.
+    With ``discover``, the folder's partitions are made known to the catalog. No file is changed.
     """
     files = Location(spark, folder)
     if not files.exists():
@@ -89,7 +95,7 @@ def register_folder(
             raise ValueError(f"Replacing the managed table {table} would delete {folder}")
         drop_table(spark, table)
     _declare(spark, table, layout, comment, folder)
-    if layout.partition_columns:
+    if layout.partition_columns and discover:
         PartitionedTable(spark, table).sync_with_folder()
 
 
@@ -98,9 +104,11 @@ def replace_registered_folder(rows: DataFrame, table: str) -> None:
 
     Partitions that ``rows`` has no rows for vanish from the folder and from the catalog.
     """
-    stored = PartitionedTable(rows.sparkSession, table)
-    replace_folder(rows, stored.info.location, stored.info.layout)
-    stored.sync_with_folder()
+    info = table_info(rows.sparkSession, table)
+    replace_folder(rows, info.location, info.layout)
+    if info.partition_columns:
+        PartitionedTable(rows.sparkSession, table).sync_with_folder()
+    rows.sparkSession.catalog.refreshTable(quoted(table))
 
 
 def store_partitioned(
@@ -122,6 +130,7 @@ def save_table(rows: DataFrame, table: str, partition_columns: Sequence[str] = (
 
     The rows are also offered to the session as the view ``<table>_temp_view``.
     """
+    check_partition_values(rows, partition_columns)
     rows.createOrReplaceTempView(quoted(f"{table.rpartition('.')[2]}_temp_view"))
     layout = Layout(rows.schema, tuple(partition_columns), "json")
     layout_writer(rows, layout).saveAsTable(quoted(table), mode="overwrite")

@@ -9,3 +9,9 @@ from pyspark.sql import functions as F
 def row_hash(columns: Sequence[str], seed: int = 0) -> Column:
     """A 64-bit hash of the values. Spark's hash skips nulls, so their positions are added."""
     return F.xxhash64(F.lit(seed), *columns, *map(F.isnull, columns))
+
+
+def row_checksum(columns: Sequence[str]) -> Column:
+    """An aggregate of the rows' content that does not depend on their order."""
+    # A sum, because under XOR two equal rows would cancel out; as a decimal it cannot overflow.
+    return F.sum(row_hash(columns).cast("decimal(28, 0)"))

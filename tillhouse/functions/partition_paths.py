@@ -2,22 +2,37 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # How Spark and Hive spell a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED_IN_NAMES = r"""[\x01-\x1f\x7f"#%'*/:=?\\\[\]^{]"""
 
 
-def partition_value(path: Column, depth: int) -> Column:
-    """The decoded value in one ``column=value`` step of a path.
+def spelled_value(path: Column, depth: int) -> Column:
+    """The value in one ``column=value`` step of a path, counting from 1, as it is spelled there."""
+    return F.regexp_extract(F.split_part(path, F.lit("/"), F.lit(depth)), r"(?s)=(.*)", 1)
 
-    ``depth`` counts steps from 1 at the front, or from -1 at the end.
-    """
-    escaped = F.regexp_extract(F.split_part(path, F.lit("/"), F.lit(depth)), r"(?s)=(.*)", 1)
+
+def decoded_sql(spelled: str) -> str:
+    """SQL for the value that the spelling in a column stands for. Escapes are bytes of UTF-8."""
     # Unlike in a URL, a plus sign or a percent sign that starts no escape stands for itself.
-    url = F.regexp_replace(F.regexp_replace(escaped, r"%(?!\p{XDigit}{2})", "%25"), r"\+", "%2B")
-    return F.when(escaped != NULL_PARTITION, F.url_decode(url))
+    url = f"replace(regexp_replace({spelled}, '%(?![0-9A-Fa-f][0-9A-Fa-f])', '%25'), '+', '%2B')"
+    return f"if({spelled} = '{NULL_PARTITION}', NULL, url_decode({url}))"
+
+
+def with_partition_values(rows: DataFrame, path: Column, columns: Sequence[str]) -> DataFrame:
+    """Add ``columns`` with the decoded values of the first steps of a relative ``path``."""
+    spelled = {name: spelled_value(path, depth) for depth, name in enumerate(columns, start=1)}
+    decoded = {name: F.expr(decoded_sql(f"`{name}`")) for name in columns}
+    return rows.withColumns(spelled).withColumns(decoded)
+
+
+def folder_name_bytes(column: str) -> Column:
+    """The length of ``column=value`` once Spark has escaped the value."""
+    escaped = F.regexp_replace(F.col(column).cast("string"), _ESCAPED_IN_NAMES, "%XX")
+    return F.octet_length(escaped) + len(column) + 1
 
 
 def is_data_file(relative_path: Column, partition_columns: Sequence[str]) -> Column:

@@ -1,12 +1,16 @@
 """Bookkeeping on any file system that Spark can reach. No table rows pass through here."""
 
 import json
+import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_CALLS_AT_ONCE = 16
+
 
 class Location:
     """A file or folder, reached with the session's Hadoop settings and credentials."""
@@ -27,25 +31,37 @@ class Location:
     def name(self) -> str:
         return self._path.getName()
 
+    @property
+    def parent(self) -> "Location":
+        return Location(self._spark, self._path.getParent().toString())
+
     def uri(self) -> str:
         return self._path.toUri().toASCIIString()
 
+    def as_pattern(self) -> str:
+        """Spark's readers take every path for a pattern. This one matches nothing else."""
+        return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
     def is_within(self, folder: "Location") -> bool:
-        return f"{self}/".startswith(f"{folder}/")
+        return f"{self}/".startswith(f"{str(folder).rstrip('/')}/")
 
     def size(self) -> int:
         """Bytes in this file, or in all files below this folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def visible_names(self) -> list[str]:
-        """The entries of this folder that readers do not hide; none if the folder is absent."""
+    def names(self) -> list[str]:
+        """The entries of this folder; none if the folder is absent."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        entries = self._files.listStatus(self._path)
+        return sorted(entries[index].getPath().getName() for index in range(len(entries)))
+
+    def visible_names(self) -> list[str]:
+        """The entries of this folder that readers do not hide."""
+        return [name for name in self.names() if not name.startswith((".", "_"))]
 
     def make_folder(self) -> None:
         if not self._files.mkdirs(self._path):
@@ -71,6 +87,29 @@ class Location:
             stream.close()
 
 
+def in_parallel(call: Callable, items: Iterable) -> list:
+    """Map with several file system or catalog calls under way at once, as each mostly waits."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        return list(pool.map(call, items))
+
+
+def merge_folders(moves: Iterable[tuple[Location, Location]]) -> None:
+    """Move what is left of each source folder into its target. Repeating this does no harm.
+
+    Where the target does not exist yet, one rename moves the whole folder.
+    """
+
+    def files_left(move: tuple[Location, Location]) -> list[tuple[Location, Location]]:
+        source, target = move
+        if source.exists() and not target.exists():
+            target.parent.make_folder()
+            source.move_to(target)
+        return [(source / name, target / name) for name in source.visible_names()]
+
+    files = [file for folder in in_parallel(files_left, moves) for file in folder]
+    in_parallel(lambda file: file[0].move_to(file[1]), files)
+
+
 class ScratchFolder(Location):
     """A new, uniquely named folder. It is the only kind of location that can be removed."""
 

@@ -1,14 +1,57 @@
 """Write rows to a folder in a given layout, and read them back."""
 
-from collections.abc import Sequence
+import itertools
+import posixpath
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tillhouse.functions.partition_paths import folder_name_bytes
 from tillhouse.functions.text import empty_to_null
+from tillhouse.sources.filesystem import Location
 from tillhouse.sources.layouts import Layout
 
+# The longest name that HDFS and most local file systems allow.
+_MAX_NAME_BYTES = 255
+
+
+class Staged(NamedTuple):
+    """The files that wait for one partition, in ``folder`` below ``root``, if it has any rows."""
+
+    rows: int = 0
+    root: str | None = None
+    folder: str | None = None
+
+
+def check_apart(spark: SparkSession, *paths: str) -> None:
+    """Raise if any of the paths is, or lies within, another of them."""
+    for inner, outer in itertools.permutations([Location(spark, path) for path in paths], 2):
+        if inner.is_within(outer):
+            raise ValueError(f"{inner} must lie apart from {outer}")
+
+
+def check_spares_input(rows: DataFrame, *folders: str) -> None:
+    """Raise if replacing one of ``folders`` would remove files that ``rows`` are read from."""
+    spark, parents = rows.sparkSession, set(map(posixpath.dirname, rows.inputFiles()))
+    sources = [Location(spark, unquote(uri)) for uri in parents]
+    for source, folder in itertools.product(sources, [Location(spark, path) for path in folders]):
+        if source.is_within(folder):
+            raise ValueError(f"Replacing {folder} would delete the input in {source}")
+
+
+def check_partition_values(rows: DataFrame, partition_columns: Sequence[str]) -> None:
+    """Raise if a value is too long for a folder name, which a write would notice too late."""
+    too_long = [
+        F.when(folder_name_bytes(name) > _MAX_NAME_BYTES, F.concat(F.lit(f"{name}="), name))
+        for name in partition_columns
+    ]
+    if too_long and (found := rows.select(F.coalesce(*too_long)).dropna().first()):
+        raise ValueError(f"Too long for the name of a partition folder: {found[0][:80]}...")
+
 
 def as_stored(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
     """``rows`` as a partitioned folder gives them back: empty partition values become null."""
@@ -26,10 +69,10 @@ def clustered(rows: DataFrame, partition_columns: Sequence[str]) -> DataFrame:
     return as_stored(rows, partition_columns).hint("rebalance", *partition_columns)
 
 
-def layout_writer(rows: DataFrame, layout: Layout) -> DataFrameWriter:
-    """A writer for ``rows`` that is set up for ``layout``."""
+def layout_writer(rows: DataFrame, layout: Layout, cluster: bool = True) -> DataFrameWriter:
+    """A writer for ``layout``. Rows read from the same partitions need not ``cluster`` again."""
     writer = (
-        clustered(rows.select(layout.schema.names), layout.partition_columns)
+        clustered(rows.select(layout.schema.names), layout.partition_columns if cluster else ())
         .write.format(layout.file_format.source)
         .options(**layout.file_format.options)
     )
@@ -46,6 +89,40 @@ def replace_touched_partitions(rows: DataFrame, folder: str, layout: Layout) ->
     layout_writer(rows, layout).save(folder, mode="overwrite", partitionOverwriteMode="dynamic")
 
 
+def stage_partitions(
+    rows: DataFrame, staging: Location, layout: Layout, cluster: bool = True
+) -> dict[tuple, Staged]:
+    """Write ``rows`` to an empty folder, and say what is found there for each partition."""
+    layout_writer(rows, layout, cluster).save(str(staging), mode="append")
+    depth = len(layout.partition_columns)
+    relative_path = F.substring_index("_metadata.file_path", "/", -depth - 1)
+    folder = F.substring_index(relative_path, "/", depth)
+    written = read_folder(rows.sparkSession, staging.as_pattern(), layout)
+    counts = written.select(folder.alias("_folder"), *layout.partition_columns)
+    return {
+        tuple(partition): Staged(count, str(staging), unquote(name))
+        for name, *partition, count in counts.groupBy(counts.columns).count().collect()
+    }
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The relative ``file_path`` and the ``length`` of the files below ``folder`` that Spark sees.
+
+    This comes from a listing that the executors share; no file is opened.
+    """
+    root = Location(spark, folder)
+    listing = spark.read.load(root.as_pattern(), "binaryFile", recursiveFileLookup=True)
+    return listing.select(F.substr("path", F.lit(len(str(root)) + 2)).alias("file_path"), "length")
+
+
+def read_named(read: Callable[[str], DataFrame], named: Location) -> DataFrame:
+    """Read exactly this file or folder, or fail. Left alone, Spark might read others, or none."""
+    rows = read(named.as_pattern())
+    if not rows.inputFiles() and named.size() > 0:
+        raise ValueError(f"Spark reads nothing of {named}; it hides names that start with _ or .")
+    return rows
+
+
 def read_folder(spark: SparkSession, folder: str, layout: Layout) -> DataFrame:
     """Read with the declared types, so that a partition value such as ``07`` stays text."""
     return (
