@@ -75,12 +75,17 @@ CSV_FILES = {
         "6,Kettle,Electronics,8,1,2024-01-03,North,extra",
         '7,"",Electronics,"3,50",two,2024-01-03,""',
         ",,,,,,",
+        "\t",
+        "11,Kettle,Electronics,5d,1,2024-01-03,North",
+        "12,Kettle,Electronics,12f,1,2024-01-03,North",
+        "13,Kettle,Electronics,0x1p3,\u0663,2024-01-03,North",
         "#8,Kettle,Electronics,8,1,2024-01-03,North",
         "1,Kettle,Electronics,500,2,2024-01-03,North",
     ],
     2: ["ID, Product_Name,category,quantity,price,sale_date,region", "9,Mug,Food,2,9.5,x,North"],
     3: ["10,Mug,Food,1,1,2024-01-01,North", "5000000000,\U0001f9f8,a/b,.5,+3,2023-12-29,North"],
     -4: [HEADER],
+    6: ["\t", "14,Mug,Food,1,1,2024-01-01,North", "15,Mug,Food,1,1,2024-01-01,North"],
     5000000000: ["", "   "],
 }
 
@@ -90,6 +95,12 @@ ARCHIVE_FILES = {
         '{"id":1,"product_name":"Kettle","price":8.5,"quantity":2,"sale_date":"2024-01-03"}',
         "",
         '{"id":2,"product_name":"cut of',
+        '[{"id":1},{"id":2}]',
+        "[]",
+        "\t",
+        '{"id":3,"channel":"web"} junk',
+        '{"id":8}]',
+        '{"id":9,"delivery":{"days":3,"a":1,"a":2},"tags":[]}',
         '{"id":3,"price":"n/a","quantity":1,"channel":"web","tags":["a"],"gift":true}',
     ],
     "category=Electronics/region=North/b": ['{"id":5000000000,"channel":null,"delivery":{"d":1}}'],
@@ -99,6 +110,7 @@ ARCHIVE_FILES = {
     "category=07/region=__HIVE_DEFAULT_PARTITION__/a.json": ['{"product_name":""}', "{}", "words"],
     "category=7/region=a%2Fb c/a.json": ['{"product_name":"\U0001f9f8 \\"x\\"","channel":""}'],
     "category=Toys, Games/region=Jüngst/a.json": ['{"id":4,"price":"NaN","Channel":"x"}'],
+    "category=Toys%2C Games/region=J%C3%BCngst/a.json": ['{"id":7}'],
     "_temporary/0/category=Food/region=North/a.json": ['{"id":92}'],
     "category=Food/stray.json": ['{"id":93}'],
     "category=Food/region=South/deeper/a.json": ['{"id":94}'],
@@ -107,7 +119,8 @@ ARCHIVE_FILES = {
 }
 
 LOAD_FILES = {
-    1: ["1,Kettle,8.5,2024-01-03", '2,"Pan, \\"deep\\"",NaN,2024-1-5', "", "x, Mug ,$3,", "3"],
+    1: ["1,Kettle,8.5,2024-01-03", '2,"Pan, \\"deep\\"",NaN,2024-1-5', "", "x, Mug ,$3,", "3"]
+    + ["\t", "4,Mug,5d,", "5,Mug,0x1p3,", "\ufeff6,Mug,12f,"],
     2: ["1,Kettle,9.5,2023-12-29,extra", "1,Kettle,9.5,2023-12-29,extra", '"70",,-1,'],
     3: ["", "  "],
     4: ["80,never requested,1,2024-01-01"],

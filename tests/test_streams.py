@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.builders import FEED_START, Sale, feed_frame, sent, stopping, write_lines
 from tests.comparison import assert_rows
 from tests.odd_data import HEADER
-from tillhouse.sources.filesystem import Journal
+from tillhouse.sources.filesystem import Journal, Location
 from tillhouse.sources.folders import read_folder
 from tillhouse.streaming import running_totals, sale_versions
 from tillhouse.streaming.inputs import feed_stream
@@ -112,3 +112,15 @@ def test_a_restart_reads_only_the_files_that_are_new(spark, tmp_path):
         read_folder(spark, str(detail), STREAMED_DETAIL),
         [(1, *sale, "07", 1000.0, "Expensive"), (2, *sale, None, 1000.0, "Expensive")],
     )
+
+
+@pytest.mark.parametrize("step", [(Journal, "put", 1), (Location, "move_to", 2)])
+@pytest.mark.parametrize("after", [False, True])
+def test_a_stopped_detail_stream_loses_and_doubles_no_row(spark, tmp_path, step, after):
+    write_lines(tmp_path / "inbox" / "1.csv", HEADER, "1,Mug,Kitchen,5d", "\t")
+    inbox, detail, checkpoint = (str(tmp_path / name) for name in ("inbox", "detail", "checkpoint"))
+    with pytest.raises(StreamingQueryException), stopping(*step, after):
+        start_detail_stream(spark, inbox, detail, checkpoint).awaitTermination()
+    start_detail_stream(spark, inbox, detail, checkpoint).awaitTermination()
+    found = read_folder(spark, detail, STREAMED_DETAIL).select("file_id", "id", "price")
+    assert_rows(found, [(1, 1, None), (1, None, None)])

@@ -9,25 +9,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from tillhouse import schemas
 from tillhouse.functions.dates import strict_date
 from tillhouse.functions.money import is_finite
 from tillhouse.functions.text import ascii_lower, is_blank
 from tillhouse.operators.joins import join_lookup
-from tillhouse.sources.csv_files import CSV_DIALECT
+from tillhouse.sources.csv_files import split_fields, typed_field
 from tillhouse.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
-_DECIMAL_NUMBER = r"\A([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
-_NUMBER_FORMS = {"id": _WHOLE_NUMBER, "price": _DECIMAL_NUMBER, "quantity": _WHOLE_NUMBER}
-
-_FIELDS_AS_TEXT = schemas.schema_of(
-    **dict.fromkeys(schemas.SALES.names, StringType()), miscounted=StringType()
-)
+_NUMBERS = ("id", "price", "quantity")
 
 
 @dataclass(frozen=True)
@@ -77,9 +70,9 @@ def read_by_header(lines: DataFrame) -> DataFrame:
     fields = F.array([F.col("fields")[name] for name in schemas.SALES.names])
     texts = [F.element_at(fields, F.col("place")[name]).alias(name) for name in schemas.SALES.names]
     return (
-        rows.withColumn("fields", _fields(line))
+        rows.withColumn("fields", split_fields(line, schemas.SALES))
         .select("file_id", "line_no", *texts)
-        .withColumns({name: _number(F.col(name), name) for name in _NUMBER_FORMS})
+        .withColumns({name: _number(F.col(name), name) for name in _NUMBERS})
     )
 
 
@@ -92,7 +85,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     headers = materialize(filled.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
     return (
         filled.join(headers, ["file_id", "line_no"], "left_anti")
-        .withColumn("fields", _fields(F.col("line_text")))
+        .withColumn("fields", split_fields(F.col("line_text"), schemas.SALES))
         .withColumn("reason", _first_fault(F.col("fields")))
     )
 
@@ -139,15 +132,8 @@ def _is_header(line: Column) -> Column:
     return line.contains("_") & (F.sort_array(_names(line)) == F.lit(sorted(schemas.SALES.names)))
 
 
-def _fields(line: Column) -> Column:
-    """A line's fields as text. Only a wrong number of fields can then make it ``miscounted``."""
-    options = CSV_DIALECT | {"columnNameOfCorruptRecord": "miscounted"}
-    return F.from_csv(line, _FIELDS_AS_TEXT.simpleString(), options)
-
-
 def _number(text: Column, column: str) -> Column:
-    """A field as its column's type, or null. A bare cast would also accept padding and ``1f``."""
-    return F.when(text.rlike(_NUMBER_FORMS[column]), text.try_cast(schemas.SALES[column].dataType))
+    return typed_field(text, schemas.SALES[column].dataType)
 
 
 def _first_fault(fields: Column) -> Column:
@@ -157,7 +143,7 @@ def _first_fault(fields: Column) -> Column:
         "quantity": _number(fields["quantity"], "quantity").isNotNull(),
         "sale_date": strict_date(fields["sale_date"]).isNotNull(),
     }
-    fault = F.when(fields["miscounted"].isNotNull(), "field_count")
+    fault = F.when(fields["_miscounted"].isNotNull(), "field_count")
     for column, is_valid in valid.items():
         fault = fault.when(fields[column].isNotNull() & ~is_valid, column)
     return fault

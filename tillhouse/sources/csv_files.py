@@ -1,28 +1,108 @@
-"""The CSV files that shops deliver.
+"""The CSV files that shops deliver, read by one parser in batch jobs, streams, loads and checks.
 
 Fields go by position and are not trimmed. Double quotes protect commas and a backslash escapes a
 quote. Blank lines are skipped, but no other line is rejected: a field that is empty, missing or
 of the wrong type is null, and extra fields are dropped.
+
+Files are read as lines of text, because Spark's CSV source also skips lines of tabs and takes
+``5d`` or ``0x1p3`` for numbers.
 """
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    AtomicType,
+    DataType,
+    FractionalType,
+    IntegralType,
+    StringType,
+    StructType,
+)
 
 from tillhouse import schemas
+from tillhouse.functions.text import is_blank
+from tillhouse.sources.filesystem import Location
+from tillhouse.sources.folders import read_named
+from tillhouse.workspace import materialize
 
 CSV_DIALECT = {"sep": ",", "quote": '"', "escape": "\\", "mode": "PERMISSIVE"}
+SALES_HEADER = ",".join(schemas.SALES.names)
 
+_WHOLE_NUMBER = r"\A[+-]?[0-9]+\z"
+_DECIMAL_NUMBER = r"\A([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN)\z"
 
-def read_sales_files(spark: SparkSession, path: str, *, check_headers: bool = False) -> DataFrame:
-    """Read a sales file, or a folder of them, skipping the first non-blank line of each.
 
-    With ``check_headers`` the read fails on a header that names other columns than declared.
-    """
-    return spark.read.csv(
-        path, schemas.SALES, header=True, enforceSchema=not check_headers, **CSV_DIALECT
-    ).select(schemas.SALES.names)
+def split_fields(line: Column, schema: StructType) -> Column:
+    """A line's fields as text. ``_miscounted`` is not null if it has too few or too many."""
+    as_text = schemas.schema_of(**dict.fromkeys([*schema.names, "_miscounted"], StringType()))
+    options = CSV_DIALECT | {"columnNameOfCorruptRecord": "_miscounted"}
+    return F.from_csv(line, as_text.toDDL(), options)
+
+
+def typed_field(text: Column, data_type: DataType) -> Column:
+    """A field as its column's type, or null. Arrays, maps and structs are written as JSON."""
+    if not isinstance(data_type, AtomicType):
+        return F.from_json(text, data_type)
+    if isinstance(data_type, (IntegralType, FractionalType)):
+        # A bare cast would also accept padding and ``1f``.
+        form = _WHOLE_NUMBER if isinstance(data_type, IntegralType) else _DECIMAL_NUMBER
+        return F.when(text.rlike(form), text.try_cast(data_type))
+    return text.try_cast(data_type)
 
 
 def read_headerless_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a file, or a folder of them, in which every non-blank line is a row."""
-    return spark.read.csv(path, schema, header=False, **CSV_DIALECT)
+    return _parsed(filled_lines(_text(spark, path)), schema)
+
+
+def read_sales_files(
+    spark: SparkSession, path: str, *, check_headers: bool = False, with_path: bool = False
+) -> DataFrame:
+    """Read a sales file, or a folder of them, skipping the first non-blank line of each.
+
+    The files are parsed once, here, into the shared folder. With ``check_headers`` the read fails
+    on a header that names other columns than declared. ``with_path`` adds each row's ``file_path``.
+    """
+    text = _text(spark, path)
+    sales = sales_after_headers(filled_lines(text), check_headers)
+    # This branch opens no file, but keeps them all in inputFiles(), so that no job overwrites them.
+    no_lines = filled_lines(text.where(F.col("_metadata.file_size") < 0))
+    sales = sales.union(_parsed(no_lines, schemas.SALES, "file_path"))
+    return sales if with_path else sales.drop("file_path")
+
+
+def filled_lines(text: DataFrame) -> DataFrame:
+    """``(file_path, block, line_text)`` for the non-blank lines of a text source, or a stream."""
+    return text.where(~is_blank(F.col("value"))).select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
+    )
+
+
+def sales_after_headers(lines: DataFrame, check_headers: bool = False) -> DataFrame:
+    """``file_path`` and a sale for all ``filled_lines`` but the first of each file."""
+    fits = F.lower(F.replace("line_text", F.lit('"'))) == SALES_HEADER
+    checks = [fits.alias("fits")] if check_headers else []
+    # Serial numbers ascend within a block, but another scan need not give the same ones.
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = materialize(_parsed(lines, schemas.SALES, "file_path", "block", serial, *checks))
+    header = F.min_by("serial", F.struct("block", "serial")).alias("serial")
+    blocks = rows.groupBy("file_path", "block").agg(F.min("serial").alias("serial"))
+    headers = materialize(blocks.groupBy("file_path").agg(header).select("serial"))
+    if check_headers and (misfit := rows.join(headers, "serial").where(~F.col("fits")).first()):
+        raise ValueError(f"CSV header does not conform to {SALES_HEADER} in {misfit.file_path}")
+    return rows.join(headers, "serial", "left_anti").select("file_path", *schemas.SALES.names)
+
+
+def _text(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of what ``path`` names. It is a pattern only if nothing has just that name."""
+    named = Location(spark, path)
+    return read_named(spark.read.text, named) if named.exists() else spark.read.text(path)
+
+
+def _parsed(lines: DataFrame, schema: StructType, *others: Column | str) -> DataFrame:
+    fields = F.col("fields")
+    typed = [typed_field(fields[each.name], each.dataType).alias(each.name) for each in schema]
+    split = lines.withColumn("fields", split_fields(F.col("line_text"), schema))
+    return split.select(*others, *typed)

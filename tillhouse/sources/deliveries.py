@@ -8,12 +8,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_blank
-from tillhouse.operators.joins import join_lookup
+from tillhouse.sources.csv_files import SALES_HEADER
 from tillhouse.sources.line_files import write_line_files
 from tillhouse.workspace import materialize, temporary_steps
 
 PART_BYTES = 32 * 1024 * 1024
 
+_USUAL_LINE_BYTES = 80
+# Only the CSV writer starts every file with a given line. With line breaks, which no line holds,
+# as its special characters, it writes a single column unchanged.
+_VERBATIM = {
+    "sep": "\n",
+    "quote": "\r",
+    "escape": "\r",
+    "comment": "\r",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
 def deliver_whole(lines: DataFrame, folder: str) -> None:
     """Land each file byte for byte, replacing an earlier one with its id."""
@@ -22,31 +35,23 @@ def deliver_whole(lines: DataFrame, folder: str) -> None:
 
 @temporary_steps()
 def deliver_in_parts(lines: DataFrame, folder: str, part_bytes: int = PART_BYTES) -> None:
-    """Fill a new folder with parts of about ``part_bytes``, each starting with its file's header.
+    """Fill a new folder with parts of at most about ``part_bytes``, in no particular order.
 
-    The header is the file's first non-blank line, whatever that holds.
+    A file's own header, which is its first non-blank line whatever that holds, is removed once,
+    and every part starts with the declared one.
     """
-    line_no = F.col("line_no")
-    files = lines.groupBy("file_id").agg(
-        F.min(F.when(~is_blank(F.col("line_text")), line_no)).alias("header_no"),
-        F.ceil(F.sum(F.octet_length("line_text") + 1) / part_bytes).alias("parts"),
-    )
-    every_part = F.sequence(F.lit(0), F.col("parts") - 1)
-    one_part = F.array(F.pmod(F.xxhash64(line_no), "parts"))
-    part = F.explode(F.when(line_no == F.col("header_no"), every_part).otherwise(one_part))
-    (
-        join_lookup(lines, materialize(files), ["file_id"])
-        .select("file_id", part.alias("part"), line_no, "line_text")
-        .repartition("file_id", "part")
-        .sortWithinPartitions("file_id", "part", line_no)
-        .drop("line_no")
-        .write.save(folder, "text", partitionBy=["file_id", "part"], maxRecordsPerFile=0)
-    )
+    filled = lines.where(~is_blank(F.col("line_text")))
+    headers = materialize(filled.groupBy("file_id").agg(F.min("line_no").alias("line_no")))
+    sales = lines.join(headers, ["file_id", "line_no"], "left_anti")
+    _write_parts(sales, folder, SALES_HEADER, part_bytes)
 
 
 def deliver_headerless_parts(lines: DataFrame, folder: str) -> None:
-    """Fill a new folder with files that have no header, and so need no order and no shuffle."""
-    lines.select("file_id", "line_text").write.partitionBy("file_id").text(folder)
+    """Fill a new folder with parts of files that have no header.
+
+    Each starts with a blank line, since readers swallow a byte order mark at the very start.
+    """
+    _write_parts(lines, folder, " ", PART_BYTES)
 
 
 def parts_folder(folder: str, file_id: int) -> str:
@@ -54,14 +59,24 @@ def parts_folder(folder: str, file_id: int) -> str:
     return f"{folder}/file_id={file_id}"
 
 
-def id_in_name(file_name: str) -> Column:
+def id_in_name(file_name: Column | str) -> Column:
     """The id of a whole file, given the column with its name."""
     return F.substring_index(file_name, ".", 1).try_cast("long").alias("file_id")
 
 
-def source_file_id() -> Column:
-    """The id of the delivered file, whole or in parts, that a row was read from."""
-    path, marker = F.col("_metadata.file_path"), "/file_id="
+def with_file_id(rows: DataFrame) -> DataFrame:
+    """Replace ``file_path`` by the id of the delivered file, whole or in parts, that it is of."""
+    path, marker = F.col("file_path"), "/file_id="
     in_folder = F.substring_index(F.substring_index(path, marker, -1), "/", 1).try_cast("long")
-    whole = id_in_name("_metadata.file_name")
-    return F.when(path.contains(marker), in_folder).otherwise(whole).alias("file_id")
+    whole = id_in_name(F.substring_index(path, "/", -1))
+    file_id = F.when(path.contains(marker), in_folder).otherwise(whole)
+    return rows.select(file_id.alias("file_id"), "*").drop("file_path")
+
+
+def _write_parts(lines: DataFrame, folder: str, first_line: str, part_bytes: int) -> None:
+    (
+        lines.select("file_id", F.col("line_text").alias(first_line))
+        .write.partitionBy("file_id")
+        .options(**_VERBATIM, maxRecordsPerFile=part_bytes // _USUAL_LINE_BYTES + 1)
+        .csv(folder, header=True)
+    )

@@ -9,16 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse import schemas
 from tillhouse.session import parallelism
-from tillhouse.sources.csv_files import CSV_DIALECT
+from tillhouse.sources.csv_files import filled_lines
 
 # A backlog is worked off in batches of about this much input per task, so a failure costs little.
 _BATCH_BYTES_PER_TASK = 512 * 1024 * 1024
 
 
-def sales_file_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of the sales CSV files in ``folder``, as the files land."""
+def line_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``filled_lines`` of the files in ``folder`` as they land. A batch has whole files."""
     reader = spark.readStream.option("maxBytesPerTrigger", _batch_bytes(spark))
-    return reader.csv(folder, schemas.SALES, header=True, **CSV_DIALECT).select(schemas.SALES.names)
+    return filled_lines(reader.text(folder))
 
 
 def feed_stream(spark: SparkSession, path: str) -> DataFrame:

@@ -1,15 +1,18 @@
 """The sales job's detail as a continuous job: enrich CSV files as they land."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillhouse import schemas
 from tillhouse.operators.enrich import enrich
-from tillhouse.sources.deliveries import source_file_id
-from tillhouse.sources.folders import clustered
+from tillhouse.sources.csv_files import sales_after_headers
+from tillhouse.sources.deliveries import with_file_id
+from tillhouse.sources.filesystem import Journal, Location, ScratchFolder, merge_folders
+from tillhouse.sources.folders import stage_partitions
 from tillhouse.sources.layouts import Layout
-from tillhouse.streaming.inputs import paced_writer, sales_file_stream
+from tillhouse.streaming.inputs import line_stream, paced_writer
+from tillhouse.workspace import temporary_steps
 
 STREAMED_DETAIL = Layout(
     StructType([StructField("file_id", LongType()), *schemas.ENRICHED_SALES]), schemas.PAIR, "json"
@@ -25,12 +28,26 @@ def start_detail_stream(
 ) -> StreamingQuery:
     """Append the enriched rows of every new file, with its id, to a partitioned JSON folder.
 
-    The checkpoint remembers which files are done, so a restart reads only the others.
+    The checkpoint remembers which files are done, so a restart reads only the others. A batch is
+    written aside, recorded there and then moved in, so repeating it only moves what is left.
     """
-    sales = sales_file_stream(spark, input_folder).select(source_file_id(), "*")
-    detail = clustered(enrich(sales), STREAMED_DETAIL.partition_columns)
-    return paced_writer(detail, checkpoint, every).start(
-        output_folder,
-        STREAMED_DETAIL.file_format.source,
-        partitionBy=list(STREAMED_DETAIL.partition_columns),
-    )
+    output = Location(spark, output_folder)
+    output.make_folder()
+    staged_batches = Journal(Location(spark, checkpoint) / "staged")
+
+    @temporary_steps()
+    def append(lines: DataFrame, batch_id: int) -> None:
+        staging = ScratchFolder(output / ".batches", "staging")
+        if staged_batches.get(batch_id) is None:
+            with staging.removed_on_failure():
+                detail = enrich(with_file_id(sales_after_headers(lines)))
+                staged = stage_partitions(detail, staging, STREAMED_DETAIL)
+            folders = [files.folder for files in staged.values()]
+            staged_batches.put(batch_id, {"root": str(staging), "folders": folders})
+        batch = staged_batches.get(batch_id)
+        root = Location(spark, batch["root"])
+        merge_folders([(root / folder, output / folder) for folder in batch["folders"]])
+        staging.remove()
+
+    lines = line_stream(spark, input_folder)
+    return paced_writer(lines, checkpoint, every).foreachBatch(append).start()
