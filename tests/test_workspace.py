@@ -1,11 +1,12 @@
 """Where intermediate results go, and that the caller's session is left as it was."""
 
+import logging
 from unittest import mock
 
 import pytest
 
 from tests.builders import Stop, write_lines
-from tillhouse.session import session_settings
+from tillhouse.session import session_settings, show
 from tillhouse.workspace import SHARED_FOLDER_SETTING, materialize, shared_folder, temporary_steps
 
 
@@ -46,3 +47,11 @@ def test_settings_are_restored_after_a_failure(spark):
         assert {key: spark.conf.get(key) for key in changed} == changed
         raise Stop
     assert {key: spark.conf.get(key) for key in changed} == before
+
+
+def test_a_report_is_logged_whole_or_not_computed_at_all(spark, caplog):
+    with caplog.at_level(logging.INFO, "tillhouse"):
+        show("Numbers", spark.range(2500))
+    assert "\n".join(caplog.messages).split() == ["Numbers", "id", *map(str, range(2500))]
+    with caplog.at_level(logging.WARNING, "tillhouse"):
+        show("Unwanted", spark.range(1).selectExpr("raise_error('computed')"))

@@ -1,5 +1,6 @@
 """Small helpers around a Spark session. The library always works in the caller's session."""
 
+import itertools
 import logging
 import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
+_PAGE_ROWS = 1000
+
 _settings_lock = threading.RLock()
 
 
@@ -55,10 +58,16 @@ def inline_rows(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def show(title: str, frame: DataFrame, max_rows: int = 1000) -> None:
-    """Like ``DataFrame.show``, but into the job's log and with values uncut."""
-    rows = frame.take(max_rows + 1)
-    lines = [" | ".join(map(str, row)) for row in [frame.columns, *rows[:max_rows]]]
-    if len(rows) > max_rows:
-        lines.append(f"(only the first {max_rows} rows are shown)")
-    log.info("%s\n%s", title, "\n".join(lines))
+def show(title: str, frame: DataFrame, preview_rows: int | None = None) -> None:
+    """Put all rows into the job's log, page by page, or only a preview of the first few.
+
+    Nothing is computed if the log would discard it.
+    """
+    if not log.isEnabledFor(logging.INFO):
+        return
+    rows = frame.toLocalIterator() if preview_rows is None else iter(frame.take(preview_rows + 1))
+    shown = itertools.chain([[title], frame.columns], itertools.islice(rows, preview_rows))
+    while page := list(itertools.islice(shown, _PAGE_ROWS)):
+        log.info("%s", "\n".join(" | ".join(map(str, row)) for row in page))
+    if next(rows, None) is not None:
+        log.info("(only the first %d rows are shown)", preview_rows)
