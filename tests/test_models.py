@@ -159,10 +159,18 @@ def test_suggestions_are_unsold_and_ranked_without_gaps(spark, data_dir):
         assert all(0.5 <= row.sale_chance <= 1 for row in rows)
 
 
-def test_a_short_list_of_suggestions_is_the_start_of_the_whole_list(spark, small_dir):
+def test_suggestions_hold_every_pair_above_the_threshold(spark):
+    both = [(f"Both {n}", region) for n in range(60) for region in ("North", "South")]
+    sold = (both + [(f"Northern {n}", "North") for n in range(30)]) * 10 + [("Rare", "North")]
+    sales = sales_frame(spark, [Sale(product_name=name, region=region) for name, region in sold])
+    found = suggest_products(sales).select("region", "product_name")
+    assert_rows(found, [("South", f"Northern {n}") for n in range(30)])
+
+
+def test_pruning_by_share_loses_no_suggestion(spark, small_dir):
     sales = read_dataset(spark, small_dir, "sales_data")
-    whole = suggest_products(sales, count=1_000_000, min_chance=0)
-    assert_rows(suggest_products(sales, count=3, min_chance=0), whole.where("place <= 3").collect())
+    whole = suggest_products(sales, min_chance=1e-12)
+    assert_rows(suggest_products(sales), whole.where("sale_chance >= 0.5").collect())
 
 
 def test_another_spelling_is_neither_a_new_product_nor_a_new_region(spark):

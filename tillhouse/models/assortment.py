@@ -9,31 +9,30 @@ Spellings are unified first. Otherwise one shop's way of writing a best seller w
 product that all other regions lack.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import price_band
 from tillhouse.functions.text import is_blank
-from tillhouse.operators.joins import join_lookup
+from tillhouse.operators.joins import join_likely_outlets, join_lookup
 from tillhouse.operators.ordering import Running, with_preceding
-from tillhouse.operators.rankings import first_per_group
 from tillhouse.quality.repairs import with_usual_spellings
 from tillhouse.workspace import materialize
 
-SUGGESTIONS_PER_REGION = 20
-
 # A product with this many sales has half the say in its segment that the largest can have.
 _HALF_WEIGHT_SALES = 20
 
 
-def suggest_products(
-    sales: DataFrame, count: int = SUGGESTIONS_PER_REGION, min_chance: float = 0.5
-) -> DataFrame:
-    """Per region, the ``count`` unsold products with the most expected sales.
+def suggest_products(sales: DataFrame, min_chance: float = 0.5) -> DataFrame:
+    """Per region, every unsold product with at least ``min_chance``, placed by expected sales.
 
     ``sale_chance`` is the probability of at least one sale if sales come at random at the expected
-    rate. Products below ``min_chance`` are not suggested.
+    rate. A product is only paired with regions whose share could give it that chance.
     """
+    if not 0 < min_chance < 1:
+        raise ValueError("min_chance must lie between 0 and 1")
     segment = F.struct("category", price_band(F.col("price")).alias("price_category"))
     counted = materialize(
         sales.where(~is_blank(F.col("product_name")) & ~is_blank(F.col("region")))
@@ -46,13 +45,12 @@ def suggest_products(
 
     expected = F.col("demand") * F.col("share")
     unsold = (
-        _candidates(_demand(presence, shares), shares, count)
+        join_likely_outlets(_demand(presence, shares), shares, -math.log1p(-min_chance), "segment")
         .withColumns({"expected_sales": expected, "sale_chance": -F.expm1(-expected)})
         .where(F.col("sale_chance") >= min_chance)
         .join(presence, ["product_name", "region"], "left_anti")
     )
-    best = first_per_group(unsold, ["region"], [F.desc("expected_sales"), "product_name"], count)
-    return best.select(
+    return _with_places(materialize(unsold)).select(
         "region", "place", "product_name", "segment.*", "expected_sales", "sale_chance"
     )
 
@@ -94,21 +92,13 @@ def _demand(presence: DataFrame, shares: DataFrame) -> DataFrame:
     return present.groupBy("product_name", "segment").agg(demand.alias("demand"))
 
 
-def _candidates(products: DataFrame, shares: DataFrame, count: int) -> DataFrame:
-    """Pair each region with the products that can be among its best ``count`` unsold ones.
-
-    In a segment these rank no lower than ``count`` plus the number that the region sells already.
-    Ranks are joined by their power of two, which at most doubles those pairs and misses none.
-    """
+def _with_places(suggestions: DataFrame) -> DataFrame:
+    """Number each region's suggestions from the best, without sorting a region in one task."""
     placed = with_preceding(
-        products.withColumn("one", F.lit(1)),
-        ["segment", F.desc("demand"), "product_name"],
+        suggestions.withColumn("one", F.lit(1)),
+        ["region", F.desc("expected_sales"), "product_name"],
         ahead=Running(F.sum, "one"),
     ).fillna(0, ["ahead"])
-    starts = placed.groupBy("segment").agg(F.min("ahead").alias("in_earlier_segments"))
-    rank = F.col("ahead") - F.col("in_earlier_segments") + 1
-    ranked = join_lookup(placed, starts, ["segment"]).withColumn("tier", F.floor(F.log2(rank)))
-
-    last_tier = F.floor(F.log2(F.col("products_sold") + count))
-    wanted = shares.withColumn("tier", F.explode(F.sequence(F.lit(0), last_tier)))
-    return join_lookup(ranked, wanted, ["segment", "tier"])
+    starts = placed.groupBy("region").agg(F.min("ahead").alias("in_earlier_regions"))
+    place = F.col("ahead") - F.col("in_earlier_regions") + 1
+    return join_lookup(placed, starts, ["region"]).withColumn("place", place)

@@ -34,14 +34,17 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def join_likely_outlets(items: DataFrame, outlets: DataFrame, min_expected: float) -> DataFrame:
+def join_likely_outlets(
+    items: DataFrame, outlets: DataFrame, min_expected: float, *keys: str
+) -> DataFrame:
     """Pair items with the outlets where they can expect about ``min_expected`` sales or more.
 
     An item has a ``demand``, an outlet a ``share`` between 0 and 1, and their product is the
     expected number of sales. Outlets are classed by the power of two of their share, and an item
     is joined only to the classes that can reach the minimum. Every pair that reaches it is
     returned, along with some down to half of it, so callers apply their exact condition. As the
-    shares add up to 1, an item gets at most about ``2 * demand / min_expected`` partners.
+    shares add up to 1, an item gets at most about ``2 * demand / min_expected`` partners. Pairs
+    must also agree in ``keys``.
     """
     # The margin keeps pairs that meet the minimum exactly from being lost to floating point.
     needed_share = F.lit(min_expected * (1 - 1e-9)) / F.col("demand")
@@ -49,7 +52,7 @@ def join_likely_outlets(items: DataFrame, outlets: DataFrame, min_expected: floa
         "_share_class", F.explode(F.sequence(_share_class(needed_share), F.lit(0)))
     )
     classed = outlets.withColumn("_share_class", _share_class(F.col("share")))
-    return join_lookup(reach, classed, ["_share_class"]).drop("_share_class")
+    return join_lookup(reach, classed, [*keys, "_share_class"]).drop("_share_class")
 
 
 def _share_class(share: Column) -> Column:

@@ -59,5 +59,5 @@ def forecast_daily_sales(
 
 
 def suggest_regional_assortment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each region, the twenty products that it does not sell yet and would sell most."""
+    """For each region, every product that it does not sell yet but probably would, best first."""
     return suggest_products(read_dataset(spark, data_dir, "sales_data"))
