@@ -1,5 +1,7 @@
 """Jobs that fill or rewrite partitioned tables, run twice and stopped halfway."""
 
+import math
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -15,6 +17,7 @@ from tests.builders import (
     sales_table,
     sent,
     stopping,
+    write_lines,
 )
 from tests.comparison import assert_matches_sql, assert_rows
 from tillhouse import schemas
@@ -33,6 +36,7 @@ from tillhouse.plans.upsert import merge_feed
 from tillhouse.queries.loads import REPLAY_PARTITION_LOADS_SQL, merge_loaded_files
 from tillhouse.queries.monthly import export_ordered_by_id
 from tillhouse.session import inline_rows
+from tillhouse.sources.csv_files import read_sales_files
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.filesystem import Journal
 
@@ -41,8 +45,9 @@ at_every_step = pytest.mark.parametrize(
     [
         pytest.param(Journal, "put", False, id="rows saved"),
         pytest.param(Journal, "put", True, id="steps saved"),
-        pytest.param(PartitionedTable, "overwrite_touched", True, id="partitions replaced"),
-        pytest.param(PartitionedTable, "drop", True, id="empty partitions dropped"),
+        pytest.param(PartitionedTable, "drop", True, id="old partitions dropped"),
+        pytest.param(PartitionedTable, "add", False, id="folders moved in"),
+        pytest.param(PartitionedTable, "refresh", True, id="partitions replaced"),
     ],
 )
 
@@ -68,6 +73,28 @@ def test_a_stopped_merge_ends_in_the_same_table(spark, owner, method, after):
     assert data_files(table.folder(("Kitchen", "East"))) == east_files
 
 
+def test_versions_that_the_table_holds_already_touch_no_file(spark):
+    same, repeated = Sale(1, price=math.nan, region=""), Sale(2, region="South")
+    table = sales_table(spark, [same, repeated, repeated, Sale(3)])
+    feed = feed_frame(spark, [sent(same, 1), sent(repeated, 2), sent(Sale(3, quantity=None), 3)])
+    rewritten = merge_feed(feed, table.name).rewritten_partitions
+    assert sorted(rewritten) == [("Kitchen", "North"), ("Kitchen", "South")]
+    files = data_files(table.folder())
+    assert merge_feed(feed, table.name).rewritten_partitions == []
+    assert data_files(table.folder()) == files
+    assert_rows(table.read().select("id", "quantity"), [(1, 1), (2, 1), (3, None)])
+
+
+def test_a_rewrite_puts_the_very_files_that_it_staged_in_place(spark):
+    table = monthly_table(spark, [filed(1, 1), filed(1, 1)])
+    with pytest.raises(Stop), stopping(PartitionedTable, "drop"):
+        drop_copies(spark, table.name)
+    [staging] = local_path(table.folder()).rglob("rows-*")
+    staged = data_files(staging)
+    drop_copies(spark, table.name)
+    assert data_files(table.folder()) == staged and not list(staging.rglob("month=*"))
+
+
 def test_a_sale_can_move_out_of_the_null_partition(spark):
     table = sales_table(spark, [Sale(1, category=None, region="")])
     merge_feed(feed_frame(spark, [sent(Sale(1), 1)]), table.name)
@@ -189,6 +216,17 @@ def test_a_backfill_sets_undated_sales_aside_unchanged(spark, workspace):
     assert_rows(spark.read.parquet(aside), undated)
 
 
+@pytest.mark.parametrize(
+    ("folder", "undated"), [("in box", "u"), ("m", "in box/day"), ("m", "m/u"), ("u/m", "u")]
+)
+def test_a_backfill_refuses_folders_that_overlap(spark, workspace, tmp_path, folder, undated):
+    sales = read_sales_files(spark, write_lines(tmp_path / "in box/day/1.csv", "header", "1"))
+    undated = f"{tmp_path}/{undated}"
+    with pytest.raises(ValueError, match="would delete the input|must lie apart"):
+        backfill_months(sales, workspace.table("m"), f"{tmp_path}/{folder}", undated)
+    assert list(data_files(tmp_path)) == ["in box/day/1.csv"]
+
+
 def test_exported_files_are_sorted_when_read_in_name_order(spark, odd_dir, tmp_path):
     rows, folder = read_dataset(spark, odd_dir, "monthly_sales"), tmp_path / "export"
     exported = export_in_order(rows, "id", str(folder))

@@ -1,61 +1,44 @@
-"""Append to a table in two steps, of which only the second shows and that one can be repeated.
+"""Add rows to a table in two steps, of which only the second shows and that one can be repeated.
 
 A plain insert that is cut short leaves an unknown share of its rows behind. Here the rows are first
 written aside as the table's own kind of files, and then moved in. A file is either here or there,
 so repeating the move can neither lose nor double a row.
 """
 
-import uuid
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tillhouse.catalog.inspection import list_partitions
 from tillhouse.catalog.partitions import Partition, PartitionedTable
-from tillhouse.catalog.quoting import literal, quoted
-from tillhouse.catalog.tables import drop_table
-from tillhouse.sources.filesystem import Location
-
-
-class Staged(NamedTuple):
-    """The files that wait for one partition. Without rows there is no folder."""
-
-    rows: int = 0
-    folder: str | None = None
+from tillhouse.sources.filesystem import Location, in_parallel, merge_folders
+from tillhouse.sources.folders import Staged, stage_partitions
 
 
 def stage_rows(
-    table: PartitionedTable, rows: DataFrame, staging: Location
+    table: PartitionedTable, rows: DataFrame, staging: Location, cluster: bool = True
 ) -> dict[Partition, Staged]:
-    """Write ``rows`` to ``staging`` through a passing table of the same definition."""
-    spark, name = table.spark, f"{table.name}_staging_{uuid.uuid4().hex[:12]}"
-    spark.sql(f"CREATE TABLE {quoted(name)} LIKE {quoted(table.name)} LOCATION {literal(staging)}")
-    try:
-        twin = PartitionedTable(spark, name)
-        twin.append(rows)
-        counts = twin.rows_per_partition(twin.read())
-        folders = {tuple(values): path for path, *values in list_partitions(spark, name).collect()}
-    finally:
-        drop_table(spark, name)
+    """Write ``rows`` to ``staging`` in the table's layout."""
+    staged = stage_partitions(rows.to(table.info.schema), staging, table.info.layout, cluster)
 
     # A dropped external table leaves its files, and adding their partition would revive them.
-    for partition in counts.keys() - set(table.partitions()):
-        home = table.folder() / folders[partition]
-        if home.visible_names():
+    def check_vacant(partition: Partition) -> None:
+        if (home := table.folder() / staged[partition].folder).visible_names():
             raise FileExistsError(f"{home} has unlisted files; recover or overwrite them first")
-    return {
-        partition: Staged(count, f"{staging}/{folders[partition]}")
-        for partition, count in counts.items()
-    }
+
+    in_parallel(check_vacant, staged.keys() - set(table.partitions()))
+    return staged
 
 
 def move_in(table: PartitionedTable, staged: Mapping[Partition, Staged]) -> None:
     """Add the partitions to the table, along with those of their files that are still waiting."""
+    listed = table.partition_names()
+
+    def route(partition: Partition) -> tuple[Location, Location]:
+        waiting = staged[partition]
+        is_listed = waiting.folder in listed
+        home = table.folder(partition) if is_listed else table.folder() / waiting.folder
+        return Location(table.spark, waiting.root) / waiting.folder, home
+
+    merge_folders(in_parallel(route, [each for each, files in staged.items() if files.rows]))
     table.add(staged)
-    for partition, waiting in staged.items():
-        if waiting.folder:
-            source, target = Location(table.spark, waiting.folder), table.folder(partition)
-            for name in source.visible_names():
-                (source / name).move_to(target / name)
     table.refresh()

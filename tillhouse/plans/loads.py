@@ -13,12 +13,13 @@ import itertools
 import logging
 import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillhouse.catalog.partitions import Partition
 from tillhouse.catalog.staging import Staged, move_in, stage_rows
@@ -106,13 +107,20 @@ class _LoadJournal:
 class PartitionLoader:
     """Works through one named ``backlog`` of loads, within which load ids are unique.
 
-    If ``sum_column`` is given, the receipts also hold its sum over the partition.
+    If ``sum_column`` is given, the receipts also hold its sum over the partition. ``read`` turns
+    a path into rows with the given columns, for files that are not CSV.
     """
 
     def __init__(
-        self, spark: SparkSession, table: str, backlog: str, sum_column: str | None = None
+        self,
+        spark: SparkSession,
+        table: str,
+        backlog: str,
+        sum_column: str | None = None,
+        read: Callable[[SparkSession, str, StructType], DataFrame] = read_headerless_files,
     ):
         self._spark = spark
+        self._read_file = read
         self._table = open_for_writing(spark, table)
         self._summed = F.col(sum_column) if sum_column else F.lit(None)
         self._folder = self._table.folder() / ".loads" / f"backlog-{quote(backlog, safe='')}"
@@ -161,7 +169,7 @@ class PartitionLoader:
     def _read(self, wave: Wave) -> DataFrame:
         columns = self._table.data_schema
         return union_all(
-            self._table.assign(read_headerless_files(self._spark, load.path, columns), partition)
+            self._table.assign(self._read_file(self._spark, load.path, columns), partition)
             for partition, load in wave.items()
         )
 

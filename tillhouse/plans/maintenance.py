@@ -23,10 +23,12 @@ def drop_copies(spark: SparkSession, table: str) -> DataFrame:
     """
     target = open_for_writing(spark, table)
     columns = target.info.schema.names
-    kept = materialize(target.read().groupBy(*columns).agg(F.count("*").alias("copies")))
-    affected = target.rows_per_partition(kept.where(F.col("copies") > 1))
-    rewrite_partitions(target, affected, kept.where(target.lies_in(affected)))
-    return kept
+    counted = target.read().groupBy(*columns).agg(F.count("*").alias("copies"))
+    repeated = materialize(counted.where(F.col("copies") > 1))
+    affected = target.rows_per_partition(repeated)
+    single = join_lookup(target.read(affected), repeated, columns, "left_anti")
+    rewrite_partitions(target, affected, single.union(repeated.drop("copies")))
+    return join_lookup(target.read(), repeated, columns, "left").fillna(1, ["copies"])
 
 
 def refile_by_date(spark: SparkSession, table: str) -> DataFrame:

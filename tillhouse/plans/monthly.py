@@ -12,7 +12,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.ordering import sorted_by
 from tillhouse.plans.rewrites import open_for_writing
 from tillhouse.session import inline_rows
-from tillhouse.sources.folders import replace_folder
+from tillhouse.sources.folders import check_apart, check_spares_input, replace_folder
 from tillhouse.sources.layouts import SALES_BY_MONTH, Layout
 
 COMMENT = "Sales by year and month"
@@ -56,8 +56,10 @@ def backfill_months(sales: DataFrame, table: str, folder: str, undated_folder: s
     """Build the monthly table in ``folder`` anew, placing each sale by its date.
 
     Sales without a usable date replace the content of ``undated_folder``, unchanged, so that they
-    can be mended and sent again.
+    can be mended and sent again. Folders that overlap, or hold the input, are refused.
     """
+    check_apart(sales.sparkSession, folder, undated_folder)
+    check_spares_input(sales, folder, undated_folder)
     undated = strict_date(F.col("sale_date")).isNull()
     replace_folder(sales.where(undated).hint("rebalance"), undated_folder, Layout(sales.schema))
     replace_folder(as_monthly_rows(sales.where(~undated)), folder, SALES_BY_MONTH)

@@ -10,8 +10,7 @@ One job writes to a table at a time.
 
 import logging
 import uuid
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,11 +26,9 @@ _FOLDER = ".rewrites"
 def open_for_writing(spark: SparkSession, name: str) -> PartitionedTable:
     """The table, after finishing any rewrite of it that an earlier job left half done."""
     table = PartitionedTable(spark, name)
-    planned, done = _journals(table)
-    for key in set(planned.keys()) - set(done.keys()):
+    for key in set(_journal(table, "planned").keys()) - set(_journal(table, "done").keys()):
         log.warning("Finishing an interrupted rewrite of %s", name)
-        _carry_out(table, planned.get(key))
-        done.put(key, {})
+        _carry_out(table, key)
     return table
 
 
@@ -40,19 +37,18 @@ def rewrite_partitions(
 ) -> None:
     """Make ``partitions`` hold exactly ``rows``, which may be computed from the table itself.
 
-    Partitions left without rows are dropped.
+    Each row is written once, and its partition's folder is then swapped in. Partitions left without
+    rows are dropped.
     """
     if not partitions:
         return
     staging = ScratchFolder(table.folder() / _FOLDER, "rows")
     with staging.removed_on_failure():
-        rows.to(table.info.schema).write.parquet(str(staging), mode="append")
-        filled = table.check_fit(_saved_rows(table, str(staging)), partitions)
+        staged = stage_rows(table, rows, staging)
+        if strays := staged.keys() - set(partitions):
+            raise ValueError(f"Rows for partitions of {table.name} that were not named: {strays}")
 
-    emptied = [partition for partition in partitions if partition not in filled]
-    steps = {"replace_with": str(staging), "then_drop": emptied}
-    with _on_record(table, steps):
-        _carry_out(table, steps)
+    _carry_out(table, _plan(table, first_drop=list(partitions), move_in=list(staged.items())))
     staging.remove()
 
 
@@ -65,43 +61,41 @@ def move_partitions(
         return
     staging = ScratchFolder(target.folder() / _FOLDER, "rows")
     with staging.removed_on_failure():
-        staged = stage_rows(target, source.read(partitions), staging)
+        staged = stage_rows(target, source.read(partitions), staging, cluster=False)
 
-    steps = {"move_in": list(staged.items()), "then_drop": list(partitions), "from": source.name}
     # Were the source written to before the drop, the drop would take its new rows as well.
-    with _on_record(source, {"wait_for": target.name}), _on_record(target, steps):
-        _carry_out(target, steps)
+    waiting = _plan(source, wait_for=target.name)
+    move = _plan(target, move_in=list(staged.items()), then_drop=list(partitions), of=source.name)
+    _carry_out(target, move)
+    _carry_out(source, waiting)
     staging.remove()
 
 
-def _carry_out(table: PartitionedTable, steps: Mapping) -> None:
+def _plan(table: PartitionedTable, **steps: object) -> str:
+    key = uuid.uuid4().hex
+    _journal(table, "planned").put(key, steps)
+    return key
+
+
+def _carry_out(table: PartitionedTable, key: str) -> None:
+    steps = _journal(table, "planned").get(key)
+    staged = {tuple(partition): Staged(*files) for partition, files in steps.get("move_in", ())}
     match steps:
-        case {"replace_with": folder, "then_drop": emptied}:
-            table.overwrite_touched(_saved_rows(table, folder))
-            table.drop(emptied)
-        case {"move_in": staged, "then_drop": moved, "from": source}:
-            move_in(table, {tuple(partition): Staged(*files) for partition, files in staged})
+        case {"first_drop": replaced}:
+            # Once new files may be in place, dropping again would take them too.
+            if (dropped := _journal(table, "dropped")).get(key) is None:
+                table.drop(replaced)
+                dropped.put(key, {})
+            move_in(table, staged)
+        case {"then_drop": moved, "of": source}:
+            move_in(table, staged)
             PartitionedTable(table.spark, source).drop(moved)
         case {"wait_for": other_table}:
             open_for_writing(table.spark, other_table)
         case _:
             raise ValueError(f"Unknown steps are on record for {table.name}: {steps}")
+    _journal(table, "done").put(key, {})
 
 
-@contextmanager
-def _on_record(table: PartitionedTable, steps: dict) -> Iterator[None]:
-    """Record ``steps`` as planned, and as done if the block ends without an error."""
-    planned, done = _journals(table)
-    key = uuid.uuid4().hex
-    planned.put(key, steps)
-    yield
-    done.put(key, {})
-
-
-def _saved_rows(table: PartitionedTable, folder: str) -> DataFrame:
-    return table.spark.read.schema(table.info.schema).parquet(folder)
-
-
-def _journals(table: PartitionedTable) -> tuple[Journal, Journal]:
-    folder = table.folder() / _FOLDER
-    return Journal(folder / "planned"), Journal(folder / "done")
+def _journal(table: PartitionedTable, state: str) -> Journal:
+    return Journal(table.folder() / _FOLDER / state)

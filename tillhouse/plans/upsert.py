@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.catalog.partitions import Partition
+from tillhouse.functions.hashing import row_hash
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.versions import apply_versions, latest_versions
 from tillhouse.plans.rewrites import open_for_writing, rewrite_partitions
+from tillhouse.sources.folders import as_stored
 from tillhouse.workspace import materialize, temporary_steps
 
 log = logging.getLogger(__name__)
@@ -26,15 +28,29 @@ def merge_feed(feed: DataFrame, table: str) -> MergeResult:
     """Put the latest version of every sale in ``feed`` in place of the rows with its id.
 
     Only partitions that gain or lose a row are rewritten, which includes the one that a corrected
-    sale moves out of. Merging the same feed again, also after a stop, ends in the same table.
+    sale moves out of. A version that the table holds already changes nothing, so merging the same
+    feed again touches no file, and doing so after a stop ends in the same table.
     """
     target = open_for_writing(feed.sparkSession, table)
-    winners = materialize(latest_versions(feed).select(target.info.schema.names))
+    latest = latest_versions(feed).to(target.info.schema)
+    winners = materialize(as_stored(latest, target.partition_columns))
+    content = row_hash(winners.columns)
     # The rows of a frequent id would compress so well that Spark would not notice their skew.
-    places = target.read().select("id", *target.partition_columns).distinct()
-    replaced = places.join(winners, "id", "left_semi")
-    affected = list(target.rows_per_partition(union_all([replaced, winners])))
-    rewrite_partitions(target, affected, apply_versions(target.read(affected), winners))
+    places = materialize(
+        target.read()
+        .groupBy("id", *target.partition_columns)
+        .agg(F.count("*").alias("rows"), F.max(content).alias("content"))
+        .join(winners, "id", "left_semi")
+    )
+    held = places.groupBy("id").agg(F.sum("rows").alias("rows"), F.max("content").alias("content"))
+    changes = winners.withColumn("content", content).join(
+        held.where(F.col("rows") == 1), ["id", "content"], "left_anti"
+    )
+    replaced = places.join(changes, "id", "left_semi")
+    affected = list(target.rows_per_partition(union_all([replaced, changes])))
+    # A winner that changes nothing but lies in an affected partition just replaces its equal.
+    arriving = winners.where(target.lies_in(affected))
+    rewrite_partitions(target, affected, apply_versions(target.read(affected), arriving))
 
     result = MergeResult(affected, feed.where(F.col("id").isNull()).count())
     log.info(
