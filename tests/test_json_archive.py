@@ -9,6 +9,8 @@ from tests.comparison import assert_rows
 from tests.odd_data import numbered_lines
 from tillhouse import schemas
 from tillhouse.catalog.inspection import list_databases
+from tillhouse.operators.joins import join_lookup
+from tillhouse.plans import json_archive
 from tillhouse.plans.json_archive import compact_archive, recover_partitions, register_archive
 from tillhouse.quality.json_fields import field_census
 from tillhouse.session import inline_rows
@@ -28,16 +30,48 @@ def lines_by_partition(folder):
 
 def test_recovering_shows_new_folders_and_changes_no_file(spark, workspace, tmp_path):
     write_lines(tmp_path / NORTH / "a.json", '{"id":1}')
-    table = register_archive(spark, workspace.table("archive"), str(tmp_path))
+    table = workspace.table("archive")
+    register_archive(spark, table, str(tmp_path))
     write_lines(tmp_path / SOUTH / "a.json", '{"id":2}', '{"id":')
     files = data_files(tmp_path)
 
     for rows_before in (0, 2):
         expected = [("50% Off", "North", 1, 1), ("07", None, rows_before, 2)]
-        assert_rows(recover_partitions(spark, table.name), expected)
+        assert_rows(recover_partitions(spark, table), expected)
     assert data_files(tmp_path) == files
 
 
+def test_every_filled_line_is_one_row_and_only_whole_objects_fill_it(spark, workspace, tmp_path):
+    damaged = ['[{"id":1},{"id":2}]', "[]", "\t", '{"id":3} junk', '{"id":4}]', "{'id':5}", "null"]
+    write_lines(tmp_path / NORTH / "a.json", *damaged, "  ", '\t{"id":6,"price":"n/a"} ')
+    rows = register_archive(spark, workspace.table("archive"), str(tmp_path))
+    assert_rows(rows.select("id", "price"), [(None, None)] * len(damaged) + [(6, None)])
+
+
+def test_spellings_of_one_folder_name_are_one_partition(spark, workspace, tmp_path):
+    source, table = tmp_path / "source", workspace.table("archive")
+    write_lines(source / "category=Toys, Games/region=Jüngst/a.json", '{"id":1}')
+    register_archive(spark, table, str(source))
+    write_lines(source / "category=Toys%2C Games/region=J%C3%BCngst/a.json", '{"id":2}')
+    assert_rows(recover_partitions(spark, table), [("Toys, Games", "Jüngst", 1, 2)])
+    report = compact_archive(spark, str(source), str(tmp_path / "target"))
+    assert_rows(report, [("Toys, Games", "Jüngst", 2, 1, 2, 16)])
+
+
+def test_a_filter_on_the_decoded_values_opens_no_other_folder(spark, workspace, tmp_path):
+    write_lines(tmp_path / NORTH / "a.json", '{"id":1}')
+    write_lines(tmp_path / SOUTH / "a.json.gz", "Not compressed, so that opening it fails.")
+    rows = register_archive(spark, workspace.table("archive"), str(tmp_path))
+    assert_rows(rows.where("category = '50% Off'").select("id"), [(1,)])
+
+
+def test_compaction_fails_if_lines_went_missing(spark, tmp_path, monkeypatch):
+    write_lines(tmp_path / "source" / NORTH / "a.json", '{"id":1}', '{"id":2}')
+    monkeypatch.setattr(json_archive, "join_lookup", lambda *sides: join_lookup(*sides).limit(1))
+    with pytest.raises(RuntimeError, match="does not hold the lines"):
+        compact_archive(spark, str(tmp_path / "source"), str(tmp_path / "target"))
+
+
 def test_compaction_keeps_every_line_and_splits_only_large_partitions(spark, tmp_path):
     source, target = tmp_path / "source", tmp_path / "target"
     for file in range(12):
@@ -66,3 +100,10 @@ def test_the_census_counts_a_line_once_per_field_and_only_whole_objects(spark):
     texts = ['{"id":1,"id":"x"}', '{"id":2.5,"Id":null}', '{"id":3} x', '{"id":4},{"id":5}', "[6]"]
     lines = inline_rows(spark, numbered_lines({f"{NORTH}/a": texts}), schemas.NAMED_FILE_LINES)
     assert_rows(field_census(lines), [("id", "number", 2, 1, True), ("Id", "null", 1, 1, False)])
+
+
+def test_the_census_allows_repeated_nested_names_but_no_stray_bracket(spark):
+    texts = ['{"id":8}]', '{"id":"9","delivery":{"a":1,"a":2},"\\"":[]}']
+    lines = inline_rows(spark, numbered_lines({f"{NORTH}/a": texts}), schemas.NAMED_FILE_LINES)
+    found = field_census(lines).select("field_name", "json_type", "line_count")
+    assert_rows(found, [("id", "string", 1), ("delivery", "object", 1), ('"', "array", 1)])

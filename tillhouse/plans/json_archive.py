@@ -1,22 +1,43 @@
-"""A folder of JSON-lines sales files from other systems, partitioned by category and region."""
+"""A folder of JSON-lines sales files from other systems, partitioned by category and region.
+
+Spark's JSON source does not give one row per line for damaged files, and its partition discovery
+keeps only one of two folders that spell the same value differently. So the folder is registered as
+an external table of lines, ``<name>_lines``, with a partition for each folder as it is spelled. The
+view ``<name>`` decodes the partition values and parses the declared columns. Filters on the view's
+category and region still prune folders.
+"""
 
-import dataclasses
 import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType
+from pyspark.sql.types import DataType, StringType, StructType
 
 from tillhouse import schemas
 from tillhouse.catalog.partitions import PartitionedTable
+from tillhouse.catalog.quoting import literal, quoted
 from tillhouse.catalog.tables import register_folder
-from tillhouse.functions.partition_paths import is_data_file, partition_value
+from tillhouse.functions.json_lines import (
+    STRICT_JSON,
+    json_object,
+    json_object_sql,
+    marked_fields,
+    unmarked,
+)
+from tillhouse.functions.partition_paths import (
+    NULL_PARTITION,
+    decoded_sql,
+    is_data_file,
+    spelled_value,
+    with_partition_values,
+)
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.joins import join_lookup, side_by_side
 from tillhouse.sources.filesystem import Location
-from tillhouse.sources.layouts import SALES_AS_JSON, Layout
+from tillhouse.sources.folders import check_apart, list_files
+from tillhouse.sources.layouts import Layout
 from tillhouse.sources.line_files import stays_inside, write_line_files
 from tillhouse.workspace import Workspace, materialize
 
@@ -39,16 +60,44 @@ def unpack_archive(lines: DataFrame, folder: str) -> None:
 
 def register_archive(
     spark: SparkSession, table: str, folder: str, **added_columns: DataType
-) -> PartitionedTable:
-    """Declare the folder as an external table, in place of any earlier declaration.
+) -> DataFrame:
+    """Declare the folder under a name, in place of any earlier declaration, and read it by that.
 
     ``added_columns`` expose fields that newer lines carry; they are null for the other lines. A
     line that is not a complete JSON object gives a row with only its partition values.
     """
-    schema = schemas.extended(SALES_AS_JSON.schema, **added_columns)
-    layout = dataclasses.replace(SALES_AS_JSON, schema=schema)
-    register_folder(spark, table, folder, layout, comment="Archived sales")
-    return PartitionedTable(spark, table)
+    _register_lines(spark, f"{table}_lines", folder)
+    declared = schemas.extended(schemas.SALES, **added_columns)
+    fields = StructType([column for column in declared if column.name not in schemas.PAIR])
+    sale = f"from_json({json_object_sql('value')}, {literal(fields.toDDL())}, {STRICT_JSON})"
+    values = ", ".join(f"{decoded_sql(column)} AS {column}" for column in schemas.PAIR)
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {quoted(table)} COMMENT 'Archived sales' AS "
+        f"SELECT sale.*, {values} FROM ("
+        f"SELECT {sale} AS sale, * FROM {quoted(f'{table}_lines')} WHERE ltrim(value) != '')"
+    )
+    return spark.table(quoted(table))
+
+
+def nested_rows(spark: SparkSession, table: str) -> DataFrame:
+    """A registered archive's lines with what its flat columns leave out.
+
+    That is ``tags``, ``delivery``, the map ``texts`` of all fields that hold a string (of a
+    repeated name the first), and the bytes of the line. A damaged line has only the last.
+    """
+    lines = _filled(spark.table(quoted(f"{table}_lines")))
+    lines = lines.withColumn("object", json_object("value"))
+    nested = "id long, tags array<string>, delivery struct<days: int>"
+    fields = F.map_entries(marked_fields(F.col("object")))
+    strings = F.col("strings")
+    firsts = F.filter(strings, lambda each, at: F.array_position(strings.key, each.key) == at + 1)
+    texts = F.transform(firsts, lambda each: F.struct(unmarked(each.key), unmarked(each.value)))
+    return lines.select(
+        F.from_json("object", nested).alias("sale"),
+        F.filter(fields, lambda each: each.value.startswith("s")).alias("strings"),
+        F.col("value").cast("binary").alias("raw_line"),
+        *schemas.PAIR,
+    ).select("sale.*", F.map_from_entries(texts).alias("texts"), "raw_line", *schemas.PAIR)
 
 
 def recover_partitions(spark: SparkSession, table: str) -> DataFrame:
@@ -56,29 +105,22 @@ def recover_partitions(spark: SparkSession, table: str) -> DataFrame:
 
     Returns, per partition that has files, the rows that the table showed before and shows now.
     """
-    archive = PartitionedTable(spark, table)
 
     def visible_rows(name: str) -> DataFrame:
-        return archive.read().groupBy(*schemas.PAIR).agg(F.count("*").alias(name))
+        return spark.table(quoted(table)).groupBy(*schemas.PAIR).agg(F.count("*").alias(name))
 
+    lines = PartitionedTable(spark, f"{table}_lines")
     before = materialize(visible_rows("rows_before"))
-    archive.sync_with_folder()
-    with_files = partition_files(spark, archive.info.location).select(*schemas.PAIR)
+    _link_folders(lines)
+    with_files = partition_files(spark, lines.info.location).select(*schemas.PAIR)
     return side_by_side([with_files, before, visible_rows("rows_after")], schemas.PAIR)
 
 
 def partition_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per partition, the number of ``files`` that a table reads and their ``bytes``.
-
-    This comes from a listing that the executors share; no file is opened.
-    """
-    root = f"{Location(spark, folder)}/"
-    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    path = F.substr("path", F.lit(len(root) + 1))
-    values = [partition_value(path, depth).alias(c) for depth, c in enumerate(schemas.PAIR, 1)]
+    """Per partition, the number of ``files`` that a table reads and their ``bytes``."""
     return (
-        listing.where(is_data_file(path, schemas.PAIR))
-        .groupBy(*values)
+        with_partition_values(_data_files(spark, folder), F.col("file_path"), schemas.PAIR)
+        .groupBy(*schemas.PAIR)
         .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
     )
 
@@ -91,12 +133,9 @@ def compact_archive(
     Lines are copied as text, so damaged lines and undeclared fields survive; blank lines and
     hidden files do not. ``source`` is only read and ``target`` is replaced as a whole, so a stopped
     run can be repeated. Returns, per partition with lines, its files before and after, and its
-    lines and characters as found afterwards.
+    lines and characters as found afterwards. Raises if those differ from the source's.
     """
-    here, there = Location(spark, source), Location(spark, target)
-    if here.is_within(there) or there.is_within(here):
-        raise ValueError(f"{target} must lie apart from {source}")
-
+    check_apart(spark, source, target)
     before = materialize(partition_files(spark, source))
     total_bytes = before.agg(F.sum("bytes")).first()[0] or 0
     tasks = max(math.ceil(total_bytes / file_bytes), spark.sparkContext.defaultParallelism)
@@ -113,27 +152,55 @@ def compact_archive(
             .write.partitionBy(*schemas.PAIR)
             .save(target, "text", "overwrite", partitionOverwriteMode="static", maxRecordsPerFile=0)
         )
+        wanted = materialize(_line_totals(lines))
 
     with _filled_lines(spark, target) as lines:
-        after = materialize(
-            lines.groupBy(*schemas.PAIR).agg(
-                F.count_distinct("file_name").alias("files_after"),
-                F.count("*").alias("line_count"),
-                F.sum(F.length("value")).alias("char_count"),
-            )
-        )
+        after = materialize(_line_totals(lines))
+    if lost := wanted.drop("files_after").exceptAll(after.drop("files_after")).first():
+        raise RuntimeError(f"{target} does not hold the lines of {source}: {lost}")
     files_before = before.select(*schemas.PAIR, F.col("files").alias("files_before"))
     return side_by_side([files_before, after], schemas.PAIR).where(F.col("line_count") > 0)
 
 
+def _line_totals(lines: DataFrame) -> DataFrame:
+    return lines.groupBy(*schemas.PAIR).agg(
+        F.count_distinct("file_name").alias("files_after"),
+        F.count("*").alias("line_count"),
+        F.sum(F.length("value")).alias("char_count"),
+    )
+
+
+def _data_files(spark: SparkSession, folder: str) -> DataFrame:
+    return list_files(spark, folder).where(is_data_file(F.col("file_path"), schemas.PAIR))
+
+
+def _register_lines(spark: SparkSession, table: str, folder: str) -> None:
+    register_folder(spark, table, folder, _RAW_LINES, comment="Archive lines", discover=False)
+    _link_folders(PartitionedTable(spark, table))
+
+
+def _link_folders(lines: PartitionedTable) -> None:
+    path, root = F.col("file_path"), lines.info.location
+    spelled = [F.nullif(spelled_value(path, depth), F.lit(NULL_PARTITION)) for depth in (1, 2)]
+    folders = _data_files(lines.spark, root).select(F.substring_index(path, "/", 2), *spelled)
+    lines.link({tuple(pair): f"{root}/{name}" for name, *pair in folders.distinct().collect()})
+    lines.refresh()
+
+
+def _filled(lines: DataFrame) -> DataFrame:
+    """The non-blank rows of a table of lines, with decoded partition values."""
+    values = {column: F.expr(decoded_sql(column)) for column in schemas.PAIR}
+    return lines.where(~is_blank(F.col("value"))).withColumns(values)
+
+
 @contextmanager
 def _filled_lines(spark: SparkSession, folder: str) -> Iterator[DataFrame]:
     """The non-blank lines, through a passing table that sees the same files as the real one."""
     workspace = Workspace(spark, "compaction")
     table = workspace.table("lines")
     try:
-        register_folder(spark, table, folder, _RAW_LINES, comment="Archive lines as text")
+        _register_lines(spark, table, folder)
         lines = spark.table(table).select("*", "_metadata.file_name", "_metadata.file_block_start")
-        yield lines.where(~is_blank(F.col("value")))
+        yield _filled(lines)
     finally:
         workspace.drop_database()

@@ -10,8 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.catalog.partitions import PartitionedTable
+from tillhouse.catalog.quoting import quoted
 from tillhouse.catalog.tables import create_table
-from tillhouse.functions.hashing import row_hash
+from tillhouse.functions.hashing import row_checksum
 from tillhouse.operators.joins import side_by_side
 from tillhouse.plans.rewrites import open_for_writing
 from tillhouse.sources.layouts import Layout
@@ -30,30 +32,41 @@ def mirror_table(
     ``action`` taken: ``copied``, ``dropped`` or ``kept``.
     """
     source = open_for_writing(spark, source_table)
-    keys = source.partition_columns
-    layout = Layout(source.info.schema, keys, storage_format)
-    create_table(spark, copy_table, layout, comment=f"Mirror of {source.name}")
+    if spark.catalog.tableExists(quoted(copy_table)):
+        source.check_counterpart(PartitionedTable(spark, copy_table))
+    return mirror_view(spark, source.name, source.partition_columns, copy_table, storage_format)
+
+
+def mirror_view(
+    spark: SparkSession,
+    view: str,
+    keys: Sequence[str],
+    copy_table: str,
+    storage_format: str = "parquet",
+) -> DataFrame:
+    """Like ``mirror_table`` for any named rows whose last columns are the partition ``keys``."""
+    source = spark.table(quoted(view))
+    layout = Layout(source.schema, tuple(keys), storage_format)
+    create_table(spark, copy_table, layout, comment=f"Mirror of {view}")
     copy = open_for_writing(spark, copy_table)
-    source.check_counterpart(copy)
 
-    wanted = materialize(_checksums(source.read(), keys))
+    wanted = materialize(_checksums(source, keys))
     plan = materialize(_compared(wanted, _checksums(copy.read(), keys), keys))
     outdated = copy.rows_per_partition(plan.where(F.col("action") == "copied"))
     vanished = copy.rows_per_partition(plan.where(F.col("action") == "dropped"))
     if outdated:
-        copy.overwrite_touched(source.read(outdated))
+        copy.overwrite_touched(source.where(copy.lies_in(outdated)))
         written = _checksums(copy.read(outdated), keys)
         checked = _compared(wanted.where(copy.lies_in(outdated)), written, keys)
         if faulty := copy.rows_per_partition(checked.where(F.col("action") != "kept")):
-            raise RuntimeError(f"{copy.name} still differs from {source.name} in {list(faulty)}")
+            raise RuntimeError(f"{copy.name} still differs from {view} in {list(faulty)}")
     copy.drop(vanished)
     log.info("Copied %d partitions to %s, dropped %d", len(outdated), copy.name, len(vanished))
     return plan
 
 
 def _checksums(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # A sum, because under XOR two equal rows would cancel out; as a decimal it cannot overflow.
-    checksum = F.sum(row_hash(rows.columns).cast("decimal(28, 0)"))
+    checksum = row_checksum(rows.columns)
     return rows.groupBy(*keys).agg(F.count("*").alias("row_count"), checksum.alias("checksum"))
 
 

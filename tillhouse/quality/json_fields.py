@@ -3,17 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json_lines import json_object, marked_fields, unmarked
 from tillhouse.functions.partition_paths import is_data_file
 from tillhouse.sources.layouts import SALES_AS_JSON, Layout
 
-# JSON types by how Spark's description of a variant value starts. Anything else is a number.
-_JSON_TYPES = {
-    "STRING": "string",
-    "BOOLEAN": "boolean",
-    "ARRAY": "array",
-    "OBJECT": "object",
-    "VOID": "null",
-}
+# JSON types by how their text starts, once strings are marked. Anything else is a number.
+_JSON_TYPES = {"s": "string", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
 def field_census(lines: DataFrame, layout: Layout = SALES_AS_JSON) -> DataFrame:
@@ -22,20 +17,13 @@ def field_census(lines: DataFrame, layout: Layout = SALES_AS_JSON) -> DataFrame:
     ``lines`` are ``(file_path, line_text)`` rows. Only files that the table reads count, and in
     them only lines that are complete objects.
     """
-    # Read as the content of an array, a line with anything after its object fails to parse.
-    objects = F.from_json(
-        F.concat(F.lit("["), "line_text", F.lit("]")),
-        "array<map<string, variant>>",
-        dict(layout.file_format.options),
-    )
-    json_object = F.col("object")
-    kinds = F.transform(F.map_values(json_object), lambda value: F.schema_of_variant(value))
+    names = F.transform(F.map_keys("fields"), unmarked)
+    kinds = F.transform(F.map_values("fields"), _json_type)
     # A file's lines come in few shapes, so the shapes are counted before they are taken apart.
     shapes = (
         lines.where(is_data_file(F.col("file_path"), layout.partition_columns))
-        .select("file_path", objects.alias("objects"))
-        .select("file_path", F.when(F.size("objects") == 1, F.get("objects", 0)).alias("object"))
-        .select("file_path", F.map_keys(json_object).alias("names"), kinds.alias("kinds"))
+        .select("file_path", marked_fields(json_object("line_text")).alias("fields"))
+        .select("file_path", names.alias("names"), kinds.alias("kinds"))
         .groupBy("file_path", "names", "kinds")
         .agg(F.count("*").alias("lines"))
     )
@@ -44,13 +32,13 @@ def field_census(lines: DataFrame, layout: Layout = SALES_AS_JSON) -> DataFrame:
     declared = [name for name in layout.schema.names if name not in layout.partition_columns]
     return (
         shapes.withColumn("field_name", F.explode(F.array_distinct("names")))
-        .groupBy("field_name", _json_type(kind).alias("json_type"))
+        .groupBy("field_name", kind.alias("json_type"))
         .agg(F.sum("lines").alias("line_count"), F.count_distinct("file_path").alias("file_count"))
         .withColumn("is_declared", F.col("field_name").isin(declared))
     )
 
 
-def _json_type(kind: Column) -> Column:
-    start = F.substring_index(F.coalesce(kind, F.lit("VOID")), "<", 1)
+def _json_type(value: Column) -> Column:
     names = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
-    return F.coalesce(names[start], F.lit("number"))
+    named = F.coalesce(names[F.substring(value, 1, 1)], F.lit("number"))
+    return F.when(value.isNull(), "null").otherwise(named)
