@@ -4,7 +4,7 @@ import math
 
 import pytest
 
-from tests.builders import Sale, Stop, feed_frame, sales_frame, sent, stopping
+from tests.builders import Sale, Stop, feed_frame, local_path, sales_frame, sent, stopping
 from tests.comparison import assert_rows
 from tillhouse.plans.incremental_stats import IncrementalCategoryStats
 from tillhouse.sources.keyed_table import KeyedTable
@@ -33,7 +33,7 @@ def test_stopped_repeated_and_outdated_batches_change_nothing(spark, open_stats)
     newer = feed_frame(spark, [sent(Sale(1, price=30.0), feed_id=1, minute=9)])
     older = feed_frame(spark, [sent(Sale(1, price=70.0), feed_id=2, minute=1)])
 
-    with pytest.raises(Stop), stopping(KeyedTable, "upsert"):
+    with pytest.raises(Stop), stopping(KeyedTable, "replace"):
         open_stats().apply(newer)
     assert_rows(open_stats().read(), [("Kitchen", 2, 2, 10.0, 20.0)])
 
@@ -42,6 +42,16 @@ def test_stopped_repeated_and_outdated_batches_change_nothing(spark, open_stats)
         assert_rows(open_stats().read(), [("Kitchen", 1, 1, 30.0, 30.0)])
 
 
+def test_a_small_batch_opens_only_its_own_ranges_of_the_ledger(spark, workspace, open_stats):
+    open_stats().start(sales_frame(spark, [Sale(n) for n in range(39)]), id_ranges=4)
+    others = list(local_path(workspace.path("s")).glob("ledger/*/id_range=[013]/*.parquet"))
+    for file in others:
+        file.write_text("Spoiled for the test, so that opening it fails.")
+    open_stats().apply(feed_frame(spark, [sent(Sale(25, price=49.0), 1)]))
+    assert len(others) == 3
+    assert_rows(open_stats().read(), [("Kitchen", 39, 39, 11.0, 429.0)])
+
+
 def test_a_batch_needs_started_statistics(spark, open_stats):
     with pytest.raises(RuntimeError, match="started"):
         open_stats().apply(feed_frame(spark, []))

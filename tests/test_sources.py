@@ -16,7 +16,7 @@ from tillhouse.sources.deliveries import (
     deliver_in_parts,
     deliver_whole,
     parts_folder,
-    source_file_id,
+    with_file_id,
 )
 from tillhouse.sources.filesystem import Journal, Location
 from tillhouse.sources.folders import read_folder, replace_folder, replace_touched_partitions
@@ -39,6 +39,31 @@ def test_a_damaged_field_costs_only_that_field(spark, tmp_path):
     )
 
 
+def test_only_plain_decimal_numbers_count_and_a_line_of_tabs_is_a_row(spark, tmp_path):
+    # The damage is made up for the test.
+    lines = ["\t", "0,,,5d", "1,,,12f", "2,,,0x1p3", "3,,,1e2", "\t"]
+    found = read_sales_files(spark, write_lines(tmp_path / "sales.csv", *lines))
+    expected = [(0, None), (1, None), (2, None), (3, 100.0), (None, None)]
+    assert_rows(found.select("id", "price"), expected)
+
+
+def test_only_the_first_filled_line_of_a_split_file_is_its_header(spark, tmp_path):
+    file = write_lines(tmp_path / "sales.csv", *["   "] * 400, *map(str, range(500)))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+        assert_rows(read_sales_files(spark, file).select("id"), zip(range(1, 500)))
+
+
+@pytest.mark.parametrize("part_bytes", [500, 1 << 25])
+def test_any_first_line_is_the_header_at_any_part_size(spark, tmp_path, part_bytes):
+    names = ['#"\\', " padded ", "\0", "\ufeff", *["Mug"] * 96]
+    sales = [f"{n},{name}" for n, name in enumerate(names)] + ["#,x"]
+    files = {file: [first, *sales] for file, first in enumerate(["\t", "\ufeff", HEADER])}
+    lines = inline_rows(spark, numbered_lines(files), schemas.NUMBERED_FILE_LINES)
+    deliver_in_parts(lines, str(tmp_path / "parts"), part_bytes)
+    found = read_sales_files(spark, str(tmp_path / "parts")).select("id", "product_name")
+    assert_rows(found, [*enumerate(names), (None, "x")] * 3)
+
+
 def test_files_that_were_put_away_in_a_subfolder_are_not_read(spark, tmp_path):
     write_lines(tmp_path / "new.csv", HEADER, "1")
     write_lines(tmp_path / "done" / "old.csv", HEADER, "2")
@@ -62,7 +87,7 @@ def test_files_give_the_same_sales_whole_and_in_parts(spark, tmp_path, files, pa
     deliver_in_parts(lines, str(tmp_path / "parts"), part_bytes)
 
     def sales_in(folder):
-        return read_sales_files(spark, str(tmp_path / folder)).select(source_file_id(), "*")
+        return with_file_id(read_sales_files(spark, str(tmp_path / folder), with_path=True))
 
     assert len(data_files(parts_folder(str(tmp_path / "parts"), 1))) >= 3
     assert_rows(sales_in("parts"), sales_in("whole").collect())
@@ -160,7 +185,8 @@ def counts_table(spark, folder, **options):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    return KeyedTable(spark, str(folder), StructType.fromDDL("key long, n long"), add_up, **options)
+    schema = StructType.fromDDL("key long, n long")
+    return KeyedTable(spark, str(folder), schema, ["key"], add_up, **options)
 
 
 def ones(spark, keys):
@@ -180,7 +206,7 @@ def test_a_batch_counts_once_and_only_when_it_is_complete(spark, tmp_path):
 
 
 def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
-    table = counts_table(spark, tmp_path, small_table_bytes=0)
+    table = counts_table(spark, tmp_path)
     table.upsert(ones(spark, range(20_000)), 0)
     size = Location(spark, str(tmp_path)).size()
     for batch in (1, 2):
@@ -189,11 +215,22 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, tmp_path):
     assert_rows(table.read().where("key IN (6, 7)"), [(6, 1), (7, 3)])
 
 
-def test_a_writer_removes_only_its_own_outdated_files(spark, tmp_path):
-    counts_table(spark, tmp_path).upsert(ones(spark, [1]), 0)
-    table = counts_table(spark, tmp_path, rewrites_kept=2)
-    for batch in (1, 2, 3, 4):
+def test_reading_merges_only_the_keys_of_waiting_batches(spark, tmp_path):
+    for batch, keys in enumerate([[*range(20_000), None], [7, None]]):
+        counts_table(spark, tmp_path).upsert(ones(spark, keys), batch)
+    schema = StructType.fromDDL("key long, n long")
+    marking = KeyedTable(
+        spark, str(tmp_path), schema, ["key"], lambda rows: rows.replace(1, 0, "n")
+    )
+    assert_rows(marking.read().where("n = 0"), [(7, 0), (None, 0)] * 2)
+
+
+def test_storage_stays_bounded_over_twenty_restarts(spark, tmp_path):
+    for batch in range(20):
+        table = counts_table(spark, tmp_path, rewrites_kept=2)
+        earlier = table.read()
         table.upsert(ones(spark, [1]), batch)
-    left = sorted(folder.name.split("-")[1] for folder in (tmp_path / "data").iterdir())
-    assert left == ["0", "2", "3", "4"]
-    assert_rows(table.read(), [(1, 5)])
+    assert len(list((tmp_path / "data").iterdir())) == 3
+    assert len(list(tmp_path.rglob("*.parquet"))) <= 6
+    assert_rows(earlier, [(1, 19)])
+    assert_rows(table.read(), [(1, 20)])

@@ -2,7 +2,8 @@
 
 A ledger remembers what each sale id contributes. When a batch brings a newer version of a sale,
 the old contribution is subtracted from the stored totals and the new one is added. The ledger is
-bucketed by id and only ever gains a partition per batch, so it is neither shuffled nor rewritten.
+never rewritten. It is partitioned by batch and by range of ids, and a batch reads only the ranges
+in which it has a sale.
 
 Subtraction cannot undo a NaN or an infinity, and taking back a huge value would wipe out the small
 ones that were added to it. Totals are therefore kept apart by the *scale* of price and amount, and
@@ -19,8 +20,9 @@ from tillhouse.operators import statistics
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.versions import latest_versions, version
 from tillhouse.schemas import extended, schema_of
-from tillhouse.session import shuffle_partitions
-from tillhouse.sources.filesystem import Location
+from tillhouse.session import session_settings, shuffle_partitions
+from tillhouse.sources.filesystem import Journal, Location
+from tillhouse.sources.folders import clustered
 from tillhouse.sources.keyed_table import KeyedTable
 from tillhouse.workspace import materialize, temporary_steps
 
@@ -50,23 +52,29 @@ class IncrementalCategoryStats:
         self._spark = spark
         self._ledger = quoted(ledger)
         self._ledger_folder = Location(spark, folder) / "ledger"
-        self._buckets = shuffle_partitions(spark)
-        self._totals = KeyedTable(spark, f"{folder}/totals", _TOTALS, _net_totals)
+        self._settings = Journal(Location(spark, folder) / "settings")
+        self._totals = KeyedTable(spark, f"{folder}/totals", _TOTALS)
 
-    def start(self, sales: DataFrame) -> None:
-        """Store the statistics of ``sales`` as batch 0, unless that has been done."""
+    def start(self, sales: DataFrame, id_ranges: int | None = None) -> None:
+        """Store the statistics of ``sales`` as batch 0, unless that has been done.
+
+        The ledger gets ``id_ranges`` ranges, by default one per shuffle partition, which are as
+        wide as consecutive ids would need. Ids beyond the last range start over at the first.
+        """
         if self._totals.last_batch() >= 0:
             return
+        if not self._settings.get("ranges"):
+            count = id_ranges or shuffle_partitions(self._spark)
+            self._settings.put("ranges", {"count": count, "width": sales.count() // count + 1})
         self._spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self._ledger} ({_LEDGER.toDDL()}) USING parquet "
-            f"PARTITIONED BY (batch int) CLUSTERED BY (id) INTO {self._buckets} BUCKETS "
-            f"LOCATION {literal(self._ledger_folder)}"
+            f"PARTITIONED BY (batch int, id_range long) LOCATION {literal(self._ledger_folder)}"
         )
         # Without a version, a sale is older than anything that the feed sends.
         unversioned = sales.withColumns({"sent_at": F.lit(None), "feed_id": F.lit(None)})
         self._record(_contributions(unversioned), batch=0)
         entries = self._spark.table(self._ledger).where(F.col("batch") == 0)
-        self._totals.upsert(entries.select(_TOTALS.names), 0)
+        self._totals.replace(_net_totals(entries), 0)
 
     @temporary_steps()
     def apply(self, feed_batch: DataFrame) -> None:
@@ -79,12 +87,15 @@ class IncrementalCategoryStats:
         if batch == 0:
             raise RuntimeError("The statistics must be started before a batch is applied")
         offered = materialize(_contributions(latest_versions(feed_batch)))
-        held = self._spark.table(self._ledger).where(F.col("batch") < batch)
+        touched = [row[0] for row in offered.select(self._id_range()).distinct().collect()]
+        ledger = self._spark.table(self._ledger)
+        held = ledger.where((F.col("batch") < batch) & F.col("id_range").isin(touched))
         changes = materialize(_changes(held.join(offered, "id", "left_semi"), offered))
 
         self._record(changes.where(F.col("sign") > 0), batch)
         signed = [(F.col(name) * F.col("sign")).alias(name) for name in _SUMS]
-        self._totals.upsert(changes.select(*_KEYS, *signed), batch)
+        corrected = self._totals.read().unionByName(changes.select(*_KEYS, *signed))
+        self._totals.replace(_net_totals(corrected), batch)
 
     def read(self) -> DataFrame:
         """The statistics as of the last batch, with the columns of the published ones."""
@@ -97,11 +108,18 @@ class IncrementalCategoryStats:
         by_scale = self._totals.read().withColumns(totals)
         return statistics.category_figures(statistics.roll_up(by_scale, "category"))
 
+    def _id_range(self) -> Column:
+        ranges = self._settings.get("ranges")
+        return F.expr(f"pmod(id DIV {ranges['width']}, {ranges['count']})").alias("id_range")
+
     def _record(self, entries: DataFrame, batch: int) -> None:
-        self._spark.sql(
-            f"INSERT OVERWRITE TABLE {self._ledger} PARTITION (batch = {batch}) TABLE {{entries}}",
-            entries=entries.select(_LEDGER.names).repartition(self._buckets, "id"),
-        )
+        # All ranges of the batch are replaced, as a stopped attempt may have written other ones.
+        with session_settings(self._spark, {"spark.sql.sources.partitionOverwriteMode": "static"}):
+            self._spark.sql(
+                f"INSERT OVERWRITE {self._ledger} PARTITION (batch = {batch}, id_range) "
+                "TABLE {entries}",
+                entries=clustered(entries.select(*_LEDGER.names, self._id_range()), ["id_range"]),
+            )
 
 
 def _scale(value: Column) -> Column:

@@ -1,30 +1,31 @@
 """A Parquet table with one row per key that numbered batches are merged into exactly once."""
 
-from collections import deque
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillhouse.operators.joins import join_lookup
 from tillhouse.session import inline_rows
-from tillhouse.sources.filesystem import Journal, Location, ScratchFolder
+from tillhouse.sources.filesystem import Journal, Location
 
-SMALL_TABLE_BYTES = 128 * 1024 * 1024
-
-# The table is rewritten once the waiting batches have grown to this share of it.
+# The table is rewritten once the waiting batches have grown to this share of it, or this number.
 _REWRITE_SHARE = 0.25
+_MAX_WAITING = 100
 
 # Files stay for this many further rewrites after their last use, for readers still at work.
 REWRITES_KEPT = 10
 
 
 class KeyedTable:
-    """A table whose rows for the same key are combined by ``merge``, unless it is only replaced.
+    """A table whose rows with the same ``keys`` are combined by ``merge``, unless only replaced.
 
     ``merge`` must give the same result however the rows are grouped beforehand, as sums and
-    "latest wins" do. A small table is simply rewritten with every batch. Next to a large one,
-    batches wait as files of their own and are merged on reading until a rewrite pays off, so the
-    cost of a batch follows its own size and not the table's.
+    "latest wins" do. Batches wait beside the table as files of their own until a rewrite pays off,
+    so the cost of a batch follows its own size. Reading merges only the keys that they touch.
+
+    Rewrites take turns in a fixed ring of folders, each overwriting the oldest version along with
+    its batches. That bounds the storage however often the writer is restarted.
 
     Each batch ends with one journal record that lists the table's files. Readers go by the last
     record, so they see whole batches only, and a batch that has its record is not applied again.
@@ -35,19 +36,20 @@ class KeyedTable:
         spark: SparkSession,
         folder: str,
         schema: StructType,
+        keys: Sequence[str] = (),
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        small_table_bytes: int = SMALL_TABLE_BYTES,
         rewrites_kept: int = REWRITES_KEPT,
     ):
+        if rewrites_kept < 1:
+            raise ValueError("A rewrite reads the version before it, so at least one must be kept")
         self._spark = spark
         self._schema = schema
+        self._keys = keys
         self._merge = merge
-        self._small_table_bytes = small_table_bytes
-        self._rewrites_kept = rewrites_kept
+        self._ring_size = rewrites_kept + 1
         self._data = Location(spark, folder) / "data"
         self._batches = Journal(Location(spark, folder) / "batches")
         self._last_seen: int | None = None
-        self._own_parts: deque[list[ScratchFolder]] = deque([[]])
 
     def last_batch(self) -> int:
         """The number of the last batch that was applied, or -1."""
@@ -59,32 +61,33 @@ class KeyedTable:
         return self._last_seen
 
     def read(self) -> DataFrame:
-        parts = self._parts(self.last_batch())
-        rows = self._scan(parts)
-        return self._merge(rows) if len(parts) > 1 else rows
+        parts = self._parts()
+        return self._combined(parts[:1], self._scan(parts[1:])) if parts[1:] else self._scan(parts)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge ``rows`` into the table, unless this batch is in it already."""
-        last = self.last_batch()
-        if batch_id <= last:
+        if batch_id <= self.last_batch():
             return
-        parts = self._parts(last)
-        settled, *waiting = [part["bytes"] for part in parts] or [0]
-        if settled <= self._small_table_bytes or sum(waiting) >= settled * _REWRITE_SHARE:
-            self._commit(batch_id, self._merge(rows.unionByName(self._scan(parts))), beside=[])
-        else:
-            self._commit(batch_id, self._merge(rows), beside=parts)
+        parts = self._parts()
+        parts.append(self._write(self._merge(rows), waiting_as=batch_id if parts else None))
+        settled, *waiting = [part["bytes"] for part in parts]
+        if waiting and (sum(waiting) >= settled * _REWRITE_SHARE or len(waiting) > _MAX_WAITING):
+            whole = self._combined(parts[:1], self._scan(parts[1:]))
+            parts = [self._write(whole.hint("rebalance"))]
+        self._commit(batch_id, parts)
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table, unless this batch is in it already."""
         if batch_id > self.last_batch():
-            self._commit(batch_id, rows, beside=[])
+            self._commit(batch_id, [self._write(rows)])
         else:
             # A stream only advances its state for a batch whose rows were all computed.
             rows.write.save(format="noop", mode="append")
 
-    def _parts(self, batch_id: int) -> list[dict]:
-        return self._batches.get(batch_id)["parts"] if batch_id >= 0 else []
+    def _parts(self) -> list[dict]:
+        """The settled part of the table and then the waiting ones."""
+        last = self.last_batch()
+        return self._batches.get(last)["parts"] if last >= 0 else []
 
     def _scan(self, parts: list[dict]) -> DataFrame:
         if not parts:
@@ -92,15 +95,23 @@ class KeyedTable:
         folders = (f"{self._data}/{part['name']}" for part in parts)
         return self._spark.read.schema(self._schema).parquet(*folders)
 
-    def _commit(self, batch_id: int, rows: DataFrame, beside: list[dict]) -> None:
-        part = ScratchFolder(self._data, f"batch-{batch_id}")
-        rows.select(self._schema.names).write.parquet(str(part), mode="append")
-        self._batches.put(batch_id, {"parts": [*beside, {"name": part.name, "bytes": part.size()}]})
+    def _combined(self, settled: list[dict], waiting: DataFrame) -> DataFrame:
+        touched, untouched = (
+            join_lookup(self._scan(settled), waiting.select(*self._keys), self._keys, how)
+            for how in ("left_semi", "left_anti")
+        )
+        return untouched.unionByName(self._merge(touched.unionByName(waiting)))
+
+    def _write(self, rows: DataFrame, waiting_as: int | None = None) -> dict:
+        """Write a batch into the current version's folder, or a new version into the next one."""
+        parts = self._parts()
+        slot = parts[0]["slot"] if parts else -1
+        if waiting_as is None:
+            slot = (slot + 1) % self._ring_size
+        name = f"version-{slot}" + ("" if waiting_as is None else f"/_waiting/{waiting_as}")
+        rows.select(self._schema.names).write.parquet(str(self._data / name), mode="overwrite")
+        return {"slot": slot, "name": name, "bytes": (self._data / name).size()}
+
+    def _commit(self, batch_id: int, parts: list[dict]) -> None:
+        self._batches.put(batch_id, {"parts": parts})
         self._last_seen = batch_id
-
-        if not beside:
-            self._own_parts.append([])
-        self._own_parts[-1].append(part)
-        if len(self._own_parts) > self._rewrites_kept + 1:
-            for unused in self._own_parts.popleft():
-                unused.remove()

@@ -62,4 +62,4 @@ def _hourly_table(spark: SparkSession, folder: str) -> KeyedTable:
             F.sum("sale_count").alias("sale_count"), F.sum("revenue").alias("revenue")
         )
 
-    return KeyedTable(spark, folder, _HOURS, add_up)
+    return KeyedTable(spark, folder, _HOURS, ["hour_start", "region"], add_up)

@@ -64,4 +64,4 @@ def _latest_sales_table(spark: SparkSession, folder: str) -> KeyedTable:
     def keep_latest(rows: DataFrame) -> DataFrame:
         return latest_versions(rows, F.sum("times_sent").alias("times_sent"))
 
-    return KeyedTable(spark, folder, _LATEST_SALES, keep_latest)
+    return KeyedTable(spark, folder, _LATEST_SALES, ["id"], keep_latest)
