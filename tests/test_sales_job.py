@@ -9,10 +9,12 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.builders import Sale, Stop, data_files, sales_frame
+from tests.builders import Sale, Stop, data_files, local_path, sales_frame, stopping, write_lines
 from tests.comparison import assert_rows
 from tillhouse.catalog.inspection import list_tables, table_info
-from tillhouse.catalog.tables import drop_table
+from tillhouse.catalog.tables import drop_table, save_table
+from tillhouse.plans import late_sales
+from tillhouse.plans.late_sales import deliver_by_pair, load_late_files
 from tillhouse.plans.publishing import open_tables, publish
 from tillhouse.plans.releases import current_release, publish_release, switch_to
 from tillhouse.plans.sales_job import (
@@ -95,6 +97,60 @@ def test_a_restart_keeps_the_finished_detail(spark, tmp_path, last_output):
     assert_statistics_of_the_sales(spark, root)
 
 
+def test_a_repeated_run_id_does_not_hide_other_sales(spark, tmp_path):
+    for sales in ([sale._replace(id=9) for sale in SALES], SALES):
+        run_sales_job(sales_frame(spark, sales), str(tmp_path), run_id="monday")
+    assert_statistics_of_the_sales(spark, str(tmp_path))
+
+
+def test_an_overlong_label_is_refused_while_the_old_outputs_are_whole(spark, workspace, tmp_path):
+    run_sales_job(sales_frame(spark, [Sale(category="c" * 246)]), str(tmp_path))
+    outputs, sales = data_files(tmp_path), sales_frame(spark, [Sale(category="c" * 244 + "/")])
+    with pytest.raises(ValueError, match="Too long"):
+        run_sales_job(sales, str(tmp_path))
+    with pytest.raises(ValueError, match="Too long"):
+        save_table(sales, workspace.table("saved"), ["category"])
+    assert data_files(tmp_path) == outputs
+
+
+def test_the_job_shows_some_input_and_its_statistics(spark, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "tillhouse"):
+        run_sales_job(sales_frame(spark, SALES), str(tmp_path))
+    for line in ("2 | Cable |", "Electronics | 2 | 2 | 251.25", "North | 2 | 900.0", "| South | 1"):
+        assert line in caplog.text
+
+
+def test_verification_fails_on_missing_damaged_and_disagreeing_tables(spark, workspace):
+    root = local_path(workspace.path("output"))
+    publish(sales_frame(spark, SALES), str(root), workspace.database)
+    # The damage is made up for the test.
+    for output, line, fault in (
+        (f"{DETAIL}/category=Electronics/region=North", "garbage", "MALFORMED_RECORD"),
+        (REGION_STATS, '{"total_revenue":"much"}', "MALFORMED_RECORD"),
+        (CATEGORY_STATS, '{"category":"Extra","product_count":1}', "disagree"),
+    ):
+        write_lines(root / output / "extra.json", line)
+        with pytest.raises(Exception, match=fault):
+            verify_tables(spark, workspace.database)
+        write_lines(root / output / "extra.json")
+    (root / REGION_STATS).rename(root / "elsewhere")
+    with pytest.raises(FileNotFoundError):
+        verify_tables(spark, workspace.database)
+
+
+def test_late_files_are_loaded_once_and_the_statistics_follow(spark, workspace):
+    root, database = workspace.path("output"), workspace.database
+    publish(sales_frame(spark, SALES[:1]), root, database)
+    earlier = data_files(f"{root}/{DETAIL}")
+    files = list(deliver_by_pair(sales_frame(spark, SALES[1:]), workspace.path("inbox")))
+    with pytest.raises(Stop), stopping(late_sales, "replace_registered_folder", call=2):
+        load_late_files(spark, database, files, "late")
+    receipts = load_late_files(spark, database, files, "late")
+    assert [receipt.partition_rows for receipt in receipts] == [1, 1]
+    assert_statistics_of_the_sales(spark, root)
+    assert earlier.items() < data_files(f"{root}/{DETAIL}").items()
+
+
 def test_an_unreadable_input_leaves_the_outputs_and_registers_nothing(spark, workspace):
     run_sales_job(sales_frame(spark, OLD_SALES), workspace.path("output"))
     outputs = data_files(workspace.path("output"))

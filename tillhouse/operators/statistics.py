@@ -13,8 +13,8 @@ from tillhouse.functions.money import money, sale_amount
 TOTALS = ("sale_count", "quantity_sum", "price_count", "price_sum", "amount_count", "amount_sum")
 
 
-def totals(sales: DataFrame, *keys: str) -> DataFrame:
-    """The ``TOTALS`` of each group of sales."""
+def totals(sales: DataFrame, *keys: str, **further: Column) -> DataFrame:
+    """The ``TOTALS`` of each group of sales, and any ``further`` aggregates."""
     return sales.groupBy(*keys).agg(
         F.count("*").alias("sale_count"),
         F.sum("quantity").alias("quantity_sum"),
@@ -22,6 +22,7 @@ def totals(sales: DataFrame, *keys: str) -> DataFrame:
         F.sum("price").alias("price_sum"),
         F.count(sale_amount()).alias("amount_count"),
         F.sum(sale_amount()).alias("amount_sum"),
+        *(aggregate.alias(name) for name, aggregate in further.items()),
     )
 
 

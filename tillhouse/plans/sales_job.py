@@ -12,10 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
+from tillhouse.functions.hashing import row_checksum
 from tillhouse.operators import statistics
 from tillhouse.operators.enrich import enrich
+from tillhouse.session import show
 from tillhouse.sources.filesystem import Location
-from tillhouse.sources.folders import as_stored, read_folder, replace_folder
+from tillhouse.sources.folders import (
+    as_stored,
+    check_partition_values,
+    check_spares_input,
+    read_folder,
+    replace_folder,
+)
 from tillhouse.sources.layouts import Layout
 from tillhouse.workspace import materialize
 
@@ -35,6 +43,7 @@ OUTPUTS = {
 }
 
 _RUN_STAMP = "_RUN_ID"
+_SAMPLE_ROWS = 5
 
 
 def run_sales_job(
@@ -47,41 +56,48 @@ def run_sales_job(
     """Replace the four output folders below ``output_root`` and return the number of sales read.
 
     After a failure, run the job again; nothing needs cleaning up. If both attempts carry the same
-    ``run_id`` and the detail was complete, it is kept and the statistics are computed from it.
+    ``run_id``, the detail was complete and a checksum shows the same sales, the detail is kept.
     ``on_written`` is called with the name of each output as soon as that is complete.
     """
-    spark = sales.sparkSession
-    # The stamp lies in the detail folder, so any other run that replaces the detail voids it.
-    stamp = Location(spark, output_folder(output_root, DETAIL)) / _RUN_STAMP
-    resumed = stamp.exists() and stamp.read_text() == run_id
-    if resumed:
-        log.info("Run %s has written its detail already", run_id)
-        sales = read_output(spark, output_root, DETAIL)
+    check_spares_input(sales, *(output_folder(output_root, output) for output in OUTPUTS))
+    show("Some of the sales", sales.limit(_SAMPLE_ROWS))
 
-    totals = statistics.totals(as_stored(sales, schemas.PAIR), *schemas.PAIR)
+    checksum = row_checksum(schemas.SALES.names) if run_id else F.lit(0)
+    totals = statistics.totals(as_stored(sales, schemas.PAIR), *schemas.PAIR, checksum=checksum)
     # With one row per folder of the detail, these totals are finished without further shuffles.
     pairs = materialize(totals).coalesce(1)
+    check_partition_values(pairs, schemas.PAIR)
+    rows_read, content = pairs.agg(F.zeroifnull(F.sum("sale_count")), F.sum("checksum")).first()
 
-    if not resumed:
+    # The stamp lies in the detail folder, so any other run that replaces the detail voids it.
+    stamp = Location(sales.sparkSession, output_folder(output_root, DETAIL)) / _RUN_STAMP
+    this_run = f"{run_id} {rows_read} {content}"
+    if run_id and stamp.exists() and stamp.read_text() == this_run:
+        log.info("Run %s has written its detail already", run_id)
+    else:
         replace_folder(enrich(sales), output_folder(output_root, DETAIL), OUTPUTS[DETAIL])
         if run_id:
-            stamp.write_text(run_id)
+            stamp.write_text(this_run)
     on_written(DETAIL)
 
-    figures = {
-        CATEGORY_STATS: statistics.category_figures(statistics.roll_up(pairs, "category")),
-        REGION_STATS: statistics.region_figures(statistics.roll_up(pairs, "region")),
-        PAIR_STATS: statistics.pair_figures(pairs),
-    }
-    for output, rows in figures.items():
+    for output, rows in statistics_outputs(pairs).items():
+        show(output, rows)
         replace_folder(rows, output_folder(output_root, output), OUTPUTS[output])
         on_written(output)
 
-    rows_read = pairs.agg(F.sum("sale_count")).first()[0] or 0
     log.info("Read %d sales and wrote %s to %s", rows_read, ", ".join(OUTPUTS), output_root)
     return rows_read
 
 
+def statistics_outputs(pairs: DataFrame) -> dict[str, DataFrame]:
+    """The three statistics by output name, from the totals per category and region."""
+    return {
+        CATEGORY_STATS: statistics.category_figures(statistics.roll_up(pairs, "category")),
+        REGION_STATS: statistics.region_figures(statistics.roll_up(pairs, "region")),
+        PAIR_STATS: statistics.pair_figures(pairs),
+    }
+
+
 def output_folder(output_root: str, output: str) -> str:
     return f"{output_root}/{output}"
 

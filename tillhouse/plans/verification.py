@@ -4,17 +4,24 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.catalog.inspection import describe_tables, list_partitions
+from tillhouse.catalog.inspection import describe_tables, list_partitions, table_info
 from tillhouse.catalog.quoting import quoted
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.rankings import best_sellers, largest_sales, product_totals
-from tillhouse.plans.publishing import open_tables
+from tillhouse.plans.publishing import TABLES, open_tables
 from tillhouse.plans.sales_job import CATEGORY_STATS, DETAIL, PAIR_STATS, REGION_STATS
 from tillhouse.session import inline_rows, show
+from tillhouse.sources.filesystem import Location
 from tillhouse.workspace import materialize
 
 SAMPLE_ROWS = 10
 
+_SALE_COUNTS = {
+    CATEGORY_STATS: "product_count",
+    REGION_STATS: "sale_count",
+    PAIR_STATS: "sale_count",
+}
+
 
 def overview(spark: SparkSession, database: str) -> dict[str, DataFrame]:
     """The catalog's contents, the detail's columns, sample and partitions, and the statistics."""
@@ -32,20 +39,23 @@ def overview(spark: SparkSession, database: str) -> dict[str, DataFrame]:
 
 
 def verify_tables(spark: SparkSession, database: str) -> DataFrame:
-    """Log the ``overview`` and return the key figures. Raises if a table cannot be read.
+    """Log the ``overview`` and return the key figures.
+
+    Raises if a table's folder is missing, if a line in it cannot be read, or if the statistics do
+    not account for as many sales as the detail holds.
 
     The figures come in four sections, each ranked by ``figure``: the ``rows`` of every table, the
     detail's ``partitions``, the featured category's ``top_sales``, and the ``top_products``.
     """
+    tables = {name: _read_strictly(spark, f"{database}.{name}") for name in TABLES}
     for title, frame in overview(spark, database).items():
         show(title, frame)
 
-    tables = open_tables(spark, database)
-    detail = tables.pop(DETAIL)
+    detail = tables[DETAIL]
     # One pass over the detail gives both its row count and the products' revenue.
     products = materialize(product_totals(detail, F.count("*").alias("rows")))
-    row_counts = [(name, rows.count()) for name, rows in tables.items()]
-    row_counts.append((DETAIL, products.agg(F.sum("rows")).first()[0] or 0))
+    sales = products.agg(F.sum("rows")).first()[0] or 0
+    row_counts = [*check_statistics(tables, sales).items(), (DETAIL, sales)]
     partition_count = list_partitions(spark, f"{database}.{DETAIL}").count()
     sections = {
         "rows": inline_rows(spark, row_counts, "item string, figure long"),
@@ -61,14 +71,23 @@ def verify_tables(spark: SparkSession, database: str) -> DataFrame:
     return figures.select("section", place.alias("place"), "item", "figure")
 
 
+def check_statistics(tables: dict[str, DataFrame], sales: int) -> dict[str, int]:
+    """Raise unless each statistics table accounts for ``sales``; return their numbers of rows."""
+    found = union_all(
+        # The hash makes the reader parse every column.
+        tables[name]
+        .agg(F.lit(name), F.count("*"), F.zeroifnull(F.sum(count)), F.max(F.hash("*")))
+        .toDF("name", "rows", "sales", "hash")
+        for name, count in _SALE_COUNTS.items()
+    ).collect()
+    if wrong := {table.name: table.sales for table in found if table.sales != sales}:
+        raise ValueError(f"The detail holds {sales} sales, but the statistics disagree: {wrong}")
+    return {table.name: table.rows for table in found}
+
+
 def sales_accounted_for(outputs: dict[str, DataFrame]) -> DataFrame:
     """The number of sales behind each of the four outputs. Outputs of one run all agree."""
-    counts = {
-        DETAIL: F.count("*"),
-        CATEGORY_STATS: F.sum("product_count"),
-        REGION_STATS: F.sum("sale_count"),
-        PAIR_STATS: F.sum("sale_count"),
-    }
+    counts = {DETAIL: F.count("*")} | {name: F.sum(count) for name, count in _SALE_COUNTS.items()}
     return union_all(
         outputs[name].agg(F.lit(name).alias("table_name"), F.zeroifnull(count).alias("sale_count"))
         for name, count in counts.items()
@@ -87,3 +106,12 @@ def reconcile_pairs(detail: DataFrame, pair_stats: DataFrame) -> DataFrame:
             F.sum("total_revenue").alias("total_revenue"),
         )
     )
+
+
+def _read_strictly(spark: SparkSession, table: str) -> DataFrame:
+    """Left to itself, Spark reads a missing folder as no rows and a damaged line as nulls."""
+    folder = Location(spark, table_info(spark, table).location)
+    if not folder.exists():
+        raise FileNotFoundError(f"The folder of {table} is missing: {folder}")
+    spark.catalog.refreshTable(quoted(table))
+    return spark.read.option("mode", "FAILFAST").table(quoted(table))
