@@ -10,10 +10,13 @@ import pytest
 
 from tests.builders import Sale, data_files, local_path, monthly_table, sales_frame, sales_table
 from tests.comparison import assert_rows
+from tests.odd_data import HEADER, numbered_lines, write_datasets
 from tillhouse import schemas
+from tillhouse.catalog.definitions import StoredDefinitions
 from tillhouse.catalog.inspection import list_tables, table_info
 from tillhouse.catalog.partitions import PartitionedTable, read_partition
 from tillhouse.catalog.quoting import literal, quoted
+from tillhouse.catalog.specs import format_spec, parse_spec
 from tillhouse.catalog.tables import register_folder, save_table, store_partitioned
 from tillhouse.plans.table_requests import (
     STORAGE_FORMATS,
@@ -21,6 +24,7 @@ from tillhouse.plans.table_requests import (
     check_request,
     create_defined_table,
 )
+from tillhouse.queries.sales_job import reopen_sales_warehouse
 from tillhouse.session import inline_rows
 from tillhouse.sources.folders import read_folder, replace_folder
 from tillhouse.sources.layouts import SALES_AS_JSON, SALES_AS_PARQUET, SALES_BY_MONTH
@@ -156,6 +160,11 @@ def test_every_format_gives_back_every_value(spark, workspace, storage_format):
         {"column_list": "id decimal(99, 2)"},
         {"partition_list": "ID string"},
         {"storage_format": "json"},
+        {"database_name": "Global_Temp"},
+        {"column_list": "tags array<string"},
+        {"column_list": "tags array<void>"},
+        {"column_list": "raw binary", "storage_format": "textfile"},
+        {"partition_list": "tags array<string>"},
     ],
     ids=str,
 )
@@ -201,3 +210,42 @@ def test_partitions_may_be_of_other_types(spark, workspace, tmp_path):
     table.overwrite(table.assign(inline_rows(spark, [(1,)], "id int"), partition), [partition])
     assert table.partitions() == [partition]
     assert_rows(table.read([partition]), [(1, *partition)])
+
+
+def test_commas_inside_a_type_separate_no_columns(spark):
+    columns = "A Map<string, struct<Id: decimal(4, 2), days:array<int>>> , raw binary"
+    schema = check_request(**REQUEST | {"column_list": columns}).layout.schema
+    assert schema.simpleString() == (
+        "struct<a:map<string,struct<id:decimal(4,2),days:array<int>>>,raw:binary,year:int>"
+    )
+
+
+def test_partition_specs_round_trip():
+    values = {"a": "Toys, Games", "b": None, "c": "NULL", "d": " it's \\ 07\n", "e": ""}
+    assert format_spec(values).startswith("a='Toys, Games',b=NULL,c='NULL'")
+    assert parse_spec(format_spec(values)) == values
+
+
+def test_a_reopened_warehouse_has_its_columns_partitions_and_rows(spark, tmp_path):
+    lines = numbered_lines({1: [HEADER, "1,Mug,07,,2,soon,North", "2,,07,,1,2024-01-03,"]})
+    data_dir = write_datasets(tmp_path, {"sales_csv_lines": lines})
+    found = reopen_sales_warehouse(spark, data_dir).collect()
+    assert len(found) == 9 + 5 + 4 + 4 + 6
+    assert set(found) >= {
+        ("sales_transformed", "price", "double", False, "json", 2, 0),
+        ("sales_transformed", "sale_date", "string", False, "json", 2, 1),
+        ("sales_transformed", "region", "string", True, "json", 2, 1),
+        ("sales_category_region_stats", "category", "string", True, "json", 2, 2),
+        ("sales_category_stats", "total_quantity", "bigint", False, "json", 1, 1),
+        ("sales_data_sample", "month", "int", True, "parquet", 0, 0),
+    }
+
+
+def test_reopening_fails_if_a_tables_folder_is_gone(spark, tmp_path):
+    table, definitions = monthly_table(spark, [JANUARY]), StoredDefinitions(spark, str(tmp_path))
+    for _ in range(2):
+        definitions.remember(table.info.database)
+    assert len(list(tmp_path.rglob("*.json"))) == 1
+    spark.sql(f"DROP DATABASE {table.info.database} CASCADE")
+    with pytest.raises(FileNotFoundError, match="months"):
+        definitions.reopen(table.info.database)

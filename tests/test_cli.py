@@ -45,6 +45,28 @@ def test_a_failed_job_ends_its_process_with_a_failure_status(tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_tables_outlive_the_command_that_made_them(sales_file, tmp_path):
+    command = [sys.executable, "-m", "tillhouse", "--conf", f"spark.sql.warehouse.dir={tmp_path}/w"]
+    for arguments in (["run-job", sales_file, tmp_path / "out"], ["verify"]):
+        finished = subprocess.run(
+            [*command, *arguments, "--database", "sales"],
+            cwd=Path(tillhouse.__file__).parents[1],
+            capture_output=True,
+            text=True,
+            timeout=300,
+        )
+        assert finished.returncode == 0, finished.stderr
+    assert "top_sales | 1 | Radio | 1000.0" in finished.stderr
+
+
+def test_a_table_is_created_at_exactly_the_given_location(spark, workspace, tmp_path):
+    table = workspace.table("tagged")
+    columns = ["--columns", "tags array<string>", "--partitions", "n int"]
+    assert run("create-table", table, *columns, "--location", tmp_path / "here") == 0
+    assert run("load", table, write_lines(tmp_path / "t.csv", r'"[\"a\",\"b\"]"'), "n=1") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "here")), [(["a", "b"], 1)])
+
+
 def test_checking_files_names_the_place_of_each_fault(spark, sales_file, tmp_path, caplog):
     # The damage is made up for the test.
     faulty = write_lines(tmp_path / "inbox" / "2.csv", "id,name", "", "3,Pan,Kitchen,$9,1,,South")
@@ -111,10 +133,11 @@ def test_the_life_of_a_monthly_table(spark, workspace, sales_file, tmp_path, cap
     assert "months | orc | year,month | 6" in caplog.text
 
 
-def test_releasing_and_switching(spark, workspace, sales_file, tmp_path):
+def test_releasing_and_switching_survive_a_lost_catalog(spark, workspace, sales_file, tmp_path):
     database = ["--database", workspace.database]
     assert run("release", sales_file, tmp_path / "releases", *database) == 0
     assert run("switch", current_release(spark, workspace.database), *database) == 0
+    workspace.drop_database()
     assert run("switch", "unknown", *database) == 1
     assert spark.table(workspace.table("sales_transformed")).count() == 2
 

@@ -8,6 +8,8 @@ from tests.builders import Stop, data_files, local_path, monthly_table, stopping
 from tests.comparison import assert_rows
 from tillhouse.catalog.inspection import list_tables
 from tillhouse.catalog.partitions import PartitionedTable
+from tillhouse.catalog.tables import create_table, drop_table
+from tillhouse.plans import loads
 from tillhouse.plans.loads import Load, PartitionLoader, load_partition, requested_loads
 from tillhouse.plans.table_requests import STORAGE_FORMATS, check_request, create_defined_table
 from tillhouse.session import inline_rows
@@ -33,7 +35,7 @@ def backlog(tmp_path):
 @pytest.mark.parametrize(
     ("owner", "method", "call"),
     [
-        pytest.param(PartitionedTable, "append", 1, id="converted"),
+        pytest.param(loads, "stage_rows", 1, id="converted"),
         pytest.param(Journal, "put", 1, id="one of two staged"),
         pytest.param(Location, "move_to", 3, id="one of two moved in"),
         pytest.param(PartitionedTable, "overwrite", 1, id="overwritten"),
@@ -137,16 +139,54 @@ def test_the_null_partition_is_loaded_and_emptied_like_any_other(spark, workspac
     assert_rows(spark.table(table).select("shop"), [("null",), ("None",)])
 
 
-def test_an_append_does_not_revive_the_rows_of_a_replaced_table(spark, workspace, tmp_path):
+def test_an_append_does_not_revive_the_rows_of_a_dropped_table(spark, workspace, tmp_path):
     file, shop = write_lines(tmp_path / "notes.csv", "1,x"), {"shop": "Quay 7/8"}
-    load_partition(spark, requested_table(spark, workspace), file, shop)
     table = requested_table(spark, workspace)
+    load_partition(spark, table, file, shop)
+    old = PartitionedTable(spark, table).info
+    drop_table(spark, table)
+    create_table(spark, table, old.layout, comment="Test", location=old.location)
     with pytest.raises(FileExistsError):
         load_partition(spark, table, file, shop)
     assert spark.table(table).isEmpty()
     assert load_partition(spark, table, file, shop, overwrite=True).partition_rows == 1
 
 
+def test_a_table_that_was_created_anew_can_be_loaded_again(spark, workspace, tmp_path):
+    file, shop = write_lines(tmp_path / "notes.csv", "1,x"), {"shop": "Quay 7/8"}
+    for storage_format in ("parquet", "orc"):
+        table = PartitionedTable(spark, requested_table(spark, workspace, storage_format))
+        assert (table.partitions(), data_files(table.folder())) == ([], {})
+        load_partition(spark, table.name, file, shop, ticket="same")
+        assert_rows(table.read(), [(1, "x", "Quay 7/8")])
+
+
+@pytest.mark.parametrize("stranger", ["notes.txt", "_private/notes.txt", "shop=other/part"])
+def test_a_table_is_not_created_over_files_of_others(spark, workspace, tmp_path, stranger):
+    table = PartitionedTable(spark, requested_table(spark, workspace))
+    load_partition(spark, table.name, write_lines(tmp_path / "notes.csv", "1,x"), {"shop": "a"})
+    write_lines(local_path(table.folder()) / stranger, "keep me")
+    with pytest.raises(FileExistsError):
+        requested_table(spark, workspace)
+    assert table.read().count() == 1 and (table.folder() / stranger).exists()
+
+
+@pytest.mark.parametrize("name", ["jan[1].csv", "jan{1}.csv", "jan*.csv", "jan?.csv", "jan\\1.csv"])
+def test_a_file_name_is_never_taken_for_a_pattern(spark, tmp_path, name):
+    table = monthly_table(spark, [])
+    write_lines(tmp_path / "jan1.csv", "7,Other")
+    load_partition(spark, table.name, write_lines(tmp_path / name, "8,Named"), JANUARY)
+    assert_rows(table.read().select("id"), [(8,)])
+
+
+@pytest.mark.parametrize("name", ["_january.csv", ".january.csv"])
+def test_a_hidden_file_is_refused_and_empties_nothing(spark, tmp_path, name):
+    table, file = monthly_table(spark, STORED), write_lines(tmp_path / name, "8,Named")
+    with pytest.raises(ValueError, match="hides names"):
+        load_partition(spark, table.name, file, JANUARY, overwrite=True)
+    assert_rows(table.read(), STORED)
+
+
 def test_invalid_requests_are_reported_and_skipped(spark, caplog):
     requests = inline_rows(
         spark,

@@ -5,15 +5,17 @@ A command ends with status 0 if it did all its work, 1 if it failed and 2 if it
 
 import argparse
 import logging
-import shlex
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from tillhouse import schemas
+from tillhouse.catalog.definitions import StoredDefinitions
 from tillhouse.catalog.inspection import catalog_inventory, describe_tables, list_partitions
 from tillhouse.catalog.partitions import PartitionedTable
 from tillhouse.catalog.quoting import quoted
+from tillhouse.catalog.specs import parse_spec
 from tillhouse.plans import json_archive, maintenance, monthly, releases, table_requests
 from tillhouse.plans.export import export_in_order
 from tillhouse.plans.loads import load_partition
@@ -38,6 +40,8 @@ log = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 
 _ROWS_SHOWN = 20
+_TABLE_ARGUMENTS = {"table", "archive", "copy"}
+_WRITTEN_FOLDERS = {"output", "folder", "undated_folder", "checkpoint"}
 
 # How each job over the feed is started, and how its table is read.
 _FEED_JOBS = {
@@ -56,7 +60,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         builder = SparkSession.builder.appName(f"tillhouse {arguments.command}")
         spark = builder.config(map=settings).getOrCreate()
         _check_folders(spark, arguments)
-        with temporary_steps():
+        with temporary_steps(), _lasting_tables(spark, arguments):
             arguments.run(spark, arguments)
     except Exception as error:
         if not isinstance(error, (ValueError, OSError)):
@@ -67,14 +71,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def partition_spec(text: str) -> dict[str, str]:
+def partition_spec(text: str) -> dict[str, str | None]:
     """Read ``year=2024,month=1``. A value in quotes may hold commas and spaces."""
-    entries = shlex.shlex(text, posix=True)
-    entries.whitespace, entries.whitespace_split, entries.commenters = ", ", True, ""
-    pairs = [_setting(entry) for entry in entries]
-    if not pairs or len({column.lower() for column, _ in pairs}) < len(pairs):
-        raise argparse.ArgumentTypeError(f"{text!r} must name each partition column once")
-    return dict(pairs)
+    try:
+        return parse_spec(text)
+    except ValueError as fault:
+        raise argparse.ArgumentTypeError(str(fault)) from fault
 
 
 def _setting(text: str) -> tuple[str, str]:
@@ -85,11 +87,34 @@ def _setting(text: str) -> tuple[str, str]:
 
 
 def _check_folders(spark: SparkSession, arguments: Arguments) -> None:
-    if "input" in arguments and "output" in arguments:
-        if Location(spark, arguments.output).is_within(Location(spark, arguments.input)):
+    given = vars(arguments)
+    for name in given.keys() & _WRITTEN_FOLDERS if "input" in given else ():
+        if Location(spark, given[name]).is_within(Location(spark, arguments.input)):
             raise ValueError("The output must lie outside the input, or the next run would read it")
 
 
+@contextmanager
+def _lasting_tables(spark: SparkSession, arguments: Arguments) -> Iterator[None]:
+    """Without a metastore, reopen the databases that a command names, and record them after it."""
+    definitions = StoredDefinitions(spark, spark.conf.get("spark.sql.warehouse.dir"))
+    given = vars(arguments)
+    tables = [given[name] for name in given.keys() & _TABLE_ARGUMENTS] + given.get("tables", [])
+    databases = {given.get("database"), *(name.rpartition(".")[0] or "default" for name in tables)}
+    if given.get("tables") == []:
+        databases = set(definitions.databases())
+    if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+        databases = set()
+
+    for database in databases - {None}:
+        definitions.reopen(database, skip_missing=True)
+    try:
+        yield
+    finally:
+        for database in databases - {None}:
+            if spark.catalog.databaseExists(quoted(database)):
+                definitions.remember(database)
+
+
 def _check_files(spark: SparkSession, arguments: Arguments) -> None:
     """Report unexpected headers in sales CSV files, and store good and bad lines apart."""
     lines = read_line_files(spark, arguments.input).withColumnRenamed("file_path", "file_id")
@@ -113,7 +138,7 @@ def _register(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _verify(spark: SparkSession, arguments: Arguments) -> None:
-    """Report on the four registered tables, and fail if one cannot be read."""
+    """Report on the four registered tables, and fail if one cannot be read or they disagree."""
     show("Key figures", verify_tables(spark, arguments.database))
 
 
@@ -154,7 +179,7 @@ def _create_table(spark: SparkSession, arguments: Arguments) -> None:
         folder=arguments.folder,
     )
     root = arguments.warehouse or spark.conf.get("spark.sql.warehouse.dir")
-    table_requests.create_defined_table(spark, definition, root)
+    table_requests.create_defined_table(spark, definition, root, arguments.location)
     show("Created", describe_tables(spark, [definition.table]))
 
 
@@ -284,7 +309,9 @@ def _parser() -> argparse.ArgumentParser:
     create.add_argument("--partitions", required=True, help="such as 'year int, month int'")
     create.add_argument("--format", choices=table_requests.STORAGE_FORMATS, type=str.lower)
     create.add_argument("--warehouse", help="the root folder; by default Spark's warehouse")
-    create.add_argument("--folder", help="below the root; by default DATABASE.db/TABLE")
+    place = create.add_mutually_exclusive_group()
+    place.add_argument("--folder", help="below the root; by default DATABASE.db/TABLE")
+    place.add_argument("--location", help="the table's folder, anywhere")
 
     load = command("load", _load, "table", "file")
     load.add_argument("partition", type=partition_spec, help="such as year=2024,month=1")

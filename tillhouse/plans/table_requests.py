@@ -7,11 +7,15 @@ from dataclasses import dataclass
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from tillhouse.catalog.quoting import checked_name
+from tillhouse.catalog.inspection import list_partitions, table_info
+from tillhouse.catalog.partitions import PartitionedTable
+from tillhouse.catalog.quoting import checked_name, quoted
 from tillhouse.catalog.tables import create_database, create_table, drop_table
 from tillhouse.sources.filesystem import Location
+from tillhouse.sources.folders import list_files
 from tillhouse.sources.layouts import Layout
 
 log = logging.getLogger(__name__)
@@ -19,12 +23,20 @@ log = logging.getLogger(__name__)
 STORAGE_FORMATS = ("parquet", "orc", "textfile")
 
 # The types that all three formats can store and that can serve as partition columns.
-_COLUMN_TYPE = (
-    r"tinyint|smallint|int|integer|bigint|float|double|string|boolean|date|timestamp"
-    r"|decimal *(\( *[0-9]+ *(, *[0-9]+ *)?\))?|(var)?char *\( *[0-9]+ *\)"
+_PLAIN_TYPE = re.compile(
+    r"(tinyint|smallint|int|integer|bigint|float|double|string|boolean|date|timestamp)\b"
+    r"|decimal\b *(\( *[0-9]+ *(, *[0-9]+ *)?\))?|(var)?char *\( *[0-9]+ *\)",
+    re.I | re.ASCII,
 )
-_COLUMN_ENTRY = re.compile(rf" *(?P<name>[^ ]+) +(?P<type>{_COLUMN_TYPE}) *", re.I | re.ASCII)
-_COMMA_OUTSIDE_PARENTHESES = re.compile(r",(?![^()]*\))")
+# The pieces of the further types that Parquet and ORC can store. Spark checks how they nest.
+_ANY_TYPE = re.compile(
+    rf"((array|map|struct) *<([a-z]\w* *:|[ ,<>]|array|map|struct|binary|{_PLAIN_TYPE.pattern})+>"
+    rf"|binary|{_PLAIN_TYPE.pattern})",
+    re.I | re.ASCII,
+)
+_RESERVED_DATABASE = "global_temp"
+# What Spark and this library keep in a table's folder beside its partitions.
+_BOOKKEEPING = ("_SUCCESS", "_temporary", ".spark-staging", ".loads", ".rewrites")
 
 
 @dataclass(frozen=True)
@@ -65,6 +77,8 @@ def check_request(
     if not (table_name and column_list and partition_list):
         raise ValueError("A table name, columns and partition columns are required")
     database = checked_name(database_name or "default").lower()
+    if database == _RESERVED_DATABASE:
+        raise ValueError(f"Spark reserves the database {database}")
     name = checked_name(table_name).lower()
     storage_format = (storage_format or "parquet").lower()
     if storage_format not in STORAGE_FORMATS:
@@ -74,6 +88,10 @@ def check_request(
     schema = StructType(_columns(column_list) + partition_columns)
     if len(set(schema.names)) < len(schema):
         raise ValueError(f"A column name is repeated in {schema.names}")
+    must_be_plain = schema if storage_format == "textfile" else partition_columns
+    for column in must_be_plain:
+        if not _PLAIN_TYPE.fullmatch(column.dataType.simpleString()):
+            raise ValueError(f"{column.name} has a type that only Parquet and ORC files can hold")
     layout = Layout(schema, tuple(column.name for column in partition_columns), storage_format)
 
     # Resolved from a root of its own, no folder can climb out of the warehouse.
@@ -82,18 +100,24 @@ def check_request(
 
 
 def create_defined_table(
-    spark: SparkSession, definition: TableDefinition, warehouse_root: str
+    spark: SparkSession,
+    definition: TableDefinition,
+    warehouse_root: str,
+    location: str | None = None,
 ) -> None:
-    """Create the empty table, and its database if absent, in place of any table of that name."""
+    """Create the empty table, and its database if absent, in place of any table of that name.
+
+    An absolute ``location`` overrides the definition's folder. If the replaced table lay there, it
+    is emptied first. Any other files there raise ``FileExistsError`` before anything is changed.
+    """
+    folder = Location(spark, location or f"{warehouse_root}/{definition.folder}")
+    if folder.exists() and folder.size() > 0:
+        _sole_occupant(spark, definition.table, folder).clear()
     database = definition.database
     create_database(spark, database, location=f"{warehouse_root}/{database}.db")
     drop_table(spark, definition.table)
-    location = f"{warehouse_root}/{definition.folder}"
-    if Location(spark, location).visible_names():
-        log.warning("%s has old files, which show once their partitions are added", location)
-    create_table(
-        spark, definition.table, definition.layout, comment="Created on request", location=location
-    )
+    comment = "Created on request"
+    create_table(spark, definition.table, definition.layout, comment=comment, location=str(folder))
 
 
 def apply_table_requests(requests: DataFrame, warehouse_root: str) -> RequestOutcome:
@@ -104,26 +128,48 @@ def apply_table_requests(requests: DataFrame, warehouse_root: str) -> RequestOut
         request_id = arguments.pop("request_id")
         try:
             definition = check_request(**arguments)
-        except ValueError as fault:
+            create_defined_table(requests.sparkSession, definition, warehouse_root)
+        except (ValueError, FileExistsError) as fault:
             log.warning("Rejected table request %d: %s", request_id, fault)
             rejected[request_id] = str(fault)
         else:
-            create_defined_table(requests.sparkSession, definition, warehouse_root)
             tables.add(definition.table)
     return RequestOutcome(sorted(tables), rejected)
 
 
+def _sole_occupant(spark: SparkSession, table: str, folder: Location) -> PartitionedTable:
+    """``table``, if it lies at ``folder`` and all files there belong to its partitions."""
+    info = table_info(spark, table) if spark.catalog.tableExists(quoted(table)) else None
+    if info and info.partition_columns and str(Location(spark, info.location)) == str(folder):
+        listed = list_partitions(spark, table).select("partition_name")
+        parent = F.regexp_replace("file_path", r"/?[^/]*\z", "")
+        hidden = set(folder.names()) - set(folder.visible_names())
+        if all(name.startswith(_BOOKKEEPING) for name in hidden):
+            if list_files(spark, str(folder)).select(parent).subtract(listed).isEmpty():
+                return PartitionedTable(spark, table)
+    raise FileExistsError(f"{folder} holds files that are not those of {table}")
+
+
 def _columns(entries: str) -> list[StructField]:
-    return [_column(entry) for entry in _COMMA_OUTSIDE_PARENTHESES.split(entries)]
+    """Commas within the brackets of a type separate no columns."""
+    columns, entry = [], ""
+    for piece in entries.split(","):
+        entry += piece
+        if entry.count("(") + entry.count("<") > entry.count(")") + entry.count(">"):
+            entry += ","
+        else:
+            columns.append(_column(entry))
+            entry = ""
+    return [*columns, _column(entry)] if entry else columns
 
 
 def _column(entry: str) -> StructField:
     fault = ValueError(f"{entry.strip()!r} is not a name followed by a known type")
-    parts = _COLUMN_ENTRY.fullmatch(entry)
-    if not parts:
+    name, _, type_text = entry.strip(" ").partition(" ")
+    if not _ANY_TYPE.fullmatch(type_text.strip(" ")):
         raise fault
     try:
-        data_type = DataType.fromDDL(parts["type"])
+        data_type = DataType.fromDDL(type_text.lower())
     except PySparkException as cause:
         raise fault from cause
-    return StructField(checked_name(parts["name"]).lower(), data_type)
+    return StructField(checked_name(name).lower(), data_type)

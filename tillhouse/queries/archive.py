@@ -4,10 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillhouse.plans.json_archive import compact_archive, register_archive, unpack_archive
-from tillhouse.plans.mirror import mirror_table
+from tillhouse import schemas
+from tillhouse.catalog.inspection import describe_tables
+from tillhouse.catalog.partitions import PartitionedTable
+from tillhouse.operators.joins import union_all
+from tillhouse.plans.json_archive import (
+    compact_archive,
+    nested_rows,
+    register_archive,
+    unpack_archive,
+)
+from tillhouse.plans.mirror import mirror_view
+from tillhouse.plans.table_requests import check_request, create_defined_table
 from tillhouse.quality.json_fields import field_census
 from tillhouse.queries.sql_fragments import ARCHIVE_LINES
+from tillhouse.session import show
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.workspace import Workspace
 
@@ -15,7 +26,7 @@ from tillhouse.workspace import Workspace
 def register_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the archive's folder as an external table and read it by name."""
     workspace, folder = _unpacked(spark, data_dir)
-    return register_archive(spark, workspace.table("archive"), folder).read()
+    return register_archive(spark, workspace.table("archive"), folder)
 
 
 REGISTER_JSON_ARCHIVE_SQL = f"""
@@ -30,9 +41,10 @@ REGISTER_JSON_ARCHIVE_SQL = f"""
 def reregister_with_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Declare the registered archive again with a ``channel`` column, and count sales by it."""
     workspace, folder = _unpacked(spark, data_dir)
-    table = register_archive(spark, workspace.table("archive"), folder).name
+    table = workspace.table("archive")
+    register_archive(spark, table, folder)
     wider = register_archive(spark, table, folder, channel=StringType())
-    return wider.read().groupBy("category", "channel").agg(F.count("*").alias("row_count"))
+    return wider.groupBy("category", "channel").agg(F.count("*").alias("row_count"))
 
 
 REREGISTER_WITH_NEW_COLUMN_SQL = f"""
@@ -78,8 +90,9 @@ COMPACT_JSON_ARCHIVE_SQL = f"""
 def mirror_json_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the registered archive into a Parquet table, checking each partition by checksum."""
     workspace, folder = _unpacked(spark, data_dir)
-    archive = register_archive(spark, workspace.table("archive"), folder)
-    return mirror_table(spark, archive.name, workspace.table("archive_parquet"))
+    archive = workspace.table("archive")
+    register_archive(spark, archive, folder)
+    return mirror_view(spark, archive, schemas.PAIR, workspace.table("archive_parquet"))
 
 
 MIRROR_JSON_ARCHIVE_SQL = f"""
@@ -88,6 +101,48 @@ MIRROR_JSON_ARCHIVE_SQL = f"""
 """
 
 
+def nested_column_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the archive's nested fields and raw lines in a Parquet and an ORC table; read both."""
+    workspace, folder = _unpacked(spark, data_dir)
+    register_archive(spark, workspace.table("archive"), folder)
+
+    def copy_in(storage_format: str) -> DataFrame:
+        definition = check_request(
+            database_name=workspace.database,
+            table_name=f"archive_{storage_format}",
+            column_list="id bigint, tags array<string>, delivery struct<days:int>, "
+            "texts map<string,string>, raw_line binary",
+            partition_list="category string, region string",
+            storage_format=storage_format,
+        )
+        create_defined_table(spark, definition, workspace.root)
+        show("Created", describe_tables(spark, [definition.table]))
+        table = PartitionedTable(spark, definition.table)
+        table.append(nested_rows(spark, workspace.table("archive")))
+        return table.read().withColumn("storage_format", F.lit(storage_format))
+
+    return union_all(map(copy_in, ("parquet", "orc"))).select(
+        "storage_format",
+        "id",
+        "tags",
+        F.col("delivery.days").alias("delivery_days"),
+        F.array_size(F.map_keys("texts")).alias("text_count"),
+        F.col("texts")["channel"].alias("channel"),
+        F.col("raw_line").cast("string").alias("line_text"),
+        *schemas.PAIR,
+    )
+
+
+NESTED_COLUMN_TABLES_SQL = f"""
+    SELECT unnest(['parquet', 'orc']) AS storage_format, try_cast(object ->> 'id' AS BIGINT) AS id,
+        (object -> 'tags')::VARCHAR[] AS tags, (object ->> '$.delivery.days')::INT AS delivery_days,
+        len([1 FOR kind IN json_type(object, '$.*') IF kind = 'VARCHAR'])::INT AS text_count,
+        if(json_type(object, 'channel') = 'VARCHAR', object ->> 'channel', NULL) AS channel,
+        line_text, category, region
+    FROM {ARCHIVE_LINES} WHERE filled
+"""
+
+
 def _unpacked(spark: SparkSession, data_dir: str) -> tuple[Workspace, str]:
     workspace = Workspace(spark, "archive")
     folder = workspace.path("archive")

@@ -3,13 +3,20 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse import schemas
+from tillhouse.catalog.inspection import describe_tables
+from tillhouse.catalog.partitions import PartitionedTable
+from tillhouse.functions.money import finite_sum, money
+from tillhouse.operators.joins import side_by_side
 from tillhouse.plans.loads import PartitionLoader, Receipt, requested_loads
 from tillhouse.plans.maintenance import merge_small_files
+from tillhouse.plans.table_requests import check_request, create_defined_table
 from tillhouse.quality.load_requests import check_requests, id_overlap
-from tillhouse.queries.sql_fragments import field_sql, split_lines_sql
+from tillhouse.queries.sql_fragments import field_sql, finite_sum_sql, money_sql, split_lines_sql
 from tillhouse.queries.working_copies import as_csv_files, as_table
-from tillhouse.session import inline_rows
+from tillhouse.session import inline_rows, show
 from tillhouse.sources.datasets import read_dataset
+from tillhouse.workspace import Workspace, materialize
 
 _CHECKED_REQUESTS = """(
     SELECT load_id, file_id, coalesce(is_overwrite, false) AS replaces,
@@ -34,12 +41,12 @@ _FILE_ROWS = f"""(
 )"""
 
 
-def _loaded_table_sql(condition: str) -> str:
+def _loaded_table_sql(condition: str, before: str = "monthly_sales") -> str:
     """The monthly table after the valid requests that meet ``condition``."""
     return f"""
         WITH loads AS (SELECT * FROM {_CHECKED_REQUESTS} WHERE status = 'ok' AND {condition}),
         written AS (
-            SELECT * FROM monthly_sales
+            SELECT * FROM {before}
             UNION ALL BY NAME SELECT * FROM loads JOIN {_FILE_ROWS} USING (file_id)
         )
         SELECT id, product, amount, sale_date, year, month FROM written
@@ -145,15 +152,59 @@ def merge_loaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_small_files(spark, table)
 
 
+def recreate_loaded_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a filled Parquet table anew as ORC in the same place, and apply all load requests.
+
+    Returns each month's rows before, just after the re-creation and at the end, and its amount.
+    """
+    workspace = Workspace(spark, "recreate")
+
+    def create(storage_format: str) -> PartitionedTable:
+        definition = check_request(
+            database_name=workspace.database,
+            table_name="monthly_sales",
+            column_list="id bigint, product string, amount double, sale_date string",
+            partition_list="year int, month int",
+            storage_format=storage_format,
+        )
+        create_defined_table(spark, definition, workspace.path("tables"), workspace.path("outside"))
+        show("Created", describe_tables(spark, [definition.table]))
+        return PartitionedTable(spark, definition.table)
+
+    def per_month(table: PartitionedTable, name: str, *figures: Column) -> DataFrame:
+        return table.read().groupBy(*schemas.MONTH).agg(F.count("*").alias(name), *figures)
+
+    old = create("parquet")
+    old.append(read_dataset(spark, data_dir, "monthly_sales"))
+    before = materialize(per_month(old, "rows_before"))
+    new = create("orc")
+    recreated = materialize(per_month(new, "rows_recreated"))
+    _apply_requests(spark, data_dir, F.lit(True), new.name)
+    after = per_month(new, "rows_after", money(finite_sum(F.col("amount"))).alias("amount_after"))
+    return side_by_side([before, recreated, after], schemas.MONTH)
+
+
+RECREATE_LOADED_TABLE_SQL = f"""
+    SELECT year, month, count(is_old) AS rows_before, 0::BIGINT AS rows_recreated,
+        count(*) - count(is_old) AS rows_after,
+        {money_sql(finite_sum_sql("amount"))} AS amount_after
+    FROM (
+        SELECT year, month, true AS is_old FROM monthly_sales
+        UNION ALL BY NAME ({_loaded_table_sql("true", "(FROM monthly_sales LIMIT 0)")})
+    )
+    GROUP BY year, month
+"""
+
+
 def _checked_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = read_dataset(spark, data_dir, "load_requests")
     return check_requests(requests, read_dataset(spark, data_dir, "load_file_lines"))
 
 
 def _apply_requests(
-    spark: SparkSession, data_dir: str, condition: Column
+    spark: SparkSession, data_dir: str, condition: Column, table: str | None = None
 ) -> tuple[str, list[Receipt]]:
-    table = as_table(spark, data_dir, "monthly_sales")
+    table = table or as_table(spark, data_dir, "monthly_sales")
     inbox = as_csv_files(spark, data_dir, "load_file_lines")
     loads = requested_loads(_checked_requests(spark, data_dir).where(condition), inbox)
     loader = PartitionLoader(spark, table, backlog="load_requests", sum_column="amount")

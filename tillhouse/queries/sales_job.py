@@ -3,8 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.catalog.definitions import StoredDefinitions
+from tillhouse.catalog.inspection import column_counts
+from tillhouse.catalog.tables import store_partitioned
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.versions import apply_versions, latest_versions
+from tillhouse.plans.late_sales import deliver_by_pair, load_late_files
 from tillhouse.plans.publishing import open_tables, publish, published_figures
 from tillhouse.plans.releases import open_release, publish_release
 from tillhouse.plans.sales_job import DETAIL, read_output, run_sales_job
@@ -21,7 +25,8 @@ from tillhouse.queries.sql_fragments import (
 from tillhouse.queries.working_copies import as_csv_files
 from tillhouse.sources.csv_files import read_sales_files
 from tillhouse.sources.datasets import read_dataset
-from tillhouse.sources.deliveries import deliver_whole, id_in_name, source_file_id
+from tillhouse.sources.deliveries import deliver_whole, id_in_name, with_file_id
+from tillhouse.sources.layouts import SALES_BY_MONTH
 from tillhouse.sources.line_files import measure_line_files
 from tillhouse.workspace import Workspace, materialize
 
@@ -43,7 +48,7 @@ LAND_SALES_FILES_SQL = """
 def read_sales_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the delivered CSV files with their file's id; damaged fields are null."""
     inbox = as_csv_files(spark, data_dir, "sales_csv_lines")
-    return read_sales_files(spark, inbox).select(source_file_id(), "*")
+    return with_file_id(read_sales_files(spark, inbox, with_path=True))
 
 
 READ_SALES_CSV_SQL = f"SELECT * FROM {CSV_SALES}"
@@ -68,8 +73,9 @@ def publish_sales_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_figures(open_tables(spark, workspace.database))
 
 
-PUBLISH_SALES_TABLES_SQL = f"""
-    WITH sales AS {CSV_SALES}
+def _published_figures_sql(sales: str) -> str:
+    return f"""
+    WITH sales AS {sales}
     SELECT table_name, category, region, sale_count, total_revenue, total_quantity, avg_price,
         avg_sale_amount
     FROM (
@@ -89,7 +95,10 @@ PUBLISH_SALES_TABLES_SQL = f"""
             {TOTAL_REVENUE} AS total_revenue
         FROM sales
     )
-"""
+    """
+
+
+PUBLISH_SALES_TABLES_SQL = _published_figures_sql(CSV_SALES)
 
 
 def verify_sales_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,5 +168,44 @@ REPUBLISH_WHILE_READING_SQL = f"""
 """
 
 
+def reopen_sales_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish five tables, lose the catalog, and find them again from the warehouse folder alone.
+
+    Returns each column of the tables found, with its type and its numbers of rows and values.
+    """
+    workspace = Workspace(spark, "warehouse")
+    sales = read_sales_files(spark, as_csv_files(spark, data_dir, "sales_csv_lines"))
+    publish(sales, workspace.path("output"), workspace.database)
+    store_partitioned(
+        read_dataset(spark, data_dir, "monthly_sales"),
+        workspace.table("sales_data_sample"),
+        SALES_BY_MONTH,
+        comment="Copy of monthly_sales",
+        location=workspace.path("sales_data_sample"),
+    )
+    StoredDefinitions(spark, workspace.root).remember(workspace.database)
+    workspace.drop_database()
+
+    stored = StoredDefinitions(spark, workspace.root)
+    tables = [table for database in stored.databases() for table in stored.reopen(database)]
+    columns = union_all(column_counts(spark, table) for table in tables)
+    return columns.drop("database_name", "position")
+
+
+def load_published_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the sales, append the feed as a late file per partition, and read the new figures."""
+    workspace = Workspace(spark, "late")
+    sales, feed = (read_dataset(spark, data_dir, name) for name in ("sales_data", "sales_feed"))
+    publish(sales, workspace.path("output"), workspace.database)
+    files = deliver_by_pair(feed, workspace.path("inbox"))
+    load_late_files(spark, workspace.database, files, backlog="sales_feed")
+    return published_figures(open_tables(spark, workspace.database))
+
+
+LOAD_PUBLISHED_PARTITIONS_SQL = _published_figures_sql(
+    stored_sql("(FROM sales_data UNION ALL BY NAME FROM sales_feed)")
+)
+
+
 def _sales_per_table(reader: str, tables: dict[str, DataFrame]) -> DataFrame:
     return sales_accounted_for(tables).select(F.lit(reader).alias("reader"), "*")
