@@ -58,13 +58,16 @@ def test_copies_paraphrases_and_answers_are_found_and_nothing_else(spark):
         104: f"{prose(13, 50)} {loose} Nobody knows.",
         105: " ".join(long_item.split()[110:190]),
         106: " ".join(sorted(item.split())),
+        107: f"{prose(14, 60)} {' '.join(question.split()[:17])} {prose(15, 60)}",
+        108: f"{prose(14, 60)} {' '.join(question.split()[:12])} {prose(15, 60)}",
         **dict(enumerate([*ODD_TEXTS, *(prose(seed, 200) for seed in range(9, 40))])),
     }
     docs = awkward(documents(spark, texts))
     benchmark = inline_rows(spark, items, "item_id long, text string, answer string")
     leaks = find_leaks(docs, benchmark, Search(block_passages=5))
     expected = {(doc_id, item_id) for doc_id in (100, 101, 102) for item_id in (1, 4)}
-    assert sorted(row[:2] for row in leaks.collect()) == sorted(expected | {(103, 2), (105, 3)})
+    expected |= {(103, 2), (105, 3), (107, 2)}
+    assert sorted(row[:2] for row in leaks.collect()) == sorted(expected)
     report = by_id(contamination_report(docs, leaks))
     assert report.keys() == texts.keys()
     assert (report[100], report[0]) == ((100, True, 2, 1, 1.0), (0, False, 0, None, None))

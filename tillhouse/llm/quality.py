@@ -78,7 +78,7 @@ class QualityModel(NamedTuple):
         abusive = np.array(self.abusive_terms, np.int64).view(np.uint64)
 
         @F.arrow_udf("quality_score double, abusive_words long, keep boolean")
-        def judge(column: pa.Array) -> pa.Array:
+        def rate(column: pa.Array) -> pa.Array:
             scores, abuse = np.zeros(len(column)), np.zeros(len(column), np.int64)
             for piece in pieces(column):
                 profile = TextProfile(column[piece])
@@ -88,7 +88,7 @@ class QualityModel(NamedTuple):
             names = ["quality_score", "abusive_words", "keep"]
             return pa.StructArray.from_arrays([scores, abuse, keep], names)
 
-        return judge(text)
+        return rate(text)
 
 
 def fit_quality_model(
