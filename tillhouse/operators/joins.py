@@ -1,7 +1,6 @@
 """Joins that hold up when one key has a large share of the rows."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +8,12 @@ from pyspark.sql import functions as F
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    # Adding one frame at a time would have Spark analyse the growing plan again for each.
+    half = len(frames) // 2
+    return union_all(frames[:half]).unionByName(union_all(frames[half:]), allowMissingColumns=True)
 
 
 def side_by_side(counts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:

@@ -35,7 +35,6 @@ from tillhouse.functions.partition_paths import (
 )
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.joins import join_lookup, side_by_side
-from tillhouse.sources.filesystem import Location
 from tillhouse.sources.folders import check_apart, list_files
 from tillhouse.sources.layouts import Layout
 from tillhouse.sources.line_files import stays_inside, write_line_files

@@ -40,7 +40,7 @@ def load_late_files(
     if the four tables then disagree on the number of sales.
     """
     loads = [Load(n, path, parse_spec(spec)) for n, (path, spec) in enumerate(sorted(files))]
-    loader = PartitionLoader(spark, f"{database}.{DETAIL}", backlog, read=_read_enriched)
+    loader = PartitionLoader(spark, f"{database}.{DETAIL}", backlog, read=_read, prepare=enrich)
     receipts = loader.apply(loads)
 
     pairs = materialize(statistics.totals(open_tables(spark, database)[DETAIL], *schemas.PAIR))
@@ -50,6 +50,5 @@ def load_late_files(
     return receipts
 
 
-def _read_enriched(spark: SparkSession, path: str, columns: StructType) -> DataFrame:
-    sales = enrich(read_named(spark.read.schema(_FILE_COLUMNS).parquet, Location(spark, path)))
-    return sales.select([F.col(column.name).cast(column.dataType) for column in columns])
+def _read(spark: SparkSession, path: str, _table_columns: StructType) -> DataFrame:
+    return read_named(spark.read.schema(_FILE_COLUMNS).parquet, Location(spark, path))

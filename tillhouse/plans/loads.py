@@ -27,7 +27,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans.rewrites import open_for_writing
 from tillhouse.sources.csv_files import read_headerless_files
 from tillhouse.sources.deliveries import parts_folder
-from tillhouse.sources.filesystem import Journal, Location, ScratchFolder
+from tillhouse.sources.filesystem import Journal, Location, ScratchFolder, in_parallel
 
 log = logging.getLogger(__name__)
 
@@ -108,7 +108,7 @@ class PartitionLoader:
     """Works through one named ``backlog`` of loads, within which load ids are unique.
 
     If ``sum_column`` is given, the receipts also hold its sum over the partition. ``read`` turns
-    a path into rows with the given columns, for files that are not CSV.
+    a path into rows, for files that are not CSV, and ``prepare`` is applied to those of each wave.
     """
 
     def __init__(
@@ -118,9 +118,11 @@ class PartitionLoader:
         backlog: str,
         sum_column: str | None = None,
         read: Callable[[SparkSession, str, StructType], DataFrame] = read_headerless_files,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
         self._spark = spark
         self._read_file = read
+        self._prepare = prepare
         self._table = open_for_writing(spark, table)
         self._summed = F.col(sum_column) if sum_column else F.lit(None)
         self._folder = self._table.folder() / ".loads" / f"backlog-{quote(backlog, safe='')}"
@@ -168,10 +170,12 @@ class PartitionLoader:
 
     def _read(self, wave: Wave) -> DataFrame:
         columns = self._table.data_schema
-        return union_all(
-            self._table.assign(self._read_file(self._spark, load.path, columns), partition)
-            for partition, load in wave.items()
-        )
+
+        def rows_for(partition: Partition) -> DataFrame:
+            rows = self._read_file(self._spark, wave[partition].path, columns)
+            return self._table.assign(rows, partition)
+
+        return self._prepare(union_all(in_parallel(rows_for, wave)))
 
     def _append(self, wave: Wave) -> dict[Partition, int]:
         fresh = {partition: load for partition, load in wave.items() if not self._staged.get(load)}
