@@ -52,6 +52,9 @@ def score_documents(
     Returns per document: ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
     training), ``train_tokens``, ``base_score`` (log10 probability under add-one unigrams),
     ``score`` (log10 probability under the model) and ``perplexity``.
+
+    Rows that share a ``doc_id`` count once, with their greatest text. Rows without one, and extra
+    columns of any name, are ignored. An empty table gives no rows.
     """
     if order < 1 or delete_one_in < 2:
         raise ValueError("order must be at least 1 and delete_one_in at least 2")

@@ -48,6 +48,9 @@ def scan_licences(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     widest part that matched: ``text``, ``paragraph``, ``sentence`` or null) and ``digest``, the
     SHA-256 of that part. A document that is a licence as a whole is reported as only that one.
     Texts without letters or digits, null among them, match nothing, whatever ``known`` holds.
+
+    Rows that share a ``doc_id`` count once, with their greatest text. Rows without one, and extra
+    columns of any name, are ignored. An empty table gives no rows.
     """
     docs = texts(docs)
     if known is None:

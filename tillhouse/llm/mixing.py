@@ -41,6 +41,9 @@ def plan_mix(
     Returns per document: ``doc_id``, ``size`` (its words, zero for a null text), ``source_size``,
     ``target`` (its source's), ``taken`` (words, repeats counted) and ``source``. The result
     depends on the ids and the ``seed``, not on how the input is partitioned.
+
+    Rows that share a ``doc_id`` count once, with their greatest text. Rows without one, and extra
+    columns of any name, are ignored. An empty table gives no rows.
     """
     sized = stored(
         texts(docs, "source").select(

@@ -115,7 +115,11 @@ def fit_quality_model(
 
 
 def classify_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
-    """``(doc_id, quality_score, abusive_words, keep)`` for every document."""
+    """``(doc_id, quality_score, abusive_words, keep)`` for every document.
+
+    Rows that share a ``doc_id`` count once, with their greatest text. Rows without one, and extra
+    columns of any name, are ignored. An empty table gives no rows.
+    """
     verdict = model.verdict("text", min_score).alias("verdict")
     return texts(docs).select("doc_id", verdict).select("doc_id", "verdict.*")
 

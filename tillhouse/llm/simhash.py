@@ -57,6 +57,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4)
 
     Fingerprints link if at most ``max_bits`` differ, and ``component_id`` is the smallest
     ``doc_id`` that a chain of links reaches. Null, empty and blank texts thus form one group.
+
+    Rows that share a ``doc_id`` count once, with their greatest text. Rows without one, and extra
+    columns of any name, are ignored. An empty table gives no rows.
     """
     fingerprint = simhash("text", shingle_words).alias("fingerprint")
     return fingerprint_components(stored(texts(docs).select("doc_id", fingerprint)), max_bits)

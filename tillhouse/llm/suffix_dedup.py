@@ -61,6 +61,9 @@ def remove_repeats(
     Returns per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``spans`` (the maximal removed
     runs as zero-based ``start`` and exclusive ``end``) and ``kept``, the remaining bytes. A span
     can end inside a character, so ``kept`` is binary.
+
+    Rows that share a ``doc_id`` count once, with their greatest text. Rows without one, and extra
+    columns of any name, are ignored. An empty table gives no rows.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be at least 8")

@@ -35,7 +35,8 @@ def link_tool_calls(messages: DataFrame, tools: Mapping[str, Mapping]) -> DataFr
     followed by its result. ``json`` has sorted keys at every level, no spaces and no null fields.
 
     Nothing but exactly repeated rows is dropped. A null text is empty, a null turn comes last and
-    the rows without ``conv_id`` are one conversation. Other trouble is named in ``faults``:
+    the rows without ``conv_id`` are one conversation. Extra columns of any name are ignored, and
+    an empty table gives no rows. Other trouble is named in ``faults``:
 
     - of a message: ``malformed_calls``;
     - of a call: ``missing_id``, ``repeated_id`` (the first call keeps the id), ``no_result``,
