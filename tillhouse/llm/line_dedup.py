@@ -11,7 +11,7 @@ which those stay whose bit is set, lowest bit first. Lines beyond the last entry
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import WHITESPACE, stored, texts
+from tillhouse.llm.corpus import WHITESPACE, per_document, stored, texts
 from tillhouse.session import shuffle_partitions
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -92,7 +92,8 @@ def drop_repeated_lines(
     A null or empty text is one empty line. A text that loses all its lines becomes empty.
     """
     docs = texts(docs)
-    return docs.join(keep_bitmaps(docs, min_chars, min_docs, keep_in), "doc_id", "left").select(
+    bitmaps = per_document(keep_bitmaps(docs, min_chars, min_docs, keep_in))
+    return docs.join(bitmaps, "doc_id", "left").select(
         "doc_id",
         F.size(F.split("text", "\n")).cast("long").alias("n_lines"),
         F.zeroifnull("n_dropped").alias("n_dropped"),
