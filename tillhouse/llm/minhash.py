@@ -127,7 +127,7 @@ def _shared_buckets(sketches: DataFrame) -> DataFrame:
         .agg(F.min("doc_id").alias("first"), F.count("*").alias("members"))
         .where(F.col("members") > 1)
     )
-    return join_lookup(bands, stored(shared.drop("members")), ["key"])
+    return join_lookup(bands, shared.drop("members"), ["key"])
 
 
 def _homes(buckets: DataFrame) -> DataFrame:
