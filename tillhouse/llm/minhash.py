@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import bounds_of, cells, pieces, ranges, scrambled, sums
-from tillhouse.llm.corpus import joined_by_id, stored, texts
+from tillhouse.llm.corpus import joined_by_id, per_document, stored, texts
 from tillhouse.llm.links import LINKS, LocalGroups, with_component
 from tillhouse.llm.words import Words, shingles
 from tillhouse.operators.joins import join_lookup
@@ -94,7 +94,7 @@ def duplicate_classes(
         )
     )
     firsts = stored(sketches.groupBy("digest").agg(F.min("doc_id").alias("doc_id")))
-    distinct = sketches.join(firsts.select("doc_id"), "doc_id", "left_semi")
+    distinct = sketches.join(per_document(firsts.select("doc_id")), "doc_id", "left_semi")
     buckets = stored(_shared_buckets(distinct))
     homes = stored(_homes(buckets).join(sketches.select("doc_id", "load"), "doc_id"))
     candidates = stored(joined_by_id(docs, homes.select("doc_id", "keys")))
@@ -103,7 +103,7 @@ def duplicate_classes(
         def verify(tile: pa.Table) -> pa.Table:
             return _links_in_tile(tile, scheme.shingle_words, min_jaccard)
 
-        members = join_lookup(tiles, candidates, ["doc_id"])
+        members = join_lookup(per_document(tiles), candidates, ["doc_id"])
         return stored(members.groupBy("tile").applyInArrow(verify, LINKS))
 
     placed = stored(_in_parts(homes.drop("keys"), ["home"]))
