@@ -6,19 +6,18 @@
    It is fitted on a bounded sample, shard by shard, and the shards' weights are averaged.
 4. The scorer alone rates each document, in one pass that shuffles nothing.
 
-Abuse can be perfectly good prose, so words that mark it can be given as a veto besides.
+Abuse can be perfectly good prose, so words that mark it are a veto besides (``abuse``).
 """
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.abuse import Lexicon, fit_lexicon
 from tillhouse.llm.arrays import cells, chunks, flat, pieces, sums
 from tillhouse.llm.corpus import sampled, stored, texts
 from tillhouse.llm.label_model import LabelModel, fit_label_model, sigmoid, vote
@@ -63,19 +62,18 @@ def prose_labellers() -> dict[str, Column]:
 
 
 class QualityModel(NamedTuple):
-    """``weights`` has a fixed size; ``abusive_terms`` holds hashes from ``abusive_terms``."""
+    """``weights`` has a fixed size, and the training sample bounds the ``lexicon``."""
 
     label_model: LabelModel
     weights: np.ndarray
-    abusive_terms: Sequence[int] = ()
+    lexicon: Lexicon = Lexicon()
 
     def verdict(self, text: Column | str, min_score: float = 0.5, max_abusive: int = 1) -> Column:
         """A struct of ``quality_score``, ``abusive_words`` and ``keep``.
 
         A text without words, or null, scores zero. A score of exactly ``min_score`` is kept.
         """
-        weights = self.weights
-        abusive = np.array(self.abusive_terms, np.int64).view(np.uint64)
+        weights, lexicon = self.weights, self.lexicon
 
         @F.arrow_udf("quality_score double, abusive_words long, keep boolean")
         def rate(column: pa.Array) -> pa.Array:
@@ -83,7 +81,7 @@ class QualityModel(NamedTuple):
             for piece in pieces(column):
                 profile = TextProfile(column[piece])
                 scores[piece] = sigmoid(profile.log_odds(weights)) * (profile.words.counts > 0)
-                abuse[piece] = sums(_is_among(profile.term_hashes, abusive), profile.terms.bounds)
+                abuse[piece] = lexicon.abusive_words(profile.term_hashes, profile.terms.bounds)
             keep = (scores >= min_score) & (abuse <= max_abusive)
             names = ["quality_score", "abusive_words", "keep"]
             return pa.StructArray.from_arrays([scores, abuse, keep], names)
@@ -99,7 +97,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Fit the label model on all documents, and the scorer on ``max_training_rows`` of them.
 
-    ``labels``, with ``doc_id`` and ``toxic``, serves only to learn the ``abusive_terms``.
+    ``labels``, with ``doc_id`` and ``toxic``, serves only to learn the lexicon of abuse.
     Documents on which all labellers abstain are not trained on. If that leaves none, every text
     with words scores one half.
     """
@@ -110,8 +108,8 @@ def fit_quality_model(
     targets = signals.where(has_votes).select("doc_id", label_model.posterior(labellers).alias("y"))
     shards = min(targets.count(), max_training_rows) // _ROWS_PER_SHARD + 1
     weights = _fit_scorer(docs.join(sampled(targets, max_training_rows), "doc_id"), shards)
-    abusive = [] if labels is None else abusive_terms(docs, labels, max_training_rows)
-    return QualityModel(label_model, weights, abusive)
+    lexicon = Lexicon() if labels is None else fit_lexicon(docs, labels, max_training_rows)
+    return QualityModel(label_model, weights, lexicon)
 
 
 def classify_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.5) -> DataFrame:
@@ -124,50 +122,6 @@ def classify_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.
     return texts(docs).select("doc_id", verdict).select("doc_id", "verdict.*")
 
 
-def abusive_terms(
-    docs: DataFrame, labels: DataFrame, max_rows: int = 20_000, chance: float = 1e-5
-) -> list[int]:
-    """Hashes of the terms that, in up to ``max_rows`` labelled documents, only toxic ones use.
-
-    A term needs so many toxic documents that missing the others by luck has at most ``chance``.
-    Null labels are ignored, and a document with several is toxic if any of them says so.
-    """
-    flags = (
-        labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean"))
-        .dropna()
-        .groupBy("doc_id")
-        .agg(F.bool_or("toxic").alias("toxic"))
-    )
-    toxic_share = flags.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-    if toxic_share in (None, 0, 1):
-        return []
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in chunks(batches, 4 << 20):
-            terms = Terms(rows["text"])
-            distinct, slots = np.unique(terms.hashes(), return_inverse=True)
-            owners, slots = np.divmod(np.unique(terms.owners() << 32 | slots), 1 << 32)
-            is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)[owners]
-            toxic = np.bincount(slots[is_toxic], minlength=len(distinct))
-            yield pa.record_batch(
-                {"term": distinct.view(np.int64), "toxic": toxic, "all": np.bincount(slots)}
-            )
-
-    labelled = docs.select("doc_id", "text").join(sampled(flags, max_rows), "doc_id")
-    marking = (
-        labelled.mapInArrow(tally, "term long, toxic long, all long")
-        .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
-        .where(F.col("toxic") >= math.log(chance, toxic_share))
-        .where(F.col("toxic") >= 0.98 * F.col("all"))
-    )
-    return [row.term for row in marking.select("term").collect()]
-
-
-def _is_among(hashes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    return pc.is_in(pa.array(hashes), pa.array(wanted)).to_numpy(zero_copy_only=False)
-
-
 def _signals(docs: DataFrame) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in chunks(batches):
