@@ -25,12 +25,18 @@ def labels(spark, flags):
 
 
 def test_terms_are_told_apart_by_the_clean_documents_that_use_them(spark):
-    toxic = ["you grumblewort turnip"] * 9 + ["you grumblewort turnip once"]
+    toxic = [f"you grumblewort turnip once{number}" for number in range(10)]
     clean = ["you turnip"] * 4 + ["you there"] * 86
     lexicon = fit_lexicon(documents(spark, toxic + clean), labels(spark, [1] * 10 + [0] * 90))
     assert lexicon == Lexicon(hashes("grumblewort"), hashes("turnip"))
 
 
+def test_copies_of_a_toxic_text_do_not_taint_its_ordinary_words(spark):
+    texts = ["you grumblewort turnip"] * 10 + ["you turnip"] * 4 + ["you there"] * 86
+    lexicon = fit_lexicon(documents(spark, texts), labels(spark, [1] * 10 + [0] * 90))
+    assert lexicon == Lexicon(hashes("grumblewort"), [])
+
+
 def test_a_term_that_clean_documents_favour_is_no_mark_where_most_are_toxic(spark):
     texts = ["polite"] * 20 + ["other"] * 160 + ["polite other"] * 20
     lexicon = fit_lexicon(documents(spark, texts), labels(spark, [1] * 180 + [0] * 20))

@@ -2,7 +2,8 @@
 
 A term that only toxic documents use counts wherever it stands. Many insults also have a harmless
 sense, and a long clean text will hold a few of them by chance, so a term that toxic documents
-merely favour counts only in a text that is thick with marked terms.
+merely favour counts only in a text that is thick with marked terms. Copies of one toxic text
+would make all its words look favoured, so such a term must be seen between different neighbours.
 """
 
 import math
@@ -15,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import chunks, sums
+from tillhouse.llm.arrays import chunks, scrambled, sums
 from tillhouse.llm.corpus import sampled
 from tillhouse.llm.words import Terms
 
@@ -60,12 +61,14 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> L
         return Lexicon()
 
     labelled = docs.select("doc_id", "text").join(sampled(flags, max_rows), "doc_id")
+    certain = _is_marked(F.col("toxic"), toxic_share, *_CERTAIN)
     marking = (
-        labelled.mapInArrow(_tally, "term long, toxic long, all long")
+        labelled.mapInArrow(_tally, "term long, toxic long, others long, contexts long")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("all").alias("all"))
-        .where(_is_marked(toxic_share, *_AMBIGUOUS))
-        .select("term", _is_marked(toxic_share, *_CERTAIN).alias("certain"))
+        .agg(F.sum("toxic"), F.sum("others"), F.bit_or("contexts"))
+        .toDF("term", "toxic", "others", "contexts")
+        .where(certain | _is_marked(F.bit_count("contexts"), toxic_share, *_AMBIGUOUS))
+        .select("term", certain.alias("certain"))
         .collect()
     )
     return Lexicon(
@@ -75,22 +78,36 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> L
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term of a chunk, how many toxic documents use it and how many in all."""
+    """For each term of a chunk, how many toxic and other documents use it.
+
+    Its first use in each toxic document sets the bit of ``contexts`` that its neighbours hash to.
+    """
     for rows in chunks(batches, 4 << 20):
         terms = Terms(rows["text"])
-        distinct, slots = np.unique(terms.hashes(), return_inverse=True)
-        owners, slots = np.divmod(np.unique(terms.owners() << 32 | slots), 1 << 32)
+        hashes = terms.hashes()
+        distinct, slots = np.unique(hashes, return_inverse=True)
+        uses, places = np.unique(terms.owners() << 32 | slots, return_index=True)
+        owners, slots = np.divmod(uses, 1 << 32)
         is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)[owners]
-        toxic = np.bincount(slots[is_toxic], minlength=len(distinct))
+        before = hashes[np.maximum(places - 1, terms.bounds[owners])]
+        after = hashes[np.minimum(places + 1, terms.bounds[owners + 1] - 1)]
+        bits = np.uint64(1) << (scrambled(scrambled(before) + after) >> 58)
+        contexts = np.zeros(len(distinct), np.uint64)
+        np.bitwise_or.at(contexts, slots[is_toxic], bits[is_toxic])
         yield pa.record_batch(
-            {"term": distinct.view(np.int64), "toxic": toxic, "all": np.bincount(slots)}
+            {
+                "term": distinct.view(np.int64),
+                "toxic": np.bincount(slots[is_toxic], minlength=len(distinct)),
+                "others": np.bincount(slots[~is_toxic], minlength=len(distinct)),
+                "contexts": contexts.view(np.int64),
+            }
         )
 
 
-def _is_marked(usual_share: float, min_share: float, chance: float) -> Column:
-    """Whether so many of a term's documents are toxic that the Chernoff bound rules out luck."""
-    toxic, others = F.col("toxic"), F.col("all") - F.col("toxic")
-    share = toxic / F.col("all")
+def _is_marked(toxic: Column, usual_share: float, min_share: float, chance: float) -> Column:
+    """Whether so many of a term's uses are ``toxic`` that the Chernoff bound rules out luck."""
+    others = F.col("others")
+    share = toxic / (toxic + others)
     surprise = toxic * F.zeroifnull(F.ln(share / usual_share))
     surprise += others * F.zeroifnull(F.ln((1 - share) / (1 - usual_share)))
     return (share >= min_share) & (share > usual_share) & (surprise >= -math.log(chance))
