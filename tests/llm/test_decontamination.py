@@ -85,6 +85,25 @@ def test_recall_stays_high_with_four_times_more_items_than_dimensions(spark):
     assert len(leaks) >= 0.98 * len(items)
 
 
+def test_short_excerpts_and_loose_copies_are_found_whatever_their_cosine(spark):
+    items, parts = [prose(seed, 60) for seed in range(40)], []
+    for i, words in enumerate(map(str.split, items)):
+        # Made-up leaks with just enough words for each rule, and an excerpt one word too short.
+        parts += [
+            " ".join(words[i : i + 13]),
+            reworded(items[i], i, 18),
+            " ".join([reworded(" ".join(words[:-5]), i, 33), *words[-5:]]),
+            " ".join(words[i : i + 12]),
+        ]
+    texts = [
+        f"{prose(1000 + i, 30 + i)} quote {part} unquote {prose(2000 + i, 40)}"
+        for i, part in enumerate(parts)
+    ]
+    benchmark = inline_rows(spark, enumerate(items), "item_id long, text string")
+    leaks = find_leaks(documents(spark, texts), benchmark).collect()
+    assert {row[:2] for row in leaks} == {(i, i // 4) for i in range(len(texts)) if i % 4 < 3}
+
+
 def test_the_query_finds_every_verbatim_item_that_brute_force_does(spark, medium_dir):
     items = [row.text for row in read_table(spark, medium_dir, "benchmark").collect()]
     docs = read_table(spark, medium_dir, "documents").collect()
