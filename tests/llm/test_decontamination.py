@@ -104,6 +104,22 @@ def test_short_excerpts_and_loose_copies_are_found_whatever_their_cosine(spark):
     assert {row[:2] for row in leaks} == {(i, i // 4) for i in range(len(texts)) if i % 4 < 3}
 
 
+def test_a_quote_is_found_wherever_it_lies_in_a_long_item(spark):
+    # Made-up items whose words all differ. The quotes start at every word, so some span each cut.
+    items = {size: [f"w{size}x{place}" for place in range(size)] for size in (64, 65, 128, 200)}
+    quotes = [
+        (size, words[start : start + length])
+        for size, words in items.items()
+        for length in (13, 24)
+        for start in range(size - length + 1)
+    ]
+    texts = [f"{prose(i, i % 40)} {' '.join(words)} end" for i, (_, words) in enumerate(quotes)]
+    rows = [(size, " ".join(words)) for size, words in items.items()]
+    benchmark = inline_rows(spark, rows, "item_id long, text string")
+    leaks = find_leaks(documents(spark, texts), benchmark).collect()
+    assert {row[:2] for row in leaks} == {(i, size) for i, (size, _) in enumerate(quotes)}
+
+
 def test_the_query_finds_every_verbatim_item_that_brute_force_does(spark, medium_dir):
     items = [row.text for row in read_table(spark, medium_dir, "benchmark").collect()]
     docs = read_table(spark, medium_dir, "documents").collect()
