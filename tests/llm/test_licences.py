@@ -2,6 +2,7 @@
 
 import hashlib
 import textwrap
+from importlib.resources import files
 
 from tests.comparison import assert_rows
 from tests.llm.samples import ODD_TEXTS, awkward, by_id, documents, prose
@@ -39,6 +40,25 @@ def test_only_differences_that_do_not_matter_are_ignored(spark, assert_built_in)
     assert_built_in(result)
 
 
+def test_the_entire_text_of_a_long_licence_is_that_licence(spark):
+    names = "Apache-2.0 MPL-2.0 GPL-2.0-only GPL-3.0-only LGPL-3.0-only Unlicense".split()
+    names += ["CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0"]
+    folder = files("tillhouse.llm") / "published_licences"
+    texts = {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in names}
+    apache = texts["Apache-2.0"]
+    cases = [
+        *((text, [name]) for name, text in texts.items()),
+        *((textwrap.indent(text.upper(), "# "), [name]) for name, text in texts.items()),
+        (apache.partition("APPENDIX")[0], ["Apache-2.0"]),
+        # A made-up holder, and a made-up change of the terms.
+        (apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody"), ["Apache-2.0"]),
+        (apache.replace("royalty-free", "royalty-bearing"), []),
+    ]
+    found = by_id(scan_licences(documents(spark, [text for text, _ in cases])))
+    expected = [(licences, "text" if licences else None) for _, licences in cases]
+    assert [found[i][1:3] for i in range(len(cases))] == expected
+
+
 def test_a_catalogue_of_ones_own_may_hold_ties_and_gaps(spark):
     known = [("A", "Ask first."), ("B", "ask FIRST"), ("A", "Ask first."), ("C", "--"), ("D", None)]
     known = inline_rows(spark, [*known, (None, "x")], "licence string, text string")

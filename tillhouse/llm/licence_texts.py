@@ -1,6 +1,7 @@
 """The licences and notices that a scan knows unless it is given others, by SPDX identifier."""
 
 from collections.abc import Iterator
+from importlib.resources import files
 
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -106,9 +107,32 @@ _SUBJECTS = ("", "This work is", "This project is", "This software is", "This fi
 _VERBS = ("licensed", "released", "distributed", "available")
 _ARTICLES = ("", "a", "the", "the terms of the")
 
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+_CREATIVE_COMMONS_RULE = "=" * 71
+_UNLICENSE_LINK = "For more information, please refer to"
+
+
+def entire_texts() -> Iterator[tuple[str, str]]:
+    """``(licence, text)`` from ``published_licences``, with and without notes around the terms.
+
+    The text of a GNU licence does not itself grant later versions, so it counts as ``-only``.
+    """
+    for file in sorted((files(__package__) / "published_licences").iterdir(), key=str):
+        text = file.read_text(encoding="utf-8")
+        forms = [text]
+        if _END_OF_TERMS in text:
+            terms = text.partition(_END_OF_TERMS)[0]
+            forms += [terms, terms + _END_OF_TERMS]
+        if _CREATIVE_COMMONS_RULE in text:
+            forms.append(text.split(_CREATIVE_COMMONS_RULE)[2])
+        if _UNLICENSE_LINK in text:
+            forms.append(text.partition(_UNLICENSE_LINK)[0])
+        yield from ((file.name.removesuffix(".txt"), form) for form in forms)
+
 
 def known_licences() -> Iterator[tuple[str, str]]:
-    """``(licence, text)``: each wording with and without a title, and one-sentence notices."""
+    """``(licence, text)``: entire texts, wordings with and without a title, and short notices."""
+    yield from entire_texts()
     for licence, wording in WORDINGS.items():
         yield licence, wording
     for licence, usual in _NAMES.items():
