@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.samples import ODD_TEXTS, awkward, by_id, documents, prose, reworded
-from tillhouse.llm import queries
+from tillhouse.llm import latent, queries
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.decontamination import (
     Search,
@@ -45,6 +46,40 @@ def test_the_randomised_svd_finds_the_leading_singular_vectors(spark):
     assert np.abs(exact @ found) == pytest.approx(np.eye(4), abs=0.01)
 
 
+def test_the_sketch_keeps_the_leading_singular_vectors_however_the_rows_are_split(spark):
+    rng = np.random.default_rng(2)
+    dense = (rng.normal(size=(5000, 30)) * [27, 9, 3, *[0.5] * 27]).astype(np.float32)
+    hashes = rng.integers(1 << 64, size=len(dense), dtype=np.uint64)
+
+    def rows_of(docs):
+        ids = docs["doc_id"].to_numpy()
+        return hashes[ids], np.tile(np.arange(30), (len(ids), 1)), dense[ids]
+
+    exact = np.linalg.svd(dense, full_matrices=False).Vh[:3]
+    for n_parts in (1, 7):
+        docs = documents(spark, [""] * len(dense)).repartition(n_parts)
+        found = right_singular_vectors(latent.count_sketch(docs, rows_of, 512, 30), 30, rank=3)
+        assert np.abs(exact @ found).diagonal() == pytest.approx(1, abs=0.01)
+
+
+def test_any_one_document_of_many_shapes_the_latent_space(spark):
+    items = [prose(seed, 32) for seed in range(6)]
+    benchmark = inline_rows(spark, enumerate(items), "item_id long, text string")
+    texts = {i: f"{prose(100 + i, 5)} {items[i % 6]} {items[(i + 1) % 6]}" for i in range(300)}
+
+    def cosines(texts):
+        leaks = find_leaks(documents(spark, texts), benchmark, Search(rank=4, min_cosine=1))
+        return {row[:2]: row.cosine for row in leaks.collect()}
+
+    before = cosines(texts)
+    scattered = documents(spark, texts).orderBy(F.xxhash64("doc_id")).collect()
+    for doc in (scattered[0], scattered[-1]):
+        # Sorting a text's words changes its windows, but no document frequency.
+        after = cosines(texts | {doc.doc_id: " ".join(sorted(doc.text.split()))})
+        others = [leak for leak in before if leak[0] != doc.doc_id]
+        assert max(abs(after[leak] - before[leak]) for leak in others) > 1e-4
+
+
 def test_copies_paraphrases_and_answers_are_found_and_nothing_else(spark):
     item, question, long_item = prose(1, 40), prose(2, 30), prose(3, 300)
     items = [(1, item, None), (1, item, None), (2, question, "forty two"), (3, long_item, None)]

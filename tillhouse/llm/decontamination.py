@@ -2,7 +2,8 @@
 
 1. Items are cut into overlapping passages, and documents into overlapping windows. Both are TF-IDF
    vectors over terms without case or punctuation, weighted by all documents.
-2. A randomised SVD of the benchmark's passages and a bounded sample of windows gives the space.
+2. A randomised SVD of the benchmark's passages and all windows of all documents gives the space.
+   The windows enter it through a random projection, which takes one pass over the corpus.
 3. Every window of every document is folded into that space and searched by cosine. An excerpt
    or a loose copy can have any cosine, so the same scan looks up the passages' words, runs and
    answers, and adds every window that could pass the next step.
@@ -10,7 +11,7 @@
    long and the item's answer stands nearby, or if it has an unbroken run too long for chance.
 
 The benchmark is taken in blocks of bounded size. Each block's index is broadcast and the corpus
-is read once per block, so no text is shuffled, however often an item was copied.
+is read twice per block, so no text is shuffled, however often an item was copied.
 """
 
 import math
@@ -24,9 +25,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillhouse.llm.arrays import bounds_of, cells, chunks, flat, ranges, scrambled
-from tillhouse.llm.corpus import sampled, stored, texts
+from tillhouse.llm.corpus import stored, texts
 from tillhouse.llm.latent import (
     NO_TERM,
+    count_sketch,
     inverse_document_frequencies,
     norms,
     padded,
@@ -63,8 +65,8 @@ class Search(NamedTuple):
     min_common_share_with_answer: float = 0.45
     min_unbroken_words: int = 13
     min_item_words: int = 5
-    # The SVD sees the windows of at most this many documents. The search sees all.
-    max_sampled_docs: int = 128
+    # For the SVD, all windows are projected onto this many rows. It should be well above the rank.
+    sketch_rows: int = 1024
     block_passages: int = 512
 
 
@@ -83,13 +85,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: Search = Search())
     passages = stored(_passages(benchmark, search).distinct())
     blocks = -(-passages.count() // search.block_passages)
     idf = inverse_document_frequencies(docs)
-    sample = stored(docs.join(sampled(docs.select("doc_id"), search.max_sampled_docs), "doc_id"))
 
     matches = docs.sparkSession.createDataFrame(_MATCHES.empty_table())
     for block in range(blocks):
         own = passages.where(F.pmod(F.xxhash64("item_id", "words"), blocks) == block)
         if not own.isEmpty():
-            matches = matches.union(_matches(docs, build_index(own, sample, idf, search), search))
+            matches = matches.union(_matches(docs, build_index(own, docs, idf, search), search))
     figures = (F.max(name).alias(name) for name in _MATCHES.names[2:])
     return stored(matches.groupBy("doc_id", "item_id").agg(*figures))
 
@@ -114,7 +115,7 @@ def contamination_report(docs: DataFrame, leaks: DataFrame) -> DataFrame:
     )
 
 
-def build_index(passages: DataFrame, sample: DataFrame, idf: np.ndarray, search: Search) -> dict:
+def build_index(passages: DataFrame, docs: DataFrame, idf: np.ndarray, search: Search) -> dict:
     """The arrays that search one block of passages, whose size bounds theirs.
 
     Terms that the block lacks add nothing to a cosine with it, so they get no latent vector.
@@ -124,28 +125,29 @@ def build_index(passages: DataFrame, sample: DataFrame, idf: np.ndarray, search:
     vocabulary = np.union1d(own, [NO_TERM])
     column_of = np.full(NO_TERM + 1, len(vocabulary) - 1, np.int32)
     column_of[vocabulary] = np.arange(len(vocabulary))
-    # The sample as a whole weighs as much as the block, and a long document as much as a short.
-    doc_weight = len(table) / max(search.max_sampled_docs, 1)
+    # The corpus as a whole weighs as much as the block, and a long document as much as a short.
+    doc_weight = len(table) / max(docs.count(), 1)
 
-    def unit_rows(terms: np.ndarray, weights: np.ndarray | float) -> pa.RecordBatch:
+    def unit_rows(terms: np.ndarray, weights: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
         scales = np.sqrt(weights) / np.maximum(norms(terms, idf), 1e-9)
-        values = (idf[terms] * scales[:, None]).astype(np.float32)
-        bounds = np.arange(len(terms) + 1) * terms.shape[1]
-        arrays = {"columns": column_of[terms], "values": values}
-        return pa.record_batch({name: cells(arrays[name].ravel(), bounds) for name in arrays})
+        return column_of[terms], idf[terms] * scales.astype(np.float32)[:, None]
 
     def passage_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (unit_rows(_passage_terms(batch), 1) for batch in batches)
-
-    def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in chunks(batches):
-            windows = Windows(rows["text"])
-            shares = doc_weight / np.bincount(windows.owners)
-            yield unit_rows(windows.terms(), shares[windows.owners])
-
-    schema = "columns binary, values binary"
-    matrix = passages.mapInArrow(passage_rows, schema).union(sample.mapInArrow(window_rows, schema))
-    matrix = stored(matrix.repartition(search.max_sampled_docs // 32 + 1))
+        for batch in batches:
+            bounds = np.arange(len(batch) + 1) * _PASSAGE_WORDS
+            arrays = [cells(each.ravel(), bounds) for each in unit_rows(_passage_terms(batch), 1)]
+            yield pa.record_batch(arrays, names=["columns", "values"])
+
+    def window_rows(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        windows = Windows(rows["text"])
+        counts = np.bincount(windows.owners)
+        seeds = scrambled(rows["doc_id"].to_numpy().astype(np.uint64))[windows.owners]
+        hashes = scrambled(seeds + ranges(np.ones_like(counts), counts).astype(np.uint64))
+        return hashes, *unit_rows(windows.terms(), doc_weight / counts[windows.owners])
+
+    sketch = count_sketch(docs, window_rows, search.sketch_rows, len(vocabulary))
+    matrix = passages.mapInArrow(passage_rows, "columns binary, values binary").union(sketch)
+    matrix = stored(matrix.repartition(search.sketch_rows // 256 + 1))
     term_vectors = right_singular_vectors(matrix, len(vocabulary), search.rank)
     term_vectors *= idf[vocabulary, None]
 

@@ -1,6 +1,6 @@
 """TF-IDF passages, and a latent space for them from a distributed randomised SVD."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +17,7 @@ NO_TERM = 1 << TERM_BITS
 _OVERSAMPLING = 16
 _STRIP_ROWS = 1024
 _DENSE_CELLS = 1 << 22
+_STRIPS = "strip long, values binary"
 
 
 def term_ids(hashes: np.ndarray) -> np.ndarray:
@@ -66,6 +67,35 @@ def norms(passages: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return np.sqrt((idf[terms] ** 2 * odd_numbers).sum(axis=1))
 
 
+def count_sketch(
+    docs: DataFrame,
+    rows_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, np.ndarray]],
+    n_rows: int,
+    n_columns: int,
+) -> DataFrame:
+    """A random projection (Clarkson and Woodruff, 2013) of a tall matrix ``A`` onto ``n_rows``.
+
+    ``rows_of`` gives the rows of some documents as a 64-bit hash, columns and values for each.
+    Every row is added, with the sign and at the place that its hash picks, so one pass gives a
+    matrix for ``right_singular_vectors`` whose ``S.T @ S`` is an unbiased estimate of ``A.T @ A``.
+    """
+
+    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sketch = np.zeros((n_rows, n_columns), np.float32)
+        for hashes, columns, values in map(rows_of, chunks(batches)):
+            places = ((hashes >> 1) % n_rows).astype(np.int64)[:, None] * n_columns + columns
+            signs = 1 - 2 * (hashes & 1).astype(np.float32)
+            # Without the cast, a dtype that came through pickle makes ``add.at`` many times slower.
+            signed = (values * signs[:, None]).astype(np.float32)
+            np.add.at(sketch.ravel(), places.ravel(), signed.ravel())
+        if len(used := np.flatnonzero(sketch.any(axis=1))):
+            bounds = np.arange(len(used) + 1) * n_columns
+            yield pa.record_batch({"strip": used, "values": cells(sketch[used].ravel(), bounds)})
+
+    all_columns = F.lit(np.arange(n_columns, dtype=np.int32).tobytes()).alias("columns")
+    return _added_up(docs.mapInArrow(project, _STRIPS)).select(all_columns, "values")
+
+
 def right_singular_vectors(
     matrix: DataFrame, n_columns: int, rank: int, power_steps: int = 1
 ) -> np.ndarray:
@@ -101,10 +131,15 @@ def _gram_times(matrix: DataFrame, factor: np.ndarray) -> np.ndarray:
             strips = cells(product.ravel(), np.append(starts, len(factor)) * factor.shape[1])
             yield pa.record_batch({"strip": starts, "values": strips})
 
+    strips = _added_up(matrix.mapInArrow(multiply, _STRIPS))
+    return flat(strips.toArrow().sort_by("strip")["values"], np.float32)[0].reshape(factor.shape)
+
+
+def _added_up(parts: DataFrame) -> DataFrame:
+    """For each strip of a matrix, the sum of the float32 ``values`` that the tasks have for it."""
+
     def add_up(strips: pa.Table) -> pa.Table:
         total = flat(strips["values"], np.float32)[0].reshape(len(strips), -1).sum(0, np.float64)
         return pa.table({"strip": strips["strip"][:1], "values": [total.astype("f4").tobytes()]})
 
-    schema = "strip long, values binary"
-    strips = matrix.mapInArrow(multiply, schema).groupBy("strip").applyInArrow(add_up, schema)
-    return flat(strips.toArrow().sort_by("strip")["values"], np.float32)[0].reshape(factor.shape)
+    return parts.groupBy("strip").applyInArrow(add_up, _STRIPS)
