@@ -1,5 +1,6 @@
 """The sales job, its restart, its tables and its releases."""
 
+import gzip
 import json
 import logging
 import threading
@@ -218,6 +219,19 @@ def test_a_reader_during_a_release_sees_the_old_or_the_new_tables(spark, workspa
     assert set(seen) == {(1, 1, 1, 1), (3, 3, 3, 3)} and seen == sorted(seen)
 
 
+def test_a_release_holds_the_same_json_lines_in_a_fraction_of_the_space(spark, workspace):
+    sales = sales_frame(spark, [*SALES, *map(Sale, range(10, 2000))])
+    run_sales_job(sales, workspace.path("plain"))
+    release = publish_release(sales, workspace.path("releases"), workspace.database)
+    plain, packed = (
+        b"".join(data_files(workspace.path(f"{folder}/{DETAIL}")).values())
+        for folder in ("plain", f"releases/{release}")
+    )
+    assert len(packed) < len(plain) / 5
+    assert sorted(gzip.decompress(packed).splitlines()) == sorted(plain.splitlines())
+    assert sales_per_output(open_tables(spark, workspace.database)) == [1993] * 4
+
+
 def test_a_failed_release_is_never_shown_and_a_good_one_can_be_undone(spark, workspace):
     root, database = workspace.path("releases"), workspace.database
     first = publish_release(sales_frame(spark, OLD_SALES), root, database)

@@ -6,7 +6,8 @@ that never change. One view, ``sales_release``, spans the four tables of the cur
 the four public names are views on that. A single ``ALTER VIEW`` therefore switches all four at
 once, and only after the new release is complete.
 
-Earlier releases stay in place, for queries that are still running and for switching back.
+Earlier releases stay in place, for queries that are still running and for switching back. As each
+holds all the sales, its detail is written as gzipped JSON lines.
 """
 
 import logging
@@ -39,8 +40,9 @@ def publish_release(
     """
     spark = sales.sparkSession
     release = f"r{time.strftime('%Y%m%d_%H%M%S', time.gmtime())}_{uuid.uuid4().hex[:8]}"
-    run_sales_job(sales, f"{releases_root}/{release}", on_written=on_written)
-    register_outputs(spark, f"{releases_root}/{release}", database, suffix=f"_{release}")
+    output_root = f"{releases_root}/{release}"
+    run_sales_job(sales, output_root, on_written=on_written, detail_compression="gzip")
+    register_outputs(spark, output_root, database, suffix=f"_{release}")
     switch_to(spark, database, release)
     return release
 

@@ -21,6 +21,7 @@ from tillhouse.sources.folders import (
     as_stored,
     check_partition_values,
     check_spares_input,
+    clustered,
     read_folder,
     replace_folder,
 )
@@ -52,12 +53,14 @@ def run_sales_job(
     *,
     run_id: str | None = None,
     on_written: Callable[[str], None] = lambda output: None,
+    detail_compression: str | None = None,
 ) -> int:
     """Replace the four output folders below ``output_root`` and return the number of sales read.
 
     After a failure, run the job again; nothing needs cleaning up. If both attempts carry the same
     ``run_id``, the detail was complete and a checksum shows the same sales, the detail is kept.
     ``on_written`` is called with the name of each output as soon as that is complete.
+    ``detail_compression`` names a codec, such as ``gzip``, for the JSON files of the detail.
     """
     check_spares_input(sales, *(output_folder(output_root, output) for output in OUTPUTS))
     show("Some of the sales", sales.limit(_SAMPLE_ROWS))
@@ -75,7 +78,7 @@ def run_sales_job(
     if run_id and stamp.exists() and stamp.read_text() == this_run:
         log.info("Run %s has written its detail already", run_id)
     else:
-        replace_folder(enrich(sales), output_folder(output_root, DETAIL), OUTPUTS[DETAIL])
+        _write_detail(sales, output_folder(output_root, DETAIL), detail_compression)
         if run_id:
             stamp.write_text(this_run)
     on_written(DETAIL)
@@ -105,3 +108,10 @@ def output_folder(output_root: str, output: str) -> str:
 def read_output(spark: SparkSession, output_root: str, output: str) -> DataFrame:
     """One of the ``OUTPUTS``, read back from its folder."""
     return read_folder(spark, output_folder(output_root, output), OUTPUTS[output])
+
+
+def _write_detail(sales: DataFrame, folder: str, compression: str | None) -> None:
+    # Enriching after the shuffle keeps the derived columns out of it.
+    detail = enrich(clustered(sales.select(schemas.SALES.names), schemas.PAIR))
+    options = {"compression": compression} if compression else {}
+    replace_folder(detail, folder, OUTPUTS[DETAIL], cluster=False, **options)

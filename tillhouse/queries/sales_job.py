@@ -23,6 +23,7 @@ from tillhouse.queries.sql_fragments import (
     stored_sql,
 )
 from tillhouse.queries.working_copies import as_csv_files
+from tillhouse.session import sized_for_join
 from tillhouse.sources.csv_files import read_sales_files
 from tillhouse.sources.datasets import read_dataset
 from tillhouse.sources.deliveries import deliver_whole, id_in_name, with_file_id
@@ -141,8 +142,10 @@ def republish_while_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     workspace = Workspace(spark, "releases")
     root, database = workspace.path("releases"), workspace.database
-    sales = read_dataset(spark, data_dir, "sales_data")
-    corrections = materialize(latest_versions(read_dataset(spark, data_dir, "sales_feed")))
+    sales, feed = (read_dataset(spark, data_dir, name) for name in ("sales_data", "sales_feed"))
+    with sized_for_join(sales, feed):
+        # A release reads its sales twice, which would run the join twice.
+        corrected = materialize(apply_versions(sales, materialize(latest_versions(feed))))
 
     publish_release(sales, root, database)
     readings = [_sales_per_table("before", open_release(spark, database))]
@@ -151,7 +154,7 @@ def republish_while_reading(spark: SparkSession, data_dir: str) -> DataFrame:
         if output == DETAIL:
             readings.append(materialize(_sales_per_table("during", open_tables(spark, database))))
 
-    publish_release(apply_versions(sales, corrections), root, database, on_written=read_midway)
+    publish_release(corrected, root, database, on_written=read_midway)
     return union_all([*readings, _sales_per_table("after", open_tables(spark, database))])
 
 

@@ -4,7 +4,7 @@ import itertools
 import logging
 import threading
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 log = logging.getLogger(__name__)
 
 _PAGE_ROWS = 1000
+_TASK_ROWS = 500_000
+_MAX_BROADCAST_ROWS = 100_000
 
 _settings_lock = threading.RLock()
 
@@ -48,6 +50,27 @@ def parallelism(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
 
 
+def sized_for_join(rows: DataFrame, lookup: DataFrame) -> AbstractContextManager[None]:
+    """Session settings under which a join of the two takes bounded memory per task.
+
+    Spark sizes tasks and broadcasts by compressed bytes, and ids compress so well that millions of
+    them look small. This goes by the numbers of rows, and changes nothing for small frames. The
+    join must be computed within the block.
+    """
+    spark, n_lookup = rows.sparkSession, lookup.count()
+    settings = {}
+    if n_lookup > _MAX_BROADCAST_ROWS:
+        settings["spark.sql.autoBroadcastJoinThreshold"] = "-1"
+    tasks = -(-(rows.count() + n_lookup) // _TASK_ROWS)
+    if tasks > min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+        settings |= {
+            "spark.sql.files.minPartitionNum": str(max(tasks, parallelism(spark))),
+            "spark.sql.shuffle.partitions": str(max(tasks, shuffle_partitions(spark))),
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    return session_settings(spark, settings) if settings else nullcontext()
+
+
 def inline_rows(
     spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
 ) -> DataFrame:

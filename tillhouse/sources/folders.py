@@ -79,9 +79,12 @@ def layout_writer(rows: DataFrame, layout: Layout, cluster: bool = True) -> Data
     return writer.partitionBy(*layout.partition_columns) if layout.partition_columns else writer
 
 
-def replace_folder(rows: DataFrame, folder: str, layout: Layout) -> None:
+def replace_folder(
+    rows: DataFrame, folder: str, layout: Layout, cluster: bool = True, **options: str
+) -> None:
     """Make ``rows`` the whole content of ``folder``; no earlier file or partition remains."""
-    layout_writer(rows, layout).save(folder, mode="overwrite", partitionOverwriteMode="static")
+    writer = layout_writer(rows, layout, cluster).options(**options)
+    writer.save(folder, mode="overwrite", partitionOverwriteMode="static")
 
 
 def replace_touched_partitions(rows: DataFrame, folder: str, layout: Layout) -> None:
