@@ -1,10 +1,12 @@
 """Jobs that fill or rewrite partitioned tables, run twice and stopped halfway."""
 
 import math
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.builders import (
     Sale,
@@ -23,6 +25,7 @@ from tests.comparison import assert_matches_sql, assert_rows
 from tillhouse import schemas
 from tillhouse.catalog.inspection import table_info
 from tillhouse.catalog.partitions import PartitionedTable
+from tillhouse.plans import upsert
 from tillhouse.plans.export import export_in_order
 from tillhouse.plans.maintenance import (
     archive_before,
@@ -85,6 +88,23 @@ def test_versions_that_the_table_holds_already_touch_no_file(spark):
     assert_rows(table.read().select("id", "quantity"), [(1, 1), (2, 1), (3, None)])
 
 
+def test_a_long_feed_is_not_broadcast_however_well_it_compresses(spark, capsys):
+    table = sales_table(spark, [Sale(-1), Sale(None), Sale(5, region="South")])
+    one_row = feed_frame(spark, [sent(Sale(0), 0)]).drop("id")
+    feed = spark.range(150_000).crossJoin(one_row).withColumn("feed_id", F.col("id"))
+    rewrite = upsert.rewrite_partitions
+
+    def explained(target, partitions, rows):
+        rows.explain()
+        rewrite(target, partitions, rows)
+
+    with mock.patch.object(upsert, "rewrite_partitions", explained):
+        merge_feed(feed, table.name)
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+    assert table.rows_per_partition(table.read()) == {("Kitchen", "North"): 150_002}
+
+
 def test_a_rewrite_puts_the_very_files_that_it_staged_in_place(spark):
     table = monthly_table(spark, [filed(1, 1), filed(1, 1)])
     with pytest.raises(Stop), stopping(PartitionedTable, "drop"):

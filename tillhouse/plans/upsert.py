@@ -6,11 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.catalog.partitions import Partition
+from tillhouse.catalog.partitions import Partition, PartitionedTable
 from tillhouse.functions.hashing import row_hash
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.versions import apply_versions, latest_versions
 from tillhouse.plans.rewrites import open_for_writing, rewrite_partitions
+from tillhouse.session import sized_for_join
 from tillhouse.sources.folders import as_stored
 from tillhouse.workspace import materialize, temporary_steps
 
@@ -32,6 +33,21 @@ def merge_feed(feed: DataFrame, table: str) -> MergeResult:
     feed again touches no file, and doing so after a stop ends in the same table.
     """
     target = open_for_writing(feed.sparkSession, table)
+    with sized_for_join(target.read(), feed):
+        affected = _merge(feed, target)
+
+    result = MergeResult(affected, feed.where(F.col("id").isNull()).count())
+    log.info(
+        "Rewrote %d partitions of %s; ignored %d feed rows without an id",
+        len(affected),
+        table,
+        result.rows_without_id,
+    )
+    return result
+
+
+def _merge(feed: DataFrame, target: PartitionedTable) -> list[Partition]:
+    """Rewrite the partitions that the feed changes, and return them."""
     latest = latest_versions(feed).to(target.info.schema)
     winners = materialize(as_stored(latest, target.partition_columns))
     content = row_hash(winners.columns)
@@ -51,12 +67,4 @@ def merge_feed(feed: DataFrame, table: str) -> MergeResult:
     # A winner that changes nothing but lies in an affected partition just replaces its equal.
     arriving = winners.where(target.lies_in(affected))
     rewrite_partitions(target, affected, apply_versions(target.read(affected), arriving))
-
-    result = MergeResult(affected, feed.where(F.col("id").isNull()).count())
-    log.info(
-        "Rewrote %d partitions of %s; ignored %d feed rows without an id",
-        len(affected),
-        table,
-        result.rows_without_id,
-    )
-    return result
+    return affected
