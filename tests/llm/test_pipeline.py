@@ -1,10 +1,13 @@
 """The pipeline as a whole, and each stage on awkward input."""
 
+from unittest import mock
+
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.samples import ODD_TEXTS, awkward, by_id, documents, prose, words_of
+from tillhouse.llm import decontamination
 from tillhouse.llm.corpus import read_table
 from tillhouse.session import inline_rows
 from tillhouse.sources.filesystem import Location
@@ -53,6 +56,15 @@ def test_every_stages_decisions_reach_the_mix_and_only_their_results_stay(spark,
     assert len(shared.visible_names()) == folders + len(corpus_pipeline.STAGES)
 
 
+def test_decontamination_is_fitted_on_every_document_that_reaches_it(spark, corpus_dir):
+    docs = documents(spark, [ITEM, *(prose(seed, 20) for seed in range(200, 500))])
+    fit = mock.Mock(wraps=decontamination.build_index)
+    with mock.patch.object(decontamination, "build_index", fit):
+        kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, corpus_dir)
+    assert by_id(fit.call_args.args[1]).keys() == set(range(301))
+    assert by_id(kept).keys() == set(range(1, 301))
+
+
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_awkward_rows_and_keeps_their_columns(spark, corpus_dir, name, stage):
     docs = awkward(read_table(spark, corpus_dir, "documents").select("source", "doc_id", "text"))
