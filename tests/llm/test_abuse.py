@@ -37,6 +37,13 @@ def test_copies_of_a_toxic_text_do_not_taint_its_ordinary_words(spark):
     assert lexicon == Lexicon(hashes("grumblewort"), [])
 
 
+def test_a_frequent_term_is_judged_by_all_of_its_contexts(spark):
+    toxic = [f"you turnip once{number}" for number in range(300)]
+    clean = ["you turnip"] * 100 + ["you there"] * 2600
+    lexicon = fit_lexicon(documents(spark, toxic + clean), labels(spark, [1] * 300 + [0] * 2700))
+    assert lexicon == Lexicon([], hashes("turnip"))
+
+
 def test_a_term_that_clean_documents_favour_is_no_mark_where_most_are_toxic(spark):
     texts = ["polite"] * 20 + ["other"] * 160 + ["polite other"] * 20
     lexicon = fit_lexicon(documents(spark, texts), labels(spark, [1] * 180 + [0] * 20))

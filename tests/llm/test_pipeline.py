@@ -56,6 +56,17 @@ def test_every_stages_decisions_reach_the_mix_and_only_their_results_stay(spark,
     assert len(shared.visible_names()) == folders + len(corpus_pipeline.STAGES)
 
 
+def test_the_veto_is_learnt_from_every_label_of_a_large_corpus(spark, workspace):
+    # The insults are made up for the test. Each has six toxic uses, the fewest that mark it.
+    rows = spark.range(24_000).select(F.col("id").alias("doc_id"), F.expr("id < 3000 AS toxic"))
+    word = F.expr("if(toxic, 'grumble' || doc_id div 6, 'neighbour')")
+    text = F.format_string("You are a %s, and a %s you will remain.", word, word)
+    rows.write.parquet(workspace.path("labels.parquet"))
+    docs = rows.select("doc_id", text.alias("text"))
+    kept = corpus_pipeline.drop_junk(spark, docs, workspace.root)
+    assert tuple(kept.agg(F.count("*"), F.min("doc_id")).first()) == (21_000, 3000)
+
+
 def test_decontamination_is_fitted_on_every_document_that_reaches_it(spark, corpus_dir):
     docs = documents(spark, [ITEM, *(prose(seed, 20) for seed in range(200, 500))])
     fit = mock.Mock(wraps=decontamination.build_index)

@@ -1,6 +1,7 @@
 """The label model and the classifier that it trains."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,6 +9,7 @@ from tests.llm.samples import ODD_TEXTS, awkward, by_id, documents, prose
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.label_model import fit_label_model
 from tillhouse.llm.quality import classify_quality, fit_quality_model
+from tillhouse.llm.text_profile import TextProfile
 from tillhouse.session import inline_rows
 
 
@@ -49,6 +51,13 @@ def test_a_scorer_fitted_on_a_sample_judges_all_documents(spark):
     assert [found[i][1:] for i in range(203, 206)] == [(0, 0, False)] * 3
 
 
+def test_every_document_of_a_large_corpus_trains_the_scorer(spark):
+    text = F.format_string("This is the story of tale%d.", "id")
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    own_terms, _ = TextProfile(pa.array([f"tale{i}" for i in range(24_000)])).features()[0]
+    assert np.count_nonzero(fit_quality_model(docs).weights[own_terms]) == 24_000
+
+
 def test_the_scores_agree_with_quality_labels_that_were_never_seen(spark, medium_dir):
     docs = read_table(spark, medium_dir, "documents")
     scores = classify_quality(docs, fit_quality_model(docs))

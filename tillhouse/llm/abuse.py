@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import chunks, scrambled, sums
-from tillhouse.llm.corpus import sampled
+from tillhouse.llm.corpus import joined_by_id, per_document, sampled, stored
 from tillhouse.llm.words import Terms
 
 # For each kind of term: the least share of its documents that are toxic, and the greatest chance
@@ -43,8 +43,8 @@ class Lexicon(NamedTuple):
         return np.where(marked >= self.min_density * np.diff(bounds), marked, certain)
 
 
-def fit_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Lexicon:
-    """The terms that mark the toxic ones among up to ``max_rows`` labelled documents.
+def fit_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int | None = None) -> Lexicon:
+    """The terms that mark the toxic ones among all labelled documents, or ``max_rows`` if given.
 
     ``docs`` holds each ``doc_id`` once, and ``labels`` has ``doc_id`` and ``toxic``. Null labels
     are ignored, and a document with several is toxic if any of them says so. Without both toxic
@@ -60,17 +60,17 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> L
     if toxic_share in (None, 0, 1):
         return Lexicon()
 
-    labelled = docs.select("doc_id", "text").join(sampled(flags, max_rows), "doc_id")
+    flags = per_document(flags) if max_rows is None else sampled(flags, max_rows)
+    labelled = joined_by_id(docs.select("doc_id", "text"), flags)
     certain = _is_marked(F.col("toxic"), toxic_share, *_CERTAIN)
-    marking = (
-        labelled.mapInArrow(_tally, "term long, toxic long, others long, contexts long")
+    marking = stored(
+        labelled.mapInArrow(_tally, "term long, toxic long, others long, context long")
         .groupBy("term")
-        .agg(F.sum("toxic"), F.sum("others"), F.bit_or("contexts"))
+        .agg(F.sum("toxic"), F.sum("others"), F.count_distinct("context"))
         .toDF("term", "toxic", "others", "contexts")
-        .where(certain | _is_marked(F.bit_count("contexts"), toxic_share, *_AMBIGUOUS))
+        .where(certain | _is_marked(F.col("contexts"), toxic_share, *_AMBIGUOUS))
         .select("term", certain.alias("certain"))
-        .collect()
-    )
+    ).collect()
     return Lexicon(
         certain=sorted(row.term for row in marking if row.certain),
         ambiguous=sorted(row.term for row in marking if not row.certain),
@@ -78,9 +78,9 @@ def fit_lexicon(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> L
 
 
 def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term of a chunk, how many toxic and other documents use it.
+    """For each term of a chunk, a row per toxic document that uses it and one for all the others.
 
-    Its first use in each toxic document sets the bit of ``contexts`` that its neighbours hash to.
+    In a toxic document, ``context`` is a hash of the neighbours of the term's first use.
     """
     for rows in chunks(batches, 4 << 20):
         terms = Terms(rows["text"])
@@ -91,15 +91,22 @@ def _tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_toxic = rows["toxic"].to_numpy(zero_copy_only=False)[owners]
         before = hashes[np.maximum(places - 1, terms.bounds[owners])]
         after = hashes[np.minimum(places + 1, terms.bounds[owners + 1] - 1)]
-        bits = np.uint64(1) << (scrambled(scrambled(before) + after) >> 58)
-        contexts = np.zeros(len(distinct), np.uint64)
-        np.bitwise_or.at(contexts, slots[is_toxic], bits[is_toxic])
+        contexts = scrambled(scrambled(before) + after)[is_toxic].view(np.int64)
+        yield pa.record_batch(
+            {
+                "term": distinct[slots[is_toxic]].view(np.int64),
+                "toxic": np.ones_like(contexts),
+                "others": np.zeros_like(contexts),
+                "context": contexts,
+            }
+        )
+        used, others = np.unique(slots[~is_toxic], return_counts=True)
         yield pa.record_batch(
             {
-                "term": distinct.view(np.int64),
-                "toxic": np.bincount(slots[is_toxic], minlength=len(distinct)),
-                "others": np.bincount(slots[~is_toxic], minlength=len(distinct)),
-                "contexts": contexts.view(np.int64),
+                "term": distinct[used].view(np.int64),
+                "toxic": np.zeros_like(others),
+                "others": others,
+                "context": pa.nulls(len(used), pa.int64()),
             }
         )
 

@@ -3,7 +3,7 @@
 1. Overlapping heuristics vote on every document.
 2. Expectation-maximisation over all votes estimates their accuracies (``label_model``).
 3. The resulting posterior probabilities are the targets of a logistic scorer on hashed features.
-   It is fitted on a bounded sample, shard by shard, and the shards' weights are averaged.
+   It is fitted on all documents, in random shards of bounded size whose weights are averaged.
 4. The scorer alone rates each document, in one pass that shuffles nothing.
 
 Abuse can be perfectly good prose, so words that mark it are a veto besides (``abuse``).
@@ -27,6 +27,7 @@ from tillhouse.llm.words import Terms
 _ROWS_PER_SHARD = 2000
 _STEPS = 150
 _RIDGE = 1e-5
+_SIGNAL_COLUMNS = ", ".join(["doc_id long", *(f"{signal} double" for signal in SIGNALS)])
 
 
 def prose_labellers() -> dict[str, Column]:
@@ -62,7 +63,7 @@ def prose_labellers() -> dict[str, Column]:
 
 
 class QualityModel(NamedTuple):
-    """``weights`` has a fixed size, and the training sample bounds the ``lexicon``."""
+    """``weights`` has a fixed size, and the ``lexicon`` holds only the terms that mark abuse."""
 
     label_model: LabelModel
     weights: np.ndarray
@@ -93,21 +94,30 @@ def fit_quality_model(
     docs: DataFrame,
     labels: DataFrame | None = None,
     labellers: Mapping[str, Column] | None = None,
-    max_training_rows: int = 20_000,
+    max_training_rows: int | None = None,
 ) -> QualityModel:
-    """Fit the label model on all documents, and the scorer on ``max_training_rows`` of them.
+    """Fit the label model and the scorer on all documents, and the lexicon on all labelled ones.
 
     ``labels``, with ``doc_id`` and ``toxic``, serves only to learn the lexicon of abuse.
     Documents on which all labellers abstain are not trained on. If that leaves none, every text
-    with words scores one half.
+    with words scores one half. For a quick trial, ``max_training_rows`` fits the scorer and the
+    lexicon on a sample instead.
     """
     docs, labellers = texts(docs), labellers or prose_labellers()
     signals = stored(_signals(docs))
     label_model = fit_label_model(signals, labellers)
     has_votes = F.exists(F.array(*labellers.values()), lambda cast: cast != 0)
-    targets = signals.where(has_votes).select("doc_id", label_model.posterior(labellers).alias("y"))
-    shards = min(targets.count(), max_training_rows) // _ROWS_PER_SHARD + 1
-    weights = _fit_scorer(docs.join(sampled(targets, max_training_rows), "doc_id"), shards)
+    training, voted = docs, signals.where(has_votes).select("doc_id")
+    if max_training_rows is not None:
+        voted = sampled(voted, max_training_rows)
+        training = docs.join(voted, "doc_id")
+    # Measuring the signals again spares the shuffle that would join them to the texts.
+    examples = (
+        training.mapInArrow(_signals_and_features, f"{_SIGNAL_COLUMNS}, ids binary, values binary")
+        .where(has_votes)
+        .select("doc_id", label_model.posterior(labellers).alias("y"), "ids", "values")
+    )
+    weights = _fit_scorer(examples, voted.count() // _ROWS_PER_SHARD + 1)
     lexicon = Lexicon() if labels is None else fit_lexicon(docs, labels, max_training_rows)
     return QualityModel(label_model, weights, lexicon)
 
@@ -127,28 +137,26 @@ def _signals(docs: DataFrame) -> DataFrame:
         for rows in chunks(batches):
             yield pa.record_batch({"doc_id": rows["doc_id"]} | TextProfile(rows["text"]).signals())
 
-    return docs.mapInArrow(measure, ", ".join(["doc_id long", *(f"{s} double" for s in SIGNALS)]))
+    return docs.mapInArrow(measure, _SIGNAL_COLUMNS)
 
 
 def _fit_scorer(examples: DataFrame, shards: int) -> np.ndarray:
-    """The mean weights of logistic regressions on shards of ``(doc_id, text, y)``."""
-    fitted = (
-        examples.mapInArrow(_feature_vectors, "doc_id long, y double, ids binary, values binary")
-        .groupBy(F.pmod(F.xxhash64("doc_id"), shards))
+    """The mean weights of logistic regressions on shards of ``(doc_id, y, ids, values)``."""
+    fitted = stored(
+        examples.groupBy(F.pmod(F.xxhash64("doc_id"), shards))
         .applyInArrow(_fit_shard, "feature long, weight double")
         .groupBy("feature")
         .agg((F.sum("weight") / shards).cast("float").alias("weight"))
-        .toArrow()
-    )
+    ).toArrow()
     weights = np.zeros(1 << FEATURE_BITS, np.float32)
     weights[fitted["feature"].to_numpy()] = fitted["weight"].to_numpy()
     return weights
 
 
-def _feature_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _signals_and_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in chunks(batches):
-        entries, shares = [], []
-        for features, bounds in TextProfile(rows["text"]).features():
+        profile, entries, shares = TextProfile(rows["text"]), [], []
+        for features, bounds in profile.features():
             owners = np.repeat(np.arange(len(rows)), np.diff(bounds))
             entries.append(owners << FEATURE_BITS | features)
             shares.append(1 / np.diff(bounds)[owners])
@@ -157,7 +165,7 @@ def _feature_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         bounds = np.searchsorted(owners, np.arange(len(rows) + 1))
         values = np.bincount(slots, np.concatenate(shares)).astype(np.float32)
         vectors = {"ids": cells(ids.astype(np.int32), bounds), "values": cells(values, bounds)}
-        yield pa.record_batch({"doc_id": rows["doc_id"], "y": rows["y"]} | vectors)
+        yield pa.record_batch({"doc_id": rows["doc_id"]} | profile.signals() | vectors)
 
 
 def _fit_shard(shard: pa.Table) -> pa.Table:
